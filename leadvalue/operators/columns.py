@@ -108,9 +108,9 @@ def numeric_columns(rows: DataFrame, forced_categorical: Sequence[str] = ()) ->
     ]
 
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null in every floating-point column."""
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, (T.DoubleType, T.FloatType))]
+def null_non_finite(rows: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN and the infinities into null in every floating-point column, or those ``among`` some."""
+    floats = [name for name, kind in rows.dtypes if kind in ("double", "float") and (among is None or name in among)]
     return rows.withColumns(for_each(floats, "IF(abs({0}) < double('inf'), {0}, NULL)")) if floats else rows
 
 

@@ -21,6 +21,13 @@ _PLACE_MASK = 2**33 - 1
 _HISTOGRAM_BITS = 12
 
 
+def first_rows(rows: DataFrame, ascending: Sequence[Column], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1 in a leading column. Each task passes on that many at most."""
+    entry = F.struct(*ascending, F.struct("*").alias("row"))
+    in_order = rows.orderBy(*ascending).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return in_order.select(F.posexplode("entries")).select((F.col("pos") + 1).alias(name), "col.row.*")
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order; return them and their count.
 

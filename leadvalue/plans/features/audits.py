@@ -30,7 +30,9 @@ def build_audit_features(sources: Sources, applications: DataFrame | None = None
 
     Audits are collapsed before they meet the leads, as the busiest token is shared by several leads.
     """
-    leads = sources.leads.where(F.col("product") == LEAD_PRODUCT).selectExpr("leadid AS lead_id", TOKEN).distinct()
+    leads = sources.leads.where(F.col("product") == LEAD_PRODUCT).selectExpr("leadid AS lead_id", TOKEN)
+    # With the id known to be unique, Spark skips this whole feed for jobs that use none of its columns.
+    leads = leads.dropDuplicates(["lead_id"])
     if applications is not None:
         leads = keep_matching(leads, applications, {"lead_id": "lead_id"})
     audited = look_up(leads, first_measures(sources.lead_audits), {TOKEN: TOKEN}, how="inner")

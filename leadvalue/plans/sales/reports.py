@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.functions.dates import age_band
+from leadvalue.operators.ordering import first_rows
 from leadvalue.plans.sales.pricing import (
     build_flat_priced_sales,
     build_rate_card,
@@ -70,8 +71,6 @@ def flat_versus_state_pricing(spark: SparkSession, data_dir: str, settings: Sett
 
 def preview_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first five flat-priced sales, as a quick check of a new delivery."""
-    sources = Sources.from_folder(spark, data_dir, settings)
-    first = sources.replace(synthetic_sales=sources.synthetic_sales.orderBy("sale_id").limit(PREVIEW_ROWS))
-    shown = F.struct("sale_id", F.col("carrier_hc").alias("carrier"), LABEL)
-    in_order = build_flat_priced_sales(first).agg(F.sort_array(F.collect_list(shown)).alias("sales"))
-    return in_order.selectExpr("posexplode(sales) AS (place, sale)").selectExpr("place + 1 AS seq_no", "sale.*")
+    priced = build_flat_priced_sales(Sources.from_folder(spark, data_dir, settings))
+    shown = priced.selectExpr("sale_id", "carrier_hc AS carrier", LABEL)
+    return first_rows(shown, [F.col("sale_id")], PREVIEW_ROWS, "seq_no")

@@ -65,6 +65,7 @@ class Settings:
         scaling: ``"standardize"`` or ``"min_max"`` to fill and scale the model input.
         test_share: Share of the rows that is held out.
         seed: Seed of the splits, the folds and the parameter search.
+        model_path: A saved model to score applications with. Without one, scoring jobs fit their own.
         tree_budget: No model grows more trees than this; 0 lets each recipe use its full count.
         depth_budget: No tree grows deeper than this; 0 lets each recipe use its full depth.
     """
@@ -84,6 +85,7 @@ class Settings:
     scaling: str | None = None
     test_share: float = 0.2
     seed: int = 42
+    model_path: str | None = None
     tree_budget: int = 16
     depth_budget: int = 5
 

@@ -97,7 +97,7 @@ def write_workbooks(
 
     workbooks = _assign_workbooks(rows, one_per, rows_per_workbook).groupBy("_group", "_part")
     count = workbooks.applyInArrow(write_workbook, "file_name string").count()
-    storage.write_text(spark, storage.join_path(path, "_SUCCESS"), "")
+    storage.mark_complete(spark, path)
     return count
 
 

@@ -64,6 +64,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder that was not written by one Spark job the way such a job would."""
+    write_text(spark, join_path(folder, "_SUCCESS"), "")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names inside a folder, sorted; a missing folder has none."""
     file_system, location = _locate(spark, folder)
