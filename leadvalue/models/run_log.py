@@ -68,3 +68,7 @@ class RunLog:
 def metrics_by_name(sides: Iterable[Row]) -> dict[str, float | None]:
     """Flatten one row of metrics per side into names such as ``rmse_test``."""
     return {f"{name}_{row[SPLIT]}": value for row in sides for name, value in row.asDict().items() if name != SPLIT}
+
+
+def _as_text(values: Mapping[str, object]) -> dict[str, str | None]:
+    return {name: None if value is None else str(value) for name, value in values.items()}

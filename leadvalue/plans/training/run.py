@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadvalue.models.attribution import Attributions
 from leadvalue.models.evaluation import adjusted_r2, error_metrics, with_median_error
@@ -139,5 +140,5 @@ def save_model(workspace: Workspace, name: str, model: LtvModel) -> str:
 
 def summary_table(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few figures per trial or tree. Going through Arrow starts no Python tasks."""
-    columns = [pa.array(values) for values in zip(*records)]
-    return spark.createDataFrame(pa.table(columns, names=[f"_{index}" for index in range(len(columns))]), schema)
+    fields = T.StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([pa.array(values) for values in zip(*records)], fields.names), fields)
