@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +12,18 @@ INTEGER_PATTERN = r"\A *[+-]?\d+ *\z"
 
 def finite(number: Column) -> Column:
     """Turn NaN and the infinities into null. Spark sorts NaN above every number, so it passes ``>``."""
-    return F.when(F.abs(number) < math.inf, number)
+    # Zero times an infinity is NaN. Unlike a condition, this form lets Spark evaluate ``number`` only once.
+    return F.nanvl(number + number * 0.0, F.lit(None))
+
+
+def cast_decimal(text: Column) -> Column:
+    """Read a decimal number, ignoring outer spaces; anything else is null. ``1e999`` is infinite."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
 
 
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number, ignoring outer spaces; anything else is null."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    return finite(cast_decimal(text))
 
 
 def parse_currency(text: Column) -> Column:
@@ -27,11 +31,6 @@ def parse_currency(text: Column) -> Column:
     return parse_decimal(F.translate(text, "$,", ""))
 
 
-def json_number(document: Column, path: str) -> Column:
-    """Read the number, quoted or not, at ``path`` of a parsed JSON document; anything else is null."""
-    return parse_decimal(F.try_variant_get(document, path, "string"))
-
-
 def seeded_digest(key: Column, seed: int | str) -> Column:
     """The MD5 of ``<seed>:<key>``: a shuffle order that any other system can reproduce."""
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))

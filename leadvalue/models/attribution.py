@@ -31,11 +31,12 @@ class Attributions:
 
         This reads ``rows`` twice.
         """
-        ranges = self._leading(top).select("position", "feature", "low", "high")
+        # There is a row per feature at most, however many rows are explained.
+        ranges = F.broadcast(self._leading(top).select("position", "low", "high"))
         return (
             self._cells()
             .join(ranges, "position")
-            .groupBy("feature", bin_number(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin_no"))
+            .groupBy("position", bin_number(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin_no"))
             .agg(
                 F.count("*").alias("n_rows"),
                 F.min("value").alias("min_value"),
@@ -44,11 +45,14 @@ class Attributions:
                 F.min("attribution").alias("min_attribution"),
                 F.max("attribution").alias("max_attribution"),
             )
+            .withColumn("position", name_at(F.col("position"), self.names))
+            .withColumnRenamed("position", "feature")
         )
 
     def _cells(self) -> DataFrame:
-        stacked = self.rows.selectExpr(f"posexplode(arrays_zip({VALUES}, {ATTRIBUTIONS})) AS (position, cell)")
-        return stacked.selectExpr("position", f"cell.{VALUES} AS value", f"cell.{ATTRIBUTIONS} AS attribution")
+        # The inner form adds a filter on the array, from which Spark infers 2 ** len(names) constraints.
+        stacked = self.rows.selectExpr(VALUES, f"posexplode_outer({ATTRIBUTIONS}) AS (position, attribution)")
+        return stacked.selectExpr("position", f"{VALUES}[position] AS value", "attribution")
 
     def _leading(self, top: int) -> DataFrame:
         figures = self._cells().groupBy("position").agg(

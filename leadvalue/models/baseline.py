@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadvalue.models.model import PREDICTION, VARIANCE
 from leadvalue.operators.columns import quote
 from leadvalue.operators.joins import look_up
+from leadvalue.storage import store_lookup
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,17 @@ class GroupMeanModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, group: str, label: str) -> GroupMeanModel:
-        """Fit on labelled training rows."""
+        """Fit on labelled training rows, which are read once."""
         figures = [F.avg(quote(label)).alias(PREDICTION), F.var_pop(quote(label)).alias(VARIANCE)]
-        return cls(group, rows.groupBy(quote(group)).agg(*figures), *rows.agg(F.count("*"), *figures).first())
+        by_group = store_lookup(rows.groupBy(quote(group)).agg(F.count("*").alias("_n_rows"), *figures))
+        n_rows, mean = by_group.selectExpr("sum(_n_rows)", f"sum(_n_rows * {PREDICTION}) / sum(_n_rows)").first()
+        # The overall variance is that within the groups plus that between them.
+        spread = F.col(VARIANCE) + (F.col(PREDICTION) - F.lit(mean)) ** 2
+        (variance,) = by_group.select(F.sum(F.col("_n_rows") * spread) / F.sum("_n_rows")).first()
+        return cls(group, by_group.drop("_n_rows"), n_rows or 0, mean, variance)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Append ``prediction`` and ``variance``."""
         overall = {PREDICTION: self.overall_mean, VARIANCE: self.overall_variance}
-        found = look_up(rows, self.by_group, {self.group: self.group}, nulls_match=True)
+        found = look_up(rows, self.by_group, [self.group], usually_small=True, nulls_match=True)
         return found.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in overall.items()})

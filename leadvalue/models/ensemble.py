@@ -51,7 +51,8 @@ class Ensemble:
         for tree, node, *fields in select_columns(nodes, ["tree", "node", *Node._fields]).collect():
             trees[tree][node] = Node(*fields)
         for number, tree in trees.items():
-            children = [child for node in tree.values() if node.feature is not None for child in (node.left, node.right)]
+            splits = [node for node in tree.values() if node.feature is not None]
+            children = [child for node in splits for child in (node.left, node.right)]
             if len(children) != len(tree) - 1 or {0, *children} != tree.keys():
                 raise ValueError(f"In tree {number}, node 0 must be the root and every other node have one parent.")
         return cls([trees[number] for number in sorted(trees)], offset)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadvalue.models.model import PREDICTION, VARIANCE
 from leadvalue.operators.columns import column
 from leadvalue.operators.joins import look_up
-from leadvalue.operators.ordering import exact_median
+from leadvalue.operators.ordering import add_equal_parts, exact_median
 from leadvalue.operators.splits import SPLIT
 from leadvalue.sources.schemas import LABEL
 
@@ -44,7 +44,7 @@ def error_metrics(
 def with_median_error(metrics: DataFrame, scored: DataFrame, label: str = LABEL) -> DataFrame:
     """Append each side's exact ``median_abs_error``. Unlike the other measures, this sorts the errors."""
     medians = exact_median(scored, [SPLIT], _absolute_error(label), "median_abs_error")
-    return look_up(metrics, medians, {SPLIT: SPLIT})
+    return look_up(metrics, medians, [SPLIT])
 
 
 def adjusted_r2(r2: Column, n_train: int, n_features: int) -> Column:
@@ -64,5 +64,46 @@ def error_quantiles(scored: DataFrame, percents: Sequence[int], label: str = LAB
     )
 
 
+def lift_table(scored: DataFrame, keys: Sequence[str], parts: int = 10, label: str = LABEL) -> DataFrame:
+    """Cut the rows into equal parts by descending prediction, and tell what each part was really worth.
+
+    ``value_share`` is the share of all label value in the parts up to each one, and ``lift`` how many
+    times more that is than rows picked at random would hold.
+    """
+    totals = (
+        add_equal_parts(scored, [F.desc(PREDICTION), *keys], parts, "part_no")
+        .groupBy("part_no")
+        .agg(F.count("*").alias("n_rows"), F.avg(PREDICTION).alias("mean_prediction"), F.avg(label).alias("mean_label"))
+    )
+    # With a row per part left, the running sums fit in one array.
+    in_order = totals.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("parts"))
+    value_share, row_share = _share_so_far("part.n_rows * part.mean_label"), _share_so_far("part.n_rows")
+    unfolded = in_order.select(F.inline("parts"), "parts")
+    return unfolded.withColumns({"value_share": value_share, "lift": value_share / row_share}).drop("parts")
+
+
+def calibration_table(scored: DataFrame, keys: Sequence[str], parts: int = 5, label: str = LABEL) -> DataFrame:
+    """Cut the rows into equal parts by ascending variance, and compare it with the errors of each part.
+
+    If the variances are right and the errors normal, the two RMSEs agree and ``within_two_stdev`` is 0.95.
+    """
+    error = _absolute_error(label)
+    return (
+        add_equal_parts(scored, [VARIANCE, *keys], parts, "part_no")
+        .groupBy("part_no")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sqrt(F.avg(VARIANCE)).alias("predicted_rmse"),
+            F.sqrt(F.avg(error**2)).alias("observed_rmse"),
+            F.avg((error <= 2 * F.sqrt(VARIANCE)).cast("int")).alias("within_two_stdev"),
+        )
+    )
+
+
+def _share_so_far(amount: str) -> Column:
+    so_far = f"aggregate(parts, 0D, (total, part) -> total + IF(part.part_no <= part_no, {amount}, 0))"
+    return F.expr(f"try_divide({so_far}, aggregate(parts, 0D, (total, part) -> total + {amount}))")
+
+
 def _absolute_error(label: str) -> Column:
     return F.abs(column(label) - F.col(PREDICTION))

@@ -1,30 +1,33 @@
-"""Turning feature columns into the vectors that MLlib's trees split on."""
+"""Turning feature columns into the vectors that MLlib's trees split on.
+
+Encoding has two steps. ``look_up`` joins the fitted tables and leaves a few compact columns that are
+worth storing. ``assemble`` turns those into the vector, row by row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadvalue.operators.columns import (
-    categorical_columns,
-    fill_gaps,
-    null_non_finite,
-    numeric_columns,
-    quote,
-    select_columns,
-)
+from leadvalue.functions.text import MISSING_TEXT
+from leadvalue.operators.columns import categorical_columns, numeric_columns, quote, select_columns, text_array
 from leadvalue.operators.encoding import Levels, TargetEncoding
 
 VECTOR = "_vector"
 # MLlib cuts every feature into at most this many bins, and needs a bin for each level of a category.
 MAX_BINS = 32
 
+_NUMBERS = "_numbers"
+_CATEGORIES = "_categories"
+_OUT_OF_FOLD_CATEGORIES = "_out_of_fold_categories"
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -40,25 +43,22 @@ class Signature:
         features = select_columns(rows, sorted(names))
         categorical = categorical_columns(features, forced)
         unusable = sorted(set(names) - {*categorical, *numeric_columns(features)})
-        if unusable or not names:
-            raise ValueError(f"A model needs features that are numbers, text or booleans, unlike {unusable}.")
+        if unusable:
+            raise ValueError(f"Features must be numbers, text or booleans, unlike {', '.join(unusable)}.")
+        if not names:
+            raise ValueError("A model needs at least one feature.")
         fields = [T.StructField(field.name, field.dataType) for field in features.schema]
         return cls(T.StructType(fields), categorical, numeric_fill)
 
     @property
-    def slots(self) -> dict[str, str]:
-        """The working column of each feature. The features themselves stay untouched while scoring."""
-        return {name: f"_x{index}" for index, name in enumerate(self.schema.names)}
-
-    @property
-    def categorical_slots(self) -> list[str]:
-        """The working columns of the categories."""
-        return [slot for name, slot in self.slots.items() if name in self.categorical]
+    def numeric(self) -> list[str]:
+        """The features that are not categories."""
+        return [name for name in self.schema.names if name not in self.categorical]
 
     @property
-    def numeric_slots(self) -> list[str]:
-        """The working columns of the numbers."""
-        return [slot for name, slot in self.slots.items() if name not in self.categorical]
+    def slots(self) -> list[str]:
+        """The working column of each category. The features themselves stay untouched while scoring."""
+        return [f"_category_{index}" for index in range(len(self.categorical))]
 
     def check(self, rows: DataFrame) -> None:
         """Refuse input that lacks a feature or has it in another type. Order and extra columns are free."""
@@ -71,17 +71,25 @@ class Signature:
         if problems:
             raise ValueError(f"The input does not fit the model: {'; '.join(problems)}.")
 
-    def fill_slots(self, rows: DataFrame) -> DataFrame:
-        """Check the input and append the working columns, with their gaps filled."""
+    def pack(self, rows: DataFrame, keep: Sequence[str], fill_categories: bool) -> DataFrame:
+        """Check the input and cut it down to ``keep``, the categories as text and one array of filled numbers.
+
+        Filling by one lambda, not one expression per feature, keeps the generated code small enough for
+        the JVM to compile.
+        """
         self.check(rows)
-        copied = rows.selectExpr("*", *(f"{quote(name)} AS {slot}" for name, slot in self.slots.items()))
-        finite = null_non_finite(copied, self.numeric_slots)
-        return fill_gaps(finite, self.numeric_slots, self.categorical_slots, self.numeric_fill)
+        fill = f"value -> IF(abs(value) < double('inf'), value, {float(self.numeric_fill)!r}D)"
+        gap = f"'{MISSING_TEXT}'" if fill_categories else "NULL"
+        return rows.selectExpr(
+            *map(quote, keep),
+            f"transform({_doubles(map(quote, self.numeric))}, {fill}) AS {_NUMBERS}",
+            *(f"coalesce(string({quote(name)}), {gap}) AS {slot}" for name, slot in zip(self.categorical, self.slots)),
+        )
 
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """One vector element per feature.
+    """One vector element per feature: the numbers, followed by the categories.
 
     A category with few levels becomes a code, and trees split it into any two sets of levels. One with
     many, such as the ZIP, becomes the smoothed mean label of its level.
@@ -96,14 +104,14 @@ class CategoryEncoder:
     targets: TargetEncoding | None
 
     @classmethod
-    def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str, n_rows: int) -> CategoryEncoder:
-        """Fit on the ``n_rows`` training rows."""
-        slots = signature.categorical_slots
-        if not slots:
+    def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str) -> CategoryEncoder:
+        """Fit on training rows."""
+        if not signature.categorical:
             return cls(signature, {}, None)
-        targets = TargetEncoding.fit(signature.fill_slots(rows), slots, label, fold)
-        few = [slot for slot, size in targets.sizes.items() if size < min(MAX_BINS, n_rows)]
-        return cls(signature, targets.levels_of(few), targets if few != slots else None)
+        packed = signature.pack(rows, [label, fold], fill_categories=True)
+        targets = TargetEncoding.fit(packed, signature.slots, label, fold)
+        few = [slot for slot, size in targets.sizes.items() if size < min(MAX_BINS, targets.n_rows)]
+        return cls(signature, targets.levels_of(few), targets if few != signature.slots else None)
 
     @property
     def table(self) -> DataFrame | None:
@@ -117,17 +125,25 @@ class CategoryEncoder:
 
     def element_names(self, indices: Sequence[int]) -> list[str]:
         """What the given vector elements stand for."""
-        return [self.signature.schema.names[index] for index in indices]
+        names = [*self.signature.numeric, *self.signature.categorical]
+        return [names[index] for index in indices]
 
-    def encode(self, rows: DataFrame, fold: str | None = None) -> DataFrame:
-        """Append the vector. Training rows name their ``fold``, to be kept from their own labels."""
-        filled = self.signature.fill_slots(rows)
+    def look_up(self, rows: DataFrame, keep: Sequence[str], fold: str | None = None) -> DataFrame:
+        """Encode the features beside the ``keep`` columns; with a ``fold`` among those, also out of fold."""
+        found = self.signature.pack(rows, keep, fill_categories=True)
         if self.targets:
-            filled = self.targets.transform(filled, fold, skip=list(self.vocabularies))
-        elements = {slot: self._element(slot) for slot in self.signature.categorical_slots}
-        encoded = filled.select("*", *elements.values())
-        inputs = [f"{slot}_element" if slot in elements else slot for slot in self.signature.slots.values()]
-        return _assemble(encoded, inputs, rows.columns)
+            found = self.targets.look_up(found, skip=list(self.vocabularies))
+        folds = {_CATEGORIES: None, _OUT_OF_FOLD_CATEGORIES: fold} if fold else {_CATEGORIES: None}
+        arrays = (f"{_doubles(self._elements(left_out))} AS {name}" for name, left_out in folds.items())
+        return found.selectExpr(*map(quote, keep), _NUMBERS, *arrays)
+
+    def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Replace what ``look_up`` added by the vector. Fit ``out_of_fold``, so that no row sees its label."""
+        first = len(self.signature.numeric)
+        n_codes = {first + self.signature.slots.index(slot): len(few) + 1 for slot, few in self.vocabularies.items()}
+        values = F.concat(_NUMBERS, _OUT_OF_FOLD_CATEGORIES if out_of_fold else _CATEGORIES)
+        assembled = found.select("*", _as_vector(values, VECTOR, self.width, n_codes))
+        return assembled.drop(_NUMBERS, _CATEGORIES, _OUT_OF_FOLD_CATEGORIES)
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""
@@ -139,12 +155,13 @@ class CategoryEncoder:
         """The inverse of ``state`` and ``table``."""
         return cls(signature, state["vocabularies"], state["targets"] and TargetEncoding(table, **state["targets"]))
 
-    def _element(self, slot: str) -> Column:
-        if slot not in self.vocabularies:
-            # Single precision hides the last bits of a sum, which vary with the order of the rows.
-            return F.col(f"{slot}_encoded").cast("float").alias(f"{slot}_element")
-        levels = list(self.vocabularies[slot])
-        return _nominal(F.array_position(F.lit(levels), F.col(slot)), f"{slot}_element", len(levels) + 1)
+    def _elements(self, fold: str | None) -> Iterable[str]:
+        for slot in self.signature.slots:
+            if slot in self.vocabularies:
+                yield f"array_position({text_array(self.vocabularies[slot])}, {slot})"
+            else:
+                # Single precision hides the last bits of a sum, which vary with the order of the rows.
+                yield f"float({self.targets.encoded(slot, fold)})"
 
 
 @dataclass(frozen=True)
@@ -160,7 +177,7 @@ class IndicatorEncoder:
     @classmethod
     def fit(cls, signature: Signature, rows: DataFrame) -> IndicatorEncoder:
         """Fit on training rows."""
-        return cls(signature, Levels.fit(rows, signature.categorical))
+        return cls(signature, Levels.fit(signature.pack(rows, [], fill_categories=False), signature.slots))
 
     @property
     def table(self) -> DataFrame:
@@ -170,28 +187,34 @@ class IndicatorEncoder:
     @property
     def width(self) -> int:
         """The length of the vectors."""
-        return len(self.signature.numeric_slots) + sum(self.levels.sizes.values())
+        return len(self.signature.numeric) + sum(self.levels.sizes.values())
 
     def element_names(self, indices: Sequence[int]) -> list[str]:
         """What the given vector elements stand for; an indicator is named ``<column>_<level>``."""
-        categorical = self.signature.categorical
-        names = dict(enumerate(name for name in self.signature.schema.names if name not in categorical))
+        names = dict(enumerate(self.signature.numeric))
         indicators = self.table.select((F.col("index") + len(names)).alias("element"), "position", "level")
         for element, position, level in indicators.where(F.col("element").isin(list(indices))).collect():
-            names[element] = f"{categorical[position]}_{level}"
+            names[element] = f"{self.signature.categorical[position]}_{level}"
         return [names[index] for index in indices]
 
-    def encode(self, rows: DataFrame, fold: str | None = None) -> DataFrame:
-        """Append the vector. Indicators know nothing of labels, so ``fold`` makes no difference."""
-        coded = self.levels.add_codes(self.signature.fill_slots(rows))
-        sizes = {name: size for name, size in self.levels.sizes.items() if size}
-        codes, indicators = ([f"{self.signature.slots[name]}_{kind}" for name in sizes] for kind in ("code", "hot"))
-        marked = coded.select(
-            "*", *(_nominal(F.col(quote(f"{name}_code")), code, sizes[name] + 1) for name, code in zip(sizes, codes))
+    def look_up(self, rows: DataFrame, keep: Sequence[str], fold: str | None = None) -> DataFrame:
+        """Encode the features beside the ``keep`` columns. Indicators know no labels, and so no folds."""
+        sizes = {slot: size for slot, size in self.levels.sizes.items() if size}
+        codes, indicators = ([f"{slot}_{kind}" for slot in sizes] for kind in ("code", "indicators"))
+        coded = self.levels.add_codes(self.signature.pack(rows, keep, fill_categories=False)).select(
+            *map(quote, keep),
+            _as_vector(F.col(_NUMBERS), _NUMBERS, len(self.signature.numeric), {}),
+            *(_as_nominal(code, size + 1) for code, size in zip(codes, sizes.values())),
         )
-        # The last code stands for null and unseen values; dropping it leaves them without an indicator.
-        expanded = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True).fit(marked).transform(marked)
-        return _assemble(expanded, [*self.signature.numeric_slots, *indicators], rows.columns)
+        if sizes:
+            # The last code stands for null and unseen values; dropping it leaves them without an indicator.
+            coded = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True).fit(coded).transform(coded)
+        assembler = VectorAssembler(inputCols=[_NUMBERS, *indicators], outputCol=VECTOR)
+        return assembler.transform(coded).drop(_NUMBERS, *codes, *indicators)
+
+    def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """The sparse vector is as compact as its parts, so ``look_up`` has already built it."""
+        return found
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""
@@ -206,11 +229,17 @@ class IndicatorEncoder:
 Encoder = CategoryEncoder | IndicatorEncoder
 
 
-def _nominal(code: Column, name: str, n_codes: int) -> Column:
+def _doubles(expressions: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(f'double({expression})' for expression in expressions)}) AS ARRAY<DOUBLE>)"
+
+
+def _as_nominal(name: str, n_codes: int) -> Column:
     """Mark a column as holding category codes, the way MLlib's own indexers do."""
-    return code.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_codes}})
+    return F.col(name).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_codes}})
 
 
-def _assemble(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(rows)
-    return select_columns(assembled, [*keep, VECTOR])
+def _as_vector(values: Column, name: str, width: int, n_codes: Mapping[int, int]) -> Column:
+    """Turn an array into a vector whose elements at the keys of ``n_codes`` are marked as category codes."""
+    nominal = [{"idx": index, "num_vals": count} for index, count in n_codes.items()]
+    attributes = {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})
+    return array_to_vector(values).alias(name, metadata={"ml_attr": attributes})

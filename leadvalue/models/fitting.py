@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import math
 from collections.abc import Sequence
 
@@ -15,7 +16,10 @@ from leadvalue.models.model import RAW_MEAN, RAW_VARIANCE, TARGET, VARIANCE_VECT
 from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, Recipe
 from leadvalue.operators.columns import column, quote
 from leadvalue.operators.encoding import FOLDS
+from leadvalue.operators.splits import SPLIT, TRAIN, side
+from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
+from leadvalue.sources.schemas import LABEL
 from leadvalue.storage import cut_lineage
 
 ROW_HASH = "_row_hash"
@@ -32,6 +36,8 @@ _VARIANCE_DEPTH_SHARE = 0.5
 _VARIANCE_LEAF_FACTOR = 5
 # With fewer rows than this, none can be spared to measure the error on.
 _FEWEST_ROWS_TO_HOLD_OUT = 100
+# Keeps the variance positive even if the mean fits every label.
+_LEAST_ERROR_LEVEL = 1e-12
 
 _OUTLIER_SHARE = 0.01
 
@@ -42,14 +48,15 @@ class NoTrainingRowsError(ValueError):
 
 @dataclasses.dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, encoded and stored once, on which any number of models can be fitted.
+    """Rows that are encoded and stored once, to fit any number of models on and to measure them with.
 
     Attributes:
-        vectors: The vector, the label and a hash of the key of each row, in an order fixed by that hash.
+        stored: What the encoder's ``look_up`` made of all rows, in an order fixed by a hash of their keys.
+        n_rows: The number of training rows. The label's mean and deviation are theirs as well.
     """
 
     encoder: Encoder
-    vectors: DataFrame
+    stored: DataFrame
     label: str
     n_rows: int
     label_mean: float
@@ -58,40 +65,43 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        features: Sequence[str],
-        label: str,
-        recipe: Recipe,
-        settings: Settings = DEFAULTS,
+        cls, rows: DataFrame, keys: Sequence[str], recipe: Recipe, settings: Settings = DEFAULTS, label: str = LABEL
     ) -> TrainingSet:
-        """Fit the feature encodings and apply them. ``rows`` are read three times, so pass a stored table.
+        """Fit the feature encodings on the training side of ``rows``, and apply them to all sides.
 
         Args:
-            rows: Training rows only, all with a label.
-            keys: Columns that identify a row.
+            rows: The ``keys`` that identify a row, ``split``, the label, and features in all other columns.
+                They are read three times, so pass a stored table.
         """
+        carried = [*keys, SPLIT, label]
+        features = [name for name in rows.columns if name not in carried]
         signature = Signature.of(rows, features, settings.force_categorical, recipe.numeric_fill)
-        figures = rows.agg(F.count("*"), F.count(quote(label)), F.avg(quote(label)), F.stddev_pop(quote(label)))
-        n_rows, n_labelled, mean, deviation = figures.first()
-        if not n_rows:
-            raise NoTrainingRowsError("There are no rows to train on.")
-        if n_labelled < n_rows or not math.isfinite(mean):
-            raise ValueError(f"Every training row needs a finite '{label}'.")
-
-        rows = rows.withColumn(ROW_HASH, F.xxhash64(*map(quote, keys), F.lit(settings.seed)))
-        rows = rows.withColumn(_FOLD, F.pmod(ROW_HASH, F.lit(FOLDS)).cast("int"))
-        if recipe.one_hot and signature.categorical:
-            encoder = IndicatorEncoder.fit(signature, rows)
-        else:
-            encoder = CategoryEncoder.fit(signature, rows, label, _FOLD, n_rows)
+        row_hash = F.xxhash64(*map(quote, keys), F.lit(settings.seed))
+        rows = rows.withColumns({ROW_HASH: row_hash, _FOLD: F.pmod(row_hash, F.lit(FOLDS)).cast("int")})
+        training = side(rows, TRAIN)
+
+        def fit_encoder() -> Encoder:
+            if recipe.one_hot and signature.categorical:
+                return IndicatorEncoder.fit(signature, training)
+            return CategoryEncoder.fit(signature, training, label, _FOLD)
+
+        steps = [fit_encoder, lambda: _describe_label(training, label)]
+        encoder, (n_rows, mean, deviation) = run_together(rows.sparkSession, steps)
 
         # MLlib samples its bin edges per partition; a fixed layout makes the fit repeatable.
-        vectors = encoder.encode(rows, _FOLD).select(ROW_HASH, _FOLD, VECTOR, quote(label))
-        vectors = vectors.repartition(_task_count(rows, n_rows * encoder.width), ROW_HASH)
-        vectors = cut_lineage(vectors.sortWithinPartitions(ROW_HASH))
-        return cls(encoder, vectors, label, n_rows, float(mean), deviation or 1.0, settings.seed)
+        found = encoder.look_up(rows, [*carried, ROW_HASH, _FOLD], _FOLD)
+        laid_out = found.repartition(_task_count(rows, n_rows * encoder.width), ROW_HASH).sortWithinPartitions(ROW_HASH)
+        return cls(encoder, cut_lineage(laid_out), label, n_rows, mean, _stable(deviation) or 1.0, settings.seed)
+
+    @functools.cached_property
+    def encoded(self) -> DataFrame:
+        """The keys, side, label and vector of every row, encoded as for scoring."""
+        return self.encoder.assemble(self.stored).drop(ROW_HASH, _FOLD)
+
+    @functools.cached_property
+    def vectors(self) -> DataFrame:
+        """The training rows, encoded as for fitting."""
+        return self.encoder.assemble(side(self.stored, TRAIN), out_of_fold=True)
 
     def fit(self, recipe: Recipe) -> LtvModel:
         """Fit a model."""
@@ -109,7 +119,7 @@ class TrainingSet:
             rows = _clip_outliers(rows)
         if weight is not None:
             rows, estimator = rows.withColumn(_WEIGHT, weight), estimator.setWeightCol(_WEIGHT)
-        return LtvModel(recipe, self.encoder, self.label_mean, self.label_deviation, estimator.fit(rows))
+        return LtvModel(recipe, self.encoder, _stable(self.label_mean), self.label_deviation, estimator.fit(rows))
 
     def add_variance(self, model: LtvModel) -> LtvModel:
         """If the model's loss calls for it, fit further trees to its squared errors.
@@ -123,7 +133,8 @@ class TrainingSet:
         is_held_out, squared_error = self._is_held_out(recipe), (F.col(TARGET) - F.col(RAW_MEAN)) ** 2
         scored = with_variance_vector(model.mean_trees.transform(self._with_target()))
         errors = cut_lineage(scored.select(VARIANCE_VECTOR, is_held_out.alias("held_out"), squared_error.alias(TARGET)))
-        level = {held_out: max(mean, 1e-12) for held_out, mean in errors.groupBy("held_out").avg(TARGET).collect()}
+        means = errors.groupBy("held_out").avg(TARGET).collect()
+        level = {held_out: max(_stable(mean), _LEAST_ERROR_LEVEL) for held_out, mean in means}
         true_level = level.get(True) or level[False]
         relative = F.col(TARGET) / F.when(F.col("held_out"), true_level).otherwise(level[False])
 
@@ -137,7 +148,8 @@ class TrainingSet:
         return dataclasses.replace(model, variance_trees=trees, variance_unit=true_level * self.label_deviation**2)
 
     def _with_target(self) -> DataFrame:
-        return self.vectors.withColumn(TARGET, (column(self.label) - self.label_mean) / self.label_deviation)
+        centred = column(self.label) - _stable(self.label_mean)
+        return self.vectors.withColumn(TARGET, centred / self.label_deviation)
 
     def _is_held_out(self, recipe: Recipe) -> Column:
         holds_out = recipe.loss == MEAN_VARIANCE and self.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
@@ -161,6 +173,22 @@ class TrainingSet:
         )
 
 
+def _describe_label(training: DataFrame, label: str) -> tuple[int, float, float]:
+    value = column(label).cast("double")
+    figures = training.agg(F.count("*"), F.count(value), F.avg(value), F.stddev_pop(value))
+    n_rows, n_labelled, mean, deviation = figures.first()
+    if not n_rows:
+        raise NoTrainingRowsError("There are no rows to train on.")
+    if n_labelled < n_rows or not math.isfinite(mean):
+        raise ValueError(f"Every training row needs a finite '{label}'.")
+    return n_rows, mean, deviation
+
+
+def _stable(figure: float) -> float:
+    """Drop the last digits of a sum. They vary with the order of the rows, and could tip a tied split."""
+    return float(f"{figure:.7g}")
+
+
 def _task_count(rows: DataFrame, cells: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), cores), math.ceil(cells / _MOST_CELLS_PER_TASK))

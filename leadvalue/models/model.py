@@ -61,15 +61,20 @@ class LtvModel:
         names = [PREDICTION, VARIANCE] if self.variance_trees else [PREDICTION]
         return T.StructType([T.StructField(name, T.DoubleType()) for name in names])
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Append ``prediction``, and ``variance`` if the model has one; works on a stream as well.
 
         Both depend on a row's features alone. Input that does not fit the model's signature is refused.
+        ``keep`` names the input columns to return, if not all.
         """
-        return self.predict_encoded(self.encoder.encode(rows))
+        return self.predict_encoded(self.encode(rows, keep))
+
+    def encode(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Append the vector of features to all columns, or to those to ``keep``."""
+        return self.encoder.assemble(self.encoder.look_up(rows, rows.columns if keep is None else keep))
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows that have already been through ``encoder.encode``."""
+        """Like ``predict``, for rows that have already been through ``encode``."""
         scored = self.mean_trees.transform(encoded)
         outputs = {PREDICTION: F.col(RAW_MEAN) * self.label_unit + self.label_origin}
         if self.variance_trees:
@@ -82,24 +87,25 @@ class LtvModel:
         targets = encoded.select(VECTOR, ((column(label) - self.label_origin) / self.label_unit).alias(TARGET))
         return [mse**0.5 * self.label_unit for mse in self.mean_trees.evaluateEachIteration(targets, "squared")]
 
-    def explain_encoded(self, encoded: DataFrame, keep: Sequence[str] = (), at_least: int | None = None) -> Attributions:
-        """Split each encoded row's prediction into the Shapley values of the vector's elements.
+    def explain_encoded(
+        self, encoded: DataFrame, keep: Sequence[str] = (), at_least: int | None = None
+    ) -> Attributions:
+        """Split each encoded row's prediction into the Shapley values of the vector's elements, by name.
 
         Args:
             keep: Columns to carry along.
             at_least: Leave out elements that no tree uses, which all get 0, as long as this many remain.
                 That keeps the result narrow for vectors with thousands of indicators.
         """
-        ensemble = self._ensemble
+        ensemble = self.ensemble
         used = {int(name) for name in ensemble.features}
         unused = (index for index in range(self.encoder.width) if index not in used)
-        padding = None if at_least is None else max(at_least - len(used), 0)
-        indices = sorted([*used, *itertools.islice(unused, padding)])
+        chosen = [*used, *itertools.islice(unused, None if at_least is None else max(at_least - len(used), 0))]
+        names, indices = map(list, zip(*sorted(zip(self.encoder.element_names(chosen), chosen))))
 
         sliced = VectorSlicer(inputCol=VECTOR, outputCol=VALUES, indices=indices).transform(encoded)
         values = sliced.select(*map(quote, keep), vector_to_array(F.col(VALUES)).alias(VALUES))
-        explained = ensemble.explain(values, [str(index) for index in indices], packed_in=VALUES)
-        return Attributions(explained, self.encoder.element_names(indices))
+        return Attributions(ensemble.explain(values, [str(index) for index in indices], packed_in=VALUES), names)
 
     def save(self, path: str) -> None:
         """Save the trees, the fitted encodings and the input and output schema to a new folder."""
@@ -144,7 +150,8 @@ class LtvModel:
         )
 
     @functools.cached_property
-    def _ensemble(self) -> Ensemble:
+    def ensemble(self) -> Ensemble:
+        """The trees behind ``prediction`` as data, in the label's unit, with features named by index."""
         return Ensemble.from_mllib(self.mean_trees, self.label_unit, self.label_origin)
 
 

@@ -39,11 +39,13 @@ def first_non_null(
         for name in order_by:
             aggregates += [F.min(quote(name)).alias(f"first_{name}"), F.max(quote(name)).alias(f"last_{name}")]
     for value in (quote(name) for name in rows.columns if name not in {*keys, *order_by}):
+        known = f"FILTER (WHERE {value} IS NOT NULL)"
         if break_ties:
-            position = f"struct({', '.join(f'{term} IS NULL, {term}' for term in order)}, {value})"
+            nulls_last = ", ".join(f"{term} IS NULL, {term}" for term in order)
+            first = f"(min(struct({nulls_last}, {value} AS _value)) {known})._value"
         else:
-            position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-        aggregates.append(F.expr(f"min_by({value}, IF({value} IS NULL, NULL, {position})) AS {value}"))
+            first = f"min_by({value}, ({', '.join(order)})) {known}"
+        aggregates.append(F.expr(f"{first} AS {value}"))
     has_key = " AND ".join(f"{quote(key)} IS NOT NULL" for key in keys)
     return rows.where(has_key).groupBy(*map(quote, keys)).agg(*aggregates)
 

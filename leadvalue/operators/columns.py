@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadvalue.functions.numbers import cast_decimal, finite
 from leadvalue.functions.text import MISSING_TEXT
 
 
@@ -23,6 +24,12 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def text_array(values: Iterable[str]) -> str:
+    """SQL for an array of any texts. They are spelled in hexadecimal, so nothing in them needs escaping."""
+    literals = (f"string(X'{value.encode().hex()}')" for value in values)
+    return f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)"
+
+
 def for_each(names: Iterable[str], template: str) -> dict[str, Column]:
     """Apply one SQL expression to many columns; ``{0}`` stands for the column.
 
@@ -114,6 +121,16 @@ def null_non_finite(rows: DataFrame, among: Sequence[str] | None = None) -> Data
     return rows.withColumns(for_each(floats, "IF(abs({0}) < double('inf'), {0}, NULL)")) if floats else rows
 
 
+def parse_decimal_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Read text columns as finite decimal numbers, in place; anything else becomes null.
+
+    One lambda parses them all. A copy of the parser per column is more code than the JVM will compile.
+    """
+    texts = F.array(*map(quote, names)).cast("array<string>")
+    parsed = rows.withColumn("_parsed", F.transform(F.transform(texts, cast_decimal), finite))
+    return parsed.withColumns({name: F.expr(f"_parsed[{index}]") for index, name in enumerate(names)}).drop("_parsed")
+
+
 def fill_gaps(
     rows: DataFrame, numeric: Iterable[str] = (), categorical: Iterable[str] = (), number: float = 0.0
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadvalue.operators.columns import column, numeric_columns, quote
@@ -40,7 +40,7 @@ class Levels:
         """Find the levels of the named columns."""
         seen = _stack_levels(rows, names).dropna(subset="level").distinct()
         numbered, _ = number_rows(seen, ["position", "number", "level"], "index")
-        table = store_lookup(numbered.selectExpr("level_key", "position", "level", "int(index - 1) AS index"))
+        table = _store_levels(numbered, "int(index - 1) AS index")
         sizes = dict(table.groupBy("position").count().collect())
         return cls(table, {name: sizes.get(position, 0) for position, name in enumerate(names)})
 
@@ -49,7 +49,7 @@ class Levels:
         starts = itertools.accumulate(self.sizes.values(), initial=0)
         found, indices = _find_levels(rows, list(self.sizes), self.table, "index")
         codes = {
-            f"{name}_code": F.coalesce(F.col(index) - start, F.lit(size))
+            f"{name}_code": F.expr(f"coalesce({index} - {start}, {size})")
             for (name, size), start, index in zip(self.sizes.items(), starts, indices)
         }
         return found.withColumns(codes).drop(*indices)
@@ -80,12 +80,14 @@ class TargetEncoding:
         table: ``level_key``, ``position``, ``level``, and ``pools``: the level's row count ``n`` and label
             ``total`` without each fold in turn, then over all folds.
         sizes: The number of levels of each column, in column order.
+        n_rows: The number of training rows.
         pool_means: The overall mean label of the same pools; None for an empty one.
         smoothing: How many rows the overall mean counts for.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
+    n_rows: int
     pool_means: Sequence[float | None]
     smoothing: float
 
@@ -102,15 +104,16 @@ class TargetEncoding:
                 f"sum(IF({quote(fold)} = {number}, {quote(label)}, 0D)) AS total_{number}",
             )
         ]
-        levels = _stack_levels(rows, names, [label, fold]).groupBy("level_key", "position", "level")
-        pools = f"array({', '.join(_pool(left_out) for left_out in range(FOLDS + 1))}) AS pools"
-        table = store_lookup(levels.agg(*per_fold).selectExpr("level_key", "position", "level", pools))
+        levels = _stack_levels(rows, names, [label, fold]).groupBy("position", "level").agg(*per_fold)
+        table = _store_levels(levels, f"array({', '.join(map(_pool, range(FOLDS + 1)))}) AS pools")
 
         means = (f"try_divide(sum(pools[{pool}].total), sum(pools[{pool}].n))" for pool in range(FOLDS + 1))
-        summary = table.groupBy("position").agg(F.count("*"), F.expr(f"array({', '.join(means)})"))
-        columns = sorted(summary.collect())
-        sizes = dict.fromkeys(names, 0) | {names[position]: size for position, size, _ in columns}
-        return cls(table, sizes, columns[0][2] if columns else [None] * (FOLDS + 1), smoothing)
+        figures = ["count(*) AS size", f"sum(pools[{FOLDS}].n) AS n_rows", f"array({', '.join(means)}) AS means"]
+        columns = sorted(table.groupBy("position").agg(*map(F.expr, figures)).collect())
+        if not columns:
+            return cls(table, dict.fromkeys(names, 0), 0, [None] * (FOLDS + 1), smoothing)
+        sizes = {name: summary.size for name, summary in zip(names, columns)}
+        return cls(table, sizes, columns[0].n_rows, columns[0].means, smoothing)
 
     def levels_of(self, names: Sequence[str]) -> dict[str, list[str]]:
         """Collect the sorted non-null levels of columns whose ``sizes`` show that they have few."""
@@ -121,18 +124,26 @@ class TargetEncoding:
             levels[wanted[position]].append(level)
         return levels
 
-    def transform(self, rows: DataFrame, fold: str | None = None, skip: Sequence[str] = ()) -> DataFrame:
-        """Add ``<name>_n_seen`` and ``<name>_encoded``. Rows without a ``fold`` draw on all folds."""
-        pool = F.coalesce(column(fold), F.lit(FOLDS)) if fold else F.lit(FOLDS)
-        overall_mean = F.array(*map(F.lit, self.pool_means)).cast("array<double>")[pool]
-        found, pools = _find_levels(rows, list(self.sizes), self.table, "pools", skip)
-        added = {}
-        for name, level_pools in zip((name for name in self.sizes if name not in skip), pools):
-            own = F.col(level_pools)[pool]
-            n_seen, total = F.coalesce(own["n"], F.lit(0)), F.coalesce(own["total"], F.lit(0.0))
-            added[f"{name}_n_seen"] = n_seen
-            added[f"{name}_encoded"] = (total + overall_mean * self.smoothing) / (n_seen + self.smoothing)
-        return found.withColumns(added).drop(*pools)
+    def look_up(self, rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+        """Add the working columns that ``n_seen`` and ``encoded`` read, for all columns but ``skip``."""
+        return _find_levels(rows, list(self.sizes), self.table, "pools", skip)[0]
+
+    def n_seen(self, name: str, fold: str | None = None) -> str:
+        """SQL for how many rows of its pool share a row's level. Without a ``fold`` the pool is all folds."""
+        return self._figure(name, fold, "n")
+
+    def encoded(self, name: str, fold: str | None = None) -> str:
+        """SQL for the smoothed mean label of a row's level in its pool; null if the pool is empty."""
+        priors = ("double(NULL)" if mean is None else f"{mean * self.smoothing!r}D" for mean in self.pool_means)
+        total = f"{self._figure(name, fold, 'total')} + array({', '.join(priors)})[{_pool_number(fold)}]"
+        return f"({total}) / ({self.n_seen(name, fold)} + {self.smoothing!r}D)"
+
+    def _figure(self, name: str, fold: str | None, figure: str) -> str:
+        return f"coalesce(_pools_{list(self.sizes).index(name)}[{_pool_number(fold)}].{figure}, 0)"
+
+
+def _pool_number(fold: str | None) -> str:
+    return f"coalesce({quote(fold)}, {FOLDS})" if fold else str(FOLDS)
 
 
 def _pool(left_out: int) -> str:
@@ -148,8 +159,9 @@ def _level_texts(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"CAST({quote(name)}{' + 0' if name in numeric else ''} AS STRING)" for name in names]
 
 
-def _level_key(position: int | str, text: str) -> Column:
-    return F.expr(f"concat_ws(':', CAST({position} AS STRING), {text})")
+def _level_key(position: int | str, text: str) -> str:
+    """SQL for a key that is unique across columns and, unlike the level, never null."""
+    return f"concat_ws(':', CAST({position} AS STRING), {text})"
 
 
 def _stack_levels(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -158,19 +170,23 @@ def _stack_levels(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (
         f"struct({position}, {text}, CAST({quote(name) if name in numeric else 'NULL'} AS DOUBLE))"
         for position, (name, text) in enumerate(zip(names, _level_texts(rows, names)))
     )
-    stacked = rows.selectExpr(*map(quote, keep), f"inline(array({', '.join(cells)})) AS (position, level, number)")
-    return stacked.withColumn("level_key", _level_key("position", "level"))
+    return rows.selectExpr(*map(quote, keep), f"inline(array({', '.join(cells)})) AS (position, level, number)")
+
+
+def _store_levels(levels: DataFrame, payload: str) -> DataFrame:
+    key = f"{_level_key('position', 'level')} AS level_key"
+    return store_lookup(levels.selectExpr(key, "position", "level", payload))
 
 
 def _find_levels(
     rows: DataFrame, names: Sequence[str], table: DataFrame, payload: str, skip: Sequence[str] = ()
 ) -> tuple[DataFrame, list[str]]:
     """Look up each column's level; return the rows and the names under which ``payload`` was added."""
-    added = []
-    for position, (name, text) in enumerate(zip(names, _level_texts(rows, names))):
-        if name not in skip:
-            added.append(f"_{payload}_{position}")
-            keyed = rows.withColumn("_level_key", _level_key(position, text))
-            entries = table.selectExpr("level_key", f"{payload} AS {added[-1]}")
-            rows = look_up(keyed, entries, {"_level_key": "level_key"})
-    return rows.drop("_level_key"), added
+    texts = _level_texts(rows, names)
+    positions = [position for position, name in enumerate(names) if name not in skip]
+    keys, added = ([f"_{kind}_{position}" for position in positions] for kind in ("level_key", payload))
+    rows = rows.selectExpr("*", *(f"{_level_key(at, texts[at])} AS {key}" for at, key in zip(positions, keys)))
+    for key, name in zip(keys, added):
+        entries = table.selectExpr("level_key", f"{payload} AS {name}")
+        rows = look_up(rows, entries, {key: "level_key"}, usually_small=True)
+    return rows.drop(*keys), added

@@ -1,7 +1,7 @@
 """Joins against tables with one row per key.
 
-There are no broadcast hints here: Spark broadcasts a lookup table when its size allows and shuffles
-otherwise. For the shuffled case every join carries a salt as an extra key, which does two things.
+A code list or a fitted vocabulary is broadcast once the size of its files has been checked. Every other
+join is planned by Spark and, in case it is shuffled, carries a salt as an extra key. That does two things.
 
 * Rows with a null key match nothing, so the salt scatters them instead of sending them to one task.
 * An aggregated lookup table no longer counts as partitioned by the join keys. Both sides then get a
@@ -10,20 +10,25 @@ otherwise. For the shuffled case every join carries a salt as an extra key, whic
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadvalue.operators.columns import quote
+from leadvalue.operators.sizing import fits_broadcast
+
+# Key columns that both sides name alike, or the left side's mapped to the right side's.
+Keys = Sequence[str] | Mapping[str, str]
 
 
 def look_up(
     rows: DataFrame,
     table: DataFrame,
-    on: Mapping[str, str],
+    on: Keys,
     *,
     how: str = "left",
+    usually_small: bool = False,
     scatter_by: str | None = None,
     matched: str | None = None,
     nulls_match: bool = False,
@@ -34,49 +39,61 @@ def look_up(
 
     Args:
         table: Has at most one row per key.
-        on: Key columns of ``rows``, mapped to those of ``table``.
         how: ``"left"``, or ``"inner"`` to drop the rows without a match.
+        usually_small: Broadcast the table if it passes ``fits_broadcast``; otherwise join it like any other.
         scatter_by: An id column of ``rows`` by which those with a null key are spread over the tasks.
         matched: Name of an extra boolean column that tells whether there was a match.
         nulls_match: Treat null as a key like any other.
     """
-    taken = {name.lower() for name in [*rows.columns, *on.values()]}
+    pairs = _pairs(on)
+    taken = {name.lower() for name in [*rows.columns, *pairs.values()]}
     payload = [quote(name) for name in table.columns if name.lower() not in taken]
-    keys = _private_keys(on)
-    other_side = table.selectExpr(*(f"{quote(on[name])} AS {key}" for name, key in keys.items()), *payload)
     if matched:
-        other_side = other_side.withColumn(matched, F.lit(True))
-    joined = rows.join(other_side, _condition(keys, scatter_by, nulls_match), how).drop(*keys.values())
-    return joined.withColumn(matched, F.col(matched).isNotNull()) if matched else joined
+        payload.append(f"true AS {quote(matched)}")
+    other_side, condition = table.selectExpr(*_renamed_keys(pairs), *payload), _keys_equal(pairs, nulls_match)
+    if usually_small and fits_broadcast(table):
+        other_side = F.broadcast(other_side)
+    else:
+        condition += f" AND {_salts_equal(pairs, None if nulls_match else scatter_by)}"
+    joined = rows.join(other_side, F.expr(condition), how).drop(*_private_keys(pairs).values())
+    return joined.withColumn(matched, F.isnotnull(quote(matched))) if matched else joined
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def keep_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose keys occur in ``other``; null matches nothing."""
-    keys = _private_keys(on)
-    return rows.join(_distinct_keys(other, on), _condition(keys, None, False), "left_semi")
+    return _filter_by(rows, other, _pairs(on), "left_semi", nulls_match=False)
 
 
-def drop_matching(rows: DataFrame, other: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def drop_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """Drop the rows whose keys occur in ``other``; null is a key like any other."""
-    keys = _private_keys(on)
-    return rows.join(_distinct_keys(other, on), _condition(keys, None, True), "left_anti")
+    return _filter_by(rows, other, _pairs(on), "left_anti", nulls_match=True)
+
+
+def _filter_by(rows: DataFrame, other: DataFrame, pairs: Mapping[str, str], how: str, nulls_match: bool) -> DataFrame:
+    condition = f"{_keys_equal(pairs, nulls_match)} AND {_salts_equal(pairs, None)}"
+    return rows.join(other.selectExpr(*_renamed_keys(pairs)).distinct(), F.expr(condition), how)
+
 
+def _pairs(on: Keys) -> Mapping[str, str]:
+    return on if isinstance(on, Mapping) else {name: name for name in on}
 
-def _private_keys(on: Mapping[str, str]) -> dict[str, str]:
+
+def _private_keys(pairs: Mapping[str, str]) -> dict[str, str]:
     """Names for the other side's keys that cannot clash, even when a table is joined to itself."""
-    return {name: f"_join_key_{index}" for index, name in enumerate(on)}
+    return {name: f"_join_key_{index}" for index, name in enumerate(pairs)}
 
 
-def _distinct_keys(other: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    renamed = (f"{quote(on[name])} AS {key}" for name, key in _private_keys(on).items())
-    return other.selectExpr(*renamed).distinct()
+def _renamed_keys(pairs: Mapping[str, str]) -> list[str]:
+    return [f"{quote(pairs[name])} AS {key}" for name, key in _private_keys(pairs).items()]
 
 
-def _condition(keys: Mapping[str, str], scatter_by: str | None, nulls_match: bool) -> Column:
+def _keys_equal(pairs: Mapping[str, str], nulls_match: bool) -> str:
     operator = "<=>" if nulls_match else "="
-    terms = [f"{quote(name)} {operator} {key}" for name, key in keys.items()]
-    own_gap = " OR ".join(f"{quote(name)} IS NULL" for name in keys)
-    other_gap = " OR ".join(f"{key} IS NULL" for key in keys.values())
-    scatter = f"hash({quote(scatter_by)})" if scatter_by and not nulls_match else "1"
-    terms.append(f"IF({own_gap}, {scatter}, 0) = IF({other_gap}, 1, 0)")
-    return F.expr(" AND ".join(terms))
+    return " AND ".join(f"{quote(name)} {operator} {key}" for name, key in _private_keys(pairs).items())
+
+
+def _salts_equal(pairs: Mapping[str, str], scatter_by: str | None) -> str:
+    own_gap = " OR ".join(f"{quote(name)} IS NULL" for name in pairs)
+    other_gap = " OR ".join(f"{key} IS NULL" for key in _private_keys(pairs).values())
+    scatter = f"hash({quote(scatter_by)})" if scatter_by else "1"
+    return f"IF({own_gap}, {scatter}, 0) = IF({other_gap}, 1, 0)"

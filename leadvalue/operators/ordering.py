@@ -7,18 +7,21 @@ consecutive slices of similar size instead, work inside each slice, and add what
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadvalue.operators.joins import look_up
-from leadvalue.storage import cut_lineage
+from leadvalue.storage import cut_lineage, store_lookup
 
 _SLICE = "_slice"
 # monotonically_increasing_id() holds a row's place within its partition in its lowest 33 bits.
 _PLACE_MASK = 2**33 - 1
 _HISTOGRAM_BITS = 12
+_SLICES_PER_PARTITION = 4
 
 
 def first_rows(rows: DataFrame, ascending: Sequence[Column], count: int, name: str) -> DataFrame:
@@ -31,10 +34,12 @@ def first_rows(rows: DataFrame, ascending: Sequence[Column], count: int, name: s
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order; return them and their count.
 
-    This takes one shuffle. Only the size of each slice is collected.
+    This takes one shuffle. Only the size of each slice is collected. ``order_by`` must tell the rows apart.
     """
-    placed = _in_slices(rows, order_by).sortWithinPartitions(*order_by)
-    placed = cut_lineage(placed.withColumn(name, F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)))
+    in_slices = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
+    # The bounds of the slices come from a sample and would differ on a second evaluation.
+    placed = cut_lineage(in_slices.withColumns(places))
     sizes = dict(placed.groupBy(_SLICE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.expr(f"array({', '.join(f'{start}L' for start in itertools.accumulate(in_order, initial=1))})")
@@ -42,50 +47,35 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     return numbered.drop(_SLICE), sum(sizes.values())
 
 
-def running_total(
-    rows: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str], weight: Column
-) -> DataFrame:
-    """Add ``running_total``, the weight of a group's rows up to each one, and ``group_total``.
+def number_within(rows: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 1. A large group is spread over as many tasks as it needs."""
+    numbered, _ = number_rows(rows, [*groups, *order_by], name)
+    starts = store_lookup(numbered.groupBy(*groups).agg(F.min(name).alias("_start")))
+    placed = look_up(numbered, starts, groups, how="inner", usually_small=True, nulls_match=True)
+    return placed.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
-    With a weight of 1 the running total is a rank. ``order_by`` must tell the rows of a group apart.
-    """
-    sliced = cut_lineage(_in_slices(rows.withColumn("_weight", weight), [*groups, *order_by]))
-
-    # These two windows see one row per slice and group, however large the group is.
-    whole_group = Window.partitionBy(*groups)
-    earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*groups, _SLICE)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *groups,
-            _SLICE,
-            F.coalesce(F.sum("_weight").over(earlier_slices), F.lit(0)).alias("_before"),
-            F.sum("_weight").over(whole_group).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy(*groups, _SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        look_up(sliced, offsets, {name: name for name in [*groups, _SLICE]}, how="inner", nulls_match=True)
-        .withColumn("running_total", F.col("_before") + F.sum("_weight").over(so_far))
-        .drop(_SLICE, "_before", "_weight")
-    )
+
+def add_equal_parts(rows: DataFrame, order_by: Sequence[Column | str], parts: int, name: str) -> DataFrame:
+    """Cut the order into ``parts`` whose sizes differ by at most one, and add each row's, counting from 1."""
+    numbered, n_rows = number_rows(rows, order_by, name)
+    return numbered.withColumn(name, F.expr(f"int(({name} - 1) * {parts} DIV {max(n_rows, 1)}) + 1"))
 
 
 def exact_median(rows: DataFrame, groups: Sequence[str], value: Column, name: str) -> DataFrame:
     """The median of each group's non-null values; for an even count, the mean of the middle two.
 
-    Spark's own ``median`` holds all distinct values of a group in the memory of one task.
+    Spark's own ``median`` holds all distinct values of a group in the memory of one task. This counts each
+    group's values per slice, and sorts only the slices that hold a middle. ``rows`` are read three times.
     """
-    counts = rows.select(*groups, value.alias("_value")).dropna(subset="_value").groupBy(*groups, "_value").count()
-    last, total = F.col("running_total"), F.col("group_total")
-    touches_middle = (2 * last >= total) & (2 * (last - F.col("count")) <= total)
-    return (
-        running_total(counts, groups, ["_value"], F.col("count"))
-        .where(touches_middle)
-        .groupBy(*groups)
-        .agg(F.avg("_value").alias(name))
-    )
+    sliced = _slice_values(rows.select(*groups, value.cast("double").alias("_value")).dropna(subset="_value"))
+    slices = sliced.groupBy(*groups, _SLICE).count()
+    totals = {"_total": F.sum("count").over(Window.partitionBy(*groups)), "_before": F.lit(0)}
+    middle_slices = store_lookup(_at_middle(slices.withColumns(totals), groups, _SLICE))
+
+    keys = [*groups, _SLICE]
+    candidates = look_up(sliced, middle_slices, keys, how="inner", usually_small=True, nulls_match=True)
+    middle_values = _at_middle(candidates.groupBy(*candidates.columns).count(), keys, "_value")
+    return middle_values.groupBy(*groups).agg(F.avg("_value").alias(name))
 
 
 def among_first(rows: DataFrame, order_by: Sequence[Column], how_many: Callable[[int], int]) -> Column:
@@ -118,6 +108,17 @@ def among_first(rows: DataFrame, order_by: Sequence[Column], how_many: Callable[
     return condition
 
 
-def _in_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Range-partition the rows. The bounds come from a sample, so store the result before reusing it."""
-    return rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+def _slice_values(values: DataFrame) -> DataFrame:
+    """Cut the range of ``_value`` at estimated quantiles, so that a slice is less than a task's share."""
+    count = _SLICES_PER_PARTITION * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = ", ".join(f"{cut / count!r}D" for cut in range(1, count))
+    (cuts,) = values.selectExpr(f"percentile_approx(_value, array({shares}), {4 * count})").first()
+    bounds = sorted({-math.inf, 0.0, *(cuts or ()), math.inf})
+    return Bucketizer(splits=bounds, inputCol="_value", outputCol=_SLICE).transform(values)
+
+
+def _at_middle(counts: DataFrame, within: Sequence[str], order_by: str) -> DataFrame:
+    """Keep the entries that hold a middle one of ``_total`` rows, adding earlier entries to ``_before``."""
+    so_far = Window.partitionBy(*within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("_before", F.col("_before") + F.sum("count").over(so_far) - F.col("count"))
+    return placed.where("2 * _before <= _total AND 2 * (_before + count) >= _total").drop("count")

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue.operators.alignment import union_all
-from leadvalue.operators.columns import quote
-from leadvalue.operators.ordering import running_total
+from leadvalue.operators.columns import quote, text_array
+from leadvalue.operators.ordering import number_within
 
 COLUMN_NAME = "column_name"
 
 
 def name_at(position: Column, names: Sequence[str]) -> Column:
     """The name at a zero-based position. Positions are cheaper to group by than the names themselves."""
-    return F.array(*map(F.lit, names)).cast("array<string>")[position]
+    return F.expr(text_array(names))[position]
 
 
 def describe_numbers(rows: DataFrame, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +42,8 @@ def describe_numbers(rows: DataFrame, names: Sequence[str], groups: Sequence[str
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count every non-null value of the named columns, and rank each column's values by that count."""
     counts = _stack(rows, names, "STRING").dropna(subset="value").groupBy("position", "value").count()
-    ranked = running_total(counts, ["position"], [F.desc("count"), "value"], F.lit(1))
-    return _with_names(ranked, names).selectExpr(
-        COLUMN_NAME, "value AS category", "count AS n_rows", "running_total AS rank_no"
-    )
+    ranked = number_within(counts, ["position"], [F.desc("count"), "value"], "rank_no")
+    return _with_names(ranked, names).selectExpr(COLUMN_NAME, "value AS category", "count AS n_rows", "rank_no")
 
 
 def cardinalities(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""How well simple group means predict the sales: the bar that a boosted model has to clear."""
+"""Judging predictions: the baselines that a model has to beat, and what its scores are good for."""

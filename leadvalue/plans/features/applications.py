@@ -14,6 +14,8 @@ from leadvalue.operators.joins import look_up
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 
+STAR_TABLES = ("applications", "policy_versions", "call_records", "dim_codes")
+
 # For each lookup list: the application's key into it, and the name under which its description is kept.
 _DIMENSIONS = {
     "product": ("sk_product", "bk_product_type"),
@@ -51,7 +53,8 @@ def build_in_scope(sources: Sources, settings: Settings) -> DataFrame:
         members = sources.dimension(dimension)
         if dimension == "product":
             members = members.where(F.col("code").isin(list(settings.product_codes)))
-        rows = look_up(rows, members.selectExpr("sk", f"descr AS {name}"), {key: "sk"}, how="inner")
+        names = members.selectExpr("sk", f"descr AS {name}")
+        rows = look_up(rows, names, {key: "sk"}, how="inner", usually_small=True)
     return rows.dropDuplicates(["application_id"])
 
 
@@ -73,13 +76,14 @@ def attach_policy_and_lead(in_scope: DataFrame, policy_zips: DataFrame, first_le
     Policy versions and calls come collapsed, so an application with a million calls is still one row.
     """
     rows = in_scope.withColumnRenamed("zip_code", "app_zip_code")
-    rows = look_up(rows, policy_zips, {"policy_id": "policy_id"}, scatter_by="application_id")
+    rows = look_up(rows, policy_zips, ["policy_id"], scatter_by="application_id")
     rows = look_up(rows, first_leads, {"parent_application_id": "application_id"}, scatter_by="application_id")
     return select_columns(rows, _EXTRACT_COLUMNS)
 
 
 def build_extract(sources: Sources, settings: Settings) -> DataFrame:
     """One raw row per in-scope application."""
+    sources.open(*STAR_TABLES)
     in_scope = build_in_scope(sources, settings)
     return attach_policy_and_lead(in_scope, build_policy_zips(sources), build_first_leads(sources))
 
@@ -123,13 +127,32 @@ def application_features(spark: SparkSession, data_dir: str, settings: Settings
     return Workspace.for_job(spark, "application_features", settings).save("application_features", features)
 
 
+def unusable_application_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count per month the ages, phones, ZIPs and names that yield no feature, to catch a broken form early."""
+    extract = build_extract(Sources.from_folder(spark, data_dir, settings), settings)
+    raw = {
+        "submitted_month": F.trunc(dates.parse_date_key(F.col("sk_submitted_date")), "month"),
+        "has_space": F.col("owner_name").contains(" "),
+    }
+    is_usable = {
+        "n_undefined_age": F.col("age") >= 0,
+        "n_bad_phone": F.col("owner_phone").rlike(r"\A[2-9]\d{9}\z"),
+        "n_bad_zip": F.col("app_zip_code").rlike(r"\A\d{5}\z"),
+        "n_bad_name": F.expr("has_space AND first_name != '' AND last_name != ''"),
+        "n_no_lead": F.isnotnull("lead_id"),
+    }
+    counts = (F.count_if(~usable.eqNullSafe(True)).alias(name) for name, usable in is_usable.items())
+    features = derive_features(extract.withColumns(raw), settings.as_of)
+    return features.groupBy("submitted_month").agg(F.count("*").alias("n_applications"), *counts)
+
+
 def dropped_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the applications that the extract leaves out and why, so that broken codes get noticed."""
     sources = Sources.from_folder(spark, data_dir, settings)
     rows = sources.applications
     for dimension, (key, _) in _DIMENSIONS.items():
         members = sources.dimension(dimension).selectExpr("sk", f"code AS {dimension}_code")
-        rows = look_up(rows, members, {key: "sk"}, scatter_by="application_id", matched=f"has_{dimension}")
+        rows = look_up(rows, members, {key: "sk"}, usually_small=True, matched=f"has_{dimension}")
 
     is_wanted = F.coalesce(F.col("product_code").isin(list(settings.product_codes)), F.lit(False))
     reasons = {

@@ -34,8 +34,8 @@ def build_audit_features(sources: Sources, applications: DataFrame | None = None
     # With the id known to be unique, Spark skips this whole feed for jobs that use none of its columns.
     leads = leads.dropDuplicates(["lead_id"])
     if applications is not None:
-        leads = keep_matching(leads, applications, {"lead_id": "lead_id"})
-    audited = look_up(leads, first_measures(sources.lead_audits), {TOKEN: TOKEN}, how="inner")
+        leads = keep_matching(leads, applications, ["lead_id"])
+    audited = look_up(leads, first_measures(sources.lead_audits), [TOKEN], how="inner")
     return prefix_columns(audited.drop(TOKEN), AUDIT)
 
 

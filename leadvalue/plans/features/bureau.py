@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadvalue.functions.numbers import json_number
+from leadvalue.functions.numbers import parse_decimal
 from leadvalue.functions.text import zip5
 from leadvalue.operators.collapse import first_non_null
 from leadvalue.operators.columns import for_each, prefix_columns, select_columns
@@ -21,7 +21,7 @@ from leadvalue.storage import store_lookup
 IDENTITY = {"owner_phone": "tu_phone_number", "first_name": "tu_first_name", "last_name": "tu_last_name"}
 
 # The scores come as a JSON array of [name, version, score] arrays.
-_SCORE_PATHS = {"contact_score": "$[0][2]", "credit_score": "$[1][2]"}
+_SCORE_PATHS = {"contact_score": "[0][2]", "credit_score": "[1][2]"}
 
 
 def fold_names(people: DataFrame) -> DataFrame:
@@ -29,11 +29,23 @@ def fold_names(people: DataFrame) -> DataFrame:
     return people.withColumns(for_each(["first_name", "last_name"], "lower({0})"))
 
 
+def extract_scores(events: DataFrame) -> DataFrame:
+    """Replace the JSON text ``scores`` by the two scores, each null unless it is a number, quoted or not.
+
+    Spark's parser ignores whatever follows a complete value. The text is therefore parsed inside an array
+    that ends in a marker, which is only found in its place if the text was well formed throughout.
+    """
+    parsed = events.withColumn("scores", F.expr("""try_parse_json('[' || scores || ',"end"]')"""))
+    is_whole = F.try_variant_get("scores", "$[1]", "string") == "end"
+    texts = {name: F.try_variant_get("scores", f"$[0]{path}", "string") for name, path in _SCORE_PATHS.items()}
+    numbers = {name: parse_decimal(F.when(F.col("_is_whole"), F.col(name))) for name in _SCORE_PATHS}
+    return parsed.withColumns({"_is_whole": is_whole, **texts}).withColumns(numbers).drop("scores", "_is_whole")
+
+
 def collapse_identities(events: DataFrame) -> DataFrame:
     """The first known value of each score and demographic per person; works on a stream as well."""
     keys = [name.removeprefix(BUREAU) for name in IDENTITY.values()]
-    parsed = fold_names(events).withColumns({"zip": zip5(F.col("zip")), "scores": F.try_parse_json("scores")})
-    scored = parsed.withColumns({name: json_number(F.col("scores"), path) for name, path in _SCORE_PATHS.items()})
+    scored = extract_scores(fold_names(events)).withColumn("zip", zip5(F.col("zip")))
     values = ["zip", "city", "state", *_SCORE_PATHS, *BUREAU_MEASURES, "demo_occupation_first"]
     collapsed = first_non_null(select_columns(scored, [*keys, "bureau_id", *values]), keys, ["bureau_id"])
     return prefix_columns(collapsed, BUREAU)

@@ -29,13 +29,10 @@ def build_county_features(sources: Sources) -> DataFrame:
     towns = sources.zip_crosswalk.selectExpr("zcta", "zip_code", "po_name AS city", "state")
     names = sources.dimension("county").select("code", "sk", county_name(F.col("descr")).alias("county"))
     links = sources.dimension("zcta_county").selectExpr("code AS zcta", "descr AS fips", "descr AS fips_order")
-    counties = look_up(links, first_non_null(names, ["code"], ["sk"]), {"fips": "code"}, how="inner")
-    return look_up(
-        first_non_null(towns, ["zcta"], ["zip_code"]),
-        first_non_null(counties, ["zcta"], ["fips_order"]),
-        {"zcta": "zcta"},
-        how="inner",
-    )
+    names = first_non_null(names, ["code"], ["sk"])
+    counties = look_up(links, names, {"fips": "code"}, how="inner", usually_small=True)
+    towns, counties = first_non_null(towns, ["zcta"], ["zip_code"]), first_non_null(counties, ["zcta"], ["fips_order"])
+    return look_up(towns, counties, ["zcta"], how="inner", usually_small=True)
 
 
 def zcta_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

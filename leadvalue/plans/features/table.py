@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ _FEED_KEYS = {
     "zcta": {"app_zip_code": "zcta_zcta"},
     "county": {"app_zip_code": "zcta"},
 }
+_AREA_FEEDS = ("zcta", "county")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,8 @@ class Feeds:
     @classmethod
     def build(cls, sources: Sources) -> Feeds:
         """Plan the feeds for everyone they know, applicant or not."""
-        return cls(
-            audit=build_audit_features(sources),
-            zcta=build_zcta_features(sources),
-            county=build_county_features(sources),
-            bureau=build_bureau_features(sources),
-        )
+        builders = (build_audit_features, build_zcta_features, build_county_features, build_bureau_features)
+        return cls(*run_together(sources.spark, [functools.partial(build, sources) for build in builders]))
 
     def enrich(self, applications: DataFrame, mark_matches: bool = False) -> DataFrame:
         """Append each feed's columns, null without a match. No row is added or lost.
@@ -56,17 +54,32 @@ class Feeds:
         """
         rows = fold_names(applications)
         for feed, keys in _FEED_KEYS.items():
-            marker = f"has_{feed}" if mark_matches else None
-            rows = look_up(rows, getattr(self, feed), keys, scatter_by="application_id", matched=marker)
+            rows = look_up(
+                rows,
+                getattr(self, feed),
+                keys,
+                usually_small=feed in _AREA_FEEDS,
+                scatter_by="application_id",
+                matched=f"has_{feed}" if mark_matches else None,
+            )
 
         # Column order sets the priority of the feeds when their ZIPs, states and cities are united.
         by_priority = [name for table in (applications, *vars(self).values(), rows) for name in table.columns]
         return select_columns(rows, sorted(rows.columns, key=by_priority.index))
 
 
-def build_feature_table(sources: Sources, settings: Settings) -> DataFrame:
+def build_feature_table(sources: Sources, settings: Settings, mark_matches: bool = False) -> DataFrame:
     """The feature table as one plan that saves nothing."""
-    return Feeds.build(sources).enrich(build_application_features(sources, settings))
+    plans = [lambda: Feeds.build(sources), lambda: build_application_features(sources, settings)]
+    feeds, applications = run_together(sources.spark, plans)
+    return feeds.enrich(applications, mark_matches)
+
+
+def open_feature_table(sources: Sources, settings: Settings) -> DataFrame:
+    """A plan that builds the feature table or, with ``settings.rebuild_features`` off, the saved table."""
+    if settings.rebuild_features:
+        return build_feature_table(sources, settings)
+    return Workspace.for_job(sources.spark, FEATURE_TABLE, settings).load(FEATURE_TABLE)
 
 
 def save_feature_table(sources: Sources, settings: Settings, workspace: Workspace) -> DataFrame:
@@ -97,8 +110,7 @@ def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def enrichment_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per state how many applications each feed reaches, to show where paid data falls short."""
-    sources = Sources.from_folder(spark, data_dir, settings)
-    rows = Feeds.build(sources).enrich(build_application_features(sources, settings), mark_matches=True)
+    rows = build_feature_table(Sources.from_folder(spark, data_dir, settings), settings, mark_matches=True)
     markers = {feed: f"has_{feed}" for feed in ("audit", "zcta", "county", "bureau")}
     return rows.groupBy("bk_state").agg(
         F.count("*").alias("n_applications"),

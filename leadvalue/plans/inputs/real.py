@@ -46,7 +46,7 @@ def build_model_input(sources: Sources, settings: Settings, keep: Sequence[str]
 
 
 def fill_and_scale(rows: DataFrame, kind: str, settings: Settings) -> DataFrame:
-    """Fill gaps with 0 and ``N/A``, and scale numbers by figures from the training rows alone.
+    """Fill gaps with 0 and ``N/A``, and scale numbers by figures from the training rows.
 
     Numeric features come first, then text features, then the label; features of other types are dropped.
     """
@@ -55,7 +55,8 @@ def fill_and_scale(rows: DataFrame, kind: str, settings: Settings) -> DataFrame:
     numeric = sorted(numeric_columns(features, settings.force_categorical), key=lambda name: family_of(name) != "base")
     categorical = categorical_columns(features, settings.force_categorical)
     filled = fill_gaps(select_columns(rows, [ROW_NO, SPLIT, *numeric, *categorical, LABEL]), numeric, categorical)
-    return Scaler.fit(side(filled, TRAIN), numeric, kind).transform(filled)
+    measured = filled if settings.scale_on_all_rows else side(filled, TRAIN)
+    return Scaler.fit(measured, numeric, kind).transform(filled)
 
 
 def model_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

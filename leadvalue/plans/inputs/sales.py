@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.functions.dates import parse_date_key
-from leadvalue.functions.numbers import parse_decimal, seeded_integer
-from leadvalue.operators.columns import fill_gaps, select_columns
+from leadvalue.functions.numbers import seeded_integer
+from leadvalue.operators.columns import fill_gaps, parse_decimal_columns, select_columns
 from leadvalue.operators.encoding import FOLDS, Levels, TargetEncoding
 from leadvalue.operators.splits import SPLIT, TRAIN, exact_random_split, hash_split, side, split_in_order
 from leadvalue.plans.inputs.tables import save_sides, to_model_input
-from leadvalue.plans.sales.preparation import INTERACTION_COLUMNS, expand_submitted_date
+from leadvalue.plans.sales.preparation import INTERACTION_COLUMNS, expand_submitted_date, spread_sales
 from leadvalue.plans.sales.pricing import build_flat_priced_sales
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
@@ -32,14 +32,13 @@ def build_split_sales(sources: Sources, settings: Settings) -> DataFrame:
 
 def build_sales_features(sources: Sources, settings: Settings) -> DataFrame:
     """Every sale with its side, ``SALES_FEATURES`` and the supplier's label, which may be null."""
-    sales = expand_submitted_date(build_split_sales(sources, settings))
-    sales = sales.withColumns({name: parse_decimal(F.col(name)) for name in CENSUS_MEASURES})
+    sales = parse_decimal_columns(expand_submitted_date(build_split_sales(sources, settings)), CENSUS_MEASURES)
     return select_columns(sales, [SALE_ID, SPLIT, *SALES_FEATURES, LABEL])
 
 
 def sales_model_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the flat-priced sales as train and test CSV files, without the columns that give the label away."""
-    sources = Sources.from_folder(spark, data_dir, settings)
+    sources = spread_sales(Sources.from_folder(spark, data_dir, settings))
     priced = select_columns(build_flat_priced_sales(sources), sources.synthetic_sales.columns)
     rows = to_model_input(priced, SALE_ID, settings.unwanted_sales_columns, settings)
     save_sides(Workspace.for_job(spark, "sales_model_input", settings).save_csv, "sales", rows)
@@ -77,5 +76,6 @@ def zip_target_encoding(spark: SparkSession, data_dir: str, settings: Settings =
     sales = build_split_sales(Sources.from_folder(spark, data_dir, settings), settings).where(F.isnotnull(LABEL))
     fold = F.when(F.col(SPLIT) == TRAIN, seeded_integer(F.col(SALE_ID), settings.seed) % FOLDS)
     sales = sales.select(SALE_ID, SPLIT, fold.cast("int").alias("fold"), "zcta", LABEL)
-    encoded = TargetEncoding.fit(side(sales, TRAIN), ["zcta"], LABEL, "fold").transform(sales, "fold")
-    return encoded.selectExpr(SALE_ID, SPLIT, "fold", "zcta_n_seen AS n_seen", "zcta_encoded AS encoded")
+    targets = TargetEncoding.fit(side(sales, TRAIN), ["zcta"], LABEL, "fold")
+    n_seen, encoded = targets.n_seen("zcta", "fold"), targets.encoded("zcta", "fold")
+    return targets.look_up(sales).selectExpr(SALE_ID, SPLIT, "fold", f"{n_seen} AS n_seen", f"{encoded} AS encoded")

@@ -31,6 +31,8 @@ def drop_unwanted(rows: DataFrame, unwanted: Sequence[str]) -> DataFrame:
 
 def to_model_input(rows: DataFrame, key: str, unwanted: Sequence[str], settings: Settings) -> DataFrame:
     """Keep the labelled rows, drop what a model must not see, and assign each row to a side."""
+    if settings.label_fill is not None:
+        rows = rows.fillna({LABEL: settings.label_fill})
     kept = drop_unwanted(rows, unwanted).where(F.isnotnull(LABEL))
     kept = kept.withColumn(SPLIT, hash_split(F.col(key), settings.test_share, settings.seed))
     return select_columns(kept, [key, SPLIT, *feature_names(kept, [key]), LABEL])

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.functions.dates import ENROLLMENT_PERIODS
+from leadvalue.operators.columns import column, only_column_containing
 from leadvalue.operators.joins import look_up
 from leadvalue.operators.ordering import exact_median
 from leadvalue.operators.profile import histogram
+from leadvalue.plans.families import POST_SALE
 from leadvalue.plans.features.applications import build_application_features, build_in_scope
-from leadvalue.plans.labels.label_file import build_amounts
+from leadvalue.plans.labels.label_file import LABELLED_APPLICATION, build_amounts, clean_labels
+from leadvalue.plans.sales.preparation import unify_carriers
+from leadvalue.plans.sales.pricing import build_rate_card, price_by_state
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources
 from leadvalue.sources.schemas import LABEL
@@ -49,6 +53,30 @@ def label_reconciliation(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def label_versus_commission(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price real sales like synthetic ones and compare with their labels, to see if the two can be blended.
+
+    Each label's predicted duration stands in for the sale's. Labels that cannot be priced are left out.
+    """
+    sources = Sources.from_folder(spark, data_dir, settings)
+    labels = clean_labels(sources.ltv_labels)
+    labels = labels.select(
+        F.col(LABELLED_APPLICATION).alias("application_id"),
+        F.col(f"{POST_SALE}model_predicted_duration").alias("duration_in_months"),
+        column(only_column_containing(labels, LABEL)).alias("label"),
+    )
+    applications = build_application_features(sources, settings)
+    buyers = applications.selectExpr("application_id", "carrier", "carrier AS carrier_hc", "bk_state AS state", "age")
+    sales = unify_carriers(look_up(labels, buyers, ["application_id"], how="inner"), sources)
+    priced = price_by_state(sales, build_rate_card(sources.commission_rates)).dropna(subset=["label", LABEL])
+    return priced.groupBy("carrier").agg(
+        F.count("*").alias("n_labels"),
+        F.avg("label").alias("mean_label"),
+        F.avg(LABEL).alias("mean_commission"),
+        F.avg(F.abs(F.col("label") - F.col(LABEL))).alias("mean_abs_gap"),
+    )
+
+
 def add_lead_details(rows: DataFrame, sources: Sources, scatter_by: str) -> DataFrame:
     """Append the ``lead_source`` and ``lead_type`` of each row's lead, whatever its product."""
     leads = sources.leads.select("leadid", "lead_source", "lead_type").distinct()
@@ -62,7 +90,7 @@ def ltv_by_lead_source(spark: SparkSession, data_dir: str, settings: Settings =
     applications = add_lead_details(build_application_features(sources, settings), sources, "application_id")
     applications = applications.select("application_id", "lead_source", period.alias("enrollment_period"))
     amounts = build_amounts(sources).dropna(subset=LABEL)
-    labelled = cut_lineage(look_up(amounts, applications, {"application_id": "application_id"}, how="inner"))
+    labelled = cut_lineage(look_up(amounts, applications, ["application_id"], how="inner"))
 
     groups = ["lead_source", "enrollment_period"]
     totals = labelled.groupBy(*groups).agg(
@@ -71,4 +99,4 @@ def ltv_by_lead_source(spark: SparkSession, data_dir: str, settings: Settings =
         F.avg(LABEL).alias("mean_ltv"),
     )
     medians = exact_median(labelled, groups, F.col(LABEL), "median_ltv")
-    return look_up(totals, medians, {name: name for name in groups}, nulls_match=True)
+    return look_up(totals, medians, groups, nulls_match=True)

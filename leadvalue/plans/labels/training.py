@@ -12,8 +12,9 @@ from leadvalue.operators.columns import (
 )
 from leadvalue.operators.joins import look_up
 from leadvalue.plans.families import POST_SALE, compact_view
-from leadvalue.plans.features.table import FEATURE_TABLE, build_feature_table, save_feature_table
+from leadvalue.plans.features.table import FEATURE_TABLE, open_feature_table, save_feature_table
 from leadvalue.plans.labels.label_file import LABEL_ROW, LABELLED_APPLICATION, clean_labels
+from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 from leadvalue.sources.schemas import LABEL
@@ -36,7 +37,8 @@ def attach_labels(features: DataFrame, labels: DataFrame, settings: Settings) ->
 
 def build_training_table(sources: Sources, settings: Settings) -> DataFrame:
     """The training table as one plan that saves nothing."""
-    return attach_labels(build_feature_table(sources, settings), clean_labels(sources.ltv_labels), settings)
+    plans = [lambda: open_feature_table(sources, settings), lambda: clean_labels(sources.ltv_labels)]
+    return attach_labels(*run_together(sources.spark, plans), settings)
 
 
 def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +77,7 @@ def unite_with_fallback(spark: SparkSession, data_dir: str, settings: Settings =
     The training table takes a placeholder such as ``None`` for a value. This shows what the other feeds
     could fill in, and in ``zip_source`` where each ZIP came from.
     """
-    features = build_feature_table(Sources.from_folder(spark, data_dir, settings), settings)
+    features = open_feature_table(Sources.from_folder(spark, data_dir, settings), settings)
     united = unite_columns(features, settings.unite_tokens, placeholders=settings.placeholders, traced=["zip"])
     wanted = {"application_id", "zip_source", *settings.unite_tokens}
     return select_columns(united, [name for name in united.columns if name in wanted])

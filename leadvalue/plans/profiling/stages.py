@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.operators import profile
-from leadvalue.operators.columns import categorical_columns, columns_containing, select_columns
+from leadvalue.operators.columns import categorical_columns, columns_containing, select_columns, text_array
 from leadvalue.operators.splits import SPLIT, TEST, TRAIN, side
 from leadvalue.plans.families import POST_SALE, family_of
 from leadvalue.plans.features.applications import build_extract, derive_features
@@ -76,4 +76,4 @@ def stage_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def _by_column_name(values: dict[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(profile.COLUMN_NAME)]
+    return F.expr(f"map_from_arrays({text_array(values)}, {text_array(values.values())})[{profile.COLUMN_NAME}]")

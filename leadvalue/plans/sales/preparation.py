@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadvalue.functions.dates import date_parts, parse_date_key
 from leadvalue.operators.collapse import first_non_null
 from leadvalue.operators.joins import look_up
+from leadvalue.operators.sizing import use_all_cores
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 
@@ -15,6 +16,11 @@ _DATE_PARTS = ("weekday", "day", "month", "year")
 INTERACTION_COLUMNS = tuple(f"interaction_{part}" for part in _DATE_PARTS)
 
 
+def spread_sales(sources: Sources) -> Sources:
+    """The sources with a small sales file spread over all cores, for jobs that parse or write every column."""
+    return sources.replace(synthetic_sales=use_all_cores(sources.synthetic_sales, "sale_id"))
+
+
 def expand_submitted_date(sales: DataFrame) -> DataFrame:
     """Turn the submitted date key into a date and append its parts."""
     dated = sales.withColumn("submitted_date", parse_date_key(F.col("submitted_date")))
@@ -24,7 +30,7 @@ def expand_submitted_date(sales: DataFrame) -> DataFrame:
 def unify_carriers(sales: DataFrame, sources: Sources) -> DataFrame:
     """Replace each known alias in ``carrier_hc`` by the carrier's usual name. Aliases do not chain."""
     aliases = sources.dimension("carrier_alias").selectExpr("code", "sk", "descr AS _usual_name")
-    named = look_up(sales, first_non_null(aliases, ["code"], ["sk"]), {"carrier_hc": "code"})
+    named = look_up(sales, first_non_null(aliases, ["code"], ["sk"]), {"carrier_hc": "code"}, usually_small=True)
     return named.withColumn("carrier_hc", F.coalesce("_usual_name", "carrier_hc")).drop("_usual_name")
 
 
@@ -35,9 +41,10 @@ def build_prepared_sales(sources: Sources) -> DataFrame:
 
 def prepared_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean the dates and carrier names of the sales, save them as CSV and return what was cleaned."""
-    sales = build_prepared_sales(Sources.from_folder(spark, data_dir, settings))
-    Workspace.for_job(spark, "prepared_sales", settings).save_csv("prepared_sales", sales)
-    return sales.select("sale_id", "submitted_date", *INTERACTION_COLUMNS, "carrier_hc")
+    sources = Sources.from_folder(spark, data_dir, settings)
+    workspace = Workspace.for_job(spark, "prepared_sales", settings)
+    workspace.save_csv("prepared_sales", build_prepared_sales(spread_sales(sources)))
+    return build_prepared_sales(sources).select("sale_id", "submitted_date", *INTERACTION_COLUMNS, "carrier_hc")
 
 
 def carrier_names_seen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

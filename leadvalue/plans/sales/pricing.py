@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadvalue.functions.commission import commission_value, customer_type, first_year_rate
 from leadvalue.operators.joins import look_up
-from leadvalue.plans.sales.preparation import build_prepared_sales
+from leadvalue.plans.sales.preparation import build_prepared_sales, spread_sales
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 from leadvalue.sources.schemas import LABEL
@@ -52,8 +52,8 @@ def price_by_state(sales: DataFrame, card: DataFrame) -> DataFrame:
     entries = card.select("carrier", "state", F.struct(*_RATES).alias("_local"))
     national = entries.where(F.col("state") == NATIONAL).selectExpr("carrier", "_local AS _national")
     rows = sales.withColumns({"customer_type": customer_type(F.col("age")), "_state": F.upper("state")})
-    rows = look_up(rows, entries, {"carrier_hc": "carrier", "_state": "state"})
-    rows = look_up(rows, national, {"carrier_hc": "carrier"})
+    rows = look_up(rows, entries, {"carrier_hc": "carrier", "_state": "state"}, usually_small=True)
+    rows = look_up(rows, national, {"carrier_hc": "carrier"}, usually_small=True)
 
     rates = F.coalesce("_local", "_national")
     first_year = first_year_rate(F.col("customer_type"), rates[_NEW], rates[_REPLACEMENT])
@@ -64,7 +64,7 @@ def price_by_state(sales: DataFrame, card: DataFrame) -> DataFrame:
 
 def price_flat(sales: DataFrame, flat_rates: DataFrame) -> DataFrame:
     """Set ``ltv`` from the carrier's one pair of rates, and add how many ``rate_rows`` it has."""
-    rows = look_up(sales, flat_rates, {"carrier_hc": "carrier"})
+    rows = look_up(sales, flat_rates, {"carrier_hc": "carrier"}, usually_small=True)
     value = commission_value(F.col("duration_in_months"), F.col(_NEW), F.col(_RENEWAL))
     return rows.withColumns({"rate_rows": F.coalesce("rate_rows", F.lit(0)), LABEL: value}).drop(_NEW, _RENEWAL)
 
@@ -99,6 +99,6 @@ def sales_ltv_flat(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     repeated = build_flat_rates(sources.commission_rates).where("rate_rows > 1")
     for carrier, count in repeated.select("carrier", "rate_rows").collect():
         logger.warning("%s has %d rows on the flat sheet; its sales stay unpriced.", carrier, count)
-    priced = build_flat_priced_sales(sources)
-    Workspace.for_job(spark, "sales_ltv_flat", settings).save_csv("labelled_sales", priced)
-    return priced.selectExpr("sale_id", "carrier_hc AS carrier", "rate_rows", LABEL)
+    workspace = Workspace.for_job(spark, "sales_ltv_flat", settings)
+    workspace.save_csv("labelled_sales", build_flat_priced_sales(spread_sales(sources)))
+    return build_flat_priced_sales(sources).selectExpr("sale_id", "carrier_hc AS carrier", "rate_rows", LABEL)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.model import PREDICTION, LtvModel
-from leadvalue.operators.columns import unite_columns
+from leadvalue.operators.columns import text_array, unite_columns
 from leadvalue.operators.joins import look_up
 from leadvalue.operators.splits import TRAIN, side
-from leadvalue.plans.features.table import build_feature_table
+from leadvalue.plans.features.table import open_feature_table
 from leadvalue.plans.inputs.real import ROW_NO, from_training_table
-from leadvalue.plans.inputs.tables import feature_names
 from leadvalue.plans.labels.label_file import build_amounts, clean_labels
 from leadvalue.plans.labels.training import attach_labels
 from leadvalue.plans.training import recipes
@@ -22,58 +21,75 @@ from leadvalue.plans.training.real import REAL_MODEL
 from leadvalue.plans.training.run import save_model
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
-from leadvalue.sources.schemas import LABEL
 from leadvalue.storage import cut_lineage
 
 CALL_LIST_LENGTH = 100
 
 
-def scoring_model(features: DataFrame, sources: Sources, settings: Settings) -> LtvModel:
+def load_or_fit(
+    spark: SparkSession, model_input: Callable[[], DataFrame], settings: Settings, with_variance: bool
+) -> LtvModel:
+    """Load the model at ``settings.model_path``; without one, fit the real model on stored ``model_input``."""
+    if settings.model_path:
+        return LtvModel.load(spark, settings.model_path)
+    recipe = recipes.REAL.within_budget(settings)
+    training = TrainingSet.prepare(side(model_input(), TRAIN), [ROW_NO], recipe, settings)
+    return training.fit(recipe) if with_variance else training.fit_mean(recipe)
+
+
+def deployed_model(features: DataFrame, sources: Sources, settings: Settings) -> LtvModel:
     """Load the model at ``settings.model_path``; without one, first fit and save the real model."""
-    spark, path = features.sparkSession, settings.model_path
+    spark, path = sources.spark, settings.model_path
     if not path:
-        model = _fit(_training_rows(features, sources, settings), settings)
+        model = load_or_fit(spark, lambda: _training_rows(features, sources, settings), settings, with_variance=True)
         path = save_model(Workspace.for_job(spark, REAL_MODEL, settings), REAL_MODEL, model)
     return LtvModel.load(spark, path)
 
 
-def score(features: DataFrame, model: LtvModel, settings: Settings) -> DataFrame:
-    """Append a model's outputs to feature table rows, united as in training; works on a stream as well."""
-    return model.predict(unite_columns(features, settings.unite_tokens))
+def score(features: DataFrame, model: LtvModel, settings: Settings, keep: Sequence[str]) -> DataFrame:
+    """Score feature table rows, united as in training, beside their ``keep`` columns; works on a stream."""
+    return model.predict(unite_columns(features, settings.unite_tokens), keep)
 
 
 def score_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict a lifetime value and its variance for every application, and tell which have a label yet."""
-    features, model = _features_and_model(spark, data_dir, settings)
-    return score(features, model, settings).select("application_id", "has_label", *model.output_schema.names)
+    sources = Sources.from_folder(spark, data_dir, settings)
+    features = _stored_features(sources, settings)
+    model = deployed_model(features, sources, settings)
+    return score(_mark_labelled(features, sources), model, settings, ["application_id", "has_label"])
 
 
 def prioritize_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the 100 most promising unlabelled applications of each state, for agents to call first."""
-    features, model = _features_and_model(spark, data_dir, settings)
-    candidates = unite_columns(features.where(~F.col("has_label")), settings.unite_tokens)
-    sizes = candidates.groupBy("state").agg(F.count("*").alias("n_candidates"))
+    sources = Sources.from_folder(spark, data_dir, settings)
+    features = _stored_features(sources, settings)
+    model = load_or_fit(spark, lambda: _training_rows(features, sources, settings), settings, with_variance=False)
+    candidates = _mark_labelled(features, sources).where(~F.col("has_label"))
+    scored = cut_lineage(score(candidates, model, settings, ["state", "application_id"]))
+    sizes = scored.groupBy("state").agg(F.count("*").alias("n_candidates"))
     # Spark applies a limit on row_number before the shuffle, so a large state never fills one task.
     place = F.row_number().over(Window.partitionBy("state").orderBy(F.desc(PREDICTION), "application_id"))
-    leading = model.predict(candidates).withColumn("rank_no", place).where(F.col("rank_no") <= CALL_LIST_LENGTH)
-    counted = look_up(leading, sizes, {"state": "state"}, nulls_match=True)
+    leading = scored.withColumn("rank_no", place).where(F.col("rank_no") <= CALL_LIST_LENGTH)
+    counted = look_up(leading, sizes, ["state"], nulls_match=True)
     return counted.select("state", "rank_no", "n_candidates", "application_id", PREDICTION)
 
 
 def rank_carriers_per_application(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict what each applicant would be worth with every carrier that the model has seen, best first."""
     sources = Sources.from_folder(spark, data_dir, settings)
-    features = cut_lineage(build_feature_table(sources, settings))
+    features = _stored_features(sources, settings)
     training = _training_rows(features, sources, settings, keep=["carrier"])
-    model = _fit(training, settings)
+    model = load_or_fit(spark, lambda: training, settings, with_variance=False)
+    if "carrier" not in model.encoder.signature.categorical:
+        raise ValueError(f"The model at {settings.model_path} was trained without the carrier.")
 
     # Carrier names come from a lookup list of the warehouse, so their number does not grow with the data.
     carriers = [name for (name,) in training.select("carrier").dropna().distinct().collect()]
     # Partitioning before the rows multiply lets the ranking do without a shuffle of its own.
     applicants = features.withColumnRenamed("carrier", "own_carrier").repartition("application_id")
-    offers = applicants.withColumn("carrier", F.explode(F.lit(carriers).cast("array<string>")))
+    offers = applicants.withColumn("carrier", F.explode(F.expr(text_array(carriers))))
     best_first = Window.partitionBy("application_id").orderBy(F.desc(PREDICTION), "carrier")
-    return score(offers, model, settings).select(
+    return score(offers, model, settings, ["application_id", "carrier", "own_carrier"]).select(
         "application_id",
         "carrier",
         F.col("carrier").eqNullSafe(F.col("own_carrier")).alias("is_current"),
@@ -82,20 +98,17 @@ def rank_carriers_per_application(spark: SparkSession, data_dir: str, settings:
     )
 
 
-def _features_and_model(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, LtvModel]:
-    """The feature table with ``has_label``, computed once for both fitting and scoring, and the model."""
-    sources = Sources.from_folder(spark, data_dir, settings)
-    features = cut_lineage(build_feature_table(sources, settings))
+def _mark_labelled(features: DataFrame, sources: Sources) -> DataFrame:
     labelled = build_amounts(sources).dropna().select("application_id").distinct()
-    marked = look_up(features, labelled, {"application_id": "application_id"}, matched="has_label")
-    return marked, scoring_model(features, sources, settings)
+    return look_up(features, labelled, ["application_id"], matched="has_label")
+
+
+def _stored_features(sources: Sources, settings: Settings) -> DataFrame:
+    """The feature table, computed once for both fitting and scoring."""
+    features = open_feature_table(sources, settings)
+    return cut_lineage(features) if settings.rebuild_features else features
 
 
 def _training_rows(features: DataFrame, sources: Sources, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     table = attach_labels(features, clean_labels(sources.ltv_labels), settings)
     return cut_lineage(side(from_training_table(table, settings, keep), TRAIN))
-
-
-def _fit(rows: DataFrame, settings: Settings) -> LtvModel:
-    recipe = recipes.REAL.within_budget(settings)
-    return TrainingSet.prepare(rows, [ROW_NO], feature_names(rows, [ROW_NO]), LABEL, recipe, settings).fit(recipe)

@@ -12,3 +12,13 @@ LEAF_LIMITED = Recipe(trees=100, depth=10, learning_rate=0.01, max_leaves=64, nu
 ONE_HOT = Recipe(trees=100, depth=6, learning_rate=0.3, one_hot=True)
 COMPACT = Recipe(trees=1000, depth=3, learning_rate=0.2, loss=MEAN_VARIANCE)
 SALES = Recipe(trees=540, depth=12, learning_rate=0.01, loss=MEAN_VARIANCE)
+
+# The starting points for training on a prepared table.
+RECIPES = {
+    "blended": BLENDED,
+    "mean_variance": REAL,
+    "absolute_loss": ABSOLUTE_LOSS,
+    "numeric": NUMERIC,
+    "leaf_limited": LEAF_LIMITED,
+    "one_hot": ONE_HOT,
+}

@@ -14,13 +14,11 @@ from pyspark.sql import types as T
 
 from leadvalue.models.attribution import Attributions
 from leadvalue.models.evaluation import adjusted_r2, error_metrics, with_median_error
-from leadvalue.models.features import VECTOR
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.model import LtvModel
 from leadvalue.models.recipe import Recipe
 from leadvalue.models.run_log import RunLog, metrics_by_name
-from leadvalue.operators.columns import select_columns
-from leadvalue.operators.splits import SPLIT, TEST, TRAIN, side
+from leadvalue.operators.splits import TEST, side
 from leadvalue.session import run_together
 from leadvalue.settings import Settings
 from leadvalue.sources import Workspace
@@ -37,16 +35,12 @@ class TrainingRun:
     """A model fitted on the training side of a table, ready to be reported on.
 
     Everything is saved under ``<workspace>/<name>/``, except the run log, which all runs share.
-
-    Attributes:
-        encoded: The keys, side, label and vector of every row of both sides, encoded as for scoring.
     """
 
     name: str
     workspace: Workspace
     training: TrainingSet
     model: LtvModel
-    encoded: DataFrame
 
     @classmethod
     def fit(
@@ -60,24 +54,18 @@ class TrainingRun:
         label: str = LABEL,
     ) -> TrainingRun:
         """Fit on stored, labelled ``rows``. Every column but the keys, the side and the label is a feature."""
-        carried = [*keys, SPLIT, label]
-        features = [name for name in rows.columns if name not in carried]
-        training = TrainingSet.prepare(side(rows, TRAIN), keys, features, label, recipe, settings)
-        steps = [
-            lambda: training.fit(recipe),
-            lambda: cut_lineage(select_columns(training.encoder.encode(rows), [*carried, VECTOR])),
-        ]
-        return cls(name, workspace, training, *run_together(workspace.spark, steps))
+        training = TrainingSet.prepare(rows, keys, recipe, settings, label)
+        return cls(name, workspace, training, training.fit(recipe))
 
     @functools.cached_property
     def scored(self) -> DataFrame:
         """The keys, side, label and model outputs of every row."""
-        return self.model.predict_encoded(self.encoded)
+        return self.model.predict_encoded(self.training.encoded)
 
     def publish(self, *reports: Callable[[], object], median_error: bool = False) -> DataFrame:
         """Save the model, its metrics and further ``reports``, log the run, and return the scored rows."""
         steps = [self.save_model, functools.partial(self.save_metrics, median_error), *reports]
-        path, metrics, *_ = run_together(self.workspace.spark, steps, at_once=len(steps))
+        path, metrics, *_ = run_together(self.workspace.spark, steps)
         self.log(metrics, model=path)
         return self.scored
 
@@ -117,7 +105,7 @@ class TrainingRun:
             against_values: Also save how the Shapley values of the ranked features vary with their values.
         """
         longest = max(tops, default=self.model.encoder.width)
-        explained = self.model.explain_encoded(side(self.encoded, split), at_least=longest)
+        explained = self.model.explain_encoded(side(self.training.encoded, split), at_least=longest)
         if against_values:
             explained = Attributions(cut_lineage(explained.rows), explained.names)
             self.save(f"attribution_by_value_{split}", explained.distribution(longest))

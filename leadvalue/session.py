@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -16,6 +16,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Placeholder phones, shared tokens and busy ZIP codes are hot join keys: always split them.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Look wide rows up in a hash table instead of sorting them, wherever the measured partitions allow.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, which a stage over a hundred columns easily generates.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs seconds on tables with a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,11 +44,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
-    """Submit independent Spark actions concurrently and return their results in order.
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark actions concurrently, all or ``at_once`` at a time; return their results in order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them all.
     """
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -54,7 +54,7 @@ class Settings:
         table_paths: Input tables that are not at ``<data_dir>/<name>.parquet``, by name.
         as_of: The day on which ages are measured.
         product_codes: Only applications for these products are in scope.
-        rebuild_features: If false, the training table is made from the saved feature table.
+        rebuild_features: If false, jobs that need features read the feature table saved in ``output_dir``.
         refresh_since: A refresh merges the rows dated this day or later, and those without a date.
         strict_dates: Fail on an audit time that cannot be read, instead of flagging it.
         unite_tokens: Columns named after one of these words are merged into one column.
@@ -63,6 +63,8 @@ class Settings:
         unwanted_application_columns: Columns of the training table that a model must not see.
         unwanted_sales_columns: Columns of the sales file that a model must not see.
         scaling: ``"standardize"`` or ``"min_max"`` to fill and scale the model input.
+        scale_on_all_rows: Take the scaling figures from both sides, not from the training rows alone.
+        label_fill: The label of rows that have none. Without one, such rows are left out of model input.
         test_share: Share of the rows that is held out.
         seed: Seed of the splits, the folds and the parameter search.
         model_path: A saved model to score applications with. Without one, scoring jobs fit their own.
@@ -83,10 +85,12 @@ class Settings:
     unwanted_application_columns: tuple[str, ...] = UNWANTED_APPLICATION_COLUMNS
     unwanted_sales_columns: tuple[str, ...] = UNWANTED_SALES_COLUMNS
     scaling: str | None = None
+    scale_on_all_rows: bool = False
+    label_fill: float | None = None
     test_share: float = 0.2
     seed: int = 42
     model_path: str | None = None
-    tree_budget: int = 16
+    tree_budget: int = 10
     depth_budget: int = 5
 
     def __post_init__(self) -> None:
@@ -100,8 +104,13 @@ class Settings:
         unknown = sorted(changes.keys() - {field.name for field in dataclasses.fields(self)})
         if unknown:
             raise ValueError(f"Unknown settings: {', '.join(unknown)}.")
-        frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()}
-        return dataclasses.replace(self, **frozen)
+        lists = {name: _as_texts(value) for name, value in changes.items() if isinstance(getattr(self, name), tuple)}
+        return dataclasses.replace(self, **(changes | lists))
+
+
+def _as_texts(value: object) -> tuple[str, ...]:
+    """Read a list setting. A single value is a list of one, and codes written as numbers are text."""
+    return tuple(map(str, value if isinstance(value, (list, tuple)) else [value]))
 
 
 DEFAULTS = Settings()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue.operators.columns import require_columns
+from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import schemas
 from leadvalue.sources.loader import load_table
@@ -48,7 +50,8 @@ class Sources:
     zip_crosswalk = _Table(schemas.ZIP_CROSSWALK)
     commission_rates = _Table(schemas.COMMISSION_RATES)
 
-    def __init__(self, read: Reader) -> None:
+    def __init__(self, spark: SparkSession, read: Reader) -> None:
+        self.spark = spark
         self.read = read
 
     @classmethod
@@ -67,7 +70,7 @@ class Sources:
             require_columns(rows, schema.names, path)
             return rows
 
-        return cls(read)
+        return cls(spark, read)
 
     def replace(self, **tables: DataFrame) -> Sources:
         """Return these sources with some tables swapped, such as for a warehouse extract or a stream."""
@@ -76,7 +79,12 @@ class Sources:
         def read(name: str, schema: T.StructType) -> DataFrame:
             return schemas.conform(tables[name], schema, name) if name in tables else getattr(self, name)
 
-        return Sources(read)
+        return Sources(self.spark, read)
+
+    def open(self, *names: str) -> None:
+        """Open several tables side by side, as each has to wait for a file listing and a schema."""
+        reads = [functools.partial(getattr, self, name) for name in names if name not in vars(self)]
+        run_together(self.spark, reads)
 
     def dimension(self, name: str) -> DataFrame:
         """One of the lookup lists in ``dim_codes``."""

@@ -61,7 +61,7 @@ class KeyedTable:
             latest = latest.groupBy(*map(quote, self.keys)).agg(newest.alias("_row")).select("_row.*")
         if not snapshot:
             return latest
-        untouched = drop_matching(self.spark.read.parquet(snapshot), latest, {key: key for key in self.keys})
+        untouched = drop_matching(self.spark.read.parquet(snapshot), latest, self.keys)
         return untouched.unionByName(latest)
 
     def _live_versions(self) -> tuple[str | None, list[str]]:

@@ -1,4 +1,4 @@
-"""One entry point for every file format."""
+"""Loading and saving tables in any of the supported file formats."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue.operators.columns import null_non_finite
-from leadvalue.sources.csv_files import read_csv
+from leadvalue.sources.csv_files import read_csv, write_csv
 from leadvalue.sources.schemas import LABEL, conform
-from leadvalue.sources.workbooks import read_workbooks
+from leadvalue.sources.workbooks import read_workbooks, write_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +21,11 @@ _READERS = {
     ".xlsx": read_workbooks,
     ".parquet": lambda spark, path, _schema: spark.read.parquet(path),
 }
+_WRITERS = {
+    ".csv": write_csv,
+    ".xlsx": write_workbooks,
+    ".parquet": lambda rows, path: rows.write.parquet(path),
+}
 
 
 def load_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -29,9 +34,20 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     Non-finite numbers become null. With a ``schema``, the table is checked against it. Any other suffix
     logs a warning and gives an empty table whose only column is the label.
     """
-    suffix = posixpath.splitext(path.rstrip("/"))[1].lower()
+    suffix = _suffix(path)
     if suffix not in _READERS:
         logger.warning("%s does not end in %s; no rows are loaded.", path, ", ".join(_READERS))
         return spark.range(0).select(F.lit(None).cast("double").alias(LABEL))
     rows = _READERS[suffix](spark, path, schema)
     return conform(rows, schema, path) if schema else null_non_finite(rows)
+
+
+def save_table(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV, XLSX or Parquet files, going by the suffix of ``path``."""
+    if _suffix(path) not in _WRITERS:
+        raise ValueError(f"{path} must end in {', '.join(_WRITERS)}.")
+    _WRITERS[_suffix(path)](rows, path)
+
+
+def _suffix(path: str) -> str:
+    return posixpath.splitext(path.rstrip("/"))[1].lower()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadvalue.functions.numbers import finite
 from leadvalue.operators.columns import column, lowercase_columns, null_non_finite, require_columns
 
 LABEL = "ltv"
@@ -182,10 +184,19 @@ def conform(rows: DataFrame, schema: T.StructType, table: str = "The table") ->
     """
     rows = lowercase_columns(rows)
     require_columns(rows, schema.names, table)
-    found = dict(rows.dtypes)
     casts = {
-        field.name: column(field.name).cast(field.dataType)
+        field.name: _convert(rows.schema[field.name], field.dataType)
         for field in schema
-        if found[field.name] != field.dataType.simpleString()
+        if rows.schema[field.name].dataType != field.dataType
     }
     return null_non_finite(rows.withColumns(casts) if casts else rows)
+
+
+def _convert(found: T.StructField, wanted: T.DataType) -> Column:
+    """Cast a column. Nested scores become JSON text, and an id that was exported as NaN is null."""
+    value = column(found.name)
+    if isinstance(found.dataType, (T.ArrayType, T.VariantType)):
+        value = F.to_json(value)
+    elif isinstance(found.dataType, (T.FloatType, T.DoubleType)):
+        value = finite(value)
+    return value.cast(wanted)

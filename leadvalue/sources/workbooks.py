@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from leadvalue import storage
 from leadvalue.operators.columns import quote
-from leadvalue.operators.joins import look_up
-from leadvalue.operators.ordering import number_rows
+from leadvalue.operators.ordering import number_within
 from leadvalue.sources import worksheet
 from leadvalue.sources.text_tables import apply_types, null_missing_words
 
@@ -108,7 +107,5 @@ def _assign_workbooks(rows: DataFrame, one_per: str | None, size: int) -> DataFr
     tagged = storage.cut_lineage(
         rows.withColumns({"_group": group.cast("string"), "_id": F.monotonically_increasing_id()})
     )
-    numbered, _ = number_rows(tagged, ["_group", "_id"], "_place")
-    starts = numbered.groupBy("_group").agg(F.min("_place").alias("_start"))
-    placed = look_up(numbered, starts, {"_group": "_group"}, how="inner", nulls_match=True)
-    return placed.withColumn("_part", F.expr(f"(_place - _start) DIV {size:d}")).drop("_id", "_place", "_start")
+    placed = number_within(tagged, ["_group"], ["_id"], "_place")
+    return placed.withColumn("_part", F.expr(f"(_place - 1) DIV {size:d}")).drop("_id", "_place")

@@ -13,16 +13,17 @@ from leadvalue.plans.sales.reports import monthly_totals
 from leadvalue.sources import KeyedTable, Sources, schemas
 from leadvalue.streaming.inbox import Inbox
 
+_POLL_SECONDS = 1
 _TOTALS_KEYS = ("carrier", "submitted_month")
 _TOTALLED_COLUMNS = T.StructType().add("carrier_hc", "string").add("submitted_date", "date").add("ltv", "double")
 
 
-def start_pricing(spark: SparkSession, inbox: Inbox, sources: Sources, priced_path: str) -> StreamingQuery:
+def start_pricing(inbox: Inbox, sources: Sources, priced_path: str) -> StreamingQuery:
     """Start, or resume, appending each delivered sale with its price by state to ``priced_path``.
 
     Carrier aliases and rates come from ``sources``.
     """
-    arriving = sources.replace(synthetic_sales=inbox.read(spark, schemas.SYNTHETIC_SALES))
+    arriving = sources.replace(synthetic_sales=inbox.read(sources.spark, schemas.SYNTHETIC_SALES))
     return inbox.append_to(priced_path, build_state_priced_sales(arriving), "priced_sales")
 
 
@@ -36,6 +37,21 @@ def start_totals(spark: SparkSession, inbox: Inbox, priced_path: str, totals_pat
     return priced.upsert_into(KeyedTable(spark, totals_path, _TOTALS_KEYS), totals, "sales_totals")
 
 
+def price_and_total(inbox: Inbox, sources: Sources, priced_path: str, totals_path: str) -> None:
+    """Run both streams until the inbox is used up or, with an interval, until one of them stops."""
+    pricing = start_pricing(inbox, sources, priced_path)
+    if not inbox.interval:
+        pricing.awaitTermination()
+    totals = start_totals(sources.spark, inbox, priced_path, totals_path)
+    running = [pricing, totals] if inbox.interval else [totals]
+    try:
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in running):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+
+
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The running totals as of the last finished batch."""
     return KeyedTable(spark, totals_path, _TOTALS_KEYS).read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leadvalue.models.model import LtvModel
@@ -36,11 +36,11 @@ class Enricher:
     feeds: Feeds
 
     @classmethod
-    def store(cls, spark: SparkSession, sources: Sources, settings: Settings) -> Enricher:
+    def store(cls, sources: Sources, settings: Settings) -> Enricher:
         """Collapse and store the lookups."""
         star = [applications.build_policy_zips(sources), applications.build_first_leads(sources)]
         writes = [functools.partial(store_lookup, table) for table in (*star, *vars(Feeds.build(sources)).values())]
-        policy_zips, first_leads, *feeds = run_together(spark, writes, at_once=len(writes))
+        policy_zips, first_leads, *feeds = run_together(sources.spark, writes)
         return cls(sources, settings, policy_zips, first_leads, Feeds(*feeds))
 
     def features_of(self, raw_applications: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ class Enricher:
         return self.feeds.enrich(applications.derive_features(extract, self.settings.as_of))
 
 
-def start_scoring(spark: SparkSession, inbox: Inbox, enricher: Enricher, model: LtvModel, path: str) -> StreamingQuery:
+def start_scoring(inbox: Inbox, enricher: Enricher, model: LtvModel, path: str) -> StreamingQuery:
     """Start, or resume, appending one scored row per in-scope application to the table at ``path``."""
-    scored = score(enricher.features_of(inbox.read(spark, schemas.APPLICATIONS)), model, enricher.settings)
-    shown = scored.select("application_id", *SHOWN_FEATURES, *model.output_schema.names)
-    return inbox.append_to(path, shown, "application_scores")
+    features = enricher.features_of(inbox.read(enricher.sources.spark, schemas.APPLICATIONS))
+    scored = score(features, model, enricher.settings, ["application_id", *SHOWN_FEATURES])
+    return inbox.append_to(path, scored, "application_scores")
