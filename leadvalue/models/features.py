@@ -105,7 +105,7 @@ class CategoryEncoder:
 
     @classmethod
     def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str) -> CategoryEncoder:
-        """Fit on training rows."""
+        """Fit on training rows, whose ``label`` is in units of its spread."""
         if not signature.categorical:
             return cls(signature, {}, None)
         packed = signature.pack(rows, [label, fold], fill_categories=True)
@@ -160,8 +160,8 @@ class CategoryEncoder:
             if slot in self.vocabularies:
                 yield f"array_position({text_array(self.vocabularies[slot])}, {slot})"
             else:
-                # Single precision hides the last bits of a sum, which vary with the order of the rows.
-                yield f"float({self.targets.encoded(slot, fold)})"
+                # Whole millionths hide the last bits of a sum, which vary with the order of the rows.
+                yield f"rint(1e6 * {self.targets.encoded(slot, fold, shared_prior=True)})"
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,6 @@ from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, Recipe
 from leadvalue.operators.columns import column, quote
 from leadvalue.operators.encoding import FOLDS
 from leadvalue.operators.splits import SPLIT, TRAIN, side
-from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources.schemas import LABEL
 from leadvalue.storage import cut_lineage
@@ -46,21 +45,66 @@ class NoTrainingRowsError(ValueError):
     """A model was to be fitted on an empty table."""
 
 
+@dataclasses.dataclass(frozen=True)
+class LabelSummary:
+    """The labels of the training rows.
+
+    Attributes:
+        usual_range: The range without the most extreme percent at either end.
+        middle_half: The distance between the quartiles.
+    """
+
+    name: str
+    n_rows: int
+    mean: float
+    deviation: float
+    usual_range: tuple[float, float]
+    middle_half: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> LabelSummary:
+        """Measure the labels in one pass; there must be some, and all must be finite."""
+        label = column(name).cast("double")
+        quantiles = F.percentile_approx(label, [_OUTLIER_SHARE, 0.25, 0.75, 1 - _OUTLIER_SHARE], 1000)
+        figures = rows.agg(F.count("*"), F.count(label), F.avg(label), F.stddev_pop(label), quantiles)
+        n_rows, n_labelled, mean, deviation, cuts = figures.first()
+        if not n_rows:
+            raise NoTrainingRowsError("There are no rows to train on.")
+        if n_labelled < n_rows or not math.isfinite(mean):
+            raise ValueError(f"Every training row needs a finite '{name}'.")
+        return cls(name, n_rows, mean, deviation, (cuts[0], cuts[3]), cuts[2] - cuts[1])
+
+    def target(self, recipe: Recipe) -> Column:
+        """The label as a model is fitted to it: around 0, in units of its spread.
+
+        With absolute loss a tree moves a prediction by at most the learning rate, which in dollars would
+        be next to nothing. Extreme labels are then clipped as well. That protects the category encodings
+        and the first tree, which go by means whatever the loss; later trees only see an error's sign.
+        """
+        label, (origin, unit) = column(self.name), self.origin_and_unit(recipe)
+        if recipe.loss == ABSOLUTE:
+            low, high = map(F.lit, self.usual_range)
+            label = F.least(F.greatest(label, low), high)
+        return (label - origin) / unit
+
+    def origin_and_unit(self, recipe: Recipe) -> tuple[float, float]:
+        """What ``target`` subtracts and divides by."""
+        low, high = self.usual_range
+        spread = (self.middle_half or high - low) if recipe.loss == ABSOLUTE else self.deviation
+        return _stable(self.mean), _stable(spread) or 1.0
+
+
 @dataclasses.dataclass(frozen=True)
 class TrainingSet:
     """Rows that are encoded and stored once, to fit any number of models on and to measure them with.
 
     Attributes:
         stored: What the encoder's ``look_up`` made of all rows, in an order fixed by a hash of their keys.
-        n_rows: The number of training rows. The label's mean and deviation are theirs as well.
     """
 
     encoder: Encoder
     stored: DataFrame
-    label: str
-    n_rows: int
-    label_mean: float
-    label_deviation: float
+    label: LabelSummary
     seed: int
 
     @classmethod
@@ -76,22 +120,20 @@ class TrainingSet:
         carried = [*keys, SPLIT, label]
         features = [name for name in rows.columns if name not in carried]
         signature = Signature.of(rows, features, settings.force_categorical, recipe.numeric_fill)
+        summary = LabelSummary.of(side(rows, TRAIN), label)
+
         row_hash = F.xxhash64(*map(quote, keys), F.lit(settings.seed))
         rows = rows.withColumns({ROW_HASH: row_hash, _FOLD: F.pmod(row_hash, F.lit(FOLDS)).cast("int")})
         training = side(rows, TRAIN)
-
-        def fit_encoder() -> Encoder:
-            if recipe.one_hot and signature.categorical:
-                return IndicatorEncoder.fit(signature, training)
-            return CategoryEncoder.fit(signature, training, label, _FOLD)
-
-        steps = [fit_encoder, lambda: _describe_label(training, label)]
-        encoder, (n_rows, mean, deviation) = run_together(rows.sparkSession, steps)
+        if recipe.one_hot and signature.categorical:
+            encoder = IndicatorEncoder.fit(signature, training)
+        else:
+            encoder = CategoryEncoder.fit(signature, training.withColumn(TARGET, summary.target(recipe)), TARGET, _FOLD)
 
         # MLlib samples its bin edges per partition; a fixed layout makes the fit repeatable.
         found = encoder.look_up(rows, [*carried, ROW_HASH, _FOLD], _FOLD)
-        laid_out = found.repartition(_task_count(rows, n_rows * encoder.width), ROW_HASH).sortWithinPartitions(ROW_HASH)
-        return cls(encoder, cut_lineage(laid_out), label, n_rows, mean, _stable(deviation) or 1.0, settings.seed)
+        laid_out = found.repartition(_task_count(rows, summary.n_rows * encoder.width), ROW_HASH)
+        return cls(encoder, cut_lineage(laid_out.sortWithinPartitions(ROW_HASH)), summary, settings.seed)
 
     @functools.cached_property
     def encoded(self) -> DataFrame:
@@ -108,18 +150,13 @@ class TrainingSet:
         return self.add_variance(self.fit_mean(recipe))
 
     def fit_mean(self, recipe: Recipe, weight: Column | None = None) -> LtvModel:
-        """Fit the trees behind ``prediction``, optionally with a ``weight`` for each row of ``vectors``.
-
-        Labels are standardized first. With absolute loss a tree moves a prediction by at most the
-        learning rate, which in dollars would be next to nothing.
-        """
-        rows = self._with_target().where(~self._is_held_out(recipe))
-        estimator = self._estimator(recipe, VECTOR, RAW_MEAN)
-        if recipe.loss == ABSOLUTE:
-            rows = _clip_outliers(rows)
+        """Fit the trees behind ``prediction``, optionally with a ``weight`` for each row of ``vectors``."""
+        rows = self.vectors.withColumn(TARGET, self.label.target(recipe)).where(~self._is_held_out(recipe))
+        origin, unit = self.label.origin_and_unit(recipe)
+        estimator = self._estimator(recipe, VECTOR, RAW_MEAN).setMinInfoGain(recipe.min_gain / unit**2)
         if weight is not None:
             rows, estimator = rows.withColumn(_WEIGHT, weight), estimator.setWeightCol(_WEIGHT)
-        return LtvModel(recipe, self.encoder, _stable(self.label_mean), self.label_deviation, estimator.fit(rows))
+        return LtvModel(recipe, self.encoder, origin, unit, estimator.fit(rows))
 
     def add_variance(self, model: LtvModel) -> LtvModel:
         """If the model's loss calls for it, fit further trees to its squared errors.
@@ -130,8 +167,8 @@ class TrainingSet:
         recipe = model.recipe
         if recipe.loss != MEAN_VARIANCE:
             return model
-        is_held_out, squared_error = self._is_held_out(recipe), (F.col(TARGET) - F.col(RAW_MEAN)) ** 2
-        scored = with_variance_vector(model.mean_trees.transform(self._with_target()))
+        is_held_out, squared_error = self._is_held_out(recipe), (self.label.target(recipe) - F.col(RAW_MEAN)) ** 2
+        scored = with_variance_vector(model.mean_trees.transform(self.vectors))
         errors = cut_lineage(scored.select(VARIANCE_VECTOR, is_held_out.alias("held_out"), squared_error.alias(TARGET)))
         means = errors.groupBy("held_out").avg(TARGET).collect()
         level = {held_out: max(_stable(mean), _LEAST_ERROR_LEVEL) for held_out, mean in means}
@@ -142,17 +179,12 @@ class TrainingSet:
             trees=math.ceil(recipe.trees * _VARIANCE_TREE_SHARE),
             depth=math.ceil(recipe.grown_depth * _VARIANCE_DEPTH_SHARE),
             min_leaf_rows=recipe.min_leaf_rows * _VARIANCE_LEAF_FACTOR,
-            min_gain=0.0,
         )
         trees = self._estimator(coarser, VARIANCE_VECTOR, RAW_VARIANCE).fit(errors.withColumn(TARGET, relative))
-        return dataclasses.replace(model, variance_trees=trees, variance_unit=true_level * self.label_deviation**2)
-
-    def _with_target(self) -> DataFrame:
-        centred = column(self.label) - _stable(self.label_mean)
-        return self.vectors.withColumn(TARGET, centred / self.label_deviation)
+        return dataclasses.replace(model, variance_trees=trees, variance_unit=true_level * model.label_unit**2)
 
     def _is_held_out(self, recipe: Recipe) -> Column:
-        holds_out = recipe.loss == MEAN_VARIANCE and self.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
+        holds_out = recipe.loss == MEAN_VARIANCE and self.label.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
         return F.col(_FOLD) == 0 if holds_out else F.lit(False)
 
     def _estimator(self, recipe: Recipe, features: str, output: str) -> GBTRegressor:
@@ -167,23 +199,11 @@ class TrainingSet:
             # MLlib's squared-loss trees fit twice the residual.
             stepSize=recipe.learning_rate if is_absolute else recipe.learning_rate / 2,
             minInstancesPerNode=recipe.min_leaf_rows,
-            minInfoGain=recipe.min_gain / self.label_deviation**2,
             maxBins=MAX_BINS,
             seed=self.seed,
         )
 
 
-def _describe_label(training: DataFrame, label: str) -> tuple[int, float, float]:
-    value = column(label).cast("double")
-    figures = training.agg(F.count("*"), F.count(value), F.avg(value), F.stddev_pop(value))
-    n_rows, n_labelled, mean, deviation = figures.first()
-    if not n_rows:
-        raise NoTrainingRowsError("There are no rows to train on.")
-    if n_labelled < n_rows or not math.isfinite(mean):
-        raise ValueError(f"Every training row needs a finite '{label}'.")
-    return n_rows, mean, deviation
-
-
 def _stable(figure: float) -> float:
     """Drop the last digits of a sum. They vary with the order of the rows, and could tip a tied split."""
     return float(f"{figure:.7g}")
@@ -192,12 +212,3 @@ def _stable(figure: float) -> float:
 def _task_count(rows: DataFrame, cells: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), cores), math.ceil(cells / _MOST_CELLS_PER_TASK))
-
-
-def _clip_outliers(rows: DataFrame) -> DataFrame:
-    """Protect the first tree, which MLlib fits to means whatever the loss.
-
-    Later trees only see on which side of a prediction a label lies, and clipping leaves that as it is.
-    """
-    low, high = rows.approxQuantile(TARGET, [_OUTLIER_SHARE, 1 - _OUTLIER_SHARE], _OUTLIER_SHARE / 10)
-    return rows.withColumn(TARGET, F.least(F.greatest(TARGET, F.lit(low)), F.lit(high)))

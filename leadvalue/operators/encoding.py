@@ -132,11 +132,15 @@ class TargetEncoding:
         """SQL for how many rows of its pool share a row's level. Without a ``fold`` the pool is all folds."""
         return self._figure(name, fold, "n")
 
-    def encoded(self, name: str, fold: str | None = None) -> str:
-        """SQL for the smoothed mean label of a row's level in its pool; null if the pool is empty."""
+    def encoded(self, name: str, fold: str | None = None, shared_prior: bool = False) -> str:
+        """SQL for the smoothed mean label of a row's level in its pool; null if the pool is empty.
+
+        With ``shared_prior``, all pools shrink towards the mean of all folds. Otherwise rare levels show
+        which fold a row is in, and a tree can learn from that.
+        """
         priors = ("double(NULL)" if mean is None else f"{mean * self.smoothing!r}D" for mean in self.pool_means)
-        total = f"{self._figure(name, fold, 'total')} + array({', '.join(priors)})[{_pool_number(fold)}]"
-        return f"({total}) / ({self.n_seen(name, fold)} + {self.smoothing!r}D)"
+        prior = f"array({', '.join(priors)})[{_pool_number(None if shared_prior else fold)}]"
+        return f"({self._figure(name, fold, 'total')} + {prior}) / ({self.n_seen(name, fold)} + {self.smoothing!r}D)"
 
     def _figure(self, name: str, fold: str | None, figure: str) -> str:
         return f"coalesce(_pools_{list(self.sizes).index(name)}[{_pool_number(fold)}].{figure}, 0)"

@@ -93,7 +93,10 @@ def _keys_equal(pairs: Mapping[str, str], nulls_match: bool) -> str:
 
 
 def _salts_equal(pairs: Mapping[str, str], scatter_by: str | None) -> str:
-    own_gap = " OR ".join(f"{quote(name)} IS NULL" for name in pairs)
-    other_gap = " OR ".join(f"{key} IS NULL" for key in _private_keys(pairs).values())
-    scatter = f"hash({quote(scatter_by)})" if scatter_by else "1"
-    return f"IF({own_gap}, {scatter}, 0) = IF({other_gap}, 1, 0)"
+    """Both salts are 0 where rows can match. The zeros are written so that Spark cannot fold them away."""
+    own_key, other_key = next(iter(_private_keys(pairs).items()))
+    own_salt, other_salt = f"hash({quote(own_key)}) & 0", f"hash({other_key}) & 0"
+    if scatter_by:
+        has_gap = " OR ".join(f"{quote(name)} IS NULL" for name in pairs)
+        own_salt = f"IF({has_gap}, hash({quote(scatter_by)}), {own_salt})"
+    return f"({own_salt}) = ({other_salt})"

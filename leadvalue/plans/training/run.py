@@ -80,21 +80,21 @@ class TrainingRun:
     def save_metrics(self, median_error: bool = False) -> DataFrame:
         """Save the shape and the error measures of each side."""
         n_features = self.model.encoder.width
-        metrics = error_metrics(self.scored, label=self.training.label).withColumns(
+        metrics = error_metrics(self.scored, label=self.training.label.name).withColumns(
             {
-                "adjusted_r2": adjusted_r2(F.col("r2"), self.training.n_rows, n_features),
+                "adjusted_r2": adjusted_r2(F.col("r2"), self.training.label.n_rows, n_features),
                 "n_features": F.lit(n_features),
             }
         )
         if median_error:
-            metrics = with_median_error(metrics, self.scored, self.training.label)
+            metrics = with_median_error(metrics, self.scored, self.training.label.name)
         return self.save("metrics", metrics)
 
     def log(self, metrics: DataFrame, **tags: str) -> None:
         """Append the parameters that were used and one row of ``metrics`` per side to the run log."""
         figures = metrics_by_name(metrics.collect())
         logger.info("%s: %s", self.name, figures)
-        tags = {"target": self.training.label, "user": self.workspace.spark.sparkContext.sparkUser(), **tags}
+        tags = {"target": self.training.label.name, "user": self.workspace.spark.sparkContext.sparkUser(), **tags}
         open_run_log(self.workspace).append(self.name, self.model.recipe.as_dict(), figures, tags)
 
     def save_explanation(self, split: str = TEST, tops: Sequence[int] = (), against_values: bool = False) -> None:

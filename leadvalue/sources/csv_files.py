@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 
 from leadvalue.sources.text_tables import apply_types, null_missing_words
 
-# Spark's defaults escape quotes with a backslash and trim values when writing.
+# Spark's defaults escape quotes with a backslash, take NUL for an escape, and trim values when writing.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -2,10 +2,15 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from leadvalue import Settings, build_session
+from leadvalue.plans.features.table import feature_table
+from leadvalue.plans.training.real import train_real_model
+from leadvalue.sources import Workspace
+from tests.rough_tables import write_rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +45,34 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(small_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(Path(small_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def saved_features(spark, small_dir, tmp_path_factory) -> Settings:
+    """Settings under which jobs on ``small_dir`` start from one saved feature table."""
+    settings = Settings(output_dir=str(tmp_path_factory.mktemp("output")))
+    feature_table(spark, small_dir, settings)
+    return settings.replace(rebuild_features=False)
+
+
+@pytest.fixture(scope="session")
+def quick_models(saved_features) -> Settings:
+    return saved_features.replace(tree_budget=2, depth_budget=3)
+
+
+@pytest.fixture(scope="session")
+def real_model(spark, small_dir, quick_models) -> SimpleNamespace:
+    """The ``scored`` rows and the saved model's ``path`` from one training run."""
+    scored = train_real_model(spark, small_dir, quick_models)
+    path = Workspace(spark, quick_models.output_dir).current_version("real_model/model")
+    return SimpleNamespace(scored=scored, path=path)
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     return Settings(output_dir=str(tmp_path / "output"))

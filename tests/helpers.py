@@ -4,16 +4,30 @@ from __future__ import annotations
 
 import contextlib
 import math
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadvalue.sources import Sources
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def table_of(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of literal rows. Going through Arrow is much faster than starting Python tasks."""
+    fields = T.StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on partitioning."""
     return sorted(map(tuple, table.collect()), key=_sort_key)
@@ -53,6 +67,12 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(table: DataFrame) -> float:
+    """The share of the rows that the busiest task of a query's last stage produces."""
+    sizes = Counter(table.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextlib.contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
