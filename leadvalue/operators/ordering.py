@@ -78,34 +78,43 @@ def exact_median(rows: DataFrame, groups: Sequence[str], value: Column, name: st
     return middle_values.groupBy(*groups).agg(F.avg("_value").alias(name))
 
 
-def among_first(rows: DataFrame, order_by: Sequence[Column], how_many: Callable[[int], int]) -> Column:
+def among_first(
+    rows: DataFrame,
+    order_by: Sequence[Column],
+    how_many: Callable[[int], int],
+    leading_range: tuple[int, int] | None = None,
+) -> Column:
     """A condition that holds for exactly the first ``how_many(n)`` of the ``n`` rows.
 
     The last of those rows is found by zooming into a histogram of the leading key, which takes a few
     scans of the key columns and shuffles no rows. The keys must be non-null and identify a row, and the
     leading one must be an integer with few ties, such as an id or a hash.
+
+    Args:
+        leading_range: The least and greatest value that the leading key can take, which saves measuring it.
     """
-    keys = rows.select(*(key.alias(f"key_{index}") for index, key in enumerate(order_by)))
-    leading = F.col("key_0").cast("bigint")
+    names = [f"key_{index}" for index in range(len(order_by))]
+    named_keys = [key.alias(name) for key, name in zip(order_by, names)]
+    keys = rows.select(*named_keys)
+    leading = F.col(names[0]).cast("bigint")
     extent = [F.min(leading), F.max(leading), F.count("*")]
-    low, high, count = keys.agg(*extent).first()
+    low, high, count = (*leading_range, rows.count()) if leading_range else keys.agg(*extent).first()
     place = how_many(count)
     if place <= 0 or place >= count:
         return F.lit(place > 0)
 
+    near_the_cut = keys
     while count > 2**_HISTOGRAM_BITS and low < high:
-        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
-        histogram = keys.where(leading.between(low, high)).groupBy(F.shiftright(leading, shift)).agg(*extent)
-        for _, low, high, count in sorted(histogram.collect()):
+        bucket = F.shiftright(leading, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
+        for number, low, high, count in sorted(near_the_cut.groupBy(bucket).agg(*extent).collect()):
             if place <= count:
                 break
             place -= count
+        near_the_cut = keys.where(bucket == number)
 
-    last = keys.where(leading.between(low, high)).orderBy(*keys.columns).offset(place - 1).first()
-    condition = F.lit(True)
-    for key, value in reversed(list(zip(order_by, last))):
-        condition = (key < value) | ((key == value) & condition)
-    return condition
+    last = near_the_cut.orderBy(*names).offset(place - 1).first()
+    cut = (F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(last, keys.schema))
+    return F.struct(*named_keys) <= F.struct(*cut)
 
 
 def _slice_values(values: DataFrame) -> DataFrame:

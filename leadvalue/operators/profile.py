@@ -55,19 +55,17 @@ def cardinalities(rows: DataFrame) -> DataFrame:
     types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
     cells = [
         {
-            "position": str(position),
             "is_present": f"{quote(name)} IS NOT NULL",
             **{
                 f"slot_{slot}": quote(name) if slot_type == data_type else f"CAST(NULL AS {slot_type})"
                 for slot, slot_type in enumerate(types)
             },
         }
-        for position, (name, data_type) in enumerate(rows.dtypes)
+        for name, data_type in rows.dtypes
     ]
-    present = rows.select(F.inline(_array_of_structs(cells))).where("is_present")
+    present = _stack_cells(rows, cells).where("is_present")
     values = present.groupBy(*present.columns).count().select("position", "count")
-    every_column = rows.sparkSession.range(0, len(cells), 1, 1).selectExpr("int(id) AS position", "0L AS count")
-    totals = values.union(every_column).groupBy("position").agg(
+    totals = values.union(_every_position(rows).withColumn("count", F.lit(0))).groupBy("position").agg(
         F.sum("count").alias("n_present"), F.count_if(F.col("count") > 0).alias("n_distinct")
     )
     return _with_names(totals, rows.columns)
@@ -99,14 +97,16 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def constancy(rows: DataFrame) -> DataFrame:
     """Count every column's nulls and tell whether it holds at most one value.
 
-    Null reads as 0 in numbers and as false in booleans; elsewhere it is a value of its own.
+    Null reads as 0 in numbers and as false in booleans; elsewhere it is a value of its own. Values are
+    compared by their 64-bit hashes, because the least and greatest of a text column would take a sort.
     """
-    figures = []
-    for field in rows.schema:
-        value = _null_as_zero(field)
-        is_constant = f"count({value}) = 0 OR (count({value}) = count(*) AND min({value}) = max({value}))"
-        figures.append({"n_null": f"count(*) - count({quote(field.name)})", "is_constant": is_constant})
-    return _row_per_column(rows, figures)
+    cells = [
+        {"is_null": f"{quote(field.name)} IS NULL", "digest": f"xxhash64({_null_as_zero(field)})"}
+        for field in rows.schema
+    ]
+    figures = _stack_cells(rows, cells).unionByName(_every_position(rows), allowMissingColumns=True).groupBy("position")
+    is_constant = F.min("digest").eqNullSafe(F.max("digest")).alias("is_constant")
+    return _with_names(figures.agg(F.count_if("is_null").alias("n_null"), is_constant), rows.columns)
 
 
 def varying_columns(rows: DataFrame) -> list[str]:
@@ -177,6 +177,17 @@ def _stack(rows: DataFrame, names: Sequence[str], data_type: str, keep: Sequence
     return rows.selectExpr(*map(quote, keep), stacked)
 
 
+def _stack_cells(rows: DataFrame, cells: Sequence[Mapping[str, str]]) -> DataFrame:
+    """One row per cell, with the column's ``position`` and the fields that ``cells`` give in SQL for it."""
+    numbered = [{"position": str(position), **fields} for position, fields in enumerate(cells)]
+    return rows.select(F.inline(_array_of_structs(numbered)))
+
+
+def _every_position(rows: DataFrame) -> DataFrame:
+    """A row per column, which keeps the columns of an empty table in a result."""
+    return rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS position")
+
+
 def _with_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     named = rows.withColumn("position", name_at(F.col("position"), names))
     return named.withColumnRenamed("position", COLUMN_NAME)

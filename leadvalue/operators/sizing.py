@@ -1,16 +1,17 @@
-"""Choices that depend on how large a table is. Sizes come from file listings; no row is read."""
+"""Choices that depend on how large a table is. Sizes come from file listings and footers; no row is read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadvalue import storage
 from leadvalue.operators.columns import quote
 
 BROADCAST_BYTES = 16 * 2**20
 
 _FEWEST_BYTES_PER_TASK = 256 * 2**10
-# With this much input per core, the scan alone has enough Parquet row groups to keep the cores busy.
-_SPLITTABLE_BYTES_PER_CORE = 16 * 2**20
+# A table with more files than this is taken to be laid out for parallel reading.
+_MOST_FILES_TO_INSPECT = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,12 +26,14 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Hash a freshly read table over the cores if it is too small to be split by the scan.
+    """Hash a freshly read table over the cores if it has too few Parquet row groups to keep half of them busy.
 
-    That pays before costly work on each row, such as writing CSV. A large table is returned as it is.
+    That pays before costly work on each row, such as writing CSV. Any other table is returned as it is.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SPLITTABLE_BYTES_PER_CORE or len(rows.inputFiles()) * 2 > tasks:
+    spark = rows.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _FEWEST_BYTES_PER_TASK)
+    files = rows.inputFiles() if tasks > 1 else []
+    if not 0 < len(files) <= _MOST_FILES_TO_INSPECT or not all(file.endswith(".parquet") for file in files):
         return rows
-    return rows.repartition(tasks, quote(key))
+    row_groups = sum(storage.count_row_groups(spark, file) for file in files)
+    return rows.repartition(tasks, quote(key)) if 2 * row_groups <= tasks else rows

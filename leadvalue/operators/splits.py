@@ -16,6 +16,9 @@ SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
 
+# As many hex digits of a digest as fit into a signed 64-bit integer.
+_SHUFFLE_DIGITS = 15
+
 
 def side(rows: DataFrame, name: str) -> DataFrame:
     """The rows on one side of the split."""
@@ -34,8 +37,9 @@ def hash_split(key: Column, share: float, seed: int) -> Column:
 
 def exact_random_split(rows: DataFrame, key: Column, share: float, seed: int) -> Column:
     """Hold out exactly ``share`` of the rows, rounded up, chosen by a hash of their unique key."""
-    shuffled = [seeded_integer(key, seed, hex_digits=15), seeded_digest(key, seed), key]
-    return _split_name(among_first(rows, shuffled, lambda n_rows: held_out_count(n_rows, share)))
+    shuffled = [seeded_integer(key, seed, _SHUFFLE_DIGITS), seeded_digest(key, seed), key]
+    chosen = among_first(rows, shuffled, lambda n_rows: held_out_count(n_rows, share), (0, 16**_SHUFFLE_DIGITS - 1))
+    return _split_name(chosen)
 
 
 def tail_split(rows: DataFrame, key: Column, share: float) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from leadvalue.operators.columns import for_each, quote
+from leadvalue.operators.columns import for_each, quote, text_array
 from leadvalue.operators.profile import COLUMN_NAME, name_at
 
 # Words that exports commonly use for a gap. "None" is not among them: it is a ZIP placeholder to keep.
@@ -21,16 +21,15 @@ _TYPES = ("bigint", "double", "string")
 
 def null_missing_words(text: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
     """Turn fields that are exactly one of ``MISSING_WORDS`` into null, except in ``verbatim`` columns."""
-    words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
     names = [name for name in text.columns if name not in verbatim]
-    return text.withColumns(for_each(names, f"IF({{0}} IN ({words}), NULL, {{0}})"))
+    return text.withColumns(for_each(names, f"IF(array_contains({text_array(MISSING_WORDS)}, {{0}}), NULL, {{0}})"))
 
 
 def infer_types(text: DataFrame) -> DataFrame:
     """Infer each column's type from all of its non-null fields; a column without any is ``double``."""
     field = F.col("field")
     width = (
-        F.when(field.rlike(INTEGER_PATTERN) & field.try_cast("bigint").isNotNull(), 0)
+        F.when(~field.contains(".") & field.rlike(INTEGER_PATTERN) & field.try_cast("bigint").isNotNull(), 0)
         .when(field.rlike(DECIMAL_PATTERN), 1)
         .when(field.isNotNull(), 2)
     )

@@ -6,6 +6,7 @@ executor. Nothing in this package deletes or overwrites a file.
 
 from __future__ import annotations
 
+import contextlib
 import re
 import tempfile
 import uuid
@@ -86,21 +87,24 @@ def qualified(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file; fail if it exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with contextlib.closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with contextlib.closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """Count the row groups of one of a table's ``inputFiles``; a scan cannot split a file any finer."""
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with contextlib.closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
 
 
 def _locate(spark: SparkSession, path: str):

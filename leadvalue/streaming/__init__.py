@@ -1,6 +1,5 @@
 """Jobs that keep tables current as files arrive.
 
 They apply the batch jobs' own functions to a stream, so both give the same rows. No row is ever too late,
-which rules out watermarks: state is kept for every key, and belongs in the RocksDB state store that
-``build_session`` selects.
+which rules out watermarks: state is kept for every key, in RocksDB.
 """

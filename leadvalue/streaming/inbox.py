@@ -9,9 +9,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadvalue.operators.columns import null_non_finite
+from leadvalue.session import configured
 from leadvalue.sources import KeyedTable
 from leadvalue.storage import join_path
 
+# The streams keep one state row per key for good, which would outgrow the heap.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -24,12 +34,15 @@ class Inbox:
         files_per_batch: The most files in one batch, which bounds the work after a long pause.
         interval: How often to look for files, such as ``"5 minutes"``. Without one, a stream takes in
             what is there and then stops, which suits a scheduler.
+        state_partitions: How many tasks share the state; by default, the session's shuffle partitions.
+            A stream's first start fixes this number for good, so size it for the keys to come.
     """
 
     folder: str
     progress_dir: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The delivered rows under a declared schema, with non-finite numbers as null."""
@@ -42,13 +55,18 @@ class Inbox:
 
         A batch that is repeated after a failure writes the same rows under the same keys.
         """
-        writer = self._writer(aggregate, name).outputMode("update")
-        return writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed)).start()
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _id: table.upsert(changed))
+        return self._start(aggregate.sparkSession, writer, name)
 
     def append_to(self, path: str, rows: DataFrame, name: str) -> StreamingQuery:
         """Start appending rows to a Parquet table. Spark's file sink commits each batch exactly once."""
-        return self._writer(rows, name).format("parquet").start(path)
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), name)
 
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", join_path(self.progress_dir, name))
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they are changed for that moment only."""
+        conf = {key: spark.conf.get(key, value) for key, value in _ROCKSDB.items()}
+        if self.state_partitions:
+            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with configured(spark, conf):
+            return writer.option("checkpointLocation", join_path(self.progress_dir, name)).trigger(**trigger).start()

@@ -15,6 +15,8 @@ from leadvalue.streaming.inbox import Inbox
 
 _POLL_SECONDS = 1
 _TOTALS_KEYS = ("carrier", "submitted_month")
+# Sales are summed before the shuffle, and the number of carriers and months does not grow with them.
+_TOTALS_PARTITIONS = 2
 _TOTALLED_COLUMNS = T.StructType().add("carrier_hc", "string").add("submitted_date", "date").add("ltv", "double")
 
 
@@ -32,7 +34,7 @@ def start_totals(spark: SparkSession, inbox: Inbox, priced_path: str, totals_pat
 
     Following that table rather than the inbox keeps the totals true to it when the rates change.
     """
-    priced = dataclasses.replace(inbox, folder=priced_path)
+    priced = dataclasses.replace(inbox, folder=priced_path, state_partitions=_TOTALS_PARTITIONS)
     totals = monthly_totals(priced.read(spark, _TOTALLED_COLUMNS))
     return priced.upsert_into(KeyedTable(spark, totals_path, _TOTALS_KEYS), totals, "sales_totals")
 

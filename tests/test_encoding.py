@@ -9,7 +9,8 @@ import pytest
 from leadvalue.operators import sizing
 from leadvalue.operators.encoding import FOLDS, Levels, TargetEncoding
 from leadvalue.operators.scaling import MIN_MAX, Scaler
-from tests.helpers import NO_BROADCAST, assert_same_rows, configured, rows_of, table_of
+from leadvalue.session import configured
+from tests.helpers import NO_BROADCAST, assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

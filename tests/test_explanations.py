@@ -11,7 +11,8 @@ import pytest
 from leadvalue.models.attribution import Attributions
 from leadvalue.models.ensemble import NODE_TABLE, Ensemble
 from leadvalue.models.shapley import Node
-from tests.helpers import assert_same_rows, configured, executed_plan, rows_of, table_of
+from leadvalue.session import configured
+from tests.helpers import assert_same_rows, executed_plan, rows_of, table_of
 
 FEATURES = ("a", "b", "c", "d", "kind")
 SCHEMA = "a double, b double, c double, d int, kind string"

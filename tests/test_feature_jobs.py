@@ -19,11 +19,12 @@ from leadvalue.plans.labels.label_file import clean_labels
 from leadvalue.plans.labels.training import attach_labels, training_table, training_table_restart
 from leadvalue.plans.profiling.feeds import constant_columns
 from leadvalue.plans.sales.pricing import build_state_priced_sales, sales_ltv_flat
+from leadvalue.session import configured
 from leadvalue.settings import DEFAULTS
 from leadvalue.sources import KeyedTable, Sources, Workspace
 from leadvalue.sources.csv_files import read_csv_text
 from leadvalue.sources.workspace import IncompleteOutputError
-from tests.helpers import NO_BROADCAST, configured, executed_plan, rows_of, table_of, values_of
+from tests.helpers import NO_BROADCAST, executed_plan, rows_of, table_of, values_of
 
 
 @pytest.fixture(scope="module")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from leadvalue.operators import sizing
 from leadvalue.operators.collapse import first_non_null, keep_last_of_repeats
 from leadvalue.operators.joins import drop_matching, keep_matching, look_up
+from leadvalue.session import configured
 from leadvalue.storage import store_lookup
-from tests.helpers import NO_BROADCAST, configured, executed_plan, largest_task_share, rows_of, table_of
+from tests.helpers import NO_BROADCAST, executed_plan, largest_task_share, rows_of, table_of
 
 # What adaptive execution does with 256 MB partitions on a session with Spark's own defaults, in miniature.
 SMALL_SKEW_THRESHOLDS = {

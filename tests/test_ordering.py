@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadvalue.operators import ordering, splits
-from tests.helpers import assert_same_rows, configured, largest_task_share, rows_of, table_of, values_of
+from leadvalue.session import configured
+from tests.helpers import assert_same_rows, largest_task_share, rows_of, table_of, values_of
 
 
 @pytest.fixture(autouse=True)

@@ -14,19 +14,13 @@ from leadvalue.plans.scoring.applications import score_applications
 from leadvalue.sources import KeyedTable, Sources
 from leadvalue.streaming import feeds, jobs, sales
 from leadvalue.streaming.inbox import Inbox
-from tests.helpers import assert_matches_sql, configured, rows_of
-
-
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+from tests.helpers import assert_matches_sql, rows_of
 
 
 @pytest.fixture
 def inbox(tmp_path) -> Inbox:
     (tmp_path / "inbox").mkdir()
-    return Inbox(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1)
+    return Inbox(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1, state_partitions=2)
 
 
 def deliver(inbox: Inbox, data_dir: str, table: str, thirds: list[int]) -> None:
@@ -63,6 +57,7 @@ def test_a_feed_survives_a_crash_between_writing_and_committing(
     deliver(inbox, rough_dir, table, [1, 2])
     feed.start(spark, dataclasses.replace(inbox, files_per_batch=2), path).awaitTermination()
     assert_matches_sql(feed.read(spark, path), rough_dir, sql_definition(definition))
+    assert list(Path(inbox.progress_dir).rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_every_sale_is_priced_and_counted_once(spark, rough_dir, inbox, settings):
