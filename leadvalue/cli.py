@@ -66,7 +66,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
     if not settings.output_dir:
         raise SystemExit("A stream needs --output, so that it can find its progress when it is started again.")
-    inbox = Inbox(arguments.inbox, join_path(settings.output_dir, "progress"), interval=arguments.interval)
+    progress_dir = join_path(settings.output_dir, "progress")
+    inbox = Inbox(arguments.inbox, progress_dir, interval=arguments.interval, state_partitions=arguments.partitions)
     sources = Sources.from_folder(build_session(arguments.master), arguments.data, settings)
     STREAMS[arguments.stream](inbox, sources, settings)
 
@@ -142,5 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
+    stream.add_argument("--partitions", type=int, help="tasks that share the state; fixed at the first start")
     stream.set_defaults(command=_stream)
     return parser

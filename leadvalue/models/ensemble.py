@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,23 +39,26 @@ class Ensemble:
     """Regression trees that predict the sum of their leaf values and ``offset``.
 
     An ensemble's size is fixed by its tree count and depth, whatever the data, so it goes to every task.
+    It stays in Arrow's compact form, and tasks unpack one tree at a time.
+
+    Attributes:
+        nodes: The columns of ``NODE_TABLE``, ordered by tree and node.
     """
 
-    trees: Sequence[Tree]
+    nodes: pa.Table
     offset: float = 0.0
 
     @classmethod
     def from_table(cls, nodes: DataFrame, offset: float = 0.0) -> Ensemble:
         """Read trees that were trained anywhere from a table with the columns of ``NODE_TABLE``."""
-        trees: dict[int, dict[int, Node]] = defaultdict(dict)
-        for tree, node, *fields in select_columns(nodes, ["tree", "node", *Node._fields]).collect():
-            trees[tree][node] = Node(*fields)
-        for number, tree in trees.items():
+        table = select_columns(nodes, ["tree", "node", *Node._fields]).toArrow()
+        ensemble = cls(table.sort_by([("tree", "ascending"), ("node", "ascending")]), offset)
+        for index, tree in enumerate(ensemble.trees):
             splits = [node for node in tree.values() if node.feature is not None]
             children = [child for node in splits for child in (node.left, node.right)]
             if len(children) != len(tree) - 1 or {0, *children} != tree.keys():
-                raise ValueError(f"In tree {number}, node 0 must be the root and every other node have one parent.")
-        return cls([trees[number] for number in sorted(trees)], offset)
+                raise ValueError(f"In tree {index}, node 0 must be the root and every other node have one parent.")
+        return ensemble
 
     @classmethod
     def from_mllib(cls, model: GBTRegressionModel, unit: float = 1.0, offset: float = 0.0) -> Ensemble:
@@ -81,36 +84,36 @@ class Ensemble:
         )
         return cls.from_table(nodes, offset)
 
+    @property
+    def trees(self) -> Iterator[Tree]:
+        """The trees, one at a time."""
+        return shapley.unpack_trees(self.nodes)
+
     @property
     def features(self) -> list[str]:
         """The features that some tree splits on."""
-        return sorted({node.feature for tree in self.trees for node in tree.values()} - {None})
+        return sorted(self.nodes["feature"].unique().drop_null().to_pylist())
 
-    @property
+    @functools.cached_property
     def base_value(self) -> float:
         """The prediction for a row of which nothing is known."""
         return self.offset + sum(_expected_value(tree, tree[0]) for tree in self.trees)
 
     def with_covers(self, rows: DataFrame) -> Ensemble:
         """Count how many of ``rows`` reach each node, for trees that came without their row counts."""
-        shipped, names = self._broadcast(rows.sparkSession), self.features
+        shipped, names = rows.sparkSession.sparkContext.broadcast(self.nodes), self.features
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = shapley.restore_trees(shipped.value)
-            covers = {(index, number): 0 for index, tree in enumerate(trees) for number in tree}
+            covers = np.zeros(len(shipped.value), "int64")
             for batch in batches:
-                for index, tree in enumerate(trees):
-                    for number, met, _ in shapley.walk(tree, dict(zip(names, batch.columns))):
-                        covers[index, number] += int(shapley.reaches(met, batch.num_rows).sum())
-            yield pa.RecordBatch.from_pylist([{"tree": t, "node": n, "rows": c} for (t, n), c in covers.items()])
-
-        counts = select_columns(rows, names or rows.columns[:1]).mapInArrow(count, "tree long, node long, rows long")
-        covers = {(tree, node): total for tree, node, total in counts.groupBy("tree", "node").sum("rows").collect()}
-        counted = [
-            {number: node._replace(cover=covers.get((index, number), 0)) for number, node in tree.items()}
-            for index, tree in enumerate(self.trees)
-        ]
-        return Ensemble(counted, self.offset)
+                values, trees = dict(zip(names, batch.columns)), shapley.unpack_trees(shipped.value)
+                covers += np.concatenate([shapley.count_rows(tree, values, batch.num_rows) for tree in trees])
+            yield pa.record_batch({"place": np.arange(len(covers)), "rows": covers})
+
+        counts = select_columns(rows, names or rows.columns[:1]).mapInArrow(count, "place long, rows long")
+        places, totals = counts.groupBy("place").sum("rows").toArrow().columns
+        covers = np.bincount(places, totals, minlength=len(self.nodes))
+        return Ensemble(self.nodes.drop_columns("cover").append_column("cover", [covers]), self.offset)
 
     def explain(self, rows: DataFrame, features: Sequence[str], packed_in: str | None = None) -> DataFrame:
         """Append ``prediction``, ``base_value`` and ``attributions``, which adds up to their difference.
@@ -123,13 +126,13 @@ class Ensemble:
         """
         if not set(self.features) <= set(features):
             raise ValueError(f"The trees also split on {sorted(set(self.features) - set(features))}.")
-        if any(node.cover is None for tree in self.trees for node in tree.values()):
+        if self.nodes["cover"].null_count:
             raise ValueError("The trees lack row counts; call with_covers first.")
         require_columns(rows, [packed_in] if packed_in else features)
-        shipped, base_value, offset = self._broadcast(rows.sparkSession), self.base_value, self.offset
+        shipped = rows.sparkSession.sparkContext.broadcast(self.nodes)
+        base_value, offset = self.base_value, self.offset
 
         def explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = shapley.restore_trees(shipped.value)
             for batch in batches:
                 n_rows, width = batch.num_rows, len(features)
                 if packed_in:
@@ -138,7 +141,7 @@ class Ensemble:
                     columns = (batch[name] for name in features)
                 values = dict(zip(features, columns))
                 prediction, attributions = np.full(n_rows, float(offset)), np.zeros((width, n_rows))
-                for tree in trees:
+                for tree in shapley.unpack_trees(shipped.value):
                     shapley.add_tree(tree, values, prediction, dict(zip(features, attributions)))
                 lists = pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype="int32") * width, attributions.T.ravel())
                 added = {"prediction": prediction, "base_value": np.full(n_rows, base_value), "attributions": lists}
@@ -146,10 +149,6 @@ class Ensemble:
 
         return rows.mapInArrow(explain_batches, T.StructType([*rows.schema, *_EXPLANATION]))
 
-    def _broadcast(self, spark: SparkSession) -> Broadcast:
-        plain = [{number: tuple(node) for number, node in tree.items()} for tree in self.trees]
-        return spark.sparkContext.broadcast(plain)
-
 
 def _expected_value(tree: Tree, node: Node) -> float:
     if node.feature is None:

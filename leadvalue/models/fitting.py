@@ -23,6 +23,7 @@ from leadvalue.storage import cut_lineage
 
 ROW_HASH = "_row_hash"
 _FOLD = "_fold"
+_HELD_OUT = "_held_out"
 _WEIGHT = "_weight"
 
 # MLlib runs a Spark job per tree level, so tasks should be neither tiny nor too large to cache.
@@ -151,9 +152,13 @@ class TrainingSet:
 
     def fit_mean(self, recipe: Recipe, weight: Column | None = None) -> LtvModel:
         """Fit the trees behind ``prediction``, optionally with a ``weight`` for each row of ``vectors``."""
-        rows = self.vectors.withColumn(TARGET, self.label.target(recipe)).where(~self._is_held_out(recipe))
+        rows = self.vectors.withColumns({TARGET: self.label.target(recipe), _HELD_OUT: self._is_held_out(recipe)})
         origin, unit = self.label.origin_and_unit(recipe)
         estimator = self._estimator(recipe, VECTOR, RAW_MEAN).setMinInfoGain(recipe.min_gain / unit**2)
+        if recipe.stop_below is not None and self._holds_out(recipe):
+            estimator.setParams(validationIndicatorCol=_HELD_OUT, validationTol=recipe.stop_below)
+        else:
+            rows = rows.where(f"NOT {_HELD_OUT}")
         if weight is not None:
             rows, estimator = rows.withColumn(_WEIGHT, weight), estimator.setWeightCol(_WEIGHT)
         return LtvModel(recipe, self.encoder, origin, unit, estimator.fit(rows))
@@ -169,11 +174,11 @@ class TrainingSet:
             return model
         is_held_out, squared_error = self._is_held_out(recipe), (self.label.target(recipe) - F.col(RAW_MEAN)) ** 2
         scored = with_variance_vector(model.mean_trees.transform(self.vectors))
-        errors = cut_lineage(scored.select(VARIANCE_VECTOR, is_held_out.alias("held_out"), squared_error.alias(TARGET)))
-        means = errors.groupBy("held_out").avg(TARGET).collect()
+        errors = cut_lineage(scored.select(VARIANCE_VECTOR, is_held_out.alias(_HELD_OUT), squared_error.alias(TARGET)))
+        means = errors.groupBy(_HELD_OUT).avg(TARGET).collect()
         level = {held_out: max(_stable(mean), _LEAST_ERROR_LEVEL) for held_out, mean in means}
         true_level = level.get(True) or level[False]
-        relative = F.col(TARGET) / F.when(F.col("held_out"), true_level).otherwise(level[False])
+        relative = F.col(TARGET) / F.when(F.col(_HELD_OUT), true_level).otherwise(level[False])
 
         coarser = recipe.replace(
             trees=math.ceil(recipe.trees * _VARIANCE_TREE_SHARE),
@@ -183,9 +188,12 @@ class TrainingSet:
         trees = self._estimator(coarser, VARIANCE_VECTOR, RAW_VARIANCE).fit(errors.withColumn(TARGET, relative))
         return dataclasses.replace(model, variance_trees=trees, variance_unit=true_level * model.label_unit**2)
 
+    def _holds_out(self, recipe: Recipe) -> bool:
+        wants_to = recipe.loss == MEAN_VARIANCE or recipe.stop_below is not None
+        return wants_to and self.label.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
+
     def _is_held_out(self, recipe: Recipe) -> Column:
-        holds_out = recipe.loss == MEAN_VARIANCE and self.label.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
-        return F.col(_FOLD) == 0 if holds_out else F.lit(False)
+        return F.col(_FOLD) == 0 if self._holds_out(recipe) else F.lit(False)
 
     def _estimator(self, recipe: Recipe, features: str, output: str) -> GBTRegressor:
         is_absolute = recipe.loss == ABSOLUTE

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from typing import Any
 
 from leadvalue.settings import Settings
 
+logger = logging.getLogger(__name__)
+
 SQUARED = "squared"
 ABSOLUTE = "absolute"
 MEAN_VARIANCE = "mean_variance"
@@ -26,6 +29,8 @@ class Recipe:
         max_leaves: The most leaves per tree. MLlib grows whole levels, so this limits the depth.
         min_gain: The least drop in label variance that justifies a split.
         min_leaf_rows: The fewest training rows in a leaf.
+        stop_below: Hold out a fifth of the training rows, and stop adding trees once one lowers their
+            loss by less than this share.
         numeric_fill: The value that missing numbers take.
         one_hot: Give each category level an indicator of its own instead of splitting on sets of levels.
     """
@@ -37,6 +42,7 @@ class Recipe:
     max_leaves: int | None = None
     min_gain: float = 0.0
     min_leaf_rows: int = 30
+    stop_below: float | None = None
     numeric_fill: float = -99.0
     one_hot: bool = False
 
@@ -63,7 +69,10 @@ class Recipe:
     def within_budget(self, settings: Settings) -> Recipe:
         """Lower the tree count and depth to what ``settings`` allow."""
         trees, depth = settings.tree_budget or self.trees, settings.depth_budget or self.depth
-        return self.replace(trees=min(self.trees, trees), depth=min(self.depth, depth))
+        allowed = self.replace(trees=min(self.trees, trees), depth=min(self.depth, depth))
+        if allowed != self:
+            logger.info("The budget allows %d trees of depth %d for %s.", allowed.trees, allowed.depth, self)
+        return allowed
 
     def as_dict(self) -> dict[str, Any]:
         """The parameters by name."""

@@ -42,9 +42,12 @@ class Node(NamedTuple):
 Tree = Mapping[int, Node]
 
 
-def restore_trees(plain: Sequence[Mapping[int, tuple]]) -> list[Tree]:
-    """Rebuild trees from the plain tuples in which they were broadcast."""
-    return [{number: Node(*fields) for number, fields in tree.items()} for tree in plain]
+def unpack_trees(nodes: pa.Table) -> Iterator[Tree]:
+    """Yield the trees of a table that is ordered by ``tree`` and ``node``."""
+    _, starts, sizes = np.unique(nodes["tree"], return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes):
+        columns = nodes.slice(start, size).select(["node", *Node._fields]).to_pydict().values()
+        yield {number: Node(*fields) for number, *fields in zip(*columns)}
 
 
 def walk(
@@ -75,6 +78,12 @@ def reaches(met: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
     return np.logical_and.reduce([np.ones(n_rows, bool), *met.values()])
 
 
+def count_rows(tree: Tree, features: Mapping[str, pa.Array], n_rows: int) -> list[int]:
+    """How many of the rows reach each node, in the tree's order."""
+    counts = {number: int(reaches(met, n_rows).sum()) for number, met, _ in walk(tree, features)}
+    return [counts[number] for number in tree]
+
+
 def add_tree(
     tree: Tree, features: Mapping[str, pa.Array], prediction: np.ndarray, attributions: Mapping[str, np.ndarray]
 ) -> None:

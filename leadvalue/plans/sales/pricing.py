@@ -93,12 +93,13 @@ def sales_ltv_by_state(spark: SparkSession, data_dir: str, settings: Settings =
 def sales_ltv_flat(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every sale from one pair of rates per carrier, and save the labelled sales as CSV.
 
-    Carriers that the flat sheet lists more than once are logged, and their sales stay unpriced.
+    Carriers that the flat sheet lists more than once are reported, and their sales stay unpriced.
     """
     sources = Sources.from_folder(spark, data_dir, settings)
-    repeated = build_flat_rates(sources.commission_rates).where("rate_rows > 1")
-    for carrier, count in repeated.select("carrier", "rate_rows").collect():
-        logger.warning("%s has %d rows on the flat sheet; its sales stay unpriced.", carrier, count)
     workspace = Workspace.for_job(spark, "sales_ltv_flat", settings)
+    repeated = build_flat_rates(sources.commission_rates).where("rate_rows > 1").select("carrier", "rate_rows")
+    example = workspace.save("repeated_flat_carriers", repeated).first()
+    if example:
+        logger.warning("Repeated carriers such as %s stay unpriced; see repeated_flat_carriers.", example.carrier)
     workspace.save_csv("labelled_sales", build_flat_priced_sales(spread_sales(sources)))
     return build_flat_priced_sales(sources).selectExpr("sale_id", "carrier_hc AS carrier", "rate_rows", LABEL)

@@ -41,6 +41,7 @@ class TrainingRun:
     workspace: Workspace
     training: TrainingSet
     model: LtvModel
+    settings: Settings
 
     @classmethod
     def fit(
@@ -55,7 +56,7 @@ class TrainingRun:
     ) -> TrainingRun:
         """Fit on stored, labelled ``rows``. Every column but the keys, the side and the label is a feature."""
         training = TrainingSet.prepare(rows, keys, recipe, settings, label)
-        return cls(name, workspace, training, training.fit(recipe))
+        return cls(name, workspace, training, training.fit(recipe), settings)
 
     @functools.cached_property
     def scored(self) -> DataFrame:
@@ -105,7 +106,10 @@ class TrainingRun:
             against_values: Also save how the Shapley values of the ranked features vary with their values.
         """
         longest = max(tops, default=self.model.encoder.width)
-        explained = self.model.explain_encoded(side(self.training.encoded, split), at_least=longest)
+        rows = side(self.training.encoded, split)
+        if self.settings.explained_share < 1:
+            rows = rows.sample(float(self.settings.explained_share), self.settings.seed)
+        explained = self.model.explain_encoded(rows, at_least=longest)
         if against_values:
             explained = Attributions(cut_lineage(explained.rows), explained.names)
             self.save(f"attribution_by_value_{split}", explained.distribution(longest))

@@ -68,6 +68,8 @@ class Settings:
         test_share: Share of the rows that is held out.
         seed: Seed of the splits, the folds and the parameter search.
         model_path: A saved model to score applications with. Without one, scoring jobs fit their own.
+        explained_share: Share of the rows behind a training run's feature rankings. Exact Shapley values
+            cost far more per row than fitting does once trees are deep.
         tree_budget: No model grows more trees than this; 0 lets each recipe use its full count.
         depth_budget: No tree grows deeper than this; 0 lets each recipe use its full depth.
     """
@@ -90,12 +92,14 @@ class Settings:
     test_share: float = 0.2
     seed: int = 42
     model_path: str | None = None
+    explained_share: float = 1.0
     tree_budget: int = 10
     depth_budget: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 <= self.test_share <= 1:
-            raise ValueError(f"test_share must lie between 0 and 1, not {self.test_share}.")
+        for name in ("test_share", "explained_share"):
+            if not 0 <= getattr(self, name) <= 1:
+                raise ValueError(f"{name} must lie between 0 and 1, not {getattr(self, name)}.")
         if min(self.tree_budget, self.depth_budget) < 0:
             raise ValueError("tree_budget and depth_budget must not be negative.")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from leadvalue.operators.columns import for_each
 from leadvalue.sources.text_tables import apply_types, null_missing_words
 
 # Spark's defaults escape quotes with a backslash, take NUL for an escape, and trim values when writing.
@@ -24,8 +25,10 @@ ROWS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of UTF-8 CSV files; null becomes an empty field."""
-    rows.write.options(**_DIALECT, **_MICROSECOND_TIMES, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Write a new folder of UTF-8 CSV files; null becomes an empty field, and an array or map JSON text."""
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, (T.ArrayType, T.MapType))]
+    flat = rows.withColumns(for_each(nested, "to_json({0})")) if nested else rows
+    flat.write.options(**_DIALECT, **_MICROSECOND_TIMES, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

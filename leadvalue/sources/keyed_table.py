@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from leadvalue import storage
 from leadvalue.operators.columns import quote
 from leadvalue.operators.joins import drop_matching
+from leadvalue.operators.sizing import input_bytes
 from leadvalue.sources.workspace import IncompleteOutputError, list_versions, next_version
 
+# The kinds of version: all rows, the rows of one upsert, and all rows upserted since the last snapshot.
 _SNAPSHOT = "snapshot.parquet"
 _CHANGES = "changes.parquet"
-_VERSION_IN_PATH = r"/v(\d+)\.changes\.parquet/[^/]+$"
+_MERGED_CHANGES = "merged.parquet"
+_VERSION_IN_PATH = r"/v(\d+)\.\w+\.parquet/[^/]+$"
+# A snapshot is rewritten only once the changes come to this share of its size.
+_SHARE_WORTH_A_SNAPSHOT = 0.25
 
 
 class KeyedTable:
@@ -22,8 +27,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, into a new folder that counts once Spark has committed it. It
     therefore costs the same however large the table is, leaves the table readable if it stops midway,
-    and can be repeated without doubling rows. After ``compact_after`` upserts the changes are folded
-    into a new snapshot, which keeps reads cheap.
+    and can be repeated without doubling rows. After ``compact_after`` upserts the changes are merged,
+    with each other or, once they are many, with the snapshot. That keeps reads cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32) -> None:
@@ -38,12 +43,18 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        rows.write.parquet(next_version(self.spark, self.path, _SNAPSHOT))
+        self._write(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have one row per key, in place of stored rows with the same keys."""
-        rows.write.parquet(next_version(self.spark, self.path, _CHANGES))
-        if len(self._live_versions()[1]) >= self.compact_after:
+        self._write(rows, _CHANGES)
+        snapshot, changes = self._live_versions()
+        if len(changes) < self.compact_after:
+            return
+        latest = self._latest_of(changes)
+        if snapshot and input_bytes(latest) < _SHARE_WORTH_A_SNAPSHOT * input_bytes(self.spark.read.parquet(snapshot)):
+            self._write(latest, _MERGED_CHANGES)
+        else:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -53,22 +64,28 @@ class KeyedTable:
             if not snapshot:
                 raise IncompleteOutputError(f"Nothing has been saved at {self.path}.")
             return self.spark.read.parquet(snapshot)
-
-        latest = self.spark.read.parquet(*changes)
-        if len(changes) > 1:
-            version = F.regexp_extract(F.col("_metadata.file_path"), _VERSION_IN_PATH, 1).cast("bigint")
-            newest = F.max_by(F.struct(*map(quote, latest.columns)), version)
-            latest = latest.groupBy(*map(quote, self.keys)).agg(newest.alias("_row")).select("_row.*")
+        latest = self._latest_of(changes)
         if not snapshot:
             return latest
-        untouched = drop_matching(self.spark.read.parquet(snapshot), latest, self.keys)
-        return untouched.unionByName(latest)
+        return drop_matching(self.spark.read.parquet(snapshot), latest, self.keys).unionByName(latest)
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        rows.write.parquet(next_version(self.spark, self.path, kind))
+
+    def _latest_of(self, changes: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*changes)
+        if len(changes) == 1:
+            return rows
+        version = F.regexp_extract(F.col("_metadata.file_path"), _VERSION_IN_PATH, 1).cast("bigint")
+        newest = F.max_by(F.struct(*map(quote, rows.columns)), "_version").alias("_row")
+        return rows.withColumn("_version", version).groupBy(*map(quote, self.keys)).agg(newest).select("_row.*")
 
     def _live_versions(self) -> tuple[str | None, list[str]]:
-        """The newest complete snapshot, if any, and the complete changes after it."""
-        changes = []
+        """The newest complete snapshot, if any, and the complete changes that count on top of it."""
+        changes: list[str] = []
         for path in reversed(list_versions(self.spark, self.path).values()):
-            if storage.is_complete(self.spark, path):
+            is_superseded = bool(changes) and changes[-1].endswith(_MERGED_CHANGES) and not path.endswith(_SNAPSHOT)
+            if not is_superseded and storage.is_complete(self.spark, path):
                 if path.endswith(_SNAPSHOT):
                     return path, changes
                 changes.append(path)

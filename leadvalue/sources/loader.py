@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,20 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return conform(rows, schema, path) if schema else null_non_finite(rows)
 
 
+def load_alike(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Load parts of one table. A column that is text in any part is read as text in all of them.
+
+    Otherwise ZIPs would lose their leading zeros in a CSV part that happens to hold no placeholder.
+    """
+    tables = {path: load_table(spark, path) for path in paths}
+    text = {name for table in tables.values() for name, kind in table.dtypes if kind == "string"}
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in text])
+    for path, table in tables.items():
+        if any(name in text and kind != "string" for name, kind in table.dtypes):
+            tables[path] = null_non_finite(_READERS[_suffix(path)](spark, path, as_text))
+    return [tables[path] for path in paths]
+
+
 def save_table(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV, XLSX or Parquet files, going by the suffix of ``path``."""
     if _suffix(path) not in _WRITERS:

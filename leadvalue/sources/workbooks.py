@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -72,7 +73,8 @@ def write_workbooks(
 ) -> int:
     """Write a table into a new folder of workbooks and return how many there are.
 
-    File names follow from the content, so a retried task replaces its own file instead of adding one.
+    A file gets its name only when it is whole, and that name follows from its rows. A retried or
+    speculative task therefore replaces its own file instead of adding or garbling one.
 
     Args:
         one_per: Give each value of this column its own workbook, or several if it has too many rows.
@@ -90,8 +92,10 @@ def write_workbooks(
         content = [names, *zip(*(table[name].to_pylist() for name in names))]
         file_system, folder = arrow_fs.FileSystem.from_uri(folder_uri)
         file_system.create_dir(folder)
-        with file_system.open_output_stream(f"{folder}/{file_name}") as stream:
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as stream:
             stream.write(worksheet.build_workbook(dict.fromkeys(sheets, content)))
+        file_system.move(draft, f"{folder}/{file_name}")
         return pa.table({"file_name": [file_name]})
 
     workbooks = _assign_workbooks(rows, one_per, rows_per_workbook).groupBy("_group", "_part")

@@ -80,9 +80,10 @@ def test_shapley_values_are_exact(spark, rows_per_batch):
 
 def test_broken_or_incomplete_trees_are_refused(spark):
     rows, root = table_of(spark, [], SCHEMA), Node("a", 1.0, left=1, right=2)
+    nodes = [(0, number, *node) for number, node in enumerate([root, Node(value=1.0), Node(value=2.0)])]
     with pytest.raises(ValueError, match="In tree 0"):
-        Ensemble.from_table(table_of(spark, [(0, 0, *root), (0, 1, *Node(value=1.0))], NODE_TABLE))
-    ensemble = Ensemble([{0: root, 1: Node(value=1.0), 2: Node(value=2.0)}])
+        Ensemble.from_table(table_of(spark, nodes[:2], NODE_TABLE))
+    ensemble = Ensemble.from_table(table_of(spark, nodes, NODE_TABLE))
     with pytest.raises(ValueError, match="with_covers"):
         ensemble.explain(rows, FEATURES)
     with pytest.raises(ValueError, match="also split on"):

@@ -162,6 +162,7 @@ def test_a_carrier_with_two_flat_rates_is_reported(spark, tiny_dir, settings, ca
     priced = sales_ltv_flat(spark, tiny_dir, settings)
     (repeated,) = set(values_of(priced.where("rate_rows > 1").select("carrier")))
     assert repeated in caplog.text
+    assert rows_of(Workspace(spark, settings.output_dir).load("repeated_flat_carriers")) == [(repeated, 2)]
     assert saved_csv(spark, settings, "labelled_sales").count() == priced.count()
 
 

@@ -110,6 +110,10 @@ def test_the_error_curve_ends_at_the_error_of_the_model(training, model):
     assert curve[-1] == pytest.approx(evaluation.error_metrics(model.predict_encoded(tested)).first().rmse)
 
 
+def test_boosting_can_stop_once_held_out_rows_gain_nothing(training):
+    assert 1 <= training.fit(RECIPE.replace(trees=200, stop_below=0.001)).mean_trees.getNumTrees < 20
+
+
 def test_absolute_loss_resists_extreme_labels(leads):
     spoilt = leads.withColumn("ltv", F.expr("IF(id % 150 = 1, 1e6, ltv)"))
     scored = fit(spoilt, RECIPE.replace(loss=ABSOLUTE, learning_rate=0.1)).predict(side(leads, TEST))

@@ -16,6 +16,7 @@ from leadvalue import Settings
 from leadvalue.plans.labels.label_file import label_table
 from leadvalue.sources import Sources, load_table, save_table, worksheet
 from leadvalue.sources.csv_files import read_csv, read_csv_text, write_csv
+from leadvalue.sources.loader import load_alike
 from leadvalue.sources.schemas import conform
 from leadvalue.sources.text_tables import MISSING_WORDS, infer_types
 from leadvalue.sources.warehouse import Warehouse
@@ -72,6 +73,18 @@ def test_types_are_inferred_from_every_field(spark, tmp_path):
     assert tuple(kind for _, kind in load_table(spark, f"{tmp_path}/fields.csv").dtypes) == kinds
 
 
+def test_parts_of_one_table_agree_on_what_is_text(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("zip,age\nNONE,1\n")
+    (tmp_path / "test.csv").write_text("zip,age\n02134,2\n")
+    parts = load_alike(spark, [f"{tmp_path}/train.csv", f"{tmp_path}/test.csv"])
+    assert list(map(rows_of, parts)) == [[("NONE", 1)], [("02134", 2)]]
+
+
+def test_arrays_are_written_to_csv_as_json(spark, tmp_path):
+    save_table(table_of(spark, [([1, None],)], "numbers array<int>"), f"{tmp_path}/packed.csv")
+    assert rows_of(load_table(spark, f"{tmp_path}/packed.csv")) == [("[1,null]",)]
+
+
 def test_a_field_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "ids.csv").write_text("id,name\n1,a\nx,b\n")
     with pytest.raises(NumberFormatException):

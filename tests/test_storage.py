@@ -67,6 +67,16 @@ def test_the_latest_upsert_of_each_key_wins(spark, tmp_path, compact_after):
         assert_same_rows(table.read().collect(), expected.items())
 
 
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.replace(spark.range(20_000).withColumn("batch", F.lit(-1)))
+    for batch in range(6):
+        table.upsert(spark.range(batch, batch + 2, 1, 1).withColumn("batch", F.lit(batch)))
+    assert rows_of(table.read().where("id < 8")) == [*((batch, batch) for batch in range(6)), (6, 5), (7, -1)]
+    assert len(list(tmp_path.glob("*.snapshot.*"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_an_upsert_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(2))
