@@ -66,7 +66,9 @@ class LabelSummary:
     def of(cls, rows: DataFrame, name: str) -> LabelSummary:
         """Measure the labels in one pass; there must be some, and all must be finite."""
         label = column(name).cast("double")
-        quantiles = F.percentile_approx(label, [_OUTLIER_SHARE, 0.25, 0.75, 1 - _OUTLIER_SHARE], 1000)
+        # Rounding to steps of 1% bounds the number of values; unlike a sketch, it ignores their order.
+        rounded = F.coalesce(F.signum(label) * F.exp(F.rint(100 * F.log(F.abs(label))) / 100), label)
+        quantiles = F.percentile(rounded, [_OUTLIER_SHARE, 0.25, 0.75, 1 - _OUTLIER_SHARE])
         figures = rows.agg(F.count("*"), F.count(label), F.avg(label), F.stddev_pop(label), quantiles)
         n_rows, n_labelled, mean, deviation, cuts = figures.first()
         if not n_rows:

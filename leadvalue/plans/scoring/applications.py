@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.model import PREDICTION, LtvModel
-from leadvalue.operators.columns import text_array, unite_columns
+from leadvalue.operators.columns import drop_columns, text_array, unite_columns
 from leadvalue.operators.joins import look_up
 from leadvalue.operators.splits import TRAIN, side
 from leadvalue.plans.features.table import open_feature_table
@@ -56,7 +56,8 @@ def score_applications(spark: SparkSession, data_dir: str, settings: Settings =
     sources = Sources.from_folder(spark, data_dir, settings)
     features = _stored_features(sources, settings)
     model = deployed_model(features, sources, settings)
-    return score(_mark_labelled(features, sources), model, settings, ["application_id", "has_label"])
+    scored = _mark_labelled(score(features, model, settings, ["application_id"]), sources)
+    return scored.select("application_id", "has_label", *model.output_schema.names)
 
 
 def prioritize_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,11 +105,14 @@ def _mark_labelled(features: DataFrame, sources: Sources) -> DataFrame:
 
 
 def _stored_features(sources: Sources, settings: Settings) -> DataFrame:
-    """The feature table, computed once for both fitting and scoring."""
-    features = open_feature_table(sources, settings)
+    """The feature table without personal data, computed once for both fitting and scoring."""
+    unused = [name for name in settings.unwanted_application_columns if name not in ("application_id", "carrier")]
+    features = drop_columns(open_feature_table(sources, settings), unused)
     return cut_lineage(features) if settings.rebuild_features else features
 
 
 def _training_rows(features: DataFrame, sources: Sources, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     table = attach_labels(features, clean_labels(sources.ltv_labels), settings)
-    return cut_lineage(side(from_training_table(table, settings, keep), TRAIN))
+    left = [name for name in settings.unwanted_application_columns if name in table.columns]
+    rows = from_training_table(table, settings.replace(unwanted_application_columns=left), keep)
+    return cut_lineage(side(rows, TRAIN))

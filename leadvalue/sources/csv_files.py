@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from leadvalue.operators.columns import for_each
+from leadvalue.operators.sizing import input_bytes
 from leadvalue.sources.text_tables import apply_types, null_missing_words
+from leadvalue.storage import marking_writer
 
 # Spark's defaults escape quotes with a backslash, take NUL for an escape, and trim values when writing.
 _DIALECT = {
@@ -22,13 +24,15 @@ _MICROSECOND_TIMES = {
 }
 # A file whose values may hold line breaks cannot be split among readers, so files are kept small.
 ROWS_PER_FILE = 500_000
+# Files beyond this mean size are worth a pass to find out whether they can be split after all.
+LARGE_FILE_BYTES = 512 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 CSV files; null becomes an empty field, and an array or map JSON text."""
     nested = [field.name for field in rows.schema if isinstance(field.dataType, (T.ArrayType, T.MapType))]
     flat = rows.withColumns(for_each(nested, "to_json({0})")) if nested else rows
-    flat.write.options(**_DIALECT, **_MICROSECOND_TIMES, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    marking_writer(flat).options(**_DIALECT, **_MICROSECOND_TIMES, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -36,10 +40,18 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     All files must have the same header.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
     return null_missing_words(reader.csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file or folder. Columns that ``schema`` does not declare cost one more pass."""
     return apply_types(read_csv_text(spark, path), schema)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Tell whether the files are large and have no value that spans lines, which leaves a quote unpaired."""
+    lines = spark.read.text(path)
+    if input_bytes(lines) <= LARGE_FILE_BYTES * len(lines.inputFiles()):
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()

@@ -70,7 +70,7 @@ class KeyedTable:
         return drop_matching(self.spark.read.parquet(snapshot), latest, self.keys).unionByName(latest)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        rows.write.parquet(next_version(self.spark, self.path, kind))
+        storage.marking_writer(rows).parquet(next_version(self.spark, self.path, kind))
 
     def _latest_of(self, changes: Sequence[str]) -> DataFrame:
         rows = self.spark.read.parquet(*changes)

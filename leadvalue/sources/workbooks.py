@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -23,7 +24,8 @@ from leadvalue.sources.text_tables import apply_types, null_missing_words
 # Send the cell code along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(worksheet)
 
-ROWS_PER_WORKBOOK = 100_000
+ROWS_PER_WORKBOOK = 50_000
+_ROWS_PER_BATCH = 10_000
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -54,9 +56,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType | None =
         for content in (content for batch in batches for content in batch["content"]):
             sheet = worksheet.read_first_sheet(content.as_py())
             position_of = {name: position for position, name in next(filter(None, sheet), {}).items()}
-            rows = list(sheet)
-            columns = ([row.get(position_of.get(name)) for row in rows] for name in names)
-            yield pa.record_batch([pa.array(cells, pa.string()) for cells in columns], names=names)
+            while rows := list(itertools.islice(sheet, _ROWS_PER_BATCH)):
+                columns = ([row.get(position_of.get(name)) for row in rows] for name in names)
+                yield pa.record_batch([pa.array(cells, pa.string()) for cells in columns], names=names)
 
     text = files.mapInArrow(list_rows, T.StructType([T.StructField(name, T.StringType()) for name in names]))
     declared_text = {field.name.lower() for field in schema or () if field.dataType == T.StringType()}

@@ -79,7 +79,7 @@ class Workspace:
     def save(self, name: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Save a table as Parquet and return it as read back, which also cuts its lineage."""
         path = self.new_version(name, "parquet")
-        rows.write.parquet(path, compression=compression)
+        storage.marking_writer(rows).parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def save_csv(self, name: str, rows: DataFrame) -> str:

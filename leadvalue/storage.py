@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
@@ -60,6 +60,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark ``is_complete`` looks for, even where the cluster has turned that off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether the Spark write into ``folder`` committed."""
     return exists(spark, join_path(folder, "_SUCCESS"))

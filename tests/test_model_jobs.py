@@ -94,6 +94,7 @@ def test_scoring_fits_the_same_model_as_training(scores, real_model, defined):
     labels = defined("label_table").rename(columns=lambda name: name.removeprefix("post_raw_"))
     trained = real_model.scored.toPandas().merge(labels).join(scores, "application_id", "inner", rsuffix="_scored")
     assert np.allclose(trained[["prediction", "variance"]], trained[["prediction_scored", "variance_scored"]])
+    assert list(scores) == ["has_label", "prediction", "variance"]
     assert set(scores.index) == set(defined("application_extract").application_id)
     assert set(scores.index[scores.has_label]) == set(trained.application_id)
 

@@ -55,10 +55,11 @@ def test_a_model_finds_the_signal_and_the_scatter(leads, model):
     assert women.mean_stdev < 45 and men.mean_stdev == pytest.approx(100, rel=0.2)
 
 
-def test_neither_test_labels_nor_partitioning_change_a_model(leads, model):
+@pytest.mark.parametrize("loss", [MEAN_VARIANCE, ABSOLUTE])
+def test_neither_test_labels_nor_partitioning_change_a_model(leads, loss):
     spoilt = leads.withColumn("ltv", F.expr("IF(split = 'test', 1e9, ltv)")).repartition(7)
-    again = fit(spoilt, model.recipe)
-    assert_same_rows(again.predict(leads).collect(), model.predict(leads).collect())
+    recipe = RECIPE.replace(trees=2, loss=loss)
+    assert_same_rows(fit(spoilt, recipe).predict(leads).collect(), fit(leads, recipe).predict(leads).collect())
 
 
 def test_a_category_that_identifies_rows_does_not_leak_their_labels(leads):

@@ -14,14 +14,15 @@ from pyspark.sql import types as T
 
 from leadvalue import Settings
 from leadvalue.plans.labels.label_file import label_table
-from leadvalue.sources import Sources, load_table, save_table, worksheet
+from leadvalue.session import configured
+from leadvalue.sources import Sources, csv_files, load_table, save_table, worksheet
 from leadvalue.sources.csv_files import read_csv, read_csv_text, write_csv
 from leadvalue.sources.loader import load_alike
 from leadvalue.sources.schemas import conform
 from leadvalue.sources.text_tables import MISSING_WORDS, infer_types
 from leadvalue.sources.warehouse import Warehouse
 from leadvalue.sources.workbooks import read_workbooks, write_workbooks
-from tests.helpers import rows_of, table_of
+from tests.helpers import largest_task_share, rows_of, table_of
 
 # Deliberately awkward text, made up for these tests: every pair of troublesome characters, and some words.
 TROUBLE = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\0", "\N{BYTE ORDER MARK}", "<", "&", "'", "é", "😀"]
@@ -52,6 +53,17 @@ def test_times_flags_and_empty_tables_survive_a_round_trip(spark, tmp_path, suff
         assert rows_of(load_table(spark, f"{tmp_path}/{name}.{suffix}", rows.schema)) == records
 
 
+@pytest.mark.parametrize(("line_break", "is_split"), [("", True), ("\n", False), ("\r", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, line_break, is_split):
+    records = [(number, f'say "{number}"{line_break if number == 900 else ""},') for number in range(1000)]
+    rows = table_of(spark, records, "id int, text string")
+    write_csv(rows.coalesce(1), f"{tmp_path}/large")
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = read_csv(spark, f"{tmp_path}/large", rows.schema)
+        assert rows_of(read) == records and (largest_task_share(read) < 0.5) == is_split
+
+
 def test_words_for_a_gap_come_back_as_null(spark, tmp_path):
     rows = table_of(spark, [(1, word) for word in MISSING_WORDS], "id int, text string")
     write_csv(rows, f"{tmp_path}/words")
