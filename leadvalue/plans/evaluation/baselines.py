@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from leadvalue.models.evaluation import adjusted_r2, error_metrics, error_quanti
 from leadvalue.models.run_log import metrics_by_name
 from leadvalue.operators.splits import SPLIT, TRAIN, side
 from leadvalue.plans.inputs.sales import build_split_sales
+from leadvalue.plans.sales.preparation import spread_sales
 from leadvalue.plans.training.run import open_run_log
 from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 from leadvalue.sources.schemas import LABEL
+from leadvalue.storage import cut_lineage
 
 BASELINE_GROUP = "carrier_hc"
 CANDIDATE_GROUPS = ("carrier_hc", "state", "gender")
@@ -25,7 +28,8 @@ ERROR_PERCENTS = (50, 90, 99)
 
 def regression_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure, per side, the errors of predicting each sale by the mean label of its carrier."""
-    model, scored = _score(_labelled_sales(spark, data_dir, settings), BASELINE_GROUP)
+    sales = cut_lineage(_labelled_sales(spark, data_dir, settings, [BASELINE_GROUP]))
+    model, scored = _score(sales, BASELINE_GROUP)
     return with_median_error(error_metrics(scored), scored).select(
         SPLIT,
         "n_rows",
@@ -41,13 +45,13 @@ def regression_metrics(spark: SparkSession, data_dir: str, settings: Settings =
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the median and the tail of the carrier baseline's absolute errors without sorting them."""
-    _, scored = _score(_labelled_sales(spark, data_dir, settings), BASELINE_GROUP)
+    _, scored = _score(_labelled_sales(spark, data_dir, settings, [BASELINE_GROUP]), BASELINE_GROUP)
     return error_quantiles(scored, ERROR_PERCENTS)
 
 
 def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log a baseline by carrier, by state and by gender, then list the run log with its best run marked."""
-    sales = _labelled_sales(spark, data_dir, settings)
+    sales = cut_lineage(_labelled_sales(spark, data_dir, settings, CANDIDATE_GROUPS))
     log = open_run_log(Workspace.for_job(spark, "baselines", settings))
 
     def record(group: str) -> None:
@@ -68,8 +72,9 @@ def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     )
 
 
-def _labelled_sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return build_split_sales(Sources.from_folder(spark, data_dir, settings), settings).where(F.isnotnull(LABEL))
+def _labelled_sales(spark: SparkSession, data_dir: str, settings: Settings, groups: Sequence[str]) -> DataFrame:
+    sales = build_split_sales(spread_sales(Sources.from_folder(spark, data_dir, settings)), settings)
+    return sales.where(F.isnotnull(LABEL)).select(SPLIT, LABEL, *groups)
 
 
 def _score(sales: DataFrame, group: str) -> tuple[GroupMeanModel, DataFrame]:

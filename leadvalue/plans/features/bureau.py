@@ -10,6 +10,7 @@ from leadvalue.functions.text import zip5
 from leadvalue.operators.collapse import first_non_null
 from leadvalue.operators.columns import for_each, prefix_columns, select_columns
 from leadvalue.operators.joins import keep_matching
+from leadvalue.operators.sizing import use_all_cores
 from leadvalue.plans.families import BUREAU
 from leadvalue.plans.features.applications import build_application_features
 from leadvalue.settings import DEFAULTS, Settings
@@ -57,7 +58,7 @@ def build_bureau_features(sources: Sources, applications: DataFrame | None = Non
     A likely applicant's phone, first name and last name each occur in some application, though not
     necessarily the same one. ``applications`` is read once for each of the three, so pass a saved table.
     """
-    people = collapse_identities(sources.bureau_events)
+    people = collapse_identities(use_all_cores(sources.bureau_events, "bureau_id"))
     if applications is not None:
         applicants = fold_names(applications)
         for applicant_column, bureau_column in IDENTITY.items():

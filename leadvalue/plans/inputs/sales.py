@@ -9,6 +9,7 @@ from leadvalue.functions.dates import parse_date_key
 from leadvalue.functions.numbers import seeded_integer
 from leadvalue.operators.columns import fill_gaps, parse_decimal_columns, select_columns
 from leadvalue.operators.encoding import FOLDS, Levels, TargetEncoding
+from leadvalue.operators.sizing import use_all_cores
 from leadvalue.operators.splits import SPLIT, TRAIN, exact_random_split, hash_split, side, split_in_order
 from leadvalue.plans.inputs.tables import save_sides, to_model_input
 from leadvalue.plans.sales.preparation import INTERACTION_COLUMNS, expand_submitted_date, spread_sales
@@ -61,19 +62,21 @@ def ordered_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def one_hot_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expand the sales' categories into one indicator per level, listing only those that are set."""
     sales = Sources.from_folder(spark, data_dir, settings).synthetic_sales.select(SALE_ID, *ONE_HOT_COLUMNS)
-    return Levels.fit(sales, ONE_HOT_COLUMNS).add_indicators(sales).drop(*ONE_HOT_COLUMNS)
+    return Levels.fit(sales, ONE_HOT_COLUMNS).add_indicators(use_all_cores(sales, SALE_ID)).drop(*ONE_HOT_COLUMNS)
 
 
 def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Encode the sales' categories as integers fitted on training rows, with one code for unseen values."""
     sales = build_split_sales(Sources.from_folder(spark, data_dir, settings), settings)
     filled = fill_gaps(sales.select(SALE_ID, SPLIT, *CODED_COLUMNS), categorical=CODED_COLUMNS)
-    return Levels.fit(side(filled, TRAIN), CODED_COLUMNS).add_codes(filled).drop(*CODED_COLUMNS)
+    levels = Levels.fit(side(filled, TRAIN), CODED_COLUMNS)
+    return levels.add_codes(use_all_cores(filled, SALE_ID)).drop(*CODED_COLUMNS)
 
 
 def zip_target_encoding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Encode each labelled sale's ZIP area by a smoothed mean label that leaves out the sale's own fold."""
-    sales = build_split_sales(Sources.from_folder(spark, data_dir, settings), settings).where(F.isnotnull(LABEL))
+    sources = spread_sales(Sources.from_folder(spark, data_dir, settings))
+    sales = build_split_sales(sources, settings).where(F.isnotnull(LABEL))
     fold = F.when(F.col(SPLIT) == TRAIN, seeded_integer(F.col(SALE_ID), settings.seed) % FOLDS)
     sales = sales.select(SALE_ID, SPLIT, fold.cast("int").alias("fold"), "zcta", LABEL)
     targets = TargetEncoding.fit(side(sales, TRAIN), ["zcta"], LABEL, "fold")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadvalue.operators import profile
 from leadvalue.operators.alignment import union_all
+from leadvalue.operators.sizing import use_all_cores
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 from leadvalue.storage import cut_lineage
@@ -37,7 +38,8 @@ def constant_columns(spark: SparkSession, data_dir: str, settings: Settings = DE
     report = cut_lineage(profile.constancy(audits))
     constant = [row[profile.COLUMN_NAME] for row in report.where("is_constant").collect()]
     if len(constant) < len(audits.columns):
-        Workspace.for_job(spark, "constant_columns", settings).save("informative_audits", audits.drop(*constant))
+        informative = use_all_cores(audits, "audit_id").drop(*constant)
+        Workspace.for_job(spark, "constant_columns", settings).save("informative_audits", informative)
     return report
 
 

@@ -17,7 +17,7 @@ INTERACTION_COLUMNS = tuple(f"interaction_{part}" for part in _DATE_PARTS)
 
 
 def spread_sales(sources: Sources) -> Sources:
-    """The sources with a small sales file spread over all cores, for jobs that parse or write every column."""
+    """The sources with an unsplittable sales file spread over all cores, for jobs with costly work per sale."""
     return sources.replace(synthetic_sales=use_all_cores(sources.synthetic_sales, "sale_id"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
         assert list(inspect.signature(job).parameters)[:3] == ["spark", "data_dir", "settings"]
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_the_command_line_overrides_the_settings_file(spark, tiny_dir, tmp_path):
     config, result = tmp_path / "settings.toml", f"{tmp_path}/sides.csv"
     config.write_text(f'test_share = 0.1\ntable_paths.synthetic_sales = "{tiny_dir}/synthetic_sales.parquet"')
