@@ -69,6 +69,19 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return _filter_by(rows, other, _pairs(on), "left_anti", nulls_match=True)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """Cut a large table down to the keys of the stored table ``wanted`` as it is scanned.
+
+    This only saves work for a later join on those keys. If ``wanted`` is too large to broadcast, filtering
+    would cost a shuffle of its own, so ``rows`` are returned whole.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows
+    pairs = _pairs(on)
+    keys = F.broadcast(wanted.selectExpr(*_renamed_keys(pairs)))
+    return rows.join(keys, F.expr(_keys_equal(pairs, nulls_match=False)), "left_semi")
+
+
 def _filter_by(rows: DataFrame, other: DataFrame, pairs: Mapping[str, str], how: str, nulls_match: bool) -> DataFrame:
     condition = f"{_keys_equal(pairs, nulls_match)} AND {_salts_equal(pairs, None)}"
     return rows.join(other.selectExpr(*_renamed_keys(pairs)).distinct(), F.expr(condition), how)

@@ -2,8 +2,8 @@
 
 A late call, audit or bureau record may come before the rows that a stored value was taken from, so new
 rows cannot simply be laid over old values. A refresh instead finds the applications that the arrivals
-can affect and rebuilds those from their whole history. The rest of the history is scanned, but filtered
-out before it is aggregated.
+can affect and rebuilds those from their whole history. While they are few enough to broadcast, the rest
+of the history is filtered out as it is scanned.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.operators.alignment import union_all
-from leadvalue.operators.joins import keep_matching, look_up
+from leadvalue.operators.joins import keep_matching, look_up, prefilter
 from leadvalue.plans.families import compact_view
 from leadvalue.plans.features.applications import build_application_features
 from leadvalue.plans.features.audits import TOKEN
@@ -24,7 +24,7 @@ from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import KeyedTable, Sources, Workspace
 from leadvalue.storage import cut_lineage, store_lookup
 
-_SAME_APPLICATION = {"application_id": "application_id"}
+_SAME_APPLICATION = ("application_id",)
 _SAME_PERSON = {"owner_phone": "phone_number", "first_name": "first_name", "last_name": "last_name"}
 
 
@@ -58,11 +58,11 @@ def merge_arrivals(table: KeyedTable, sources: Sources, arrivals: Sources, setti
         The ``application_id`` and ``change_kind``, ``inserted`` or ``updated``, of each written row.
     """
     stored = table.read()
-    affected = keep_matching(sources.applications, _affected_ids(stored, sources, arrivals), _SAME_APPLICATION)
-    affected = store_lookup(affected)
+    ids = store_lookup(_affected_ids(stored, sources, arrivals))
+    affected = store_lookup(keep_matching(sources.applications, ids, _SAME_APPLICATION))
     rebuilt = _rebuild(affected, sources, settings)
 
-    before = keep_matching(stored, affected, _SAME_APPLICATION).selectExpr("application_id", "struct(*) AS _before")
+    before = prefilter(stored, ids, _SAME_APPLICATION).selectExpr("application_id", "struct(*) AS _before")
     changes = cut_lineage(
         look_up(rebuilt.withColumn("_after", F.expr("struct(*)")), before, _SAME_APPLICATION)
         .where("NOT (_after <=> _before)")
@@ -91,27 +91,27 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _affected_ids(stored: DataFrame, sources: Sources, arrivals: Sources) -> DataFrame:
-    audited_leads = keep_matching(sources.leads, arrivals.lead_audits, {TOKEN: TOKEN})
+    audited_leads = keep_matching(sources.leads, arrivals.lead_audits, [TOKEN])
     reached = [
         arrivals.applications,
         keep_matching(stored, arrivals.call_records, {"parent_application_id": "application_id"}),
         keep_matching(stored, audited_leads, {"lead_id": "leadid"}),
         keep_matching(stored, fold_names(arrivals.bureau_events), _SAME_PERSON),
     ]
-    return union_all(rows.select("application_id") for rows in reached)
+    return union_all(rows.select("application_id") for rows in reached).distinct()
 
 
 def _rebuild(affected: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """The feature rows of the ``affected`` raw applications, from only the history that concerns them."""
-    calls = keep_matching(sources.call_records, affected, {"application_id": "parent_application_id"})
-    policies = keep_matching(sources.policy_versions, affected, {"policy_id": "policy_id"})
+    calls = prefilter(sources.call_records, affected, {"application_id": "parent_application_id"})
+    policies = prefilter(sources.policy_versions, affected, ["policy_id"])
     star = sources.replace(applications=affected, call_records=calls, policy_versions=policies)
     applications = store_lookup(build_application_features(star, settings))
 
-    leads = keep_matching(sources.leads, applications, {"leadid": "lead_id"})
+    leads = store_lookup(keep_matching(sources.leads, applications, {"leadid": "lead_id"}))
     history = sources.replace(
         leads=leads,
-        lead_audits=keep_matching(sources.lead_audits, leads, {TOKEN: TOKEN}),
-        bureau_events=keep_matching(sources.bureau_events, applications, {"phone_number": "owner_phone"}),
+        lead_audits=prefilter(sources.lead_audits, leads, [TOKEN]),
+        bureau_events=prefilter(sources.bureau_events, applications, {"phone_number": "owner_phone"}),
     )
     return Feeds.build(history).enrich(applications)

@@ -33,7 +33,7 @@ class CollapsedFeed:
     def start(self, spark: SparkSession, inbox: Inbox, path: str) -> StreamingQuery:
         """Start, or resume, merging the inbox into the table at ``path``."""
         collapsed = self.collapse(inbox.read(spark, self.schema))
-        return inbox.upsert_into(KeyedTable(spark, path, self.keys), collapsed, self.name)
+        return inbox.for_each_batch(KeyedTable(spark, path, self.keys).upsert, collapsed, self.name)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at ``path`` as of the last finished batch."""

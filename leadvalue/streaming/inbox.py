@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadvalue.operators.columns import null_non_finite
 from leadvalue.session import configured
-from leadvalue.sources import KeyedTable
 from leadvalue.storage import join_path
 
 # The streams keep one state row per key for good, which would outgrow the heap.
@@ -50,13 +50,13 @@ class Inbox:
         # By default Spark skips a file that is a week older than the newest, such as a restored one.
         return null_non_finite(reader.option("maxFileAge", "36500d").parquet(self.folder))
 
-    def upsert_into(self, table: KeyedTable, aggregate: DataFrame, name: str) -> StreamingQuery:
-        """Start upserting the rows of a streaming aggregate whenever they change.
+    def for_each_batch(self, handle: Callable[[DataFrame], None], rows: DataFrame, name: str) -> StreamingQuery:
+        """Start passing the new and changed rows of each batch to ``handle``.
 
-        A batch that is repeated after a failure writes the same rows under the same keys.
+        A batch is repeated after a failure, so handling it twice must do no harm, as with an upsert.
         """
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _id: table.upsert(changed))
-        return self._start(aggregate.sparkSession, writer, name)
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: handle(changed))
+        return self._start(rows.sparkSession, writer, name)
 
     def append_to(self, path: str, rows: DataFrame, name: str) -> StreamingQuery:
         """Start appending rows to a Parquet table. Spark's file sink commits each batch exactly once."""

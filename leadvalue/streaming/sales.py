@@ -36,7 +36,7 @@ def start_totals(spark: SparkSession, inbox: Inbox, priced_path: str, totals_pat
     """
     priced = dataclasses.replace(inbox, folder=priced_path, state_partitions=_TOTALS_PARTITIONS)
     totals = monthly_totals(priced.read(spark, _TOTALLED_COLUMNS))
-    return priced.upsert_into(KeyedTable(spark, totals_path, _TOTALS_KEYS), totals, "sales_totals")
+    return priced.for_each_batch(KeyedTable(spark, totals_path, _TOTALS_KEYS).upsert, totals, "sales_totals")
 
 
 def price_and_total(inbox: Inbox, sources: Sources, priced_path: str, totals_path: str) -> None:

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadvalue.models.model import LtvModel
+from leadvalue.operators.joins import prefilter
 from leadvalue.plans.features import applications
 from leadvalue.plans.features.table import Feeds
 from leadvalue.plans.scoring.applications import score
 from leadvalue.session import run_together
 from leadvalue.settings import Settings
-from leadvalue.sources import Sources, schemas
+from leadvalue.sources import KeyedTable, Sources, schemas
 from leadvalue.storage import store_lookup
 from leadvalue.streaming.inbox import Inbox
 
 # What an agent sees beside the score.
 SHOWN_FEATURES = ("age", "jrn_response_audit_entity_value", "tu_credit_score")
+_KEYS = ("application_id",)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Enricher:
     """Everything an application is joined to, collapsed and stored once instead of in every batch.
 
@@ -43,15 +45,41 @@ class Enricher:
         policy_zips, first_leads, *feeds = run_together(sources.spark, writes)
         return cls(sources, settings, policy_zips, first_leads, Feeds(*feeds))
 
-    def features_of(self, raw_applications: DataFrame) -> DataFrame:
-        """The feature table rows of a table or stream of applications; a repeat is passed on only once."""
-        in_scope = applications.build_in_scope(self.sources.replace(applications=raw_applications), self.settings)
-        extract = applications.attach_policy_and_lead(in_scope, self.policy_zips, self.first_leads)
-        return self.feeds.enrich(applications.derive_features(extract, self.settings.as_of))
+    def features_of(self, in_scope: DataFrame) -> DataFrame:
+        """The feature table rows of a batch of in-scope applications.
+
+        The large lookups are cut down to the batch's keys first. A plain join of a stream to them would
+        shuffle them whole in every batch.
+        """
+        in_scope = store_lookup(in_scope)
+        extract = applications.attach_policy_and_lead(
+            in_scope,
+            prefilter(self.policy_zips, in_scope, ["policy_id"]),
+            prefilter(self.first_leads, in_scope, {"application_id": "parent_application_id"}),
+        )
+        applicants = store_lookup(applications.derive_features(extract, self.settings.as_of))
+        return dataclasses.replace(
+            self.feeds,
+            audit=prefilter(self.feeds.audit, applicants, {"jrn_lead_id": "lead_id"}),
+            bureau=prefilter(self.feeds.bureau, applicants, {"tu_phone_number": "owner_phone"}),
+        ).enrich(applicants)
 
 
 def start_scoring(inbox: Inbox, enricher: Enricher, model: LtvModel, path: str) -> StreamingQuery:
-    """Start, or resume, appending one scored row per in-scope application to the table at ``path``."""
-    features = enricher.features_of(inbox.read(enricher.sources.spark, schemas.APPLICATIONS))
-    scored = score(features, model, enricher.settings, ["application_id", *SHOWN_FEATURES])
-    return inbox.append_to(path, scored, "application_scores")
+    """Start, or resume, storing one scored row per in-scope application in the table at ``path``.
+
+    The stream's state holds the ids seen so far, so an application that arrives again is not scored again.
+    """
+    spark, settings = enricher.sources.spark, enricher.settings
+    table = KeyedTable(spark, path, _KEYS)
+
+    def score_batch(in_scope: DataFrame) -> None:
+        table.upsert(score(enricher.features_of(in_scope), model, settings, [*_KEYS, *SHOWN_FEATURES]))
+
+    arriving = enricher.sources.replace(applications=inbox.read(spark, schemas.APPLICATIONS))
+    return inbox.for_each_batch(score_batch, applications.build_in_scope(arriving, settings), "application_scores")
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The scores as of the last finished batch."""
+    return KeyedTable(spark, path, _KEYS).read()

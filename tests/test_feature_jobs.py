@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from leadvalue.operators import sizing
 from leadvalue.plans.features.applications import build_application_features
 from leadvalue.plans.features.bureau import build_bureau_features
 from leadvalue.plans.features.refresh import divide_at, merge_arrivals
@@ -110,13 +111,16 @@ def test_every_stage_is_saved_flat(spark, saved_features):
     assert len(workspace.load(FEATURE_TABLE).columns) == 96
 
 
-def test_merging_arrivals_that_are_already_in_writes_no_row(spark, small_dir, saved_features, tmp_path):
+def test_a_small_refresh_equals_a_rebuild_and_can_be_repeated(spark, small_dir, saved_features, tmp_path, monkeypatch):
     sources, table = Sources.from_folder(spark, small_dir), KeyedTable(spark, str(tmp_path), ["application_id"])
-    features = Workspace(spark, saved_features.output_dir).load(FEATURE_TABLE)
-    table.replace(features)
-    _, arrivals = divide_at(sources, DEFAULTS.refresh_since)
+    early, arrivals = divide_at(sources, datetime.date(2022, 7, 10))
+    table.replace(build_feature_table(early, DEFAULTS))
+    # With this limit the arrivals count as small and the feeds as large.
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 60_000)
+    changes = merge_arrivals(table, sources, arrivals, DEFAULTS)
+    assert set(values_of(changes.select("change_kind"))) == {"inserted", "updated"}
     assert merge_arrivals(table, sources, arrivals, DEFAULTS).isEmpty()
-    assert rows_of(table.read()) == rows_of(features)
+    assert rows_of(table.read()) == rows_of(Workspace(spark, saved_features.output_dir).load(FEATURE_TABLE))
 
 
 def test_the_sides_of_the_model_input_are_saved_apart(spark, small_dir, saved_features):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadvalue.operators import sizing
 from leadvalue.operators.collapse import first_non_null, keep_last_of_repeats
-from leadvalue.operators.joins import drop_matching, keep_matching, look_up
+from leadvalue.operators.joins import drop_matching, keep_matching, look_up, prefilter
 from leadvalue.session import configured
 from leadvalue.storage import store_lookup
 from tests.helpers import NO_BROADCAST, executed_plan, largest_task_share, rows_of, table_of
@@ -84,6 +84,14 @@ def test_a_list_that_has_outgrown_the_limit_is_not_broadcast(spark, monkeypatch)
         assert "Broadcast" not in executed_plan(look_up(rows, table, ["id"], usually_small=True))
 
 
+def test_a_prefilter_never_costs_a_shuffle(spark, monkeypatch):
+    few, many = store_lookup(spark.range(0, 3, 1, 1)), store_lookup(spark.range(20_000))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 5000)
+    narrowed = prefilter(many, few, ["id"])
+    assert rows_of(narrowed) == rows_of(few) and "hashpartitioning" not in executed_plan(narrowed)
+    assert prefilter(many, many, ["id"]) is many
+
+
 def test_a_table_of_unknown_size_is_not_broadcast(spark):
     assert not sizing.fits_broadcast(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadvalue.operators import sizing
 from leadvalue.plans.definitions import sql_definition
+from leadvalue.plans.features.applications import build_in_scope
+from leadvalue.plans.features.table import open_feature_table
 from leadvalue.plans.scoring.applications import score_applications
 from leadvalue.sources import KeyedTable, Sources
-from leadvalue.streaming import feeds, jobs, sales
+from leadvalue.streaming import feeds, jobs, sales, scoring
 from leadvalue.streaming.inbox import Inbox
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -76,6 +80,16 @@ def test_an_application_is_scored_once_however_often_it_arrives(spark, rough_dir
     for thirds in ([2, 0], [0, 1]):
         deliver(inbox, rough_dir, "applications", thirds)
         jobs.score_arriving_applications(dataclasses.replace(inbox, files_per_batch=2), sources, settings)
-    streamed = spark.read.parquet(f"{settings.output_dir}/application_scores")
+    streamed = scoring.read_scores(spark, f"{settings.output_dir}/application_scores")
     in_one_go = score_applications(spark, rough_dir, settings).drop("has_label")
     assert rows_of(streamed.select(in_one_go.columns)) == rows_of(in_one_go)
+    assert spark.read.parquet(*streamed.inputFiles()).count() == streamed.count()
+
+
+def test_a_small_batch_filters_large_lookups_instead_of_shuffling_them(spark, small_dir, saved_features, monkeypatch):
+    sources = Sources.from_folder(spark, small_dir)
+    enricher, batch = scoring.Enricher.store(sources, saved_features), build_in_scope(sources, saved_features).limit(20)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 12_000)
+    features = enricher.features_of(batch)
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", executed_plan(features))) == 2
+    assert features.count() == 20 and features.exceptAll(open_feature_table(sources, saved_features)).isEmpty()
