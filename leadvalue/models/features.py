@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue.functions.text import MISSING_TEXT
-from leadvalue.operators.columns import categorical_columns, numeric_columns, quote, select_columns, text_array
+from leadvalue.operators.columns import categorical_columns, column, numeric_columns, quote, select_columns, text_array
 from leadvalue.operators.encoding import Levels, TargetEncoding
 
 VECTOR = "_vector"
@@ -137,6 +137,16 @@ class CategoryEncoder:
         arrays = (f"{_doubles(self._elements(left_out))} AS {name}" for name, left_out in folds.items())
         return found.selectExpr(*map(quote, keep), _NUMBERS, *arrays)
 
+    def substitute(self, found: DataFrame, name: str) -> DataFrame:
+        """Encode one category of looked-up rows anew, from their non-null text column ``name``."""
+        position = self.signature.categorical.index(name)
+        slot = self.signature.slots[position]
+        rows = found.withColumn(slot, column(name))
+        if slot not in self.vocabularies:
+            rows = self.targets.look_up(rows, skip=[other for other in self.signature.slots if other != slot])
+        elements = (sql if at == position else f"{_CATEGORIES}[{at}]" for at, sql in enumerate(self._elements(None)))
+        return select_columns(rows.withColumn(_CATEGORIES, F.expr(_doubles(elements))), found.columns)
+
     def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Replace what ``look_up`` added by the vector. Fit ``out_of_fold``, so that no row sees its label."""
         first = len(self.signature.numeric)

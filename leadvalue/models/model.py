@@ -20,7 +20,7 @@ from leadvalue.models.attribution import VALUES, Attributions
 from leadvalue.models.ensemble import Ensemble
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.recipe import Recipe
-from leadvalue.operators.columns import column, quote
+from leadvalue.operators.columns import column, quote, text_array
 from leadvalue.session import run_together
 
 PREDICTION = "prediction"
@@ -69,6 +69,16 @@ class LtvModel:
         """
         return self.predict_encoded(self.encode(rows, keep))
 
+    def predict_alternatives(self, rows: DataFrame, name: str, levels: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """Predict each row once per level in place of its own category ``name``, which is returned too.
+
+        The other features are encoded only once, before the rows multiply.
+        """
+        if name not in self.encoder.signature.categorical or not isinstance(self.encoder, CategoryEncoder):
+            raise ValueError(f"The model does not split on the category '{name}'.")
+        repeated = self.encoder.look_up(rows, keep).withColumn(name, F.explode(F.expr(text_array(levels))))
+        return self.predict_encoded(self.encoder.assemble(self.encoder.substitute(repeated, name)))
+
     def encode(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Append the vector of features to all columns, or to those to ``keep``."""
         return self.encoder.assemble(self.encoder.look_up(rows, rows.columns if keep is None else keep))

@@ -13,7 +13,7 @@ The integrand is a polynomial, so Gauss-Legendre quadrature with half as many po
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,9 @@ class Node(NamedTuple):
 # The nodes of a tree by their numbers; the root is 0.
 Tree = Mapping[int, Node]
 
+# Points and weights by their number. A function under functools.cache could not be sent with a task.
+_QUADRATURE_RULES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
 
 def unpack_trees(nodes: pa.Table) -> Iterator[Tree]:
     """Yield the trees of a table that is ordered by ``tree`` and ``node``."""
@@ -91,11 +94,10 @@ def add_tree(
     for number, met, share in walk(tree, features):
         leaf = tree[number]
         if leaf.feature is None:
-            prediction += leaf.value * reaches(met, len(prediction))
+            np.add(prediction, leaf.value, out=prediction, where=reaches(met, len(prediction)))
             if met:
-                weights = _leaf_weights(np.array(list(met.values())), np.array(list(share.values())))
-                for name, weight in zip(met, weights):
-                    attributions[name] += leaf.value * weight
+                for name, values in zip(met, _leaf_values(leaf.value, list(met.values()), list(share.values()))):
+                    attributions[name] += values
 
 
 def _goes_left(node: Node, values: pa.Array) -> np.ndarray:
@@ -106,21 +108,25 @@ def _goes_left(node: Node, values: pa.Array) -> np.ndarray:
     return outcome.fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _leaf_weights(met: np.ndarray, share: np.ndarray) -> np.ndarray:
+def _leaf_values(value: float, met: Sequence[np.ndarray], share: Sequence[float]) -> Iterable[np.ndarray]:
     """Evaluate the integral for each pattern of ``met`` instead of each row, if there are fewer patterns."""
-    n_features, n_rows = met.shape
-    if 2**n_features >= n_rows:
-        return _integrate(met, share)
-    bits = 1 << np.arange(n_features)
-    every_pattern = (bits[:, None] & np.arange(2**n_features)) > 0
-    return _integrate(every_pattern, share).take(bits @ met, axis=1)
+    n_patterns, n_rows = 2 ** len(met), len(met[0])
+    if n_patterns >= n_rows:
+        return value * _integrate(np.array(met), np.array(share))
+    bits = (1 << np.arange(len(met))).astype(np.min_scalar_type(n_patterns))
+    pattern_of_row = sum(bit * row_meets for bit, row_meets in zip(bits, met)).astype(np.intp)
+    by_pattern = value * _integrate((bits[:, None] & np.arange(n_patterns)) > 0, np.array(share))
+    return (values.take(pattern_of_row) for values in by_pattern)
 
 
 def _integrate(met: np.ndarray, share: np.ndarray) -> np.ndarray:
+    n_points = (len(share) + 1) // 2
+    if n_points not in _QUADRATURE_RULES:
+        _QUADRATURE_RULES[n_points] = np.polynomial.legendre.leggauss(n_points)
     gain = met - share[:, None]
     integral = np.zeros(met.shape)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((len(share) + 1) // 2)):
-        factors = share[:, None] + gain * (point + 1) / 2
+    for point, weight in zip(*_QUADRATURE_RULES[n_points]):
+        factors = share[:, None] + gain * ((point + 1) / 2)
         # A factor is 0 only where the gain is 0 as well, so what is put there does not matter.
         integral += weight / 2 * factors.prod(axis=0) / np.where(factors > 0, factors, 1.0)
     return gain * integral

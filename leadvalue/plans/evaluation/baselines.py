@@ -28,8 +28,7 @@ ERROR_PERCENTS = (50, 90, 99)
 
 def regression_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure, per side, the errors of predicting each sale by the mean label of its carrier."""
-    sales = cut_lineage(_labelled_sales(spark, data_dir, settings, [BASELINE_GROUP]))
-    model, scored = _score(sales, BASELINE_GROUP)
+    model, scored = _score(_stored_sales(spark, data_dir, settings, [BASELINE_GROUP]), BASELINE_GROUP)
     return with_median_error(error_metrics(scored), scored).select(
         SPLIT,
         "n_rows",
@@ -45,13 +44,13 @@ def regression_metrics(spark: SparkSession, data_dir: str, settings: Settings =
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the median and the tail of the carrier baseline's absolute errors without sorting them."""
-    _, scored = _score(_labelled_sales(spark, data_dir, settings, [BASELINE_GROUP]), BASELINE_GROUP)
+    _, scored = _score(_labelled_sales(Sources.from_folder(spark, data_dir, settings), settings), BASELINE_GROUP)
     return error_quantiles(scored, ERROR_PERCENTS)
 
 
 def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log a baseline by carrier, by state and by gender, then list the run log with its best run marked."""
-    sales = cut_lineage(_labelled_sales(spark, data_dir, settings, CANDIDATE_GROUPS))
+    sales = _stored_sales(spark, data_dir, settings, CANDIDATE_GROUPS)
     log = open_run_log(Workspace.for_job(spark, "baselines", settings))
 
     def record(group: str) -> None:
@@ -72,9 +71,14 @@ def run_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     )
 
 
-def _labelled_sales(spark: SparkSession, data_dir: str, settings: Settings, groups: Sequence[str]) -> DataFrame:
-    sales = build_split_sales(spread_sales(Sources.from_folder(spark, data_dir, settings)), settings)
-    return sales.where(F.isnotnull(LABEL)).select(SPLIT, LABEL, *groups)
+def _labelled_sales(sources: Sources, settings: Settings) -> DataFrame:
+    return build_split_sales(sources, settings).where(F.isnotnull(LABEL))
+
+
+def _stored_sales(spark: SparkSession, data_dir: str, settings: Settings, groups: Sequence[str]) -> DataFrame:
+    """The few columns that a baseline needs, so that its many passes do not each hash every sale's id."""
+    sales = _labelled_sales(spread_sales(Sources.from_folder(spark, data_dir, settings)), settings)
+    return cut_lineage(sales.select(SPLIT, LABEL, *groups))
 
 
 def _score(sales: DataFrame, group: str) -> tuple[GroupMeanModel, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.model import PREDICTION, LtvModel
-from leadvalue.operators.columns import drop_columns, text_array, unite_columns
+from leadvalue.operators.columns import drop_columns, unite_columns
 from leadvalue.operators.joins import look_up
 from leadvalue.operators.splits import TRAIN, side
 from leadvalue.plans.features.table import open_feature_table
@@ -81,16 +81,14 @@ def rank_carriers_per_application(spark: SparkSession, data_dir: str, settings:
     features = _stored_features(sources, settings)
     training = _training_rows(features, sources, settings, keep=["carrier"])
     model = load_or_fit(spark, lambda: training, settings, with_variance=False)
-    if "carrier" not in model.encoder.signature.categorical:
-        raise ValueError(f"The model at {settings.model_path} was trained without the carrier.")
 
     # Carrier names come from a lookup list of the warehouse, so their number does not grow with the data.
     carriers = [name for (name,) in training.select("carrier").dropna().distinct().collect()]
     # Partitioning before the rows multiply lets the ranking do without a shuffle of its own.
-    applicants = features.withColumnRenamed("carrier", "own_carrier").repartition("application_id")
-    offers = applicants.withColumn("carrier", F.explode(F.expr(text_array(carriers))))
+    applicants = unite_columns(features, settings.unite_tokens).repartition("application_id")
+    applicants = applicants.withColumn("own_carrier", F.col("carrier"))
     best_first = Window.partitionBy("application_id").orderBy(F.desc(PREDICTION), "carrier")
-    return score(offers, model, settings, ["application_id", "carrier", "own_carrier"]).select(
+    return model.predict_alternatives(applicants, "carrier", carriers, ["application_id", "own_carrier"]).select(
         "application_id",
         "carrier",
         F.col("carrier").eqNullSafe(F.col("own_carrier")).alias("is_current"),

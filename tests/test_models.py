@@ -75,6 +75,13 @@ def test_odd_and_unseen_values_are_scored(spark, model):
     assert math.isfinite(prediction) and 0 < variance < math.inf
 
 
+@pytest.mark.parametrize(("name", "levels"), [("sex.code", ["F", "M", "new"]), ("zip", ["z1", "z2", "new"])])
+def test_alternatives_are_predicted_like_changed_rows(leads, model, name, levels):
+    changed = leads.withColumn(name, F.explode(F.lit(levels)))
+    alternatives = model.predict_alternatives(leads, name, levels, ["id"])
+    assert rows_of(alternatives) == rows_of(model.predict(changed, ["id", name]))
+
+
 def test_input_must_fit_the_signature(leads, model):
     with pytest.raises(ValueError, match="age should be double but is missing"):
         model.predict(leads.drop("age"))
