@@ -21,7 +21,7 @@ _MEDIA = "application/vnd.openxmlformats-"
 
 # Characters that XML cannot carry are written as _xHHHH_, and so is the underscore of a look-alike.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 # Spreadsheet programs hold numbers as doubles; a larger id stays exact only as text.
 _LARGEST_EXACT_INTEGER = 2**53
 

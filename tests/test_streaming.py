@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import dataclasses
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +20,7 @@ from leadvalue.plans.scoring.applications import score_applications
 from leadvalue.sources import KeyedTable, Sources
 from leadvalue.streaming import feeds, jobs, sales, scoring
 from leadvalue.streaming.inbox import Inbox
-from tests.helpers import assert_matches_sql, executed_plan, rows_of
+from tests.helpers import assert_matches_sql, executed_plan, rows_of, values_of
 
 
 @pytest.fixture
@@ -75,6 +77,27 @@ def test_every_sale_is_priced_and_counted_once(spark, rough_dir, inbox, settings
     assert rows_of(priced.select("sale_id")) == rows_of(sources.synthetic_sales.select("sale_id"))
 
 
+def test_with_an_interval_sales_are_totalled_until_either_stream_stops(spark, tiny_dir, inbox, tmp_path):
+    sources, totals_path = Sources.from_folder(spark, tiny_dir), f"{tmp_path}/totals"
+    watching = dataclasses.replace(inbox, interval="1 second", files_per_batch=3)
+
+    def counted() -> int:
+        if not KeyedTable(spark, totals_path, []).exists():
+            return 0
+        return sum(values_of(sales.read_totals(spark, totals_path).select("n_sales")))
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sales.price_and_total, watching, sources, f"{tmp_path}/priced", totals_path)
+        deliver(inbox, tiny_dir, "synthetic_sales", [0, 1, 2])
+        delivered, deadline = sources.synthetic_sales.count(), time.monotonic() + 120
+        while counted() < delivered and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        running.result()
+    assert counted() == delivered and not spark.streams.active
+
+
 def test_an_application_is_scored_once_however_often_it_arrives(spark, rough_dir, inbox, settings, real_model):
     sources, settings = Sources.from_folder(spark, rough_dir), settings.replace(model_path=real_model.path)
     for thirds in ([2, 0], [0, 1]):
