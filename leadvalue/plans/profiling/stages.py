@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from leadvalue.plans.inputs.real import ROW_NO, build_model_input, from_training
 from leadvalue.plans.inputs.tables import feature_names
 from leadvalue.plans.labels.label_file import clean_labels
 from leadvalue.plans.labels.training import attach_labels, build_training_table
+from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources
 from leadvalue.sources.schemas import LABEL
@@ -51,7 +54,8 @@ def column_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def stage_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows and columns after each stage, to see where rows are lost on the way to a model."""
     sources = Sources.from_folder(spark, data_dir, settings)
-    extract = store_lookup(build_extract(sources, settings))
+    reused = [build_extract(sources, settings), clean_labels(sources.ltv_labels)]
+    extract, labels = run_together(spark, [functools.partial(store_lookup, table) for table in reused])
     applications = derive_features(extract, settings.as_of)
     feeds = Feeds(
         audit=build_audit_features(sources, applications),
@@ -59,7 +63,7 @@ def stage_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         county=build_county_features(sources),
         bureau=build_bureau_features(sources, applications),
     )
-    features, labels = feeds.enrich(applications), clean_labels(sources.ltv_labels)
+    features = feeds.enrich(applications)
     training = attach_labels(features, labels, settings)
     model_rows = from_training_table(training, settings)
     stages = {

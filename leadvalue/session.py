@@ -12,32 +12,36 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Placeholder phones, shared tokens and busy ZIP codes are hot join keys: always split them.
+# These take effect only while Spark starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs seconds on tables with a hundred columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
+    # Placeholder phones, shared tokens and busy ZIP codes are hot join keys: always split them, and early.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # Look wide rows up in a hash table instead of sorting them, wherever the measured partitions allow.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, which a stage over a hundred columns easily generates.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression costs seconds on tables with a hundred columns.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``SESSION_DEFAULTS``, overridden by ``conf``.
+    """Return a session tuned for these jobs. SQL settings from ``conf`` or the cluster take precedence.
 
-    The defaults only affect speed: every job gives the same rows on a session built elsewhere.
+    The tuning only affects speed: every job gives the same rows on a session built elsewhere.
     """
-    builder = SparkSession.builder.appName("leadvalue").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("leadvalue").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextlib.contextmanager

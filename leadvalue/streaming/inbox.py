@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from leadvalue.operators.columns import null_non_finite
+from leadvalue.operators.columns import lowercase_columns, null_non_finite, require_columns
 from leadvalue.session import configured
 from leadvalue.storage import join_path
 
@@ -45,7 +47,12 @@ class Inbox:
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The delivered rows under a declared schema, with non-finite numbers as null."""
+        """The delivered rows under a declared schema, with non-finite numbers as null.
+
+        Spark reads a missing column as null, so the columns are checked first if any file is there yet.
+        """
+        with contextlib.suppress(AnalysisException):
+            require_columns(lowercase_columns(spark.read.parquet(self.folder)), schema.names, self.folder)
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips a file that is a week older than the newest, such as a restored one.
         return null_non_finite(reader.option("maxFileAge", "36500d").parquet(self.folder))

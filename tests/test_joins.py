@@ -16,6 +16,7 @@ from tests.helpers import NO_BROADCAST, executed_plan, largest_task_share, rows_
 SMALL_SKEW_THRESHOLDS = {
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadvalue import storage
-from leadvalue.session import run_together
+from leadvalue.session import SQL_DEFAULTS, build_session, configured, run_together
 from leadvalue.sources import KeyedTable, Workspace
 from leadvalue.sources.workspace import IncompleteOutputError
 from tests.helpers import assert_same_rows, rows_of, table_of
@@ -33,6 +33,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(session)
 
 
+def test_tuning_leaves_the_cluster_s_own_choices_alone(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    assert spark.conf.get(key) == SQL_DEFAULTS[key]
+    with configured(spark, {key: "9000"}):
+        assert build_session().conf.get(key) == "9000"
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(count).count for count in (3, 1, 2)], at_once=2) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -66,6 +66,12 @@ def test_a_feed_survives_a_crash_between_writing_and_committing(
     assert list(Path(inbox.progress_dir).rglob("*.changelog")), "the state should be in RocksDB"
 
 
+def test_a_stream_refuses_an_inbox_of_other_files(spark, tiny_dir, inbox, tmp_path):
+    deliver(inbox, tiny_dir, "leads", [0])
+    with pytest.raises(ValueError, match="lacks the columns audit_id"):
+        feeds.AUDIT_FIRST_VALUES.start(spark, inbox, str(tmp_path / "table"))
+
+
 def test_every_sale_is_priced_and_counted_once(spark, rough_dir, inbox, settings):
     sources = Sources.from_folder(spark, rough_dir)
     for thirds in ([1, 2], [], [0]):
