@@ -10,6 +10,8 @@ import contextlib
 import re
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -20,12 +22,13 @@ _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder; only a single-machine session may go without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="leadvalue-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or not _plain_path(spark, in_use).is_relative_to(_plain_path(spark, folder)):
         context.setCheckpointDir(folder)
     return folder
 
@@ -112,6 +115,10 @@ def count_row_groups(spark: SparkSession, uri: str) -> int:
         return reader.getRowGroups().size()
 
 
+def _plain_path(spark: SparkSession, path: str) -> PurePosixPath:
+    return PurePosixPath(urlsplit(qualified(spark, path)).path)
+
+
 def _locate(spark: SparkSession, path: str):
     """Resolve a path through Hadoop, so that every scheme Spark can read works here too."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

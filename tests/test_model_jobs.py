@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from leadvalue.plans.scoring import applications as scoring
 from leadvalue.plans.training import blended, comparisons, real, sales
 from leadvalue.plans.training.run import open_run_log
 from leadvalue.sources import Workspace
-from tests.helpers import open_tables
+from tests.helpers import executed_plan, open_tables
 
 SIDES = ("train", "test")
 # Each training job with its model's name, the rows it must return, and what it must save beside the model.
@@ -111,6 +112,11 @@ def test_call_lists_hold_each_state_s_best_open_applications(run, scores, real_m
         assert list(found.application_id) == list(group.application_id[:3]) and set(found.n_candidates) == {len(group)}
 
 
+def test_call_lists_are_cut_to_length_before_their_shuffle(spark, small_dir, quick_models, real_model):
+    listed = scoring.prioritize_applications(spark, small_dir, quick_models.replace(model_path=real_model.path))
+    assert re.search("WindowGroupLimit.*Partial", executed_plan(listed))
+
+
 def test_every_application_gets_every_carrier_ranked(run, scores):
     offers = run(scoring.rank_carriers_per_application)
     offers = offers.sort_values(["application_id", "prediction", "carrier"], ascending=[True, False, True])

@@ -18,12 +18,15 @@ from tests.helpers import assert_same_rows, rows_of, table_of
 ENTRY = "key string, value int"
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     shared = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     before = set(shared.glob("*/rdd-*"))
     stored = storage.cut_lineage(spark.range(3))
     assert set(shared.glob("*/rdd-*")) - before and stored.count() == 3
+    in_use = spark.sparkContext.getCheckpointDir()
     assert all(str(shared) in path for path in storage.store_lookup(stored).inputFiles())
+    assert spark.sparkContext.getCheckpointDir() == in_use
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
