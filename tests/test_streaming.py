@@ -34,7 +34,10 @@ def deliver(inbox: Inbox, data_dir: str, table: str, thirds: list[int]) -> None:
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     for third in thirds:
         path = Path(inbox.folder, f"delivery-{len(list(Path(inbox.folder).iterdir()))}.parquet")
-        pq.write_table(rows.take(list(range(third, len(rows), 3))), path)
+        # Spark skips names that start with an underscore, so a running stream never sees half a file.
+        draft = path.with_name(f"_{path.name}")
+        pq.write_table(rows.take(list(range(third, len(rows), 3))), draft)
+        draft.rename(path)
 
 
 @pytest.mark.parametrize(
