@@ -1,0 +1,30 @@
+"""Running totals over a whole table, without sorting it in one task."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from leadvalue.llm.columns import constant
+from leadvalue.storage import cut_lineage
+
+_SLICE = "_slice"
+
+
+def with_sum_before(rows: DataFrame, order_by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows. ``order_by`` must tell the rows apart.
+
+    A range sort cuts the order into slices of similar size. Each slice is summed on its own, and only one total
+    per slice is collected.
+    """
+    # The bounds of the slices come from a sample and would differ on a second evaluation.
+    sliced = cut_lineage(rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id()))
+    totals = dict(sliced.groupBy(_SLICE).agg(F.sum(value)).collect())
+    last = max(totals, default=0)
+    starts = list(itertools.accumulate((totals.get(index, 0) for index in range(last)), initial=0))
+    so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = constant(starts, "array<long>")[F.col(_SLICE)] + F.sum(value).over(so_far) - value
+    return sliced.repartitionById(last + 1, _SLICE).withColumn(name, before).drop(_SLICE)
