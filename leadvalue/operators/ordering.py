@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -41,12 +41,22 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     # The bounds of the slices come from a sample and would differ on a second evaluation.
     placed = cut_lineage(in_slices.withColumns(places))
     sizes = dict(placed.groupBy(_SLICE).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in itertools.accumulate(in_order, initial=1))})")
-    numbered = placed.withColumn(name, starts[F.col(_SLICE)] + F.col(name))
+    numbered = placed.withColumn(name, _total_before_slice(sizes) + F.col(name) + 1)
     return numbered.drop(_SLICE), sum(sizes.values())
 
 
+def with_sum_before(rows: DataFrame, order_by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of the whole number ``value`` over all earlier rows. ``order_by`` must tell the rows apart.
+
+    Each slice of the order is summed on its own, and only one total per slice is collected.
+    """
+    sliced = cut_lineage(rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id()))
+    totals = dict(sliced.groupBy(_SLICE).agg(F.sum(value)).collect())
+    so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _total_before_slice(totals) + F.sum(value).over(so_far) - value
+    return sliced.repartitionById(max(totals, default=0) + 1, _SLICE).withColumn(name, before).drop(_SLICE)
+
+
 def number_within(rows: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1. A large group is spread over as many tasks as it needs."""
     numbered, _ = number_rows(rows, [*groups, *order_by], name)
@@ -117,6 +127,11 @@ def among_first(
     return F.struct(*named_keys) <= F.struct(*cut)
 
 
+def _total_before_slice(totals: Mapping[int, int]) -> Column:
+    starts = itertools.accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SLICE)]
+
+
 def _slice_values(values: DataFrame) -> DataFrame:
     """Cut the range of ``_value`` at estimated quantiles, so that a slice is less than a task's share."""
     count = _SLICES_PER_PARTITION * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
