@@ -3,31 +3,23 @@
 from __future__ import annotations
 
 import itertools
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadvalue.session import make_importable
+
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 2**20
 _SUMMED_TOGETHER = 2**13
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where it is here, so that a checkout runs uninstalled."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run ``work`` on the batches of each task. It yields lists of columns, which are converted to ``schema``."""
     make_importable(rows.sparkSession)

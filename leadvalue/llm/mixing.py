@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadvalue.llm.columns import constant, with_text, word_count
-from leadvalue.llm.prefix_sums import with_sum_before
+from leadvalue.operators.ordering import with_sum_before
 from leadvalue.storage import cut_lineage
 
 MOST_SOURCES = 100_000

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from leadvalue.llm.batches import Batches, map_batches, offsets_of, pack, ranges, small_slices
 from leadvalue.llm.columns import doc_id, utf8
 from leadvalue.llm.packing_plan import Plan, plan_patterns
-from leadvalue.llm.prefix_sums import with_sum_before
 from leadvalue.llm.scratch import store
 from leadvalue.llm.tokenizing import encoder_for
+from leadvalue.operators.ordering import with_sum_before
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = 4096) -> DataFrame:

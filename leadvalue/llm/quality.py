@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from leadvalue.llm.batches import Batches, map_batches, row_sums, small_slices, sum_over_tasks, unpack
 from leadvalue.llm.columns import digest, doc_id, utf8
-from leadvalue.llm.prefix_sums import with_sum_before
 from leadvalue.llm.scratch import Scratch, store
 from leadvalue.llm.words import Words, scramble
+from leadvalue.operators.ordering import with_sum_before
 
 _BYTE_SHAPE = np.arange(256, dtype=np.uint64)
 _BYTE_SHAPE[ord("a") : ord("z") + 1] = _BYTE_SHAPE[128:] = ord("a")
