@@ -16,6 +16,9 @@ from leadvalue.llm.quality import keep_good_documents
 from leadvalue.llm.repeats import remove_repeats
 from leadvalue.llm.scratch import Scratch, store
 
+# Fifty words of four letters and a space, so that passages of over fifty words are cut even if their words are short.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resampling towards those labelled good rejects."""
@@ -29,7 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once, and drop the documents that held nothing else."""
-    return remove_repeats(docs, production.REPEAT_BYTES)
+    return remove_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
