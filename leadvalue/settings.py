@@ -7,6 +7,8 @@ import datetime
 from collections.abc import Mapping
 from typing import Any
 
+DEFAULT_EXPERIMENT = "default"
+
 # Warehouse codes of the Medicare Advantage products.
 PRODUCT_CODES = ("1048", "1019", "1020", "1052")
 
@@ -52,10 +54,12 @@ class Settings:
     Attributes:
         output_dir: Where jobs write. Without one, each job takes a new folder in the shared storage.
         table_paths: Input tables that are not at ``<data_dir>/<name>.parquet``, by name.
+        warehouse_tables: Input tables that are in a database instead, by name. Each has a JDBC ``url`` and a
+            ``table``, and may have ``split_by`` and the other attributes of ``sources.warehouse.Warehouse``.
         as_of: The day on which ages are measured.
         product_codes: Only applications for these products are in scope.
         rebuild_features: If false, jobs that need features read the feature table saved in ``output_dir``.
-        refresh_since: A refresh merges the rows dated this day or later, and those without a date.
+        refresh_since: If no feature table is stored yet, a refresh first stores that of the rows before this day.
         strict_dates: Fail on an audit time that cannot be read, instead of flagging it.
         unite_tokens: Columns named after one of these words are merged into one column.
         placeholders: Words that stand for "unknown" when united columns are asked to fall back.
@@ -68,14 +72,17 @@ class Settings:
         test_share: Share of the rows that is held out.
         seed: Seed of the splits, the folds and the parameter search.
         model_path: A saved model to score applications with. Without one, scoring jobs fit their own.
-        explained_share: Share of the rows behind a training run's feature rankings. Exact Shapley values
-            cost far more per row than fitting does once trees are deep.
-        tree_budget: No model grows more trees than this; 0 lets each recipe use its full count.
-        depth_budget: No tree grows deeper than this; 0 lets each recipe use its full depth.
+        model_params: Changes to the recipe of whatever model a job fits, such as ``trees`` or ``depth``.
+        search: Changes to the space of a parameter search: ``trees``, ``depth``, ``learning_rates``, ``losses``,
+            ``trials`` and ``at_once``.
+        experiment: The experiment under which runs are logged. It exists from its first run on.
+        run_name: The name under which a training run is logged, if not that of its model.
+        tags: Any notes of your own to log with each run.
     """
 
     output_dir: str | None = None
     table_paths: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    warehouse_tables: Mapping[str, Mapping[str, Any]] = dataclasses.field(default_factory=dict, repr=False)
     as_of: datetime.date = datetime.date(2022, 7, 25)
     product_codes: tuple[str, ...] = PRODUCT_CODES
     rebuild_features: bool = True
@@ -92,16 +99,15 @@ class Settings:
     test_share: float = 0.2
     seed: int = 42
     model_path: str | None = None
-    explained_share: float = 1.0
-    tree_budget: int = 10
-    depth_budget: int = 5
+    model_params: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    search: Mapping[str, Any] = dataclasses.field(default_factory=dict)
+    experiment: str = DEFAULT_EXPERIMENT
+    run_name: str | None = None
+    tags: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for name in ("test_share", "explained_share"):
-            if not 0 <= getattr(self, name) <= 1:
-                raise ValueError(f"{name} must lie between 0 and 1, not {getattr(self, name)}.")
-        if min(self.tree_budget, self.depth_budget) < 0:
-            raise ValueError("tree_budget and depth_budget must not be negative.")
+        if not 0 <= self.test_share <= 1:
+            raise ValueError(f"test_share must lie between 0 and 1, not {self.test_share}.")
 
     def replace(self, **changes: Any) -> Settings:
         """Return a copy with some settings changed; unknown names are an error."""

@@ -14,6 +14,7 @@ from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import schemas
 from leadvalue.sources.loader import load_table
+from leadvalue.sources.warehouse import extract_table
 from leadvalue.storage import join_path
 
 Reader = Callable[[str, T.StructType], DataFrame]
@@ -61,10 +62,12 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Sources:
-        """Read ``<data_dir>/<name>.parquet``, or the file that ``settings.table_paths`` gives for a name."""
-        cls._check_names(settings.table_paths)
+        """Read ``<data_dir>/<name>.parquet``, or the file or database table that ``settings`` give for a name."""
+        cls._check_names({**settings.table_paths, **settings.warehouse_tables})
 
         def read(name: str, schema: T.StructType) -> DataFrame:
+            if name in settings.warehouse_tables:
+                return schemas.conform(extract_table(spark, **settings.warehouse_tables[name]), schema, name)
             path = settings.table_paths.get(name) or join_path(data_dir, f"{name}.parquet")
             rows = load_table(spark, path, schema)
             require_columns(rows, schema.names, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -10,6 +12,8 @@ from leadvalue.operators.sizing import input_bytes
 from leadvalue.sources.text_tables import apply_types, null_missing_words
 from leadvalue.storage import marking_writer
 
+logger = logging.getLogger(__name__)
+
 # Spark's defaults escape quotes with a backslash, take NUL for an escape, and trim values when writing.
 _DIALECT = {
     "header": True,
@@ -26,6 +30,7 @@ _MICROSECOND_TIMES = {
 ROWS_PER_FILE = 500_000
 # Files beyond this mean size are worth a pass to find out whether they can be split after all.
 LARGE_FILE_BYTES = 512 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,20 +43,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder as text, with the usual words for a gap as null.
 
-    All files must have the same header.
+    All files must have the same header. Large files are split among readers, unless a value spans lines, which
+    leaves a quote unpaired. Their rows are then spread over the tasks right after the scan.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
-    return null_missing_words(reader.csv(path))
+    lines = spark.read.text(path)
+    is_large = input_bytes(lines) > LARGE_FILE_BYTES * len(lines.inputFiles())
+    can_split = is_large and lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    rows = spark.read.options(**_DIALECT, multiLine=not can_split, enforceSchema=False).csv(path)
+    if is_large and not can_split:
+        logger.warning("Values in %s span lines, so one task must parse each file. Deliver smaller files.", path)
+        rows = rows.repartition(max(spark.sparkContext.defaultParallelism, input_bytes(lines) // _BYTES_PER_TASK))
+    return null_missing_words(rows)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file or folder. Columns that ``schema`` does not declare cost one more pass."""
     return apply_types(read_csv_text(spark, path), schema)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Tell whether the files are large and have no value that spans lines, which leaves a quote unpaired."""
-    lines = spark.read.text(path)
-    if input_bytes(lines) <= LARGE_FILE_BYTES * len(lines.inputFiles()):
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()

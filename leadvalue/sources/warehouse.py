@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadvalue.operators.columns import lowercase_columns
+from leadvalue.storage import store_lookup
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ class Warehouse:
                 Its range is divided among the connections; rows where it is null go with the first.
                 Without it, one task reads everything, which only suits small lookup lists.
         """
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.fetch_size).options(**self.options)
+        usual = {"url": self.url, "fetchsize": self.fetch_size, "preferTimestampNTZ": True}
+        reader = spark.read.format("jdbc").options(**usual).options(**self.options)
         if split_by:
             extremes = f"SELECT MIN({split_by}) AS low_key, MAX({split_by}) AS high_key FROM ({query}) q"
             ((low, high),) = reader.option("dbtable", f"({extremes}) extremes").load().collect()
@@ -48,3 +51,12 @@ class Warehouse:
                     numPartitions=self.connections,
                 )
         return lowercase_columns(reader.option("dbtable", f"({query}) q").load())
+
+
+def extract_table(spark: SparkSession, table: str, split_by: str | None = None, **connection: Any) -> DataFrame:
+    """Copy a table to the shared folder; ``connection`` holds the attributes of a ``Warehouse``.
+
+    The warehouse is thus asked once, every step of a job sees the same rows, and all comparisons follow
+    Spark's rules for case and trailing spaces, not the database's.
+    """
+    return store_lookup(Warehouse(**connection).read(spark, f"SELECT * FROM {table}", split_by))

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,24 +17,26 @@ from pyspark.sql import types as T
 from leadvalue import storage
 from leadvalue.operators.columns import quote
 from leadvalue.operators.ordering import number_within
+from leadvalue.session import make_importable
 from leadvalue.sources import worksheet
 from leadvalue.sources.text_tables import apply_types, null_missing_words
 
-# Send the cell code along with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(worksheet)
-
 ROWS_PER_WORKBOOK = 50_000
 _ROWS_PER_BATCH = 10_000
+# Hadoop's URI schemes, and what PyArrow calls the same stores.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the first sheet of a workbook, or of every workbook in a folder, as one table.
+    """Read the first sheet of a workbook, or of every workbook under a folder, as one table.
 
     A sheet's first row names its columns, in any order. Columns are matched by name across workbooks.
     Those in ``schema`` must be in every workbook and get their declared types; the others are inferred.
+    A cell formatted as a date or time is read as one; in a column without a declared type, as its ISO text.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.[xX][lL][sS][xX]").load(path)
-    files = files.select("path", "content")
+    make_importable(spark)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    files = reader.load(path).select("path", "content")
     required = [name.lower() for name in schema.names] if schema else []
 
     def list_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +73,7 @@ def write_workbooks(
     one_per: str | None = None,
     sheets: Sequence[str] = ("Sheet1",),
     rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    date_system: int = 1900,
 ) -> int:
     """Write a table into a new folder of workbooks and return how many there are.
 
@@ -81,11 +83,13 @@ def write_workbooks(
     Args:
         one_per: Give each value of this column its own workbook, or several if it has too many rows.
         sheets: The sheets to fill. Each gets the same rows, such as one to edit and one to compare with.
+        date_system: The year from which date cells count, 1900 or 1904.
     """
     spark, names = rows.sparkSession, rows.columns
     if storage.exists(spark, path):
         raise FileExistsError(f"{path} already exists.")
-    folder_uri = storage.qualified(spark, path)
+    make_importable(spark)
+    folder_uri = arrow_uri(storage.qualified(spark, path))
 
     def write_workbook(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         group, part = (value.as_py() for value in key)
@@ -96,7 +100,7 @@ def write_workbooks(
         file_system.create_dir(folder)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as stream:
-            stream.write(worksheet.build_workbook(dict.fromkeys(sheets, content)))
+            stream.write(worksheet.build_workbook(dict.fromkeys(sheets, content), date_system))
         file_system.move(draft, f"{folder}/{file_name}")
         return pa.table({"file_name": [file_name]})
 
@@ -106,6 +110,14 @@ def write_workbooks(
     return count
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """Spell a URI for PyArrow, through which tasks write workbooks; a store that it cannot reach is an error."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Workbooks cannot be written to {scheme}:, only to {', '.join(_ARROW_SCHEMES)}.")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def _assign_workbooks(rows: DataFrame, one_per: str | None, size: int) -> DataFrame:
     """Add ``_group`` and ``_part``, such that no part of a group has more than ``size`` rows."""
     group = F.col(quote(one_per)) if one_per else F.lit(None)

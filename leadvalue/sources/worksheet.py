@@ -1,10 +1,11 @@
 """The cell values of one XLSX file. This runs inside tasks; ``workbooks`` distributes it over files.
 
-Only text, numbers and booleans are handled. A date cell reads as its serial number.
+Text, numbers, booleans, dates and times are handled; the last two read as ISO text.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import math
 import posixpath
@@ -14,6 +15,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
+from leadvalue.sources import date_cells
+
 _FORMATS = "http://schemas.openxmlformats.org"
 _SHEETS = f"{_FORMATS}/spreadsheetml/2006/main"
 _LINKS = f"{_FORMATS}/officeDocument/2006/relationships"
@@ -22,24 +25,28 @@ _MEDIA = "application/vnd.openxmlformats-"
 # Characters that XML cannot carry are written as _xHHHH_, and so is the underscore of a look-alike.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-# Spreadsheet programs hold numbers as doubles; a larger id stays exact only as text.
-_LARGEST_EXACT_INTEGER = 2**53
+# Spreadsheet programs keep 15 digits of a number; a longer id stays exact only as text.
+_LARGEST_EXACT_INTEGER = 10**15 - 1
 
 
 def read_first_sheet(content: bytes) -> Iterator[dict[int, str]]:
     """Yield the rows of the first sheet, each as its non-empty cells by zero-based column."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        shared = []
+        options = ElementTree.fromstring(archive.read("xl/workbook.xml")).find("{*}workbookPr")
+        date_system = 1904 if options is not None and options.get("date1904") in ("1", "true") else 1900
+        shared, date_styles = [], set()
+        if "xl/styles.xml" in archive.namelist():
+            date_styles = date_cells.date_styles(ElementTree.fromstring(archive.read("xl/styles.xml")))
         if "xl/sharedStrings.xml" in archive.namelist():
             shared = [_text_of(item) for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))]
         with archive.open(_first_sheet_part(archive)) as sheet:
             for _, element in ElementTree.iterparse(sheet):
                 if element.tag.endswith("}row"):
-                    yield _cells_of(element, shared)
+                    yield _cells_of(element, shared, date_styles, date_system)
                     element.clear()
 
 
-def build_workbook(sheets: Mapping[str, Iterable[Sequence]]) -> bytes:
+def build_workbook(sheets: Mapping[str, Iterable[Sequence]], date_system: int = 1900) -> bytes:
     """Build an XLSX file from named sheets of rows. None, empty text and NaN leave a cell empty."""
     parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]
     tabs = "".join(
@@ -49,13 +56,14 @@ def build_workbook(sheets: Mapping[str, Iterable[Sequence]]) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("[Content_Types].xml", _content_types(parts))
-        archive.writestr("_rels/.rels", _relationships("officeDocument", ["xl/workbook.xml"]))
-        archive.writestr("xl/_rels/workbook.xml.rels", _relationships("worksheet", parts))
-        archive.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{_SHEETS}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
-        )
+        archive.writestr("_rels/.rels", _relationships({"xl/workbook.xml": "officeDocument"}))
+        linked = dict.fromkeys(parts, "worksheet") | {"styles.xml": "styles"}
+        archive.writestr("xl/_rels/workbook.xml.rels", _relationships(linked))
+        archive.writestr("xl/styles.xml", f'<styleSheet xmlns="{_SHEETS}">{date_cells.STYLES}</styleSheet>')
+        book = f'<workbookPr date1904="{date_system == 1904:d}"/><sheets>{tabs}</sheets>'
+        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_SHEETS}" xmlns:r="{_LINKS}">{book}</workbook>')
         for part, rows in zip(parts, sheets.values()):
-            body = "".join(_row_xml(number, values) for number, values in enumerate(rows, 1))
+            body = "".join(_row_xml(number, values, date_system) for number, values in enumerate(rows, 1))
             archive.writestr(f"xl/{part}", f'<worksheet xmlns="{_SHEETS}"><sheetData>{body}</sheetData></worksheet>')
     return buffer.getvalue()
 
@@ -69,7 +77,7 @@ def _first_sheet_part(archive: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("xl", target)).lstrip("/")
 
 
-def _cells_of(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str]:
+def _cells_of(row: ElementTree.Element, shared: list[str], date_styles: set[str], date_system: int) -> dict[int, str]:
     namespace = row.tag.removesuffix("row")
     cells, index = {}, -1
     for cell in row.findall(namespace + "c"):
@@ -79,6 +87,8 @@ def _cells_of(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str]
             value = "".join(map(_text_of, cell.findall(namespace + "is")))
         elif kind == "s" and value:
             value = shared[int(value)]
+        elif kind in (None, "n") and value and cell.get("s", "0") in date_styles:
+            value = date_cells.to_iso_text(float(value), date_system)
         if value and kind != "e":
             cells[index] = value
     return cells
@@ -101,14 +111,17 @@ def _column_letters(index: int) -> str:
     return (_column_letters(higher - 1) if higher else "") + chr(ord("A") + last)
 
 
-def _row_xml(number: int, values: Sequence) -> str:
-    cells = (_cell_xml(f"{_column_letters(index)}{number}", value) for index, value in enumerate(values))
+def _row_xml(number: int, values: Sequence, date_system: int) -> str:
+    cells = (_cell_xml(f"{_column_letters(at)}{number}", value, date_system) for at, value in enumerate(values))
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 
-def _cell_xml(address: str, value: object) -> str:
+def _cell_xml(address: str, value: object, date_system: int) -> str:
     if value is None or value == "" or (isinstance(value, float) and not math.isfinite(value)):
         return ""
+    if isinstance(value, datetime.date):
+        style = date_cells.TIME_STYLE if isinstance(value, datetime.datetime) else date_cells.DATE_STYLE
+        return f'<c r="{address}" s="{style}"><v>{date_cells.to_days(value, date_system)!r}</v></c>'
     if isinstance(value, bool):
         return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
     if isinstance(value, float) or (isinstance(value, int) and abs(value) <= _LARGEST_EXACT_INTEGER):
@@ -118,7 +131,7 @@ def _cell_xml(address: str, value: object) -> str:
 
 
 def _content_types(sheet_parts: Sequence[str]) -> str:
-    kinds = {"workbook.xml": "sheet.main"} | dict.fromkeys(sheet_parts, "worksheet")
+    kinds = {"workbook.xml": "sheet.main", "styles.xml": "styles"} | dict.fromkeys(sheet_parts, "worksheet")
     overrides = "".join(
         f'<Override PartName="/xl/{part}" ContentType="{_MEDIA}officedocument.spreadsheetml.{kind}+xml"/>'
         for part, kind in kinds.items()
@@ -127,9 +140,9 @@ def _content_types(sheet_parts: Sequence[str]) -> str:
     return f'<Types xmlns="{_FORMATS}/package/2006/content-types">{default}{overrides}</Types>'
 
 
-def _relationships(kind: str, targets: Sequence[str]) -> str:
+def _relationships(kinds: Mapping[str, str]) -> str:
     links = "".join(
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
-        for number, target in enumerate(targets, 1)
+        for number, (target, kind) in enumerate(kinds.items(), 1)
     )
     return f'<Relationships xmlns="{_FORMATS}/package/2006/relationships">{links}</Relationships>'

@@ -1,7 +1,7 @@
 """Access to the storage that all executors share.
 
 Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they survive the loss of an
-executor. Nothing in this package deletes or overwrites a file.
+executor. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
@@ -44,12 +44,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_lookup(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, as Parquet: Spark then knows the table's true size when it plans a join."""
+def store_lookup(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``cut_lineage``, as Parquet: Spark then knows the table's true size, and reads only what it needs."""
     spark = rows.sparkSession
     path = new_folder(spark, "lookup")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.to(rows.schema.toNullable()) if partition_by else stored
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -92,18 +93,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new text file; fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; fail if it exists."""
     file_system, location = _locate(spark, path)
     with contextlib.closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     with contextlib.closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file; fail if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def count_row_groups(spark: SparkSession, uri: str) -> int:

@@ -7,6 +7,7 @@ import itertools
 import math
 import zipfile
 from datetime import date, datetime
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import NumberFormatException, PythonException
@@ -14,14 +15,15 @@ from pyspark.sql import types as T
 
 from leadvalue import Settings
 from leadvalue.plans.labels.label_file import label_table
+from leadvalue.plans.labels.training import training_table
 from leadvalue.session import configured
-from leadvalue.sources import Sources, csv_files, load_table, save_table, worksheet
+from leadvalue.sources import Sources, csv_files, date_cells, load_table, save_table, worksheet
 from leadvalue.sources.csv_files import read_csv, read_csv_text, write_csv
 from leadvalue.sources.loader import load_alike
 from leadvalue.sources.schemas import conform
 from leadvalue.sources.text_tables import MISSING_WORDS, infer_types
 from leadvalue.sources.warehouse import Warehouse
-from leadvalue.sources.workbooks import read_workbooks, write_workbooks
+from leadvalue.sources.workbooks import arrow_uri, read_workbooks, write_workbooks
 from tests.helpers import largest_task_share, rows_of, table_of
 
 # Deliberately awkward text, made up for these tests: every pair of troublesome characters, and some words.
@@ -143,6 +145,49 @@ def test_shared_strings_and_reordered_tabs_are_followed():
     assert list(worksheet.read_first_sheet(content.getvalue())) == [{0: "bold", 27: "2"}]
 
 
+@pytest.mark.parametrize("date_system", [1900, 1904])
+def test_date_cells_come_back_as_dates_and_times(spark, tmp_path, date_system):
+    times = [datetime(1905, 1, 1), datetime(2021, 3, 14, 2, 30, 1), datetime(9999, 12, 31, 23, 59, 59), None]
+    rows = table_of(spark, [(time and time.date(), time, 44000) for time in times], "a date, b timestamp_ntz, date int")
+    write_workbooks(rows, f"{tmp_path}/log", date_system=date_system)
+    assert rows_of(read_workbooks(spark, f"{tmp_path}/log", rows.schema)) == rows_of(rows)
+
+
+def test_only_its_format_makes_a_cell_a_date():
+    codes = ["d/m/yy", "0.0 &quot;days&quot;", "[Red]0.00", "[h]:mm", "[$-409]mmm yyyy", "General"]
+    formats = "".join(f'<numFmt numFmtId="{164 + n}" formatCode="{code}"/>' for n, code in enumerate(codes))
+    styles = "".join(f'<xf numFmtId="{n}"/>' for n in [*range(164, 170), 2, 22])
+    sheet = ElementTree.fromstring(f"<s><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></s>")
+    assert date_cells.date_styles(sheet) == {"0", "4", "7"}
+    days = [date_cells.to_iso_text(*cell) for cell in [(1, 1900), (36526.5, 1900), (35064, 1904)]]
+    assert days == ["1900-01-01", "2000-01-01 12:00:00", "2000-01-01"]
+
+
+def test_hadoop_schemes_are_translated_or_refused():
+    assert arrow_uri("s3a://example/rates") == "s3://example/rates"
+    with pytest.raises(ValueError, match="cannot be written to ftp"):
+        arrow_uri("ftp://example/rates")
+
+
+def test_a_large_file_with_line_breaks_is_spread_after_its_scan(spark, tmp_path, monkeypatch, caplog):
+    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(400)))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "_BYTES_PER_TASK", 1000)
+    rows = read_csv_text(spark, f"{tmp_path}/notes.csv")
+    assert rows.count() == 400 and largest_task_share(rows) < 0.3 and "span lines" in caplog.text
+
+
+def test_the_main_job_can_take_a_table_from_a_warehouse(spark, tiny_dir):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url, rows = "jdbc:derby:memory:sales", Sources.from_folder(spark, tiny_dir).applications
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", "applied")
+    source = {"url": url, "table": "applied", "split_by": "application_id", "connections": 2}
+    settings = Settings(warehouse_tables={"applications": source}, table_paths={"applications": "none.parquet"})
+    assert rows_of(training_table(spark, tiny_dir, settings)) == rows_of(training_table(spark, tiny_dir))
+    with pytest.raises(ValueError, match="leads lacks the columns"):
+        Sources.from_folder(spark, tiny_dir, Settings(warehouse_tables={"leads": source})).open("leads")
+
+
 def test_a_divided_warehouse_read_loses_and_doubles_nothing(spark):
     # An in-memory database inside the test's own JVM stands in for the warehouse.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
