@@ -53,7 +53,6 @@ def _train(arguments: argparse.Namespace) -> None:
         "numeric_only": arguments.numeric_only,
         "recipe": RECIPES[arguments.recipe],
         "settings": _settings(arguments),
-        **dict(arguments.param),
     }
     spark = build_session(arguments.master)
     if arguments.test:
@@ -77,8 +76,10 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     changes = tomllib.loads(arguments.config.read_text(encoding="utf-8")) if arguments.config else {}
     if arguments.output:
         changes["output_dir"] = arguments.output
-    if arguments.full_size:
-        changes |= {"tree_budget": 0, "depth_budget": 0}
+    if arguments.experiment:
+        changes["experiment"] = arguments.experiment
+    for name, entries in {"model_params": arguments.param, "search": arguments.search, "tags": arguments.tag}.items():
+        changes[name] = changes.get(name, {}) | dict(entries)
     try:
         return DEFAULTS.replace(**(changes | dict(arguments.set)))
     except ValueError as error:
@@ -111,7 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="folder for saved tables, models and the run log")
     common.add_argument("--config", type=Path, help="TOML file of settings")
     common.add_argument("--set", **assignments, help="change one setting")
-    common.add_argument("--full-size", action="store_true", help="grow models to the full size of their recipes")
+    common.add_argument("--param", **assignments, help="change one model parameter, such as trees=200")
+    common.add_argument("--search", **assignments, help="change one range of a search, such as depth=[6,9]")
+    common.add_argument("--experiment", help="the experiment to log runs under")
+    common.add_argument("--tag", **assignments, help="log a note of your own with each run")
     common.add_argument("--master", help="Spark master URL, if spark-submit does not supply one")
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", default=".", help="folder that holds the input tables")
@@ -136,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--unwanted", **repeated, help="a column that is not a feature")
     train.add_argument("--numeric-only", action="store_true", help="leave out the categories")
     train.add_argument("--recipe", choices=RECIPES, default="blended", help="the parameters to start from")
-    train.add_argument("--param", **assignments, help="change one parameter, such as trees=200")
     train.set_defaults(command=_train)
 
     stream = commands.add_parser("stream", parents=[reading, common], help="start or resume a stream")

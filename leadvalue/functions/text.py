@@ -10,6 +10,8 @@ from leadvalue.functions.numbers import finite
 MISSING_ZIP = "None"
 MISSING_TEXT = "N/A"
 PHONE_LENGTH = 10
+# Metadata of a column that went through ``zip_from_number``. Parquet keeps it, and a model trained on it does too.
+SPELLED_AS_NUMBER = "spelled_as_number"
 
 
 def first_name(full_name: Column) -> Column:

@@ -1,31 +1,30 @@
-"""Tree ensembles as data, and the Spark jobs that explain their predictions."""
+"""Explaining trees that were trained anywhere and are given as a table of nodes."""
 
 from __future__ import annotations
 
+import dataclasses
 import functools
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from leadvalue import storage
-from leadvalue.models import shapley
-from leadvalue.models.shapley import Node, Tree
+from leadvalue.models.forest import Forest
+from leadvalue.models.shapley import Explainer
 from leadvalue.operators.columns import require_columns, select_columns
-
-# Send the per-batch arithmetic along with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(shapley)
+from leadvalue.session import make_importable
 
 # An ensemble as a table. ``tree`` and ``node`` number the nodes; see ``Node`` for the other columns.
 NODE_TABLE = (
     "tree int, node int, feature string, threshold double, categories array<string>, "
     "left int, right int, value double, cover double"
 )
+# Enough for 600 full trees of depth 12.
+MOST_NODES = 5_000_000
 
 _EXPLANATION = [
     T.StructField("prediction", T.DoubleType()),
@@ -34,124 +33,145 @@ _EXPLANATION = [
 ]
 
 
-@dataclass(frozen=True)
+class Node(NamedTuple):
+    """A node of a regression tree, whose root is node 0.
+
+    A leaf has a ``value``, and as ``cover`` the number of rows that reach it. Any other node sends a row to ``left``
+    if its ``feature`` is at most ``threshold`` or among ``categories``, and otherwise, null included, to ``right``.
+    """
+
+    feature: str | None = None
+    threshold: float | None = None
+    categories: Sequence | None = None
+    left: int | None = None
+    right: int | None = None
+    value: float | None = None
+    cover: float | None = None
+
+
+@dataclasses.dataclass(frozen=True)
 class Ensemble:
     """Regression trees that predict the sum of their leaf values and ``offset``.
 
-    An ensemble's size is fixed by its tree count and depth, whatever the data, so it goes to every task.
-    It stays in Arrow's compact form, and tasks unpack one tree at a time.
-
     Attributes:
-        nodes: The columns of ``NODE_TABLE``, ordered by tree and node.
+        features: The features that some tree splits on, in the order of the forest's columns.
+        levels: For those split by category, the levels that occur in the trees; the forest codes them from 1.
     """
 
-    nodes: pa.Table
+    forest: Forest
+    features: Sequence[str]
+    levels: Mapping[str, Sequence[str]]
     offset: float = 0.0
 
     @classmethod
     def from_table(cls, nodes: DataFrame, offset: float = 0.0) -> Ensemble:
-        """Read trees that were trained anywhere from a table with the columns of ``NODE_TABLE``."""
-        table = select_columns(nodes, ["tree", "node", *Node._fields]).toArrow()
-        ensemble = cls(table.sort_by([("tree", "ascending"), ("node", "ascending")]), offset)
-        for index, tree in enumerate(ensemble.trees):
-            splits = [node for node in tree.values() if node.feature is not None]
-            children = [child for node in splits for child in (node.left, node.right)]
-            if len(children) != len(tree) - 1 or {0, *children} != tree.keys():
-                raise ValueError(f"In tree {index}, node 0 must be the root and every other node have one parent.")
-        return ensemble
-
-    @classmethod
-    def from_mllib(cls, model: GBTRegressionModel, unit: float = 1.0, offset: float = 0.0) -> Ensemble:
-        """Read an MLlib model's trees, scaled by ``unit``. Features are named by their vector index.
-
-        PySpark shows row counts per node only in a saved model, so this goes through the shared folder.
-        """
-        spark = SparkSession.active()
-        path = storage.new_folder(spark, "trees")
-        model.save(path)
-        weights = f"array({', '.join(f'{weight * unit!r}D' for weight in model.treeWeights)})"
-        saved = spark.read.parquet(storage.join_path(path, "data")).select("treeID", "nodeData.*")
-        nodes = saved.selectExpr(
-            "treeID AS tree",
-            "id AS node",
-            "IF(leftChild < 0, NULL, string(split.featureIndex)) AS feature",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "IF(split.numCategories < 0, NULL, split.leftCategoriesOrThreshold) AS categories",
-            "leftChild AS `left`",
-            "rightChild AS `right`",
-            f"prediction * {weights}[treeID] AS value",
-            "double(rawCount) AS cover",
+        """Read a table with the columns of ``NODE_TABLE``. More than ``MOST_NODES`` rows are refused."""
+        table = select_columns(nodes, ["tree", "node", *Node._fields]).limit(MOST_NODES + 1).toArrow()
+        if len(table) > MOST_NODES:
+            raise ValueError(f"Trees with more than {MOST_NODES} nodes cannot be sent to the executors.")
+        table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
+        features = sorted(table["feature"].unique().drop_null().to_pylist())
+        has_set = table["categories"].is_valid().to_numpy()
+        tests = list(zip(*table.filter(has_set).select(["feature", "categories"]).to_pydict().values()))
+        levels = {name: sorted({x for own, some in tests if own == name for x in some}) for name in dict(tests)}
+        if levels.keys() & set(table["feature"].filter(~has_set).to_pylist()):
+            raise ValueError("A feature must be split either by thresholds or by categories.")
+        sets = np.zeros((len(tests), 1 + max(map(len, levels.values()), default=0)), bool)
+        for members, (name, some) in zip(sets, tests):
+            members[1 + np.searchsorted(levels[name], some)] = True
+
+        forest = Forest(
+            **_link_nodes(table),
+            feature=pc.index_in(table["feature"], pa.array(features, pa.string())).fill_null(0).to_numpy(),
+            level_set=np.where(has_set, np.cumsum(has_set) - 1, -1),
+            sets=sets,
+            **{name: table[name].cast(pa.float64()).to_numpy() for name in ("threshold", "value", "cover")},
         )
-        return cls.from_table(nodes, offset)
-
-    @property
-    def trees(self) -> Iterator[Tree]:
-        """The trees, one at a time."""
-        return shapley.unpack_trees(self.nodes)
+        return cls(forest.checked(), features, levels, offset)
 
     @property
-    def features(self) -> list[str]:
-        """The features that some tree splits on."""
-        return sorted(self.nodes["feature"].unique().drop_null().to_pylist())
-
-    @functools.cached_property
     def base_value(self) -> float:
         """The prediction for a row of which nothing is known."""
-        return self.offset + sum(_expected_value(tree, tree[0]) for tree in self.trees)
+        return self.offset + Explainer(self.forest).base_value
 
     def with_covers(self, rows: DataFrame) -> Ensemble:
-        """Count how many of ``rows`` reach each node, for trees that came without their row counts."""
-        shipped, names = rows.sparkSession.sparkContext.broadcast(self.nodes), self.features
+        """Count how many of ``rows`` reach each leaf, for trees that came without their row counts."""
+        make_importable(rows.sparkSession)
+        shipped, matrix_of = rows.sparkSession.sparkContext.broadcast(self.forest), self._matrix_of
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            covers = np.zeros(len(shipped.value), "int64")
-            for batch in batches:
-                values, trees = dict(zip(names, batch.columns)), shapley.unpack_trees(shipped.value)
-                covers += np.concatenate([shapley.count_rows(tree, values, batch.num_rows) for tree in trees])
-            yield pa.record_batch({"place": np.arange(len(covers)), "rows": covers})
+            covers = np.zeros(len(shipped.value.value), "int64")
+            for leaves in (leaves for batch in batches for leaves in shipped.value.leaves(matrix_of(batch))):
+                np.add.at(covers, leaves, 1)
+            yield pa.record_batch({"place": np.flatnonzero(covers), "rows": covers[covers > 0]})
 
-        counts = select_columns(rows, names or rows.columns[:1]).mapInArrow(count, "place long, rows long")
+        counts = select_columns(rows, self.features or rows.columns[:1]).mapInArrow(count, "place long, rows long")
         places, totals = counts.groupBy("place").sum("rows").toArrow().columns
-        covers = np.bincount(places, totals, minlength=len(self.nodes))
-        return Ensemble(self.nodes.drop_columns("cover").append_column("cover", [covers]), self.offset)
-
-    def explain(self, rows: DataFrame, features: Sequence[str], packed_in: str | None = None) -> DataFrame:
-        """Append ``prediction``, ``base_value`` and ``attributions``, which adds up to their difference.
+        covers = np.bincount(places, totals, minlength=len(self.forest.value))
+        return dataclasses.replace(self, forest=dataclasses.replace(self.forest, cover=covers))
 
-        Every task explains its own rows; nothing is shuffled.
-
-        Args:
-            features: What to attribute to, in order. It must include every feature that the trees use.
-            packed_in: An array column that holds the features in that order, if they are not columns.
-        """
+    def explain(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Like ``explain_rows``, with an attribution for each of ``features``, which include all that trees use."""
         if not set(self.features) <= set(features):
             raise ValueError(f"The trees also split on {sorted(set(self.features) - set(features))}.")
-        if self.nodes["cover"].null_count:
+        if np.isnan(self.forest.cover[self.forest.is_leaf]).any():
             raise ValueError("The trees lack row counts; call with_covers first.")
-        require_columns(rows, [packed_in] if packed_in else features)
-        shipped = rows.sparkSession.sparkContext.broadcast(self.nodes)
-        base_value, offset = self.base_value, self.offset
-
-        def explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                n_rows, width = batch.num_rows, len(features)
-                if packed_in:
-                    columns = map(pa.array, batch[packed_in].flatten().to_numpy().reshape(n_rows, width).T)
-                else:
-                    columns = (batch[name] for name in features)
-                values = dict(zip(features, columns))
-                prediction, attributions = np.full(n_rows, float(offset)), np.zeros((width, n_rows))
-                for tree in shapley.unpack_trees(shipped.value):
-                    shapley.add_tree(tree, values, prediction, dict(zip(features, attributions)))
-                lists = pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype="int32") * width, attributions.T.ravel())
-                added = {"prediction": prediction, "base_value": np.full(n_rows, base_value), "attributions": lists}
-                yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
-
-        return rows.mapInArrow(explain_batches, T.StructType([*rows.schema, *_EXPLANATION]))
-
-
-def _expected_value(tree: Tree, node: Node) -> float:
-    if node.feature is None:
-        return node.value
-    left, right = shapley.branch_shares(tree, node)
-    return left * _expected_value(tree, tree[node.left]) + right * _expected_value(tree, tree[node.right])
+        require_columns(rows, features)
+        shown = [self.features.index(name) if name in self.features else len(self.features) for name in features]
+        return explain_rows(rows, self.forest, self.offset, self._matrix_of, shown)
+
+    @property
+    def _matrix_of(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        return functools.partial(_named_matrix, self.features, self.levels)
+
+
+def explain_rows(
+    rows: DataFrame, forest: Forest, offset: float, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shown: list[int]
+) -> DataFrame:
+    """Append ``prediction``, ``base_value`` and the ``attributions`` of the ``shown`` columns of the forest's input.
+
+    Every task explains its own rows; nothing is shuffled.
+    """
+    make_importable(rows.sparkSession)
+    shipped = rows.sparkSession.sparkContext.broadcast(Explainer(forest.checked()))
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        explainer = shipped.value
+        for batch in batches:
+            matrix, bounds = matrix_of(batch), np.arange(len(batch) + 1, dtype="int32") * len(shown)
+            added = {
+                "prediction": offset + explainer.forest.predict(matrix),
+                "base_value": np.full(len(batch), offset + explainer.base_value),
+                "attributions": pa.ListArray.from_arrays(bounds, explainer.attributions(matrix)[:, shown].ravel()),
+            }
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
+
+    return rows.mapInArrow(explain, T.StructType([*rows.schema, *_EXPLANATION]))
+
+
+def _named_matrix(features: Sequence[str], levels: Mapping[str, Sequence[str]], batch: pa.RecordBatch) -> np.ndarray:
+    """The features as numbers and codes, and a last column that stands for any feature which no tree uses."""
+    matrix = np.zeros((len(batch), len(features) + 1))
+    for index, name in enumerate(features):
+        values = batch[name]
+        if name in levels:
+            values = pc.add(pc.index_in(values, pa.array(levels[name]).cast(values.type)), 1).fill_null(0)
+        matrix[:, index] = values.to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def _link_nodes(table: pa.Table) -> dict[str, np.ndarray]:
+    """The ``roots``, ``depths`` and ``children`` of a sorted node table, each tree of which must be one."""
+    _, roots, sizes = np.unique(table["tree"], return_index=True, return_counts=True)
+    numbers, splits = table["node"].to_numpy(), table["feature"].is_valid().to_numpy()
+    named = np.column_stack([table[side].fill_null(-1).to_numpy() for side in ("left", "right")])
+    children, depths = np.repeat(np.arange(len(table)), 2).reshape(-1, 2), np.zeros(len(roots), int)
+    for tree, (root, size) in enumerate(zip(roots, sizes)):
+        own, parents = numbers[root : root + size], root + np.flatnonzero(splits[root : root + size])
+        if own[0] != 0 or not np.array_equal(np.sort(named[parents], axis=None), np.unique(own)[1:]):
+            raise ValueError(f"In tree {tree}, node 0 must be the root and every other node have one parent.")
+        children[parents] = root + np.searchsorted(own, named[parents])
+        level = np.array([root])
+        while len(level := children[level[splits[level]]].ravel()):
+            depths[tree] += 1
+    return {"roots": roots, "depths": depths, "children": children}

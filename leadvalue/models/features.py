@@ -1,4 +1,4 @@
-"""Turning feature columns into the vectors that MLlib's trees split on.
+"""Turning feature columns into the vectors that trees split on.
 
 Encoding has two steps. ``look_up`` joins the fitted tables and leaves a few compact columns that are
 worth storing. ``assemble`` turns those into the vector, row by row.
@@ -11,18 +11,18 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadvalue.functions.text import MISSING_TEXT
+from leadvalue.functions.numbers import parse_decimal
+from leadvalue.functions.text import MISSING_TEXT, SPELLED_AS_NUMBER, zip_from_number
+from leadvalue.models.splits import BINS
 from leadvalue.operators.columns import categorical_columns, column, numeric_columns, quote, select_columns, text_array
 from leadvalue.operators.encoding import Levels, TargetEncoding
 
 VECTOR = "_vector"
-# MLlib cuts every feature into at most this many bins, and needs a bin for each level of a category.
-MAX_BINS = 32
 
 _NUMBERS = "_numbers"
 _CATEGORIES = "_categories"
@@ -31,7 +31,10 @@ _OUT_OF_FOLD_CATEGORIES = "_out_of_fold_categories"
 
 @dataclass(frozen=True)
 class Signature:
-    """The columns that a model reads, ordered by name, and how their gaps are filled."""
+    """The columns that a model reads, ordered by name, and how their gaps are filled.
+
+    A category that was marked ``SPELLED_AS_NUMBER`` in training is spelled that way in all rows that are scored.
+    """
 
     schema: T.StructType
     categorical: Sequence[str]
@@ -47,7 +50,8 @@ class Signature:
             raise ValueError(f"Features must be numbers, text or booleans, unlike {', '.join(unusable)}.")
         if not names:
             raise ValueError("A model needs at least one feature.")
-        fields = [T.StructField(field.name, field.dataType) for field in features.schema]
+        rules = ({SPELLED_AS_NUMBER: True} if SPELLED_AS_NUMBER in field.metadata else {} for field in features.schema)
+        fields = [T.StructField(field.name, field.dataType, True, rule) for field, rule in zip(features.schema, rules)]
         return cls(T.StructType(fields), categorical, numeric_fill)
 
     @property
@@ -79,24 +83,30 @@ class Signature:
         """
         self.check(rows)
         fill = f"value -> IF(abs(value) < double('inf'), value, {float(self.numeric_fill)!r}D)"
-        gap = f"'{MISSING_TEXT}'" if fill_categories else "NULL"
-        return rows.selectExpr(
+        return rows.select(
             *map(quote, keep),
-            f"transform({_doubles(map(quote, self.numeric))}, {fill}) AS {_NUMBERS}",
-            *(f"coalesce(string({quote(name)}), {gap}) AS {slot}" for name, slot in zip(self.categorical, self.slots)),
+            F.expr(f"transform({_doubles(map(quote, self.numeric))}, {fill}) AS {_NUMBERS}"),
+            *(self.level(name, fill_categories).alias(slot) for name, slot in zip(self.categorical, self.slots)),
         )
 
+    def level(self, name: str, fill: bool = True) -> Column:
+        """A category as text, spelled as in training."""
+        text = column(name).cast("string")
+        if SPELLED_AS_NUMBER in self.schema[name].metadata:
+            text = zip_from_number(parse_decimal(text))
+        return F.coalesce(text, F.lit(MISSING_TEXT)) if fill else text
+
 
 @dataclass(frozen=True)
 class CategoryEncoder:
     """One vector element per feature: the numbers, followed by the categories.
 
-    A category with few levels becomes a code, and trees split it into any two sets of levels. One with
-    many, such as the ZIP, becomes the smoothed mean label of its level.
+    The recipe says which categories, such as the ZIP, become the smoothed mean label of their level. The others
+    become a code for each of their most frequent levels and one for the rest, and trees split them into any two sets.
 
     Attributes:
-        vocabularies: The levels of each category that has few, by working column.
-        targets: Mean labels per level; None if there is no category with many levels.
+        vocabularies: The coded levels of each category, by working column.
+        targets: Mean labels per level; None if no category is encoded by them.
     """
 
     signature: Signature
@@ -104,14 +114,15 @@ class CategoryEncoder:
     targets: TargetEncoding | None
 
     @classmethod
-    def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str) -> CategoryEncoder:
+    def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str, by_mean: Sequence[str]) -> CategoryEncoder:
         """Fit on training rows, whose ``label`` is in units of its spread."""
         if not signature.categorical:
             return cls(signature, {}, None)
         packed = signature.pack(rows, [label, fold], fill_categories=True)
         targets = TargetEncoding.fit(packed, signature.slots, label, fold)
-        few = [slot for slot, size in targets.sizes.items() if size < min(MAX_BINS, targets.n_rows)]
-        return cls(signature, targets.levels_of(few), targets if few != signature.slots else None)
+        named = zip(signature.categorical, signature.slots)
+        coded = [slot for name, slot in named if not any(part in name.lower() for part in by_mean)]
+        return cls(signature, targets.commonest_levels(coded, BINS - 1), targets if coded != signature.slots else None)
 
     @property
     def table(self) -> DataFrame | None:
@@ -123,6 +134,11 @@ class CategoryEncoder:
         """The length of the vectors."""
         return len(self.signature.schema)
 
+    @property
+    def coded_elements(self) -> list[int]:
+        """The vector elements that are category codes."""
+        return [len(self.signature.numeric) + self.signature.slots.index(slot) for slot in self.vocabularies]
+
     def element_names(self, indices: Sequence[int]) -> list[str]:
         """What the given vector elements stand for."""
         names = [*self.signature.numeric, *self.signature.categorical]
@@ -138,10 +154,10 @@ class CategoryEncoder:
         return found.selectExpr(*map(quote, keep), _NUMBERS, *arrays)
 
     def substitute(self, found: DataFrame, name: str) -> DataFrame:
-        """Encode one category of looked-up rows anew, from their non-null text column ``name``."""
+        """Encode one category of looked-up rows anew, from their column ``name``."""
         position = self.signature.categorical.index(name)
         slot = self.signature.slots[position]
-        rows = found.withColumn(slot, column(name))
+        rows = found.withColumn(slot, self.signature.level(name))
         if slot not in self.vocabularies:
             rows = self.targets.look_up(rows, skip=[other for other in self.signature.slots if other != slot])
         elements = (sql if at == position else f"{_CATEGORIES}[{at}]" for at, sql in enumerate(self._elements(None)))
@@ -149,11 +165,8 @@ class CategoryEncoder:
 
     def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Replace what ``look_up`` added by the vector. Fit ``out_of_fold``, so that no row sees its label."""
-        first = len(self.signature.numeric)
-        n_codes = {first + self.signature.slots.index(slot): len(few) + 1 for slot, few in self.vocabularies.items()}
         values = F.concat(_NUMBERS, _OUT_OF_FOLD_CATEGORIES if out_of_fold else _CATEGORIES)
-        assembled = found.select("*", _as_vector(values, VECTOR, self.width, n_codes))
-        return assembled.drop(_NUMBERS, _CATEGORIES, _OUT_OF_FOLD_CATEGORIES)
+        return found.withColumn(VECTOR, values).drop(_NUMBERS, _CATEGORIES, _OUT_OF_FOLD_CATEGORIES)
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""
@@ -183,6 +196,7 @@ class IndicatorEncoder:
 
     signature: Signature
     levels: Levels
+    coded_elements = ()
 
     @classmethod
     def fit(cls, signature: Signature, rows: DataFrame) -> IndicatorEncoder:
@@ -213,7 +227,7 @@ class IndicatorEncoder:
         codes, indicators = ([f"{slot}_{kind}" for slot in sizes] for kind in ("code", "indicators"))
         coded = self.levels.add_codes(self.signature.pack(rows, keep, fill_categories=False)).select(
             *map(quote, keep),
-            _as_vector(F.col(_NUMBERS), _NUMBERS, len(self.signature.numeric), {}),
+            _as_vector(F.col(_NUMBERS), _NUMBERS, len(self.signature.numeric)),
             *(_as_nominal(code, size + 1) for code, size in zip(codes, sizes.values())),
         )
         if sizes:
@@ -223,8 +237,8 @@ class IndicatorEncoder:
         return assembler.transform(coded).drop(_NUMBERS, *codes, *indicators)
 
     def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
-        """The sparse vector is as compact as its parts, so ``look_up`` has already built it."""
-        return found
+        """Spell out the sparse vector that ``look_up`` built."""
+        return found.withColumn(VECTOR, vector_to_array(F.col(VECTOR)))
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""
@@ -248,8 +262,6 @@ def _as_nominal(name: str, n_codes: int) -> Column:
     return F.col(name).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_codes}})
 
 
-def _as_vector(values: Column, name: str, width: int, n_codes: Mapping[int, int]) -> Column:
-    """Turn an array into a vector whose elements at the keys of ``n_codes`` are marked as category codes."""
-    nominal = [{"idx": index, "num_vals": count} for index, count in n_codes.items()]
-    attributes = {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})
-    return array_to_vector(values).alias(name, metadata={"ml_attr": attributes})
+def _as_vector(values: Column, name: str, width: int) -> Column:
+    """Turn an array into a vector whose length MLlib knows without reading a row."""
+    return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": width}})

@@ -1,4 +1,4 @@
-"""Fitting boosted trees with MLlib."""
+"""From labelled rows to a fitted model: encoding, dealing into blocks, and boosting the mean and the variance."""
 
 from __future__ import annotations
 
@@ -7,40 +7,38 @@ import functools
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadvalue.models.features import MAX_BINS, VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
-from leadvalue.models.model import RAW_MEAN, RAW_VARIANCE, TARGET, VARIANCE_VECTOR, LtvModel, with_variance_vector
-from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, Recipe
+from leadvalue.models.boosting import Binning, Task, as_matrix, boost
+from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
+from leadvalue.models.forest import Forest
+from leadvalue.models.model import LtvModel, tree_sum
+from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, SQUARED, Recipe
 from leadvalue.operators.columns import column, quote
 from leadvalue.operators.encoding import FOLDS
 from leadvalue.operators.splits import SPLIT, TRAIN, side
+from leadvalue.session import run_together
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources.schemas import LABEL
 from leadvalue.storage import cut_lineage
 
 ROW_HASH = "_row_hash"
+# Rows of this side decide when boosting stops. Without any, a fold of the training rows does.
+VALIDATION = "validation"
+
 _FOLD = "_fold"
-_HELD_OUT = "_held_out"
-_WEIGHT = "_weight"
-
-# MLlib runs a Spark job per tree level, so tasks should be neither tiny nor too large to cache.
-_FEWEST_CELLS_PER_TASK = 250_000
-_MOST_CELLS_PER_TASK = 25_000_000
-
-# Squared errors are far noisier than labels, so the variance gets fewer, coarser trees than the mean.
-_VARIANCE_TREE_SHARE = 0.25
-_VARIANCE_DEPTH_SHARE = 0.5
-_VARIANCE_LEAF_FACTOR = 5
-# With fewer rows than this, none can be spared to measure the error on.
-_FEWEST_ROWS_TO_HOLD_OUT = 100
+_TARGET = "_target"
+
+# Bin edges are quantiles of this many rows, drawn by their hash.
+_BINNING_ROWS = 10_000
+# Even a small table is dealt into several blocks. The number does not follow the cluster, so neither does the model.
+_USUAL_BLOCKS = 8
+_FEWEST_BLOCK_ROWS = 2_000
+_MOST_BLOCK_CELLS = 25_000_000
 # Keeps the variance positive even if the mean fits every label.
 _LEAST_ERROR_LEVEL = 1e-12
 
-_OUTLIER_SHARE = 0.01
-
 
 class NoTrainingRowsError(ValueError):
     """A model was to be fitted on an empty table."""
@@ -48,18 +46,13 @@ class NoTrainingRowsError(ValueError):
 
 @dataclasses.dataclass(frozen=True)
 class LabelSummary:
-    """The labels of the training rows.
-
-    Attributes:
-        usual_range: The range without the most extreme percent at either end.
-        middle_half: The distance between the quartiles.
-    """
+    """The labels of the training rows; ``middle_half`` is the distance between their quartiles."""
 
     name: str
     n_rows: int
     mean: float
     deviation: float
-    usual_range: tuple[float, float]
+    median: float
     middle_half: float
 
     @classmethod
@@ -68,33 +61,24 @@ class LabelSummary:
         label = column(name).cast("double")
         # Rounding to steps of 1% bounds the number of values; unlike a sketch, it ignores their order.
         rounded = F.coalesce(F.signum(label) * F.exp(F.rint(100 * F.log(F.abs(label))) / 100), label)
-        quantiles = F.percentile(rounded, [_OUTLIER_SHARE, 0.25, 0.75, 1 - _OUTLIER_SHARE])
-        figures = rows.agg(F.count("*"), F.count(label), F.avg(label), F.stddev_pop(label), quantiles)
+        quartiles = F.percentile(rounded, [0.25, 0.5, 0.75])
+        figures = rows.agg(F.count("*"), F.count(label), F.avg(label), F.stddev_pop(label), quartiles)
         n_rows, n_labelled, mean, deviation, cuts = figures.first()
         if not n_rows:
             raise NoTrainingRowsError("There are no rows to train on.")
         if n_labelled < n_rows or not math.isfinite(mean):
             raise ValueError(f"Every training row needs a finite '{name}'.")
-        return cls(name, n_rows, mean, deviation, (cuts[0], cuts[3]), cuts[2] - cuts[1])
+        return cls(name, n_rows, mean, deviation, cuts[1], cuts[2] - cuts[0])
 
     def target(self, recipe: Recipe) -> Column:
-        """The label as a model is fitted to it: around 0, in units of its spread.
-
-        With absolute loss a tree moves a prediction by at most the learning rate, which in dollars would
-        be next to nothing. Extreme labels are then clipped as well. That protects the category encodings
-        and the first tree, which go by means whatever the loss; later trees only see an error's sign.
-        """
-        label, (origin, unit) = column(self.name), self.origin_and_unit(recipe)
-        if recipe.loss == ABSOLUTE:
-            low, high = map(F.lit, self.usual_range)
-            label = F.least(F.greatest(label, low), high)
-        return (label - origin) / unit
+        """The label as a model is fitted to it: around the best constant prediction, in units of its spread."""
+        origin, unit = self.origin_and_unit(recipe)
+        return (column(self.name) - origin) / unit
 
     def origin_and_unit(self, recipe: Recipe) -> tuple[float, float]:
         """What ``target`` subtracts and divides by."""
-        low, high = self.usual_range
-        spread = (self.middle_half or high - low) if recipe.loss == ABSOLUTE else self.deviation
-        return _stable(self.mean), _stable(spread) or 1.0
+        origin, spread = (self.median, self.middle_half) if recipe.loss == ABSOLUTE else (self.mean, self.deviation)
+        return _stable(origin), _stable(spread or self.deviation) or 1.0
 
 
 @dataclasses.dataclass(frozen=True)
@@ -102,12 +86,15 @@ class TrainingSet:
     """Rows that are encoded and stored once, to fit any number of models on and to measure them with.
 
     Attributes:
-        stored: What the encoder's ``look_up`` made of all rows, in an order fixed by a hash of their keys.
+        stored: What the encoder's ``look_up`` made of all rows, in blocks and an order fixed by a hash of their keys.
+        n_validation: The number of rows on the ``VALIDATION`` side.
     """
 
     encoder: Encoder
+    binning: Binning
     stored: DataFrame
     label: LabelSummary
+    n_validation: int
     seed: int
 
     @classmethod
@@ -131,12 +118,18 @@ class TrainingSet:
         if recipe.one_hot and signature.categorical:
             encoder = IndicatorEncoder.fit(signature, training)
         else:
-            encoder = CategoryEncoder.fit(signature, training.withColumn(TARGET, summary.target(recipe)), TARGET, _FOLD)
+            # Under absolute loss a level is encoded by its share of labels above the median, which no outlier sways.
+            target = F.signum(summary.target(recipe)) if recipe.loss == ABSOLUTE else summary.target(recipe)
+            training = training.withColumn(_TARGET, target)
+            encoder = CategoryEncoder.fit(signature, training, _TARGET, _FOLD, recipe.mean_encoded)
 
-        # MLlib samples its bin edges per partition; a fixed layout makes the fit repeatable.
         found = encoder.look_up(rows, [*carried, ROW_HASH, _FOLD], _FOLD)
-        laid_out = found.repartition(_task_count(rows, summary.n_rows * encoder.width), ROW_HASH)
-        return cls(encoder, cut_lineage(laid_out.sortWithinPartitions(ROW_HASH)), summary, settings.seed)
+        in_blocks = found.repartition(_block_count(summary.n_rows, encoder.width, recipe), ROW_HASH)
+        stored = cut_lineage(in_blocks.sortWithinPartitions(ROW_HASH))
+        drawn = side(stored, TRAIN).where(F.pmod(F.xxhash64(ROW_HASH), F.lit(summary.n_rows)) < _BINNING_ROWS)
+        sample = encoder.assemble(drawn, out_of_fold=True).select(VECTOR).toArrow()[VECTOR].combine_chunks()
+        binning = Binning.of(as_matrix(sample), encoder.coded_elements)
+        return cls(encoder, binning, stored, summary, side(stored, VALIDATION).count(), settings.seed)
 
     @functools.cached_property
     def encoded(self) -> DataFrame:
@@ -149,69 +142,51 @@ class TrainingSet:
         return self.encoder.assemble(side(self.stored, TRAIN), out_of_fold=True)
 
     def fit(self, recipe: Recipe) -> LtvModel:
-        """Fit a model."""
-        return self.add_variance(self.fit_mean(recipe))
+        """Fit a model on all training rows."""
+        fits = [functools.partial(fit, recipe) for fit in (self.fit_mean, self._fit_variance)]
+        model, variance = run_together(self.stored.sparkSession, fits)
+        return dataclasses.replace(model, **variance)
 
     def fit_mean(self, recipe: Recipe, weight: Column | None = None) -> LtvModel:
         """Fit the trees behind ``prediction``, optionally with a ``weight`` for each row of ``vectors``."""
-        rows = self.vectors.withColumns({TARGET: self.label.target(recipe), _HELD_OUT: self._is_held_out(recipe)})
-        origin, unit = self.label.origin_and_unit(recipe)
-        estimator = self._estimator(recipe, VECTOR, RAW_MEAN).setMinInfoGain(recipe.min_gain / unit**2)
-        if recipe.stop_below is not None and self._holds_out(recipe):
-            estimator.setParams(validationIndicatorCol=_HELD_OUT, validationTol=recipe.stop_below)
-        else:
-            rows = rows.where(f"NOT {_HELD_OUT}")
-        if weight is not None:
-            rows, estimator = rows.withColumn(_WEIGHT, weight), estimator.setWeightCol(_WEIGHT)
-        return LtvModel(recipe, self.encoder, origin, unit, estimator.fit(rows))
+        rows, held_out = self.vectors, F.col(_FOLD) == 0
+        if self.n_validation:
+            rows = rows.unionByName(self.encoder.assemble(side(self.stored, VALIDATION)))
+            held_out = F.col(SPLIT) == VALIDATION
+        weight = F.when(F.col(SPLIT) == TRAIN, 1 if weight is None else weight).otherwise(0)
+        _, trees = self._boost_label(rows, recipe, weight, held_out)
+        return LtvModel(recipe, self.encoder, self.label.origin_and_unit(recipe)[0], trees)
 
     def add_variance(self, model: LtvModel) -> LtvModel:
-        """If the model's loss calls for it, fit further trees to its squared errors.
+        """Complete a model from ``fit_mean`` with variance trees, if its loss calls for them."""
+        return dataclasses.replace(model, **self._fit_variance(model.recipe))
 
-        Errors on rows that the mean was fitted on are too small. They still show where labels scatter
-        more, but the overall level is taken from the fold that was held out.
-        """
-        recipe = model.recipe
+    def _fit_variance(self, recipe: Recipe) -> dict[str, object]:
+        """Fit trees to squared errors. Each row's error is that of a model fitted on the other half of the rows."""
         if recipe.loss != MEAN_VARIANCE:
-            return model
-        is_held_out, squared_error = self._is_held_out(recipe), (self.label.target(recipe) - F.col(RAW_MEAN)) ** 2
-        scored = with_variance_vector(model.mean_trees.transform(self.vectors))
-        errors = cut_lineage(scored.select(VARIANCE_VECTOR, is_held_out.alias(_HELD_OUT), squared_error.alias(TARGET)))
-        means = errors.groupBy(_HELD_OUT).avg(TARGET).collect()
-        level = {held_out: max(_stable(mean), _LEAST_ERROR_LEVEL) for held_out, mean in means}
-        true_level = level.get(True) or level[False]
-        relative = F.col(TARGET) / F.when(F.col(_HELD_OUT), true_level).otherwise(level[False])
-
-        coarser = recipe.replace(
-            trees=math.ceil(recipe.trees * _VARIANCE_TREE_SHARE),
-            depth=math.ceil(recipe.grown_depth * _VARIANCE_DEPTH_SHARE),
-            min_leaf_rows=recipe.min_leaf_rows * _VARIANCE_LEAF_FACTOR,
-        )
-        trees = self._estimator(coarser, VARIANCE_VECTOR, RAW_VARIANCE).fit(errors.withColumn(TARGET, relative))
-        return dataclasses.replace(model, variance_trees=trees, variance_unit=true_level * model.label_unit**2)
-
-    def _holds_out(self, recipe: Recipe) -> bool:
-        wants_to = recipe.loss == MEAN_VARIANCE or recipe.stop_below is not None
-        return wants_to and self.label.n_rows >= _FEWEST_ROWS_TO_HOLD_OUT
-
-    def _is_held_out(self, recipe: Recipe) -> Column:
-        return F.col(_FOLD) == 0 if self._holds_out(recipe) else F.lit(False)
-
-    def _estimator(self, recipe: Recipe, features: str, output: str) -> GBTRegressor:
-        is_absolute = recipe.loss == ABSOLUTE
-        return GBTRegressor(
-            featuresCol=features,
-            labelCol=TARGET,
-            predictionCol=output,
-            lossType="absolute" if is_absolute else "squared",
-            maxIter=recipe.trees,
-            maxDepth=recipe.grown_depth,
-            # MLlib's squared-loss trees fit twice the residual.
-            stepSize=recipe.learning_rate if is_absolute else recipe.learning_rate / 2,
-            minInstancesPerNode=recipe.min_leaf_rows,
-            maxBins=MAX_BINS,
-            seed=self.seed,
-        )
+            return {}
+
+        def errors_of(half: int) -> DataFrame:
+            is_own = F.shiftright(ROW_HASH, 32).bitwiseAND(1) == half
+            trees, _ = self._boost_label(self.vectors, recipe, F.lit(1), is_own)
+            error = column(self.label.name) - self.label.origin_and_unit(recipe)[0] - tree_sum(self.vectors, trees)
+            return self.vectors.where(is_own).select(ROW_HASH, _FOLD, VECTOR, (error**2).alias(_TARGET))
+
+        first, second = run_together(self.stored.sparkSession, [functools.partial(errors_of, half) for half in (0, 1)])
+        n_blocks = _block_count(self.label.n_rows, self.encoder.width, recipe)
+        errors = cut_lineage(first.union(second).repartition(n_blocks, ROW_HASH).sortWithinPartitions(ROW_HASH))
+        level = max(_stable(errors.agg(F.avg(_TARGET)).first()[0]), _LEAST_ERROR_LEVEL)
+        task = Task(F.col(VECTOR), F.col(_TARGET) / level - 1, F.lit(1), F.col(_FOLD) == 0)
+        coarser = recipe.replace(loss=SQUARED, depth=recipe.variance_depth, min_leaf_rows=recipe.variance_leaf_rows)
+        _, trees = boost(errors, task, self.binning, coarser.replace(min_gain=0), self.seed)
+        return {"variance_trees": trees, "variance_unit": level}
+
+    def _boost_label(self, rows: DataFrame, recipe: Recipe, weight: Column, held_out: Column) -> list[Forest]:
+        """``boost`` on the label; the trees come back in its own unit."""
+        _, unit = self.label.origin_and_unit(recipe)
+        task = Task(F.col(VECTOR), self.label.target(recipe), weight, held_out)
+        forests = boost(rows, task, self.binning, recipe.replace(min_gain=recipe.min_gain / unit**2), self.seed)
+        return [dataclasses.replace(forest, value=forest.value * unit) for forest in forests]
 
 
 def _stable(figure: float) -> float:
@@ -219,6 +194,6 @@ def _stable(figure: float) -> float:
     return float(f"{figure:.7g}")
 
 
-def _task_count(rows: DataFrame, cells: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), cores), math.ceil(cells / _MOST_CELLS_PER_TASK))
+def _block_count(n_rows: int, width: int, recipe: Recipe) -> int:
+    needed = math.ceil(n_rows / min(recipe.block_rows, _MOST_BLOCK_CELLS / width))
+    return max(needed, min(n_rows // _FEWEST_BLOCK_ROWS, _USUAL_BLOCKS))

@@ -2,58 +2,53 @@
 
 from __future__ import annotations
 
-import functools
+import dataclasses
 import itertools
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue import storage
 from leadvalue.models.attribution import VALUES, Attributions
-from leadvalue.models.ensemble import Ensemble
+from leadvalue.models.boosting import as_matrix
+from leadvalue.models.ensemble import explain_rows
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
+from leadvalue.models.forest import Forest
 from leadvalue.models.recipe import Recipe
 from leadvalue.operators.columns import column, quote, text_array
-from leadvalue.session import run_together
+from leadvalue.session import make_importable
 
 PREDICTION = "prediction"
 VARIANCE = "variance"
 
-# Working columns of the two MLlib models.
-TARGET = "_target"
-RAW_MEAN = "_raw_mean"
-VARIANCE_VECTOR = "_variance_vector"
-RAW_VARIANCE = "_raw_variance"
-
 # Boosted sums can dip below zero, so no row gets less than this share of the mean variance.
 _VARIANCE_FLOOR = 0.05
 _DESCRIPTION_FILE = "model.json"
 _ENCODERS = {encoder.__name__: encoder for encoder in (CategoryEncoder, IndicatorEncoder)}
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class LtvModel:
     """Boosted trees together with everything that was fitted for their features.
 
     Attributes:
-        mean_trees: Predict ``(label - label_origin) / label_unit``.
-        variance_trees: Predict a row's variance in multiples of ``variance_unit``, if the loss has one.
+        mean_trees: Predict the label less ``label_origin``.
+        variance_trees: Predict by what share a row's variance exceeds ``variance_unit``, if the loss has one.
+        choices: For a category that the business can choose, such as the carrier, its levels in training.
     """
 
     recipe: Recipe
     encoder: Encoder
     label_origin: float
-    label_unit: float
-    mean_trees: GBTRegressionModel
+    mean_trees: Forest
     variance_unit: float | None = None
-    variance_trees: GBTRegressionModel | None = None
+    variance_trees: Forest | None = None
+    choices: Mapping[str, Sequence[str]] = dataclasses.field(default_factory=dict)
 
     @property
     def output_schema(self) -> T.StructType:
@@ -61,6 +56,12 @@ class LtvModel:
         names = [PREDICTION, VARIANCE] if self.variance_trees else [PREDICTION]
         return T.StructType([T.StructField(name, T.DoubleType()) for name in names])
 
+    @property
+    def parameters(self) -> dict[str, object]:
+        """The recipe, and how many trees it came to."""
+        grown = {"trees_grown": len(self.mean_trees), "variance_trees_grown": len(self.variance_trees or ())}
+        return self.recipe.as_dict() | grown
+
     def predict(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Append ``prediction``, and ``variance`` if the model has one; works on a stream as well.
 
@@ -69,15 +70,27 @@ class LtvModel:
         """
         return self.predict_encoded(self.encode(rows, keep))
 
-    def predict_alternatives(self, rows: DataFrame, name: str, levels: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    def predict_alternatives(
+        self, rows: DataFrame, name: str, levels: Sequence[str] | Column, keep: Sequence[str]
+    ) -> DataFrame:
         """Predict each row once per level in place of its own category ``name``, which is returned too.
 
-        The other features are encoded only once, before the rows multiply.
+        The other features are encoded only once, before the rows multiply. ``levels`` may also be an array
+        expression over the ``keep`` columns.
         """
+        self.require_category(name)
+        each = F.explode(levels if isinstance(levels, Column) else F.expr(text_array(levels)))
+        repeated = self.encoder.look_up(rows, keep).withColumn(name, each)
+        return self.predict_encoded(self.encoder.assemble(self.encoder.substitute(repeated, name)))
+
+    def require_category(self, name: str) -> None:
+        """Fail unless ``predict_alternatives`` can vary this feature."""
         if name not in self.encoder.signature.categorical or not isinstance(self.encoder, CategoryEncoder):
             raise ValueError(f"The model does not split on the category '{name}'.")
-        repeated = self.encoder.look_up(rows, keep).withColumn(name, F.explode(F.expr(text_array(levels))))
-        return self.predict_encoded(self.encoder.assemble(self.encoder.substitute(repeated, name)))
+
+    def without_variance(self) -> LtvModel:
+        """The same model, for callers that only need ``prediction``."""
+        return dataclasses.replace(self, variance_unit=None, variance_trees=None)
 
     def encode(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Append the vector of features to all columns, or to those to ``keep``."""
@@ -85,17 +98,29 @@ class LtvModel:
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """Like ``predict``, for rows that have already been through ``encode``."""
-        scored = self.mean_trees.transform(encoded)
-        outputs = {PREDICTION: F.col(RAW_MEAN) * self.label_unit + self.label_origin}
+        outputs = {PREDICTION: tree_sum(encoded, self.mean_trees) + self.label_origin}
         if self.variance_trees:
-            scored = self.variance_trees.transform(with_variance_vector(scored))
-            outputs[VARIANCE] = F.greatest(RAW_VARIANCE, F.lit(_VARIANCE_FLOOR)) * self.variance_unit
-        return scored.withColumns(outputs).drop(VECTOR, RAW_MEAN, VARIANCE_VECTOR, RAW_VARIANCE)
+            relative = 1 + tree_sum(encoded, self.variance_trees)
+            outputs[VARIANCE] = F.greatest(relative, F.lit(_VARIANCE_FLOOR)) * self.variance_unit
+        return encoded.withColumns(outputs).drop(VECTOR)
 
     def rmse_per_tree(self, encoded: DataFrame, label: str) -> list[float]:
-        """The error on encoded, labelled rows after the first tree, the first two, and so on."""
-        targets = encoded.select(VECTOR, ((column(label) - self.label_origin) / self.label_unit).alias(TARGET))
-        return [mse**0.5 * self.label_unit for mse in self.mean_trees.evaluateEachIteration(targets, "squared")]
+        """The error on encoded, labelled rows after the first tree, the first two, and so on; NaN without rows."""
+        make_importable(encoded.sparkSession)
+        shipped = encoded.sparkSession.sparkContext.broadcast(self.mean_trees.checked())
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            forest = shipped.value
+            for batch in batches:
+                target, steps = batch["target"].to_numpy(), forest.leaves(as_matrix(batch["vector"]))
+                predictions = itertools.accumulate(forest.value[leaves] for leaves in steps)
+                errors = [np.sum((target - prediction) ** 2) for prediction in predictions]
+                yield pa.record_batch({"tree": range(len(forest)), "n": [len(batch)] * len(forest), "error": errors})
+
+        targets = encoded.select(F.col(VECTOR).alias("vector"), (column(label) - self.label_origin).alias("target"))
+        totals = targets.mapInArrow(measure, "tree long, n long, error double").groupBy("tree")
+        found = dict(totals.agg(F.sqrt(F.sum("error") / F.sum("n"))).collect())
+        return [found.get(tree, np.nan) for tree in range(len(self.mean_trees))]
 
     def explain_encoded(
         self, encoded: DataFrame, keep: Sequence[str] = (), at_least: int | None = None
@@ -107,35 +132,34 @@ class LtvModel:
             at_least: Leave out elements that no tree uses, which all get 0, as long as this many remain.
                 That keeps the result narrow for vectors with thousands of indicators.
         """
-        ensemble = self.ensemble
-        used = {int(name) for name in ensemble.features}
+        used = set(self.mean_trees.feature[~self.mean_trees.is_leaf].tolist())
         unused = (index for index in range(self.encoder.width) if index not in used)
         chosen = [*used, *itertools.islice(unused, None if at_least is None else max(at_least - len(used), 0))]
         names, indices = map(list, zip(*sorted(zip(self.encoder.element_names(chosen), chosen))))
 
-        sliced = VectorSlicer(inputCol=VECTOR, outputCol=VALUES, indices=indices).transform(encoded)
-        values = sliced.select(*map(quote, keep), vector_to_array(F.col(VALUES)).alias(VALUES))
-        return Attributions(ensemble.explain(values, [str(index) for index in indices], packed_in=VALUES), names)
+        vectors = encoded.select(*map(quote, keep), VECTOR)
+        explained = explain_rows(vectors, self.mean_trees, self.label_origin, lambda rows: as_matrix(rows[VECTOR]), indices)
+        values = F.expr(f"transform(array({', '.join(map(str, indices))}), index -> {VECTOR}[index])")
+        return Attributions(explained.withColumn(VECTOR, values).withColumnRenamed(VECTOR, VALUES), names)
 
     def save(self, path: str) -> None:
         """Save the trees, the fitted encodings and the input and output schema to a new folder."""
-        spark = SparkSession.active()
-        parts = {"mean": self.mean_trees.save}
-        if self.variance_trees:
-            parts["variance"] = self.variance_trees.save
+        spark, signature = SparkSession.active(), self.encoder.signature
+        forests = [name for name in ("mean_trees", "variance_trees") if getattr(self, name)]
+        for name in forests:
+            storage.write_bytes(spark, storage.join_path(path, f"{name}.npz"), getattr(self, name).to_bytes())
         if self.encoder.table is not None:
-            parts["levels"] = self.encoder.table.write.parquet
-        run_together(spark, [functools.partial(save, storage.join_path(path, name)) for name, save in parts.items()])
+            self.encoder.table.write.parquet(storage.join_path(path, "levels"))
 
-        signature = self.encoder.signature
         description = {
             "input_schema": signature.schema.jsonValue(),
             "output_schema": self.output_schema.jsonValue(),
             "categorical": signature.categorical,
             "recipe": self.recipe.as_dict(),
             "encoder": {"kind": type(self.encoder).__name__, "state": self.encoder.state()},
-            "units": {name: getattr(self, name) for name in ("label_origin", "label_unit", "variance_unit")},
-            "parts": list(parts),
+            "fitted": {name: getattr(self, name) for name in ("label_origin", "variance_unit", "choices")},
+            "forests": forests,
+            "has_levels": self.encoder.table is not None,
         }
         storage.write_text(spark, storage.join_path(path, _DESCRIPTION_FILE), json.dumps(description, indent=2))
         storage.mark_complete(spark, path)
@@ -146,25 +170,23 @@ class LtvModel:
         if not storage.is_complete(spark, path):
             raise FileNotFoundError(f"There is no complete model at {path}.")
         description = json.loads(storage.read_text(spark, storage.join_path(path, _DESCRIPTION_FILE)))
-        loaders = {"mean": GBTRegressionModel.load, "variance": GBTRegressionModel.load, "levels": spark.read.parquet}
-        reads = [functools.partial(loaders[name], storage.join_path(path, name)) for name in description["parts"]]
-        parts = dict(zip(description["parts"], run_together(spark, reads)))
+        files = {name: storage.join_path(path, f"{name}.npz") for name in description["forests"]}
+        forests = {name: Forest.from_bytes(storage.read_bytes(spark, file)) for name, file in files.items()}
+        levels = spark.read.parquet(storage.join_path(path, "levels")) if description["has_levels"] else None
 
         recipe = Recipe(**description["recipe"])
         schema = T.StructType.fromJson(description["input_schema"])
         signature = Signature(schema, description["categorical"], recipe.numeric_fill)
-        kind, state = description["encoder"]["kind"], description["encoder"]["state"]
-        encoder = _ENCODERS[kind].restore(signature, state, parts.get("levels"))
-        return cls(
-            recipe, encoder, mean_trees=parts["mean"], variance_trees=parts.get("variance"), **description["units"]
-        )
+        encoder = _ENCODERS[description["encoder"]["kind"]].restore(signature, description["encoder"]["state"], levels)
+        return cls(recipe, encoder, **forests, **description["fitted"])
+
 
-    @functools.cached_property
-    def ensemble(self) -> Ensemble:
-        """The trees behind ``prediction`` as data, in the label's unit, with features named by index."""
-        return Ensemble.from_mllib(self.mean_trees, self.label_unit, self.label_origin)
+def tree_sum(encoded: DataFrame, forest: Forest) -> Column:
+    """What a forest predicts for the vector of each encoded row, computed per Arrow batch."""
+    make_importable(encoded.sparkSession)
+    shipped = encoded.sparkSession.sparkContext.broadcast(forest.checked())
 
+    def sum_of_leaves(vectors: pa.Array) -> pa.Array:
+        return pa.array(shipped.value.predict(as_matrix(vectors)))
 
-def with_variance_vector(scored: DataFrame) -> DataFrame:
-    """Extend the vector by the predicted mean, since larger lifetime values tend to scatter more."""
-    return VectorAssembler(inputCols=[VECTOR, RAW_MEAN], outputCol=VARIANCE_VECTOR).transform(scored)
+    return F.arrow_udf(sum_of_leaves, "double")(VECTOR)

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import dataclasses
-import logging
 from typing import Any
 
 from leadvalue.settings import Settings
 
-logger = logging.getLogger(__name__)
-
 SQUARED = "squared"
 ABSOLUTE = "absolute"
 MEAN_VARIANCE = "mean_variance"
@@ -18,21 +15,29 @@ LOSSES = (SQUARED, ABSOLUTE, MEAN_VARIANCE)
 
 @dataclasses.dataclass(frozen=True)
 class Recipe:
-    """How to fit a model.
+    """How to fit a model. The run log records every one of these.
 
     Attributes:
-        trees: The number of trees.
+        trees: The number of trees, unless held-out error stops falling before.
         depth: The most splits on the way from a root to a leaf.
-        learning_rate: The share of the remaining error that each tree after the first corrects.
+        learning_rate: The share of the remaining error that each tree corrects. If all trees together come to less
+            than one whole step, the first tree takes a whole step, so that even a tiny model is of use.
         loss: ``squared`` predicts the mean and ``absolute`` the median. ``mean_variance`` predicts the
             mean and how widely labels scatter around it.
-        max_leaves: The most leaves per tree. MLlib grows whole levels, so this limits the depth.
+        max_leaves: The most leaves per tree.
         min_gain: The least drop in label variance that justifies a split.
-        min_leaf_rows: The fewest training rows in a leaf.
-        stop_below: Hold out a fifth of the training rows, and stop adding trees once one lowers their
-            loss by less than this share.
+        min_leaf_rows: The fewest rows in a leaf, among those that choose the tree's splits.
+        patience: Stop once so many trees in a row have not lowered the held-out error, and drop those trees.
+            With 0, all trees are grown.
+        block_rows: Training rows are dealt into blocks of at most about this size. Each tree takes its splits from
+            one block, in turn, and its leaf values from all.
+        split_share: The share of its block that a tree draws at random to choose its splits.
+        variance_depth: The depth of the variance trees. Squared errors are far noisier than labels.
+        variance_leaf_rows: Their ``min_leaf_rows``.
         numeric_fill: The value that missing numbers take.
-        one_hot: Give each category level an indicator of its own instead of splitting on sets of levels.
+        mean_encoded: A category whose name contains one of these is replaced by the mean label of its level.
+            Trees split any other category into sets of its most frequent levels and the rest.
+        one_hot: Give each level of every category an indicator of its own instead.
     """
 
     trees: int = 500
@@ -42,22 +47,23 @@ class Recipe:
     max_leaves: int | None = None
     min_gain: float = 0.0
     min_leaf_rows: int = 30
-    stop_below: float | None = None
+    patience: int = 10
+    block_rows: int = 250_000
+    split_share: float = 0.7
+    variance_depth: int = 3
+    variance_leaf_rows: int = 150
     numeric_fill: float = -99.0
+    mean_encoded: tuple[str, ...] = ("zip", "city", "county", "fips", "state", "area_code")
     one_hot: bool = False
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"Unknown loss '{self.loss}'; choose from {', '.join(LOSSES)}.")
-        if min(self.trees, self.grown_depth, self.min_leaf_rows) < 1:
+        if min(self.trees, self.depth, self.min_leaf_rows, self.block_rows, (self.max_leaves or 2) - 1) < 1:
             raise ValueError("A model needs at least one tree, one split and one row per leaf.")
-        if not 0 < self.learning_rate <= 1:
-            raise ValueError(f"learning_rate must lie in (0, 1], not {self.learning_rate}.")
-
-    @property
-    def grown_depth(self) -> int:
-        """The depth that both ``depth`` and ``max_leaves`` allow."""
-        return self.depth if self.max_leaves is None else min(self.depth, self.max_leaves.bit_length() - 1)
+        for name in ("learning_rate", "split_share"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must lie in (0, 1], not {getattr(self, name)}.")
 
     def replace(self, **changes: Any) -> Recipe:
         """Return a copy with some parameters changed; unknown names are an error."""
@@ -66,13 +72,9 @@ class Recipe:
             raise ValueError(f"Unknown model parameters: {', '.join(unknown)}.")
         return dataclasses.replace(self, **changes)
 
-    def within_budget(self, settings: Settings) -> Recipe:
-        """Lower the tree count and depth to what ``settings`` allow."""
-        trees, depth = settings.tree_budget or self.trees, settings.depth_budget or self.depth
-        allowed = self.replace(trees=min(self.trees, trees), depth=min(self.depth, depth))
-        if allowed != self:
-            logger.info("The budget allows %d trees of depth %d for %s.", allowed.trees, allowed.depth, self)
-        return allowed
+    def under(self, settings: Settings) -> Recipe:
+        """This recipe with the changes that the user asked for in ``settings.model_params``."""
+        return self.replace(**settings.model_params)
 
     def as_dict(self) -> dict[str, Any]:
         """The parameters by name."""

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.operators.splits import SPLIT
+from leadvalue.settings import DEFAULT_EXPERIMENT
 from leadvalue.storage import join_path
 
 _RUN = pa.schema(
     {
+        "experiment": pa.string(),
         "run_name": pa.string(),
         "logged_at": pa.timestamp("us", tz="UTC"),
         "params": pa.map_(pa.string(), pa.string()),
@@ -40,9 +42,11 @@ class RunLog:
         params: Mapping[str, object],
         metrics: Mapping[str, float | None],
         tags: Mapping[str, object],
+        experiment: str = DEFAULT_EXPERIMENT,
     ) -> str:
         """Record a run and return its ``run_id``."""
         run = {
+            "experiment": experiment,
             "run_name": run_name,
             "logged_at": datetime.datetime.now(datetime.UTC),
             "params": _as_text(params),

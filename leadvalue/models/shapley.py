@@ -1,132 +1,98 @@
-"""Shapley values of one tree for a batch of rows. This runs inside tasks; see ``ensemble``.
+"""Shapley values of a forest for a batch of rows. This runs inside tasks; see ``ensemble``.
 
-The values are the exact path-dependent ones of Lundberg, Erion and Lee (2018): a split on an absent
-feature averages its branches by their row counts. They are computed leaf by leaf. Let ``met[j]`` be 1 if a
-row meets all conditions on feature ``j`` on the way to the leaf, and ``share[j]`` the fraction of rows that
-do. The leaf's weight under a set of present features is then a product of one factor per feature, and for
-such a game the Shapley value is an integral (Owen 1972)::
+The values are the exact path-dependent ones of Lundberg, Erion and Lee (2018): a split on an absent feature averages
+its branches by their row counts. Let ``met[j]`` be 1 if a row meets all conditions on feature ``j`` on the way to a
+leaf, and ``share[j]`` the fraction of rows that do. The leaf's weight under a set of present features is then a
+product of one factor per feature, and for such a game the Shapley value is an integral (Owen 1972)::
 
     (met[i] - share[i]) * integral over t in [0, 1] of the product over j != i of (t * met[j] + (1 - t) * share[j])
 
-The integrand is a polynomial, so Gauss-Legendre quadrature with half as many points as features is exact.
+The integrand is a polynomial, so Gauss-Legendre quadrature with half as many points as levels is exact. As in Linear
+TreeShap (Yu et al. 2022), the product is carried down a tree and its sum over the leaves back up, so each split is
+visited once. There a row is in one of three states: it has already failed the split's feature, or goes left, or right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-
-class Node(NamedTuple):
-    """A node of a regression tree.
-
-    A leaf has only a ``value``. Any other node sends a row to ``left`` if its ``feature`` is at most
-    ``threshold`` or among ``categories``, and otherwise, null included, to ``right``. ``cover`` is the
-    number of rows that reach the node.
-    """
-
-    feature: str | None = None
-    threshold: float | None = None
-    categories: Sequence | None = None
-    left: int | None = None
-    right: int | None = None
-    value: float | None = None
-    cover: float | None = None
-
-
-# The nodes of a tree by their numbers; the root is 0.
-Tree = Mapping[int, Node]
-
-# Points and weights by their number. A function under functools.cache could not be sent with a task.
-_QUADRATURE_RULES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def unpack_trees(nodes: pa.Table) -> Iterator[Tree]:
-    """Yield the trees of a table that is ordered by ``tree`` and ``node``."""
-    _, starts, sizes = np.unique(nodes["tree"], return_index=True, return_counts=True)
-    for start, size in zip(starts, sizes):
-        columns = nodes.slice(start, size).select(["node", *Node._fields]).to_pydict().values()
-        yield {number: Node(*fields) for number, *fields in zip(*columns)}
-
-
-def walk(
-    tree: Tree, features: Mapping[str, pa.Array]
-) -> Iterator[tuple[int, dict[str, np.ndarray], dict[str, float]]]:
-    """Yield every node's number with the ``met`` and ``share`` of each feature on the way to it."""
-    pending = [(0, {}, {})]
-    while pending:
-        number, met, share = pending.pop()
-        yield number, met, share
-        node = tree[number]
-        if node.feature is None:
-            continue
-        name, goes_left = node.feature, _goes_left(node, features[node.feature])
-        for child, goes, fraction in zip((node.left, node.right), (goes_left, ~goes_left), branch_shares(tree, node)):
-            child_met = met | {name: goes & met.get(name, True)}
-            pending.append((child, child_met, share | {name: fraction * share.get(name, 1.0)}))
-
-
-def branch_shares(tree: Tree, node: Node) -> tuple[float, float]:
-    """The fractions of a node's rows that go left and right; halves if no row reaches it."""
-    left, right = tree[node.left].cover or 0, tree[node.right].cover or 0
-    return (left / (left + right), right / (left + right)) if left + right else (0.5, 0.5)
-
-
-def reaches(met: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
-    """Which rows meet all the conditions."""
-    return np.logical_and.reduce([np.ones(n_rows, bool), *met.values()])
-
-
-def count_rows(tree: Tree, features: Mapping[str, pa.Array], n_rows: int) -> list[int]:
-    """How many of the rows reach each node, in the tree's order."""
-    counts = {number: int(reaches(met, n_rows).sum()) for number, met, _ in walk(tree, features)}
-    return [counts[number] for number in tree]
-
-
-def add_tree(
-    tree: Tree, features: Mapping[str, pa.Array], prediction: np.ndarray, attributions: Mapping[str, np.ndarray]
-) -> None:
-    """Add a tree's output to ``prediction``, and its Shapley values to each feature's ``attributions``."""
-    for number, met, share in walk(tree, features):
-        leaf = tree[number]
-        if leaf.feature is None:
-            np.add(prediction, leaf.value, out=prediction, where=reaches(met, len(prediction)))
-            if met:
-                for name, values in zip(met, _leaf_values(leaf.value, list(met.values()), list(share.values()))):
-                    attributions[name] += values
-
-
-def _goes_left(node: Node, values: pa.Array) -> np.ndarray:
-    if node.categories is None:
-        outcome = pc.less_equal(values, node.threshold)
-    else:
-        outcome = pc.is_in(values, pa.array(node.categories).cast(values.type))
-    return outcome.fill_null(False).to_numpy(zero_copy_only=False)
-
-
-def _leaf_values(value: float, met: Sequence[np.ndarray], share: Sequence[float]) -> Iterable[np.ndarray]:
-    """Evaluate the integral for each pattern of ``met`` instead of each row, if there are fewer patterns."""
-    n_patterns, n_rows = 2 ** len(met), len(met[0])
-    if n_patterns >= n_rows:
-        return value * _integrate(np.array(met), np.array(share))
-    bits = (1 << np.arange(len(met))).astype(np.min_scalar_type(n_patterns))
-    pattern_of_row = sum(bit * row_meets for bit, row_meets in zip(bits, met)).astype(np.intp)
-    by_pattern = value * _integrate((bits[:, None] & np.arange(n_patterns)) > 0, np.array(share))
-    return (values.take(pattern_of_row) for values in by_pattern)
-
 
-def _integrate(met: np.ndarray, share: np.ndarray) -> np.ndarray:
-    n_points = (len(share) + 1) // 2
-    if n_points not in _QUADRATURE_RULES:
-        _QUADRATURE_RULES[n_points] = np.polynomial.legendre.leggauss(n_points)
-    gain = met - share[:, None]
-    integral = np.zeros(met.shape)
-    for point, weight in zip(*_QUADRATURE_RULES[n_points]):
-        factors = share[:, None] + gain * ((point + 1) / 2)
-        # A factor is 0 only where the gain is 0 as well, so what is put there does not matter.
-        integral += weight / 2 * factors.prod(axis=0) / np.where(factors > 0, factors, 1.0)
-    return gain * integral
+from leadvalue.models.forest import Forest
+
+
+class Explainer:
+    """What Shapley values need to know about the paths of a forest, worked out once for all rows."""
+
+    def __init__(self, forest: Forest) -> None:
+        self.forest = forest
+        reaching = forest.rows_reaching()[forest.children]
+        total = reaching.sum(axis=1, keepdims=True)
+        self._branch_shares = np.divide(reaching, total, out=np.full(reaching.shape, 0.5), where=total > 0)
+        # For each split: the share of rows that meet the conditions further up on the same feature.
+        self._share_so_far, weight = np.ones((2, len(forest.value)))
+        parent, own_share = np.arange(len(weight)), np.ones(len(weight))
+        for depth, nodes in enumerate(forest.levels()):
+            below = nodes
+            for _ in range(depth):
+                is_same = forest.feature[parent[below]] == forest.feature[nodes]
+                self._share_so_far[nodes] *= np.where(is_same, own_share[below], 1)
+                below = parent[below]
+            children = forest.children[nodes]
+            parent[children], own_share[children] = nodes[:, None], self._branch_shares[nodes]
+            weight[children] = weight[nodes, None] * self._branch_shares[nodes]
+        self.base_value = float((weight * forest.value)[forest.is_leaf].sum())
+
+    def attributions(self, matrix: np.ndarray) -> np.ndarray:
+        """A value for every cell; a row's values add up to its prediction less ``base_value``."""
+        forest, columns = self.forest, np.ascontiguousarray(matrix.T)
+        result = np.zeros(columns.shape)
+        rules = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in set(forest.depths) - {0}}
+        for root, stop, depth in zip(forest.roots, [*forest.roots[1:], len(forest.value)], forest.depths):
+            if depth:
+                self._add_tree(root, *self._tables(slice(root, stop), *rules[depth]), columns, result)
+        return result.T
+
+    def _tables(self, nodes: slice, points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By split, branch and point, and state: the change in the product, and the feature's part of the sum below."""
+        t, so_far = (points + 1) / 2, self._share_so_far[nodes, None, None]
+        branch = self._branch_shares[nodes, :, None]
+        before, after = so_far + t * (1 - so_far), so_far * branch + t * (1 - so_far * branch)
+        factors, parts = np.zeros((2, len(branch), 2, len(t), 3))
+        factors[..., 0] = branch
+        factors[..., 1:] = (so_far * branch * (1 - t) / before)[..., None]
+        parts[..., 1:] = (-1 / (1 - t) - (1 - so_far) / before)[..., None]
+        for side in (0, 1):
+            factors[:, side, :, 1 + side] = (after / before)[:, side]
+            parts[:, side, :, 1 + side] = ((1 - so_far * branch) / after - (1 - so_far) / before)[:, side]
+        children = self.forest.children[nodes]
+        factors *= np.where(self.forest.children[children, 0] == children, self.forest.value[children], 1)[..., None, None]
+        parts *= weights[:, None] / 2
+        return factors.reshape(len(branch), -1, 3), parts.reshape(len(branch), -1, 3).swapaxes(1, 2).copy()
+
+    def _add_tree(self, root: int, factors: np.ndarray, parts: np.ndarray, columns: np.ndarray, result: np.ndarray):
+        forest, n_points = self.forest, factors.shape[1] // 2
+        met_so_far: dict[int, np.ndarray | float] = {}
+
+        def visit(node: int, product: np.ndarray) -> None:
+            """Turn the product at a split, in place, into the sum over its leaves of product times value."""
+            feature = forest.feature[node]
+            if forest.level_set[node] < 0:
+                goes_left = columns[feature] <= forest.threshold[node]
+            else:
+                goes_left = forest.sets[forest.level_set[node]][columns[feature].astype(np.intp)]
+            met, states = met_so_far.get(feature, 1.0), np.empty((3, columns.shape[1]))
+            states[0], states[1] = 1 - met, goes_left
+            states[1] *= met
+            np.subtract(met, states[1], out=states[2])
+
+            below = factors[node - root] @ states
+            branches = below.reshape(2, n_points, -1)
+            branches *= product
+            for side, child in enumerate(forest.children[node].tolist()):
+                if forest.children[child, 0] != child:
+                    met_so_far[feature] = states[1 + side]
+                    visit(child, branches[side])
+            met_so_far[feature] = met
+            result[feature] += np.einsum("sr,sr->r", parts[node - root] @ below, states)
+            np.add(branches[0], branches[1], out=product)
+
+        visit(root, np.ones((n_points, columns.shape[1])))

@@ -115,10 +115,12 @@ class TargetEncoding:
         sizes = {name: summary.size for name, summary in zip(names, columns)}
         return cls(table, sizes, columns[0].n_rows, columns[0].means, smoothing)
 
-    def levels_of(self, names: Sequence[str]) -> dict[str, list[str]]:
-        """Collect the sorted non-null levels of columns whose ``sizes`` show that they have few."""
+    def commonest_levels(self, names: Sequence[str], count: int) -> dict[str, list[str]]:
+        """Collect the ``count`` most frequent non-null levels of some columns, sorted; ties go by level."""
         wanted = {position: name for position, name in enumerate(self.sizes) if name in names}
-        found = self.table.where(F.col("position").isin(list(wanted))).select("position", "level").dropna()
+        place = F.expr(f"row_number() OVER (PARTITION BY position ORDER BY pools[{FOLDS}].n DESC, level)")
+        found = self.table.where(F.col("position").isin(list(wanted))).dropna(subset="level")
+        found = found.withColumn("place", place).where(F.col("place") <= count).select("position", "level")
         levels: dict[str, list[str]] = {name: [] for name in wanted.values()}
         for position, level in sorted(found.collect()):
             levels[wanted[position]].append(level)

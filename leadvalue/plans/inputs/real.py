@@ -26,7 +26,7 @@ from leadvalue.plans.labels.training import build_training_table
 from leadvalue.settings import DEFAULTS, Settings
 from leadvalue.sources import Sources, Workspace
 from leadvalue.sources.schemas import LABEL
-from leadvalue.storage import cut_lineage
+from leadvalue.storage import cut_lineage, store_lookup
 
 ROW_NO = "row_no"
 
@@ -64,7 +64,7 @@ def model_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
     Values stay as they are, unless ``settings.scaling`` asks for them to be filled and scaled.
     """
-    rows = cut_lineage(build_model_input(Sources.from_folder(spark, data_dir, settings), settings))
+    rows = store_lookup(build_model_input(Sources.from_folder(spark, data_dir, settings), settings), SPLIT)
     name = "model_input"
     if settings.scaling:
         rows, name = fill_and_scale(rows, settings.scaling, settings), f"{name}_{settings.scaling}"

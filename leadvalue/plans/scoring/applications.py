@@ -1,4 +1,4 @@
-"""Scoring applications, and deciding whom to call first and which carrier to offer."""
+"""Scoring applications, and deciding whom to call first."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def load_or_fit(
     """Load the model at ``settings.model_path``; without one, fit the real model on stored ``model_input``."""
     if settings.model_path:
         return LtvModel.load(spark, settings.model_path)
-    recipe = recipes.REAL.within_budget(settings)
+    recipe = recipes.REAL.under(settings)
     training = TrainingSet.prepare(side(model_input(), TRAIN), [ROW_NO], recipe, settings)
     return training.fit(recipe) if with_variance else training.fit_mean(recipe)
 
@@ -41,7 +41,7 @@ def deployed_model(features: DataFrame, sources: Sources, settings: Settings) ->
     """Load the model at ``settings.model_path``; without one, first fit and save the real model."""
     spark, path = sources.spark, settings.model_path
     if not path:
-        model = load_or_fit(spark, lambda: _training_rows(features, sources, settings), settings, with_variance=True)
+        model = load_or_fit(spark, lambda: labelled_rows(features, sources, settings), settings, with_variance=True)
         path = save_model(Workspace.for_job(spark, REAL_MODEL, settings), REAL_MODEL, model)
     return LtvModel.load(spark, path)
 
@@ -54,7 +54,7 @@ def score(features: DataFrame, model: LtvModel, settings: Settings, keep: Sequen
 def score_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict a lifetime value and its variance for every application, and tell which have a label yet."""
     sources = Sources.from_folder(spark, data_dir, settings)
-    features = _stored_features(sources, settings)
+    features = stored_features(sources, settings)
     model = deployed_model(features, sources, settings)
     scored = _mark_labelled(score(features, model, settings, ["application_id"]), sources)
     return scored.select("application_id", "has_label", *model.output_schema.names)
@@ -63,8 +63,8 @@ def score_applications(spark: SparkSession, data_dir: str, settings: Settings =
 def prioritize_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the 100 most promising unlabelled applications of each state, for agents to call first."""
     sources = Sources.from_folder(spark, data_dir, settings)
-    features = _stored_features(sources, settings)
-    model = load_or_fit(spark, lambda: _training_rows(features, sources, settings), settings, with_variance=False)
+    features = stored_features(sources, settings)
+    model = load_or_fit(spark, lambda: labelled_rows(features, sources, settings), settings, with_variance=False)
     candidates = _mark_labelled(features, sources).where(~F.col("has_label"))
     scored = cut_lineage(score(candidates, model, settings, ["state", "application_id"]))
     sizes = scored.groupBy("state").agg(F.count("*").alias("n_candidates"))
@@ -75,42 +75,20 @@ def prioritize_applications(spark: SparkSession, data_dir: str, settings: Settin
     return counted.select("state", "rank_no", "n_candidates", "application_id", PREDICTION)
 
 
-def rank_carriers_per_application(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict what each applicant would be worth with every carrier that the model has seen, best first."""
-    sources = Sources.from_folder(spark, data_dir, settings)
-    features = _stored_features(sources, settings)
-    training = _training_rows(features, sources, settings, keep=["carrier"])
-    model = load_or_fit(spark, lambda: training, settings, with_variance=False)
-
-    # Carrier names come from a lookup list of the warehouse, so their number does not grow with the data.
-    carriers = [name for (name,) in training.select("carrier").dropna().distinct().collect()]
-    # Partitioning before the rows multiply lets the ranking do without a shuffle of its own.
-    applicants = unite_columns(features, settings.unite_tokens).repartition("application_id")
-    applicants = applicants.withColumn("own_carrier", F.col("carrier"))
-    best_first = Window.partitionBy("application_id").orderBy(F.desc(PREDICTION), "carrier")
-    return model.predict_alternatives(applicants, "carrier", carriers, ["application_id", "own_carrier"]).select(
-        "application_id",
-        "carrier",
-        F.col("carrier").eqNullSafe(F.col("own_carrier")).alias("is_current"),
-        PREDICTION,
-        F.row_number().over(best_first).alias("rank_no"),
-    )
-
-
 def _mark_labelled(features: DataFrame, sources: Sources) -> DataFrame:
     labelled = build_amounts(sources).dropna().select("application_id").distinct()
-    return look_up(features, labelled, ["application_id"], matched="has_label")
+    return look_up(features, labelled, ["application_id"], matched="has_label", one_to_one=True)
 
 
-def _stored_features(sources: Sources, settings: Settings) -> DataFrame:
+def stored_features(sources: Sources, settings: Settings) -> DataFrame:
     """The feature table without personal data, computed once for both fitting and scoring."""
     unused = [name for name in settings.unwanted_application_columns if name not in ("application_id", "carrier")]
     features = drop_columns(open_feature_table(sources, settings), unused)
     return cut_lineage(features) if settings.rebuild_features else features
 
 
-def _training_rows(features: DataFrame, sources: Sources, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
+def labelled_rows(features: DataFrame, sources: Sources, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
+    """Stored model input from ``stored_features``."""
     table = attach_labels(features, clean_labels(sources.ltv_labels), settings)
     left = [name for name in settings.unwanted_application_columns if name in table.columns]
-    rows = from_training_table(table, settings.replace(unwanted_application_columns=left), keep)
-    return cut_lineage(side(rows, TRAIN))
+    return cut_lineage(from_training_table(table, settings.replace(unwanted_application_columns=left), keep))

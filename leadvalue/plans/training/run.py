@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ class TrainingRun:
     @functools.cached_property
     def scored(self) -> DataFrame:
         """The keys, side, label and model outputs of every row."""
-        return self.model.predict_encoded(self.training.encoded)
+        return cut_lineage(self.model.predict_encoded(self.training.encoded))
 
     def publish(self, *reports: Callable[[], object], median_error: bool = False) -> DataFrame:
         """Save the model, its metrics and further ``reports``, log the run, and return the scored rows."""
@@ -95,8 +95,8 @@ class TrainingRun:
         """Append the parameters that were used and one row of ``metrics`` per side to the run log."""
         figures = metrics_by_name(metrics.collect())
         logger.info("%s: %s", self.name, figures)
-        tags = {"target": self.training.label.name, "user": self.workspace.spark.sparkContext.sparkUser(), **tags}
-        open_run_log(self.workspace).append(self.name, self.model.recipe.as_dict(), figures, tags)
+        name, tags = self.settings.run_name or self.name, {"target": self.training.label.name, **tags}
+        log_run(self.workspace, name, self.model, figures, tags, self.settings)
 
     def save_explanation(self, split: str = TEST, tops: Sequence[int] = (), against_values: bool = False) -> None:
         """Save the features ranked by mean absolute Shapley value on one side.
@@ -107,8 +107,6 @@ class TrainingRun:
         """
         longest = max(tops, default=self.model.encoder.width)
         rows = side(self.training.encoded, split)
-        if self.settings.explained_share < 1:
-            rows = rows.sample(float(self.settings.explained_share), self.settings.seed)
         explained = self.model.explain_encoded(rows, at_least=longest)
         if against_values:
             explained = Attributions(cut_lineage(explained.rows), explained.names)
@@ -123,6 +121,14 @@ def open_run_log(workspace: Workspace) -> RunLog:
     return RunLog(workspace.spark, workspace.path(RUN_LOG))
 
 
+def log_run(
+    workspace: Workspace, name: str, model: LtvModel, metrics: Mapping, tags: Mapping, settings: Settings
+) -> None:
+    """Log a run under the experiment of ``settings``, with the user's own tags on top of the job's."""
+    tags = {"user": workspace.spark.sparkContext.sparkUser(), **tags, **settings.tags}
+    open_run_log(workspace).append(name, model.parameters, metrics, tags, settings.experiment)
+
+
 def save_model(workspace: Workspace, name: str, model: LtvModel) -> str:
     """Save a new version of the named model and return its path."""
     path = workspace.new_version(f"{name}/model", "model")

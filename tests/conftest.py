@@ -62,7 +62,7 @@ def saved_features(spark, small_dir, tmp_path_factory) -> Settings:
 
 @pytest.fixture(scope="session")
 def quick_models(saved_features) -> Settings:
-    return saved_features.replace(tree_budget=2, depth_budget=3)
+    return saved_features.replace(model_params={"trees": 2, "depth": 3})
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,7 @@ import random
 import pytest
 
 from leadvalue.models.attribution import Attributions
-from leadvalue.models.ensemble import NODE_TABLE, Ensemble
-from leadvalue.models.shapley import Node
+from leadvalue.models.ensemble import NODE_TABLE, Ensemble, Node
 from leadvalue.session import configured
 from tests.helpers import assert_same_rows, executed_plan, rows_of, table_of
 
@@ -91,6 +90,12 @@ def test_broken_or_incomplete_trees_are_refused(spark):
     assert ensemble.with_covers(rows).base_value == 1.5
 
 
+def test_too_many_nodes_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("leadvalue.models.ensemble.MOST_NODES", 1)
+    with pytest.raises(ValueError, match="more than 1 nodes"):
+        Ensemble.from_table(table_of(spark, [(tree, 0, *Node(value=1.0)) for tree in (0, 1)], NODE_TABLE))
+
+
 def test_attributions_are_ranked_and_binned_by_feature_value(spark):
     records = [([0, 5, 1], [-3, 1, 1]), ([1, 5, 1], [1, -1, 1]), ([10, 5, 1], [2, 1, -1])]
     rows = table_of(spark, records, "feature_values array<double>, attributions array<double>")

@@ -14,7 +14,8 @@ from leadvalue.plans.definitions import sql_definition
 from leadvalue.plans.evaluation import held_out
 from leadvalue.plans.inputs.sales import SALES_FEATURES
 from leadvalue.plans.scoring import applications as scoring
-from leadvalue.plans.training import blended, comparisons, real, sales
+from leadvalue.plans.scoring import leads, routing
+from leadvalue.plans.training import blended, comparisons, experiments, real, sales, searches
 from leadvalue.plans.training.run import open_run_log
 from leadvalue.sources import Workspace
 from tests.helpers import executed_plan, open_tables
@@ -53,6 +54,18 @@ def scores(run):
     return run(scoring.score_applications).set_index("application_id")
 
 
+@pytest.fixture(scope="module")
+def carrier_model(run, workspace):
+    """Settings that name a saved carrier model, and under which the labels cannot be read."""
+    assert_beats_the_mean(run(routing.train_carrier_model))
+    return {"model_path": workspace.current_version("carrier_model/model"), "table_paths": {"ltv_labels": "none.csv"}}
+
+
+@pytest.fixture(scope="module")
+def offers(run, carrier_model):
+    return run(routing.rank_carriers_per_application, **carrier_model)
+
+
 def assert_beats_the_mean(scored):
     train, test = (scored[scored.split == split] for split in SIDES)
     assert np.isfinite(scored.prediction).all()
@@ -73,7 +86,8 @@ def test_a_training_job_beats_the_mean_and_records_its_run(run, defined, workspa
 
     (logged,), test = logged_runs(workspace, name), scored[scored.split == "test"]
     assert logged.metrics["mae_test"] == pytest.approx((test.ltv - test.prediction).abs().mean())
-    assert logged.params["trees"] == "2" and logged.tags["model"] == workspace.current_version(f"{name}/model")
+    assert logged.params["trees"] == "2" and logged.params["trees_grown"] in ("1", "2")
+    assert logged.tags["model"] == workspace.current_version(f"{name}/model")
     if name in EXACT_TEST_PERCENT:
         assert len(test) == math.ceil(len(scored) * EXACT_TEST_PERCENT[name] / 100)
     description = json.loads(Path(logged.tags["model"], "model.json").read_text())
@@ -117,8 +131,45 @@ def test_call_lists_are_cut_to_length_before_their_shuffle(spark, small_dir, qui
     assert re.search("WindowGroupLimit.*Partial", executed_plan(listed))
 
 
-def test_every_application_gets_every_carrier_ranked(run, scores):
-    offers = run(scoring.rank_carriers_per_application)
+def test_a_blended_model_scores_applications_as_it_was_trained(run, defined, workspace):
+    deep = {"trees": 2, "depth": 11, "learning_rate": 0.6, "min_leaf_rows": 3, "patience": 0}
+    trained = run(blended.train_blended_model, model_params=deep, run_name="deep").query("origin == 'real'")
+    scored = run(scoring.score_applications, model_path=workspace.current_version("blended_model/model"))
+    both = trained.merge(defined("training_table"), left_on="row_id", right_on="post_raw_row_no").merge(
+        scored, on="application_id", suffixes=("", "_scored")
+    )
+    assert both.zip.str.startswith("0").any() and (both.zip == "NONE").any()
+    assert (both.prediction == both.prediction_scored).all()
+
+
+def test_routes_come_from_the_saved_model_alone(run, offers, carrier_model, real_model, workspace):
+    routes = run(routing.route_applications, **carrier_model).set_index("application_id").sort_index()
+    best, own = (offers[pick].set_index("application_id").sort_index() for pick in (offers.rank_no == 1, offers.is_current))
+    assert routes.best_carrier.equals(best.carrier) and routes.best_prediction.equals(best.prediction)
+    assert routes.current_prediction[own.index].equals(own.prediction) and (routes.gain[own.index] >= 0).all()
+    assert np.isfinite(routes.gain).all() and set(routes.n_candidates) == {offers.carrier.nunique()}
+    assert workspace.load("routes").count() == len(routes)
+    with pytest.raises(ValueError, match="carrier"):
+        run(routing.route_applications, model_path=real_model.path)
+
+
+def test_every_medicare_lead_is_scored_from_its_own_features(run, small_dir, defined, workspace):
+    scored = run(leads.score_leads)
+    expected = open_tables(small_dir).sql("SELECT DISTINCT leadid FROM leads WHERE product = 'MEDICARE'").df().leadid
+    assert sorted(scored.leadid) == sorted(expected) and np.isfinite(scored.prediction).all()
+    assert scored.has_applied.equals(scored.leadid.isin(defined("application_extract").lead_id.dropna()))
+    description = json.loads(Path(workspace.current_version("lead_model/model"), "model.json").read_text())
+    assert len(description["input_schema"]["fields"]) == 32
+
+
+def test_runs_are_ranked_within_their_experiment_and_keep_their_tags(run):
+    runs = run(experiments.track_experiments, tags={"user": "someone"}).query("experiment != 'default'")
+    runs = runs.sort_values(["experiment", "rmse_test"])
+    assert list(zip(runs.experiment, runs.rank_no)) == [("blended", 1), ("real", 1), ("real", 2)]
+    assert set(runs.user_tag) == {"someone"} and list(runs.description_tag.notna()) == [True, False, False]
+
+
+def test_every_application_gets_every_carrier_ranked(offers, scores):
     offers = offers.sort_values(["application_id", "prediction", "carrier"], ascending=[True, False, True])
     by_application = offers.groupby("application_id")
     assert len(offers) == len(scores) * offers.carrier.nunique()
@@ -135,19 +186,30 @@ def test_the_best_predicted_leads_are_worth_the_most(run, real_model):
 def test_predicted_scatter_is_close_to_observed_scatter(run, real_model):
     parts = run(held_out.variance_calibration, model_path=real_model.path)
     assert parts.predicted_rmse.mean() == pytest.approx(parts.observed_rmse.mean(), rel=0.2)
+    surest, least_sure = (parts[parts.part_no == number].iloc[0] for number in (1, 5))
+    assert least_sure.predicted_rmse > 1.2 * surest.predicted_rmse
+    assert least_sure.observed_rmse > 1.2 * surest.observed_rmse
 
 
-def test_the_search_tests_only_its_winner(run, workspace):
-    trials = run(blended.tune_blended_model)
+def test_blended_models_beat_the_mean_at_full_size_even_on_few_rows(spark, tiny_dir):
+    assert all(row.rmse < row.baseline_rmse for row in comparisons.compare_training_sources(spark, tiny_dir).collect())
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(searches.tune_blended_model, "tuned_model"), (searches.tune_real_model, "tuned_real_model")]
+)
+def test_the_search_tests_only_its_winner(run, workspace, job, name):
+    trials = run(job, search={"trees": (1, 2), "depth": (2, 3)})
+    assert trials.loss.nunique() == 2
     best = trials.loc[trials.validation_rmse.idxmin()]
     assert len(trials.groupby(["trees", "depth", "learning_rate", "loss"])) == 10
     assert list(trials.trial[trials.is_best]) == list(trials.trial[trials.test_rmse.notna()]) == [best.trial]
     assert best.validation_rmse < best.baseline_rmse
-    assert len(logged_runs(workspace, "tuned_model")) == 10 and workspace.has("tuned_model/model")
+    assert len(logged_runs(workspace, name)) == 10 and workspace.has(f"{name}/model")
 
 
 def test_the_curve_is_measured_on_the_latest_real_training_rows(run, defined):
-    curve = run(blended.validation_curve, tree_budget=4)
+    curve = run(blended.validation_curve, model_params={"trees": 4, "depth": 3})
     train = defined("blended_training_set").query("split == 'train' and ltv.notna()")
     real_rows = train[train.origin == "real"]
     validation = real_rows.nlargest(math.ceil(len(real_rows) / 5), "row_id")
@@ -174,10 +236,10 @@ def test_every_variant_of_a_comparison_is_useful_and_logged(run, workspace, job,
 
 
 def test_noise_outweighs_ignorance_when_rows_are_plenty(run, defined):
-    leads = run(blended.knowledge_uncertainty)
-    assert len(leads) == len(defined("label_table"))
-    assert_beats_the_mean(leads)
-    assert leads.knowledge_share.between(0, 1, inclusive="neither").all() and leads.knowledge_share.median() < 0.5
+    rows = run(blended.knowledge_uncertainty)
+    assert len(rows) == len(defined("label_table"))
+    assert_beats_the_mean(rows)
+    assert rows.knowledge_share.between(0, 1, inclusive="neither").all() and rows.knowledge_share.median() < 0.5
 
 
 def test_every_sale_s_prediction_is_explained(run):

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from leadvalue import Settings
-from leadvalue.models import evaluation
+from leadvalue.models import boosting, evaluation
 from leadvalue.models.fitting import NoTrainingRowsError, TrainingSet
 from leadvalue.models.model import LtvModel
-from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, Recipe
+from leadvalue.models.recipe import ABSOLUTE, LOSSES, MEAN_VARIANCE, Recipe
 from leadvalue.models.run_log import RunLog
 from leadvalue.models.tuning import SearchSpace
 from leadvalue.models.uncertainty import Posterior
@@ -119,7 +120,39 @@ def test_the_error_curve_ends_at_the_error_of_the_model(training, model):
 
 
 def test_boosting_can_stop_once_held_out_rows_gain_nothing(training):
-    assert 1 <= training.fit(RECIPE.replace(trees=200, stop_below=0.001)).mean_trees.getNumTrees < 20
+    assert 1 <= len(training.fit(RECIPE.replace(trees=200)).mean_trees) < 20
+
+
+def test_many_small_steps_gain_far_more_than_the_first_tree(training):
+    model = training.fit(Recipe(trees=300, depth=12, learning_rate=0.01))
+    curve = model.rmse_per_tree(side(training.encoded, TEST), "ltv")
+    assert len(curve) > 200 and curve[-1] < 0.5 * curve[0]
+
+
+@pytest.mark.parametrize("loss", LOSSES)
+def test_every_training_row_counts_in_every_tree(training, loss):
+    trees = training.fit_mean(RECIPE.replace(loss=loss, trees=2)).mean_trees
+    assert set(trees.rows_reaching()[trees.roots]) == {training.label.n_rows}
+
+
+def test_a_leaf_s_value_is_the_mean_label_of_its_rows_in_all_blocks(leads):
+    training = TrainingSet.prepare(leads, ["id"], RECIPE.replace(block_rows=500))
+    model = training.fit(RECIPE.replace(trees=1, learning_rate=1))
+    leaves = model.predict_encoded(training.vectors).groupBy("prediction").avg("ltv").collect()
+    assert len(leaves) > 4 and all(value == pytest.approx(mean, rel=1e-6) for value, mean in leaves)
+
+
+def test_losing_the_cached_blocks_changes_nothing(spark, training, monkeypatch):
+    expected, broadcast = training.fit(RECIPE).mean_trees, spark.sparkContext.broadcast
+
+    def lose_caches(value):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lose_caches)
+    monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 2)
+    assert np.array_equal(training.fit(RECIPE).mean_trees.value, expected.value)
 
 
 def test_absolute_loss_resists_extreme_labels(leads):
@@ -129,8 +162,8 @@ def test_absolute_loss_resists_extreme_labels(leads):
 
 
 def test_trees_keep_to_their_budget_of_leaves(training):
-    trees = training.fit(RECIPE.replace(trees=2, depth=10, max_leaves=5)).ensemble.trees
-    assert all(2 <= sum(node.feature is None for node in tree.values()) <= 5 for tree in trees)
+    trees = training.fit(RECIPE.replace(trees=2, depth=10, max_leaves=5)).mean_trees
+    assert np.add.reduceat(trees.is_leaf, trees.roots).tolist() == [5, 5]
 
 
 def test_models_disagree_most_where_rows_are_few(spark):
@@ -158,9 +191,11 @@ def test_bad_parameters_are_rejected(change):
         RECIPE.replace(**change)
 
 
-def test_budgets_only_ever_shrink_a_model():
-    assert Recipe(trees=500, depth=3).within_budget(Settings(tree_budget=20)) == Recipe(trees=20, depth=3)
-    assert Recipe().within_budget(Settings(tree_budget=0, depth_budget=0)) == Recipe()
+def test_a_recipe_changes_only_as_the_user_asks():
+    assert Recipe().under(Settings()) == Recipe() and SearchSpace().under(Settings()) == SearchSpace()
+    assert Recipe(depth=3).under(Settings(model_params={"trees": 20})) == Recipe(trees=20, depth=3)
+    with pytest.raises(ValueError, match="Unknown search settings: rate"):
+        SearchSpace().under(Settings(search={"rate": [0.1]}))
 
 
 def test_a_search_draws_different_candidates_from_its_ranges():
