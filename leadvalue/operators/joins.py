@@ -1,7 +1,7 @@
 """Joins against tables with one row per key.
 
 A code list or a fitted vocabulary is broadcast once the size of its files has been checked. Every other
-join is planned by Spark and, in case it is shuffled, carries a salt as an extra key. That does two things.
+join is planned by Spark. If a key can hold many rows, the join carries a salt as an extra key, which does two things.
 
 * Rows with a null key match nothing, so the salt scatters them instead of sending them to one task.
 * An aggregated lookup table no longer counts as partitioned by the join keys. Both sides then get a
@@ -10,7 +10,7 @@ join is planned by Spark and, in case it is shuffled, carries a salt as an extra
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from leadvalue.operators.columns import quote
 from leadvalue.operators.sizing import fits_broadcast
 
+PREFILTER_BUCKETS = 2**21
+
 # Key columns that both sides name alike, or the left side's mapped to the right side's.
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -32,6 +34,7 @@ def look_up(
     scatter_by: str | None = None,
     matched: str | None = None,
     nulls_match: bool = False,
+    one_to_one: bool = False,
 ) -> DataFrame:
     """Append the columns of the ``table`` row that each row's keys point to.
 
@@ -44,6 +47,7 @@ def look_up(
         scatter_by: An id column of ``rows`` by which those with a null key are spread over the tasks.
         matched: Name of an extra boolean column that tells whether there was a match.
         nulls_match: Treat null as a key like any other.
+        one_to_one: ``rows`` have one row per key as well, so no key can be hot and the join needs no salt.
     """
     pairs = _pairs(on)
     taken = {name.lower() for name in [*rows.columns, *pairs.values()]}
@@ -53,7 +57,7 @@ def look_up(
     other_side, condition = table.selectExpr(*_renamed_keys(pairs), *payload), _keys_equal(pairs, nulls_match)
     if usually_small and fits_broadcast(table):
         other_side = F.broadcast(other_side)
-    else:
+    elif not one_to_one:
         condition += f" AND {_salts_equal(pairs, None if nulls_match else scatter_by)}"
     joined = rows.join(other_side, F.expr(condition), how).drop(*_private_keys(pairs).values())
     return joined.withColumn(matched, F.isnotnull(quote(matched))) if matched else joined
@@ -61,30 +65,34 @@ def look_up(
 
 def keep_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose keys occur in ``other``; null matches nothing."""
-    return _filter_by(rows, other, _pairs(on), "left_semi", nulls_match=False)
+    pairs = _pairs(on)
+    condition = f"{_keys_equal(pairs, nulls_match=False)} AND {_salts_equal(pairs, None)}"
+    return rows.join(other.selectExpr(*_renamed_keys(pairs)).distinct(), F.expr(condition), "left_semi")
 
 
 def drop_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
-    """Drop the rows whose keys occur in ``other``; null is a key like any other."""
-    return _filter_by(rows, other, _pairs(on), "left_anti", nulls_match=True)
+    """Drop the rows whose keys occur in ``other``; null is a key like any other. Neither side has hot keys."""
+    pairs = _pairs(on)
+    return rows.join(other.selectExpr(*_renamed_keys(pairs)), F.expr(_keys_equal(pairs, nulls_match=True)), "left_anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """Cut a large table down to the keys of the stored table ``wanted`` as it is scanned.
+    """Cut a large table down to about the keys of the stored or cached table ``wanted`` as it is scanned.
 
-    This only saves work for a later join on those keys. If ``wanted`` is too large to broadcast, filtering
-    would cost a shuffle of its own, so ``rows`` are returned whole.
+    This only saves work for a later join on those keys. What is broadcast is the set of hash buckets that hold a
+    wanted key, of which there are ``PREFILTER_BUCKETS`` at most; the more of them are hit, the more other rows pass.
     """
-    if fits_broadcast(rows) or not fits_broadcast(wanted):
+    if fits_broadcast(rows):
         return rows
-    pairs = _pairs(on)
-    keys = F.broadcast(wanted.selectExpr(*_renamed_keys(pairs)))
-    return rows.join(keys, F.expr(_keys_equal(pairs, nulls_match=False)), "left_semi")
 
+    def bucket(names: Iterable[str]) -> str:
+        return f"pmod(xxhash64({', '.join(f'string({quote(name)})' for name in names)}), {PREFILTER_BUCKETS})"
 
-def _filter_by(rows: DataFrame, other: DataFrame, pairs: Mapping[str, str], how: str, nulls_match: bool) -> DataFrame:
-    condition = f"{_keys_equal(pairs, nulls_match)} AND {_salts_equal(pairs, None)}"
-    return rows.join(other.selectExpr(*_renamed_keys(pairs)).distinct(), F.expr(condition), how)
+    pairs = _pairs(on)
+    buckets = wanted.selectExpr(f"{bucket(pairs.values())} AS _wanted_bucket")
+    if wanted.count() > PREFILTER_BUCKETS:
+        buckets = buckets.distinct()
+    return rows.join(F.broadcast(buckets), F.expr(f"{bucket(pairs)} = _wanted_bucket"), "left_semi")
 
 
 def _pairs(on: Keys) -> Mapping[str, str]:

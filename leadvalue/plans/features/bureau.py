@@ -9,7 +9,7 @@ from leadvalue.functions.numbers import parse_decimal
 from leadvalue.functions.text import zip5
 from leadvalue.operators.collapse import first_non_null
 from leadvalue.operators.columns import for_each, prefix_columns, select_columns
-from leadvalue.operators.joins import keep_matching
+from leadvalue.operators.joins import keep_matching, prefilter
 from leadvalue.plans.families import BUREAU
 from leadvalue.plans.features.applications import build_application_features
 from leadvalue.settings import DEFAULTS, Settings
@@ -23,6 +23,10 @@ IDENTITY = {"owner_phone": "tu_phone_number", "first_name": "tu_first_name", "la
 # The scores come as a JSON array of [name, version, score] arrays.
 _SCORE_PATHS = {"contact_score": "[0][2]", "credit_score": "[1][2]"}
 
+# The columns of the feed that identify a person, and what is kept about each.
+PERSON = [name.removeprefix(BUREAU) for name in IDENTITY.values()]
+VALUES = ["zip", "city", "state", *_SCORE_PATHS, *BUREAU_MEASURES, "demo_occupation_first"]
+
 
 def fold_names(people: DataFrame) -> DataFrame:
     """Lower-case first and last names; applicants and the bureau capitalize them differently."""
@@ -33,36 +37,43 @@ def extract_scores(events: DataFrame) -> DataFrame:
     """Replace the JSON text ``scores`` by the two scores, each null unless it is a number, quoted or not.
 
     Spark's parser ignores whatever follows a complete value. The text is therefore parsed inside an array
-    that ends in a marker, which is only found in its place if the text was well formed throughout.
+    that ends in a marker, which is only found in its place if the text was well formed throughout. The marker
+    is the text's own hash, so the text cannot supply it.
     """
-    parsed = events.withColumn("scores", F.expr("""try_parse_json('[' || scores || ',"end"]')"""))
-    is_whole = F.try_variant_get("scores", "$[1]", "string") == "end"
+    marked = events.withColumn("_marker", F.xxhash64("scores").cast("string"))
+    parsed = marked.withColumn("scores", F.expr("try_parse_json('[' || scores || ',' || _marker || ']')"))
+    is_whole = F.try_variant_get("scores", "$[1]", "string") == F.col("_marker")
     texts = {name: F.try_variant_get("scores", f"$[0]{path}", "string") for name, path in _SCORE_PATHS.items()}
     numbers = {name: parse_decimal(F.when(F.col("_is_whole"), F.col(name))) for name in _SCORE_PATHS}
-    return parsed.withColumns({"_is_whole": is_whole, **texts}).withColumns(numbers).drop("scores", "_is_whole")
+    scored = parsed.withColumns({"_is_whole": is_whole, **texts}).withColumns(numbers)
+    return scored.drop("scores", "_marker", "_is_whole")
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """Fold the names, extract the scores and cut the ZIPs."""
+    return extract_scores(fold_names(events)).withColumn("zip", zip5(F.col("zip")))
 
 
 def collapse_identities(events: DataFrame) -> DataFrame:
     """The first known value of each score and demographic per person; works on a stream as well."""
-    keys = [name.removeprefix(BUREAU) for name in IDENTITY.values()]
-    scored = extract_scores(fold_names(events)).withColumn("zip", zip5(F.col("zip")))
-    values = ["zip", "city", "state", *_SCORE_PATHS, *BUREAU_MEASURES, "demo_occupation_first"]
-    collapsed = first_non_null(select_columns(scored, [*keys, "bureau_id", *values]), keys, ["bureau_id"])
-    return prefix_columns(collapsed, BUREAU)
+    cleaned = select_columns(clean_events(events), [*PERSON, "bureau_id", *VALUES])
+    return prefix_columns(first_non_null(cleaned, PERSON, ["bureau_id"]), BUREAU)
 
 
 def build_bureau_features(sources: Sources, applications: DataFrame | None = None) -> DataFrame:
     """One row per person known to the bureau, or only per likely applicant among ``applications``.
 
-    A likely applicant's phone, first name and last name each occur in some application, though not
-    necessarily the same one. ``applications`` is read once for each of the three, so pass a saved table.
+    A likely applicant's phone, first name and last name each occur in some application, though not necessarily
+    the same one. The feed is cut down by phone as it is scanned, the three tests run on the keys alone, and only
+    what passes is parsed and collapsed. ``applications`` is read for each test, so pass a saved table.
     """
-    people = collapse_identities(sources.bureau_events)
-    if applications is not None:
-        applicants = fold_names(applications)
-        for applicant_column, bureau_column in IDENTITY.items():
-            people = keep_matching(people, applicants, {bureau_column: applicant_column})
-    return people
+    if applications is None:
+        return collapse_identities(sources.bureau_events)
+    events = fold_names(prefilter(sources.bureau_events, applications, {"phone_number": "owner_phone"}))
+    likely = events.select(*PERSON).distinct()
+    for own, applicants in zip(PERSON, IDENTITY):
+        likely = keep_matching(likely, fold_names(applications), {own: applicants})
+    return collapse_identities(keep_matching(events, likely, PERSON))
 
 
 def bureau_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

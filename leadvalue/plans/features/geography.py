@@ -32,7 +32,7 @@ def build_county_features(sources: Sources) -> DataFrame:
     names = first_non_null(names, ["code"], ["sk"])
     counties = look_up(links, names, {"fips": "code"}, how="inner", usually_small=True)
     towns, counties = first_non_null(towns, ["zcta"], ["zip_code"]), first_non_null(counties, ["zcta"], ["fips_order"])
-    return look_up(towns, counties, ["zcta"], how="inner", usually_small=True)
+    return look_up(towns, counties, ["zcta"], how="inner", usually_small=True, one_to_one=True)
 
 
 def zcta_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

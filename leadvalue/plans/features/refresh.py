@@ -2,8 +2,10 @@
 
 A late call, audit or bureau record may come before the rows that a stored value was taken from, so new
 rows cannot simply be laid over old values. A refresh instead finds the applications that the arrivals
-can affect and rebuilds those from their whole history. While they are few enough to broadcast, the rest
-of the history is filtered out as it is scanned.
+can affect and rebuilds those from their whole history, the rest of which is filtered out as it is scanned.
+
+A row's own time says nothing about when it arrived. A ledger beside the table therefore holds a checksum for each
+range of ids that has been merged, and the arrivals are the rows of the ranges whose checksum has changed since.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.operators.alignment import union_all
-from leadvalue.operators.joins import keep_matching, look_up, prefilter
+from leadvalue.operators.joins import drop_matching, keep_matching, look_up, prefilter
 from leadvalue.plans.families import compact_view
 from leadvalue.plans.features.applications import build_application_features
 from leadvalue.plans.features.audits import TOKEN
@@ -26,6 +28,8 @@ from leadvalue.storage import cut_lineage, store_lookup
 
 _SAME_APPLICATION = ("application_id",)
 _SAME_PERSON = {"owner_phone": "phone_number", "first_name": "first_name", "last_name": "last_name"}
+_IDS = {"applications": "application_id", "call_records": "call_id", "lead_audits": "audit_id", "bureau_events": "bureau_id"}
+_ID_RANGE_BITS = 8
 
 
 def divide_at(sources: Sources, day: datetime.date) -> tuple[Sources, Sources]:
@@ -64,7 +68,7 @@ def merge_arrivals(table: KeyedTable, sources: Sources, arrivals: Sources, setti
 
     before = prefilter(stored, ids, _SAME_APPLICATION).selectExpr("application_id", "struct(*) AS _before")
     changes = cut_lineage(
-        look_up(rebuilt.withColumn("_after", F.expr("struct(*)")), before, _SAME_APPLICATION)
+        look_up(rebuilt.withColumn("_after", F.expr("struct(*)")), before, _SAME_APPLICATION, one_to_one=True)
         .where("NOT (_after <=> _before)")
         .withColumn("change_kind", F.expr("IF(_before IS NULL, 'inserted', 'updated')"))
         .drop("_before", "_after")
@@ -74,20 +78,48 @@ def merge_arrivals(table: KeyedTable, sources: Sources, arrivals: Sources, setti
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge what has arrived since ``settings.refresh_since`` into the stored feature table.
+    """Merge all that has arrived since the last refresh, however it is dated, into the stored feature table.
 
-    If no table is stored yet, it is first built from the earlier rows. Returns the whole table, with
-    ``change_kind`` telling what this refresh did to each row.
+    If no table is stored yet, it is first built from the rows before ``settings.refresh_since``. Returns the
+    whole table, with ``change_kind`` telling what this refresh did to each row.
     """
     sources = Sources.from_folder(spark, data_dir, settings)
-    early, arrivals = divide_at(sources, settings.refresh_since)
     workspace = Workspace.for_job(spark, "refresh_feature_table", settings)
-    table = KeyedTable(spark, workspace.path("current_features"), ["application_id"])
-    if not table.exists():
+    table = KeyedTable(spark, workspace.path("current_features"), _SAME_APPLICATION)
+    ledger = KeyedTable(spark, workspace.path("merged_id_ranges"), ["feed", "id_range"])
+    if not (table.exists() and ledger.exists()):
+        early, _ = divide_at(sources, settings.refresh_since)
+        ledger.replace(_id_ranges(early))
         table.replace(build_feature_table(early, settings))
-    changes = merge_arrivals(table, sources, arrivals, settings)
+
+    # The ledger is taken before the merge and saved after it, so an interruption only repeats work.
+    present = store_lookup(_id_ranges(sources))
+    changed = store_lookup(drop_matching(present, ledger.read(), present.columns))
+    changes = merge_arrivals(table, sources, _within(changed, sources), settings)
+    ledger.replace(present)
     current = compact_view(table.read(), pack_application=True)
-    return look_up(current, changes, _SAME_APPLICATION).fillna({"change_kind": "unchanged"})
+    return look_up(current, changes, _SAME_APPLICATION, one_to_one=True).fillna({"change_kind": "unchanged"})
+
+
+def _with_id_range(sources: Sources, feed: str) -> DataFrame:
+    return getattr(sources, feed).withColumn("id_range", F.shiftright(_IDS[feed], _ID_RANGE_BITS))
+
+
+def _id_ranges(sources: Sources) -> DataFrame:
+    return union_all(
+        _with_id_range(sources, feed)
+        .groupBy(F.lit(feed).alias("feed"), "id_range")
+        .agg(F.count("*").alias("n_rows"), F.sum(F.hash(id_column)).alias("checksum"))
+        for feed, id_column in _IDS.items()
+    )
+
+
+def _within(ranges: DataFrame, sources: Sources) -> Sources:
+    def rows_of(feed: str) -> DataFrame:
+        own = ranges.where(F.col("feed") == feed).select("id_range")
+        return look_up(_with_id_range(sources, feed), own, ["id_range"], how="inner", usually_small=True)
+
+    return sources.replace(**{feed: rows_of(feed).drop("id_range") for feed in _IDS})
 
 
 def _affected_ids(stored: DataFrame, sources: Sources, arrivals: Sources) -> DataFrame:

@@ -21,16 +21,6 @@ from leadvalue.sources import Sources, Workspace
 
 FEATURE_TABLE = "feature_table"
 
-# Each feed's join keys, in join order. The two feeds that need a shuffle come first, so that the columns
-# of the small geographic tables are not carried through it.
-_FEED_KEYS = {
-    "bureau": IDENTITY,
-    "audit": {"lead_id": "jrn_lead_id"},
-    "zcta": {"app_zip_code": "zcta_zcta"},
-    "county": {"app_zip_code": "zcta"},
-}
-_AREA_FEEDS = ("zcta", "county")
-
 
 @dataclass(frozen=True)
 class Feeds:
@@ -52,16 +42,14 @@ class Feeds:
 
         With ``mark_matches``, ``has_<feed>`` tells whether there was a match.
         """
-        rows = fold_names(applications)
-        for feed, keys in _FEED_KEYS.items():
-            rows = look_up(
-                rows,
-                getattr(self, feed),
-                keys,
-                usually_small=feed in _AREA_FEEDS,
-                scatter_by="application_id",
-                matched=f"has_{feed}" if mark_matches else None,
-            )
+        feeds = {name: feed.withColumn(f"has_{name}", F.lit(True)) for name, feed in vars(self).items()}
+        areas = feeds["zcta"].withColumnRenamed("zcta_zcta", "zcta").join(feeds["county"], "zcta", "full")
+        # The two feeds that need a shuffle come first, so that the areas' columns are not carried through it.
+        rows = look_up(fold_names(applications), feeds["bureau"], IDENTITY, scatter_by="application_id")
+        rows = look_up(rows, feeds["audit"], {"lead_id": "jrn_lead_id"}, scatter_by="application_id")
+        rows = look_up(rows, areas, {"app_zip_code": "zcta"}, usually_small=True, scatter_by="application_id")
+        markers = [f"has_{name}" for name in feeds]
+        rows = rows.fillna(False, markers) if mark_matches else rows.drop(*markers)
 
         # Column order sets the priority of the feeds when their ZIPs, states and cities are united.
         by_priority = [name for table in (applications, *vars(self).values(), rows) for name in table.columns]

@@ -62,11 +62,11 @@ def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def training_table_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Finish the training table from the saved feature table, as after a failure or for new labels.
 
-    If no feature table has ever been saved to the output folder, a first run saves one and stops. A
-    half-written one is refused.
+    If no feature table has ever been saved to the output folder, a first run saves one and stops; with
+    ``settings.rebuild_features`` off, that is an error instead. A half-written table is always refused.
     """
     workspace = Workspace.for_job(spark, TRAINING_TABLE, settings)
-    if not workspace.has(FEATURE_TABLE):
+    if settings.rebuild_features and not workspace.has(FEATURE_TABLE):
         save_feature_table(Sources.from_folder(spark, data_dir, settings), settings, workspace)
     return training_table(spark, data_dir, settings.replace(output_dir=workspace.root, rebuild_features=False))
 

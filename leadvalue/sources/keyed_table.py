@@ -11,7 +11,7 @@ from leadvalue import storage
 from leadvalue.operators.columns import quote
 from leadvalue.operators.joins import drop_matching
 from leadvalue.operators.sizing import input_bytes
-from leadvalue.sources.workspace import IncompleteOutputError, list_versions, next_version
+from leadvalue.sources.workspace import IncompleteOutputError, list_versions, version_path
 
 # The kinds of version: all rows, the rows of one upsert, and all rows upserted since the last snapshot.
 _SNAPSHOT = "snapshot.parquet"
@@ -29,6 +29,8 @@ class KeyedTable:
     therefore costs the same however large the table is, leaves the table readable if it stops midway,
     and can be repeated without doubling rows. After ``compact_after`` upserts the changes are merged,
     with each other or, once they are many, with the snapshot. That keeps reads cheap.
+
+    A writer lists the folder before its first write only. From then on it knows which versions count.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32) -> None:
@@ -36,6 +38,8 @@ class KeyedTable:
         self.path = str(path)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._last_number = 0
+        self._written: tuple[str | None, list[str]] | None = None
 
     def exists(self) -> bool:
         """Tell whether anything has been stored."""
@@ -70,7 +74,14 @@ class KeyedTable:
         return drop_matching(self.spark.read.parquet(snapshot), latest, self.keys).unionByName(latest)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        storage.marking_writer(rows).parquet(next_version(self.spark, self.path, kind))
+        snapshot, changes = self._live_versions()
+        self._last_number = (self._last_number or max(list_versions(self.spark, self.path), default=0)) + 1
+        path = version_path(self.path, self._last_number, kind)
+        storage.marking_writer(rows).parquet(path)
+        if kind == _SNAPSHOT:
+            self._written = path, []
+        else:
+            self._written = snapshot, [path, *changes] if kind == _CHANGES else [path]
 
     def _latest_of(self, changes: Sequence[str]) -> DataFrame:
         rows = self.spark.read.parquet(*changes)
@@ -82,6 +93,8 @@ class KeyedTable:
 
     def _live_versions(self) -> tuple[str | None, list[str]]:
         """The newest complete snapshot, if any, and the complete changes that count on top of it."""
+        if self._written:
+            return self._written
         changes: list[str] = []
         for path in reversed(list_versions(self.spark, self.path).values()):
             is_superseded = bool(changes) and changes[-1].endswith(_MERGED_CHANGES) and not path.endswith(_SNAPSHOT)

@@ -32,9 +32,9 @@ def list_versions(spark: SparkSession, folder: str) -> dict[int, str]:
     return dict(sorted((int(match[1]), storage.join_path(folder, match[0])) for match in matches))
 
 
-def next_version(spark: SparkSession, folder: str, suffix: str) -> str:
-    """The path for a version after all those in a folder."""
-    return storage.join_path(folder, f"v{max(list_versions(spark, folder), default=0) + 1:05d}.{suffix}")
+def version_path(folder: str, number: int, suffix: str) -> str:
+    """The path of one version in a folder."""
+    return storage.join_path(folder, f"v{number:05d}.{suffix}")
 
 
 class Workspace:
@@ -59,7 +59,8 @@ class Workspace:
 
     def new_version(self, name: str, suffix: str) -> str:
         """The path to write the next version of a result to."""
-        path = next_version(self.spark, self.path(name), suffix)
+        folder = self.path(name)
+        path = version_path(folder, max(list_versions(self.spark, folder), default=0) + 1, suffix)
         logger.info("Writing %s", path)
         return path
 

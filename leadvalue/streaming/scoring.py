@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
 import functools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,24 +47,32 @@ class Enricher:
         policy_zips, first_leads, *feeds = run_together(sources.spark, writes)
         return cls(sources, settings, policy_zips, first_leads, Feeds(*feeds))
 
-    def features_of(self, in_scope: DataFrame) -> DataFrame:
-        """The feature table rows of a batch of in-scope applications.
+    @contextlib.contextmanager
+    def features_of(self, in_scope: DataFrame) -> Iterator[DataFrame]:
+        """The feature table rows of a batch of in-scope applications, for the length of a block.
 
-        The large lookups are cut down to the batch's keys first. A plain join of a stream to them would
-        shuffle them whole in every batch.
+        The large lookups are cut down to the batch's keys as they are scanned. A plain join of a stream to them
+        would shuffle them whole in every batch. The batch holds personal data, so it is cached for the block
+        and never written to the shared folder.
         """
-        in_scope = store_lookup(in_scope)
-        extract = applications.attach_policy_and_lead(
-            in_scope,
-            prefilter(self.policy_zips, in_scope, ["policy_id"]),
-            prefilter(self.first_leads, in_scope, {"application_id": "parent_application_id"}),
-        )
-        applicants = store_lookup(applications.derive_features(extract, self.settings.as_of))
-        return dataclasses.replace(
-            self.feeds,
-            audit=prefilter(self.feeds.audit, applicants, {"jrn_lead_id": "lead_id"}),
-            bureau=prefilter(self.feeds.bureau, applicants, {"tu_phone_number": "owner_phone"}),
-        ).enrich(applicants)
+        with contextlib.ExitStack() as cleanup:
+
+            def cached(rows: DataFrame) -> DataFrame:
+                cleanup.callback(rows.persist().unpersist)
+                return rows
+
+            in_scope = cached(in_scope)
+            extract = applications.attach_policy_and_lead(
+                in_scope,
+                prefilter(self.policy_zips, in_scope, ["policy_id"]),
+                prefilter(self.first_leads, in_scope, {"application_id": "parent_application_id"}),
+            )
+            applicants = cached(applications.derive_features(extract, self.settings.as_of))
+            yield dataclasses.replace(
+                self.feeds,
+                audit=prefilter(self.feeds.audit, applicants, {"jrn_lead_id": "lead_id"}),
+                bureau=prefilter(self.feeds.bureau, applicants, {"tu_phone_number": "owner_phone"}),
+            ).enrich(applicants)
 
 
 def start_scoring(inbox: Inbox, enricher: Enricher, model: LtvModel, path: str) -> StreamingQuery:
@@ -74,7 +84,8 @@ def start_scoring(inbox: Inbox, enricher: Enricher, model: LtvModel, path: str)
     table = KeyedTable(spark, path, _KEYS)
 
     def score_batch(in_scope: DataFrame) -> None:
-        table.upsert(score(enricher.features_of(in_scope), model, settings, [*_KEYS, *SHOWN_FEATURES]))
+        with enricher.features_of(in_scope) as features:
+            table.upsert(score(features, model, settings, [*_KEYS, *SHOWN_FEATURES]))
 
     arriving = enricher.sources.replace(applications=inbox.read(spark, schemas.APPLICATIONS))
     return inbox.for_each_batch(score_batch, applications.build_in_scope(arriving, settings), "application_scores")

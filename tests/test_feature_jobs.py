@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from leadvalue.operators import sizing
 from leadvalue.plans.features.applications import build_application_features
-from leadvalue.plans.features.bureau import build_bureau_features
-from leadvalue.plans.features.refresh import divide_at, merge_arrivals
+from leadvalue.plans.features.bureau import IDENTITY, build_bureau_features, extract_scores
+from leadvalue.plans.features.refresh import divide_at, merge_arrivals, refresh_feature_table
 from leadvalue.plans.features.table import FEATURE_TABLE, Feeds, build_feature_table
 from leadvalue.plans.inputs.blend import blended_training_set
 from leadvalue.plans.inputs.real import build_model_input, model_input, model_input_min_max, numeric_feature_matrix
@@ -25,6 +25,7 @@ from leadvalue.settings import DEFAULTS
 from leadvalue.sources import KeyedTable, Sources, Workspace
 from leadvalue.sources.csv_files import read_csv_text
 from leadvalue.sources.workspace import IncompleteOutputError
+from leadvalue.storage import store_lookup
 from tests.helpers import NO_BROADCAST, executed_plan, rows_of, table_of, values_of
 
 
@@ -90,6 +91,45 @@ def test_the_feature_plan_stays_in_the_jvm_and_skips_what_is_not_used(spark, sou
     assert not re.search("audit_id|call_id|scores|owner_email", plan)
 
 
+def test_the_areas_are_joined_once(sources):
+    plan = build_feature_table(sources, DEFAULTS)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("Join .*app_zip_code", plan)) == 1
+
+
+def test_the_bureau_feed_is_filtered_before_it_is_parsed_or_shuffled(spark, sources, monkeypatch):
+    applicants = store_lookup(build_application_features(sources, DEFAULTS).select(*IDENTITY))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    with configured(spark, NO_BROADCAST):
+        plan = executed_plan(build_bureau_features(sources, applicants))
+    wide_path = plan[: plan.index("FileScan")]
+    assert wide_path.count("Exchange hashpartitioning") <= 2
+    assert wide_path.index("parseJson") < wide_path.rindex("Exchange") < wide_path.index("BroadcastHashJoin")
+
+
+def test_scores_cannot_pass_for_well_formed_by_closing_themselves(spark):
+    texts = ["[[1,2,3],[1,2,4]]", '[[1,2,3],[1,2,4]],"end"', "[[1,2,3],[1,2,4]],0]"]
+    scores = extract_scores(table_of(spark, list(enumerate(texts)), "id int, scores string"))
+    assert rows_of(scores) == [(0, 3.0, 4.0), (1, None, None), (2, None, None)]
+
+
+def test_a_second_refresh_takes_in_back_dated_rows(spark, sources, tiny_dir, settings, tmp_path):
+    ids = {"call_records": "call_id", "bureau_events": "bureau_id"}
+    settings = settings.replace(table_paths={feed: f"{tmp_path}/{feed}.parquet" for feed in ids})
+    for is_late in (False, True):
+        for feed, key in ids.items():
+            delivery = getattr(sources, feed).where((F.hash(key) % 4 == 0) == is_late)
+            delivery.write.parquet(settings.table_paths[feed], mode="append")
+        refreshed = refresh_feature_table(spark, tiny_dir, settings)
+    assert set(values_of(refreshed.select("change_kind"))) == {"updated", "unchanged"}
+    stored = KeyedTable(spark, f"{settings.output_dir}/current_features", ["application_id"])
+    assert rows_of(stored.read()) == rows_of(build_feature_table(sources, DEFAULTS))
+
+
+def test_a_restart_never_rebuilds_when_told_not_to(spark, tiny_dir, settings):
+    with pytest.raises(IncompleteOutputError, match="Nothing has been saved"):
+        training_table_restart(spark, tiny_dir, settings.replace(rebuild_features=False))
+
+
 def test_a_restart_reads_only_the_saved_features_and_the_labels(spark, small_dir, saved_features, tmp_path):
     settings = saved_features.replace(table_paths={"ltv_labels": f"{small_dir}/ltv_labels.parquet"})
     first, second = (rows_of(job(spark, str(tmp_path), settings)) for job in (training_table, training_table_restart))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from leadvalue.operators import sizing
+from leadvalue.operators import joins, sizing
 from leadvalue.operators.collapse import first_non_null, keep_last_of_repeats
 from leadvalue.operators.joins import drop_matching, keep_matching, look_up, prefilter
 from leadvalue.session import configured
@@ -90,7 +90,14 @@ def test_a_prefilter_never_costs_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 5000)
     narrowed = prefilter(many, few, ["id"])
     assert rows_of(narrowed) == rows_of(few) and "hashpartitioning" not in executed_plan(narrowed)
-    assert prefilter(many, many, ["id"]) is many
+    monkeypatch.setattr(joins, "PREFILTER_BUCKETS", 16)
+    assert prefilter(many, many, ["id"]).count() == 20_000
+    assert set(rows_of(few)) < set(rows_of(prefilter(many, few, ["id"]))) < set(rows_of(many))
+
+
+def test_a_join_of_two_unique_keys_has_no_salt(spark):
+    with configured(spark, NO_BROADCAST):
+        assert "hash(" not in executed_plan(look_up(spark.range(9), spark.range(5), ["id"], one_to_one=True))
 
 
 def test_a_table_of_unknown_size_is_not_broadcast(spark):

@@ -99,3 +99,13 @@ def test_an_upsert_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path)
     assert rows_of(table.read()) == [(0,), (1,)]
     table.upsert(spark.range(1, 3))
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_only_a_writer_s_first_upsert_lists_the_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.replace(spark.range(1))
+    with monkeypatch.context() as patched:
+        patched.delattr(storage, "child_names")
+        for number in (1, 2, 3):
+            table.upsert(spark.range(number, number + 1))
+    assert rows_of(KeyedTable(spark, str(tmp_path), ["id"]).read()) == rows_of(spark.range(4))

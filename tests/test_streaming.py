@@ -122,6 +122,15 @@ def test_a_small_batch_filters_large_lookups_instead_of_shuffling_them(spark, sm
     sources = Sources.from_folder(spark, small_dir)
     enricher, batch = scoring.Enricher.store(sources, saved_features), build_in_scope(sources, saved_features).limit(20)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 12_000)
-    features = enricher.features_of(batch)
-    assert len(re.findall("BroadcastHashJoin.*LeftSemi", executed_plan(features))) == 2
-    assert features.count() == 20 and features.exceptAll(open_feature_table(sources, saved_features)).isEmpty()
+
+    def leftovers() -> tuple[set, set]:
+        files = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")
+        return set(files), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = leftovers()
+    with enricher.features_of(batch) as features:
+        plan = features._jdf.queryExecution().executedPlan().toString()
+        for key in ("jrn_lead_id", "tu_phone_number"):
+            assert re.search(f"BroadcastHashJoin.*{key}.*LeftSemi", plan)
+        assert features.count() == 20 and features.exceptAll(open_feature_table(sources, saved_features)).isEmpty()
+    assert all(now <= earlier for now, earlier in zip(leftovers(), before))
