@@ -7,18 +7,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadvalue.plans.evaluation import baselines, held_out
-from leadvalue.plans.features import applications, audits, bureau, geography, refresh, table
+from leadvalue.plans.features import applications, audits, bureau, geography, lateness, refresh, table
 from leadvalue.plans.inputs import blend
 from leadvalue.plans.inputs import real as real_inputs
 from leadvalue.plans.inputs import sales as sales_inputs
 from leadvalue.plans.labels import label_file, training
 from leadvalue.plans.labels import reports as label_reports
-from leadvalue.plans.profiling import feeds, stages
+from leadvalue.plans.profiling import drift, feeds, stages
 from leadvalue.plans.sales import preparation, pricing
 from leadvalue.plans.sales import reports as sales_reports
 from leadvalue.plans.scoring import applications as scoring
+from leadvalue.plans.scoring import leads, routing
 from leadvalue.plans.training import blended as blended_models
-from leadvalue.plans.training import comparisons
+from leadvalue.plans.training import comparisons, experiments, searches
 from leadvalue.plans.training import real as real_models
 from leadvalue.plans.training import sales as sales_models
 from leadvalue.settings import Settings
@@ -79,7 +80,10 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         sales_models.model_save_reload,
         blended_models.train_blended_model,
         blended_models.validation_curve,
-        blended_models.tune_blended_model,
+        routing.train_carrier_model,
+        searches.tune_blended_model,
+        searches.tune_real_model,
+        experiments.track_experiments,
     ],
     "Evaluation": [
         baselines.regression_metrics,
@@ -96,12 +100,16 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
     "Scoring": [
         scoring.score_applications,
         scoring.prioritize_applications,
-        scoring.rank_carriers_per_application,
+        routing.rank_carriers_per_application,
+        routing.route_applications,
+        leads.score_leads,
     ],
     "Data checks": [
         applications.dropped_applications,
         applications.unusable_application_fields,
         table.enrichment_coverage,
+        lateness.late_feature_values,
+        drift.feature_drift,
         label_reports.label_reconciliation,
         label_reports.label_versus_commission,
         preparation.carrier_names_seen,
