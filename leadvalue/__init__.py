@@ -8,6 +8,7 @@ The package is layered; each layer only imports the ones above it in this list.
 * ``models``: fitting, scoring, evaluating and explaining boosted trees.
 * ``plans``: the batch jobs.
 * ``streaming``: the jobs that keep tables current as files arrive.
+* ``llm``: optional operators that prepare text corpora for language models.
 """
 
 from leadvalue.session import build_session

@@ -123,8 +123,8 @@ def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: i
             values = rate * (sums[:2] / np.maximum(sums[2:4], 1e-300)).astype(np.float32).astype(float)
             stages.append(tuple(dataclasses.replace(shapes.value, value=value, cover=sums[4]) for value in values))
 
-            previous, blocks = blocks, blocks.map(functools.partial(_advance, shapes, context.broadcast(values), recipe))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            advance = functools.partial(_advance, shapes, context.broadcast(values), recipe)
+            previous, blocks = blocks, blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
             if len(stages) % _STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
     finally:
@@ -161,7 +161,8 @@ def _cache_blocks(rows: DataFrame, task: Task, binning: Binning) -> RDD[_Block]:
     make_importable(rows.sparkSession)
     storage.shared_folder(rows.sparkSession)
     facts = F.array(*(fact.cast("double") for fact in (task.target, task.weight, task.held_out)))
-    gathered = rows.select(task.vector.alias("vector"), facts.alias("facts")).mapInArrow(gather, "bins binary, facts binary")
+    examples = rows.select(task.vector.alias("vector"), facts.alias("facts"))
+    gathered = examples.mapInArrow(gather, "bins binary, facts binary")
     return gathered.rdd.map(as_block).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -114,7 +114,9 @@ class CategoryEncoder:
     targets: TargetEncoding | None
 
     @classmethod
-    def fit(cls, signature: Signature, rows: DataFrame, label: str, fold: str, by_mean: Sequence[str]) -> CategoryEncoder:
+    def fit(
+        cls, signature: Signature, rows: DataFrame, label: str, fold: str, by_mean: Sequence[str]
+    ) -> CategoryEncoder:
         """Fit on training rows, whose ``label`` is in units of its spread."""
         if not signature.categorical:
             return cls(signature, {}, None)

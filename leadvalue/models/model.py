@@ -137,8 +137,8 @@ class LtvModel:
         chosen = [*used, *itertools.islice(unused, None if at_least is None else max(at_least - len(used), 0))]
         names, indices = map(list, zip(*sorted(zip(self.encoder.element_names(chosen), chosen))))
 
-        vectors = encoded.select(*map(quote, keep), VECTOR)
-        explained = explain_rows(vectors, self.mean_trees, self.label_origin, lambda rows: as_matrix(rows[VECTOR]), indices)
+        vectors, trees = encoded.select(*map(quote, keep), VECTOR), self.mean_trees
+        explained = explain_rows(vectors, trees, self.label_origin, lambda batch: as_matrix(batch[VECTOR]), indices)
         values = F.expr(f"transform(array({', '.join(map(str, indices))}), index -> {VECTOR}[index])")
         return Attributions(explained.withColumn(VECTOR, values).withColumnRenamed(VECTOR, VALUES), names)
 

@@ -64,7 +64,8 @@ class Explainer:
             factors[:, side, :, 1 + side] = (after / before)[:, side]
             parts[:, side, :, 1 + side] = ((1 - so_far * branch) / after - (1 - so_far) / before)[:, side]
         children = self.forest.children[nodes]
-        factors *= np.where(self.forest.children[children, 0] == children, self.forest.value[children], 1)[..., None, None]
+        ends_in_leaf = self.forest.children[children, 0] == children
+        factors *= np.where(ends_in_leaf, self.forest.value[children], 1)[..., None, None]
         parts *= weights[:, None] / 2
         return factors.reshape(len(branch), -1, 3), parts.reshape(len(branch), -1, 3).swapaxes(1, 2).copy()
 

@@ -24,7 +24,7 @@ from leadvalue.sources.text_tables import apply_types, null_missing_words
 ROWS_PER_WORKBOOK = 50_000
 _ROWS_PER_BATCH = 10_000
 # Hadoop's URI schemes, and what PyArrow calls the same stores.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

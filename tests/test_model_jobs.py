@@ -144,7 +144,7 @@ def test_a_blended_model_scores_applications_as_it_was_trained(run, defined, wor
 
 def test_routes_come_from_the_saved_model_alone(run, offers, carrier_model, real_model, workspace):
     routes = run(routing.route_applications, **carrier_model).set_index("application_id").sort_index()
-    best, own = (offers[pick].set_index("application_id").sort_index() for pick in (offers.rank_no == 1, offers.is_current))
+    best, own = (offers.query(pick).set_index("application_id").sort_index() for pick in ("rank_no == 1", "is_current"))
     assert routes.best_carrier.equals(best.carrier) and routes.best_prediction.equals(best.prediction)
     assert routes.current_prediction[own.index].equals(own.prediction) and (routes.gain[own.index] >= 0).all()
     assert np.isfinite(routes.gain).all() and set(routes.n_candidates) == {offers.carrier.nunique()}

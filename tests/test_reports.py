@@ -55,7 +55,10 @@ TABLES = {
         (10, "county", "003", "Oak County"),
     ),
     "zip_crosswalk": records(
-        "zip_code zcta po_name state", ("1", "02134", None, "MA"), ("2", "02134", "Elmton", "NH"), ("3", "9", "Far", "TX")
+        "zip_code zcta po_name state",
+        ("1", "02134", None, "MA"),
+        ("2", "02134", "Elmton", "NH"),
+        ("3", "9", "Far", "TX"),
     ),
     "policy_versions": [],
     "call_records": records("call_id application_id lead_id", (1, 1, 70)),
