@@ -63,7 +63,7 @@ def _cut_flanks(length: int, batches: Batches):
 
 def _count_windows(flanks: DataFrame) -> DataFrame:
     """Count equal windows with one row for each, which spreads a core over any number of tasks."""
-    spread = flanks.repartition("core", "flank").withColumn("shift", F.explode(F.expr("sequence(0, int(n_windows) - 1)")))
+    spread = flanks.repartition("core", "flank").selectExpr("*", "explode(sequence(0, int(n_windows) - 1)) AS shift")
     around_core = F.expr("substring(flank, shift + 1, length(flank) - int(n_windows) + 1)")
     window = ["core", F.col("head") - F.col("shift"), around_core]
     hashes = {"high": F.xxhash64(*window), "low": F.xxhash64(F.lit(1), *window)}

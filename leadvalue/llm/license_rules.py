@@ -76,7 +76,7 @@ SENTENCES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "mit_as_is": "the software is provided as is without warranty of any kind",
-    "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
@@ -91,7 +91,7 @@ SENTENCES = {
 
 # Earlier rules use up their sentences, so a longer licence must come before one that is part of it.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement bsd_as_is?"),
+    Rule("BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement bsd_as_is?"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_as_is"),
     Rule("MIT", "permissive", "mit_permission mit_notice mit_as_is?"),

@@ -32,7 +32,9 @@ _NORMALISATIONS = (
 _NOT_DENIED = "(?<! not)(?<! not be)(?<! never)(?<! no longer)(?<!n t)"
 
 
-def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Find the licence notices anywhere in the text of every row.
 
     A sentence that is denied ("not licensed under ...") is not recognised. Null and empty texts are ``unmarked``,
@@ -42,13 +44,13 @@ def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rul
         ``doc_id``; ``licenses``, sorted; ``usage``, the most restricted of ``USAGES`` among them, or ``unknown``
         where legal sentences match no rule; and ``sentence_ids``, the legal sentences in text order, as evidence.
     """
-    lowered = F.lower(F.col("text").cast("string"))
+    texts, lowered = docs.select(doc_id(), F.lower(F.col("text").cast("string")).alias("lowered")), F.col("lowered")
     split = F.split(F.regexp_replace(lowered, _COMMENT_MARKS_AND_BULLETS, ""), _SENTENCE_END)
     normalised = F.filter(F.transform(split, _normalise), lambda sentence: sentence.rlike(r"\p{L}"))
     identified = F.flatten(F.transform(normalised, lambda sentence: _identify(sentence, sentences)))
     sequence = F.when(_contains_any(lowered, NOTICE_CUES), identified).otherwise(F.array())
     # As the output of a generator, each step is computed once however often the next one mentions it.
-    sequenced = docs.select(doc_id(), F.explode(F.array(sequence)).alias("ids"))
+    sequenced = texts.select("doc_id", F.explode(F.array(sequence)).alias("ids"))
     matched = sequenced.select(
         "doc_id",
         F.array_remove("ids", ORDINARY_TEXT).alias("sentence_ids"),

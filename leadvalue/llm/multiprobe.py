@@ -52,7 +52,8 @@ def nearest_neighbours(
     """
     tables = store(usable_vectors(vectors)), store(usable_vectors(queries))
     build = functools.partial(HashTables, hashing=hashing, k=k)
-    return search_shards(*tables, build, k=k, cost_type="double", shard_rows=shard_rows).withColumnRenamed("cost", "score")
+    hits = search_shards(*tables, build, k=k, cost_type="double", shard_rows=shard_rows)
+    return hits.withColumnRenamed("cost", "score")
 
 
 class HashTables:

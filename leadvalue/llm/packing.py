@@ -68,7 +68,7 @@ def place_pieces(pieces: DataFrame, *, capacity: int = 4096, most_pieces: int =
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join placed pieces into one row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", F.col("ids").cast("string").alias("ids"))))
+    pieces = F.array_sort(F.collect_list(F.expr("struct(offset, doc_id, length, string(ids) AS ids)")))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))

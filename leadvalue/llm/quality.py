@@ -82,7 +82,9 @@ def _draw(docs: DataFrame, labels: DataFrame, method: Resampling) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         given = labels.select(doc_id(), (F.col("quality").cast("double") > 0).alias("good")).dropna()
         per_id = given.groupBy("doc_id").agg(F.every("good").alias("good"))
-        sample = per_id.orderBy(F.xxhash64(F.lit(method.seed), "doc_id"), "doc_id").limit(method.most_labels)
+        # The filter keeps the task that takes the first labels from reading many more than it takes.
+        draw = F.pmod(F.xxhash64(F.lit(method.seed), "doc_id"), F.lit(max(per_id.count(), 1)))
+        sample = per_id.where(draw < method.most_labels).orderBy(draw, "doc_id").limit(method.most_labels)
         texts = docs.select(doc_id(), _identity().alias("identity"), utf8().alias("text"))
         texts = texts.join(F.broadcast(scratch.store(sample)), "doc_id", "left")
 
@@ -130,8 +132,8 @@ def _weigh(texts: DataFrame, log_ratios: np.ndarray, method: Resampling) -> Data
 
 def _calibrated_size(keyed: DataFrame) -> int:
     """Count the documents above the cut with the fewest errors on the labelled ones, of which there is a bound."""
-    labelled = keyed.where("good IS NOT NULL").select("sampling_key", "good").toArrow().sort_by("sampling_key")
-    keys, good = (column.to_numpy() for column in labelled.columns)
+    labelled = keyed.where("good IS NOT NULL").groupBy("doc_id", "good").agg(F.min("sampling_key").alias("key"))
+    keys, good = (column.to_numpy() for column in labelled.select("key", "good").toArrow().sort_by("key").columns)
     if good.all() or not good.any():
         return keyed.count()
     errors_saved = np.concatenate([[0], np.cumsum(np.where(good, -1, 1))[:-1]])

@@ -45,7 +45,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     rows = _with_spans(docs, F.struct(doc_id(), "text"), min_bytes)
     kept = F.coalesce(_cut_spans(as_text=False), utf8("row.text"))
-    return rows.select("row.doc_id", F.length(utf8("row.text")).cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    n_bytes = F.length(utf8("row.text")).cast("long")
+    return rows.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -93,7 +94,7 @@ def _sample(sampler: Sampler, batches: Batches):
 
 
 def _shared_cores(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Prefix doubling. Returns the anchors whose core occurs more than once, with a ``core`` id for each such string."""
+    """Prefix doubling. Returns the anchors whose core occurs more than once, with a ``core`` id for each string."""
     ranked = _rerank(suffixes.withColumn("copies", F.lit(1)), ["rank", "next_rank"])
     ranked = scratch.store(ranked.groupBy(*ranked.drop("copies").columns).agg(F.count("*").alias("copies")))
     finished = []

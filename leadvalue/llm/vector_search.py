@@ -21,6 +21,8 @@ from leadvalue.llm.batches import Batches, map_batches, run_starts
 from leadvalue.llm.scratch import store
 
 _QUERIES_PER_BLOCK = 1024
+_FEWEST_SHARD_ROWS = 1024
+_MOST_SHARD_CELLS = 2**23
 
 
 class ShardIndex(Protocol):
@@ -42,7 +44,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     """
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return vectors.where(f"vec_id IS NOT NULL AND {is_finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    usable = vectors.where(f"vec_id IS NOT NULL AND {is_finite}")
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def search_shards(
@@ -61,8 +64,9 @@ def search_shards(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(-(-n_rows // shard_rows), min(cores, n_rows // _QUERIES_PER_BLOCK), 1)
+    n_rows, n_cells = vectors.selectExpr("count(*)", "coalesce(sum(size(embedding)), 0)").first()
+    to_fill_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, n_rows // _FEWEST_SHARD_ROWS)
+    n_shards = max(-(-n_rows // shard_rows), -(-n_cells // _MOST_SHARD_CELLS), to_fill_cores, 1)
     home = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
     members = vectors.withColumns({"shard": home, "is_query": F.lit(False)})
 
@@ -91,7 +95,7 @@ def _search_shard(build: Callable[[np.ndarray, np.ndarray], ShardIndex], k: int,
                 index = build(*_ids_and_vectors(pa.concat_batches(list(blocks))))
             elif index is not None:
                 for block in blocks:
-                    bounds = np.array([np.inf if bound is None else bound for bound in block["bound"].to_pylist()], object)
+                    bounds = np.array([np.inf if x is None else x for x in block["bound"].to_pylist()], object)
                     yield [block["vec_id"], *zip(*index.search(*_ids_and_vectors(block), bounds, k))]
 
 

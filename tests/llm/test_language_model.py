@@ -32,7 +32,7 @@ def test_counts_are_exact_for_frequent_rare_and_unknown_words(spark):
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = [
-        (doc_id, len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.5) / total) for t in own))
+        (doc_id, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 0.5) / total) for t in own))
         for doc_id, own in ((doc_id, tokens(text)) for doc_id, text in scored)
     ]
     model = train_language_model(documents(spark, training), weight_bits=12, most_frequent_words=50)

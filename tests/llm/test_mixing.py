@@ -17,8 +17,8 @@ SCHEMA = "doc_id long, text string, source string, n_chars long"
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rng = random.Random(0)
-    records = [(n, prose(rng, rng.randint(1, 60)), rng.choice(["hot"] * 4 + ["b", "Z", "é", None]), 0) for n in range(400)]
+    rng, sources = random.Random(0), ["hot"] * 4 + ["b", "Z", "é", None]
+    records = [(n, prose(rng, rng.randint(1, 60)), rng.choice(sources), 0) for n in range(400)]
     records += [(doc_id, text, "odd", None) for doc_id, text in ODD_ROWS]
     return documents(spark, [*records, (500, None, "silent", 0), (501, prose(rng, 20_000), "hot", 0)], SCHEMA)
 
@@ -26,7 +26,8 @@ def docs(spark):
 def test_the_excess_of_a_small_source_is_shared_by_weight():
     targets = Mixture({"a": 5, "b": 2, "c": 1}, total=1.5, most_epochs=2).targets({"a": 10, "b": 100, "c": 90, "d": 0})
     assert targets == {"a": 20, "b": pytest.approx(560 / 3), "c": pytest.approx(280 / 3), "d": 0}
-    assert MIXTURE.targets({None: 100, "b": 100, "Z": 100}) == {"Z": 200, "b": pytest.approx(500 / 3), None: pytest.approx(250 / 3)}
+    targets = MIXTURE.targets({None: 100, "b": 100, "Z": 100})
+    assert targets == {"Z": 200, "b": pytest.approx(500 / 3), None: pytest.approx(250 / 3)}
 
 
 def test_each_source_gives_its_budget_exactly_however_the_rows_lie(spark, docs):
@@ -43,7 +44,8 @@ def test_each_source_gives_its_budget_exactly_however_the_rows_lie(spark, docs):
         assert sum(row["size"] for row in own) == own[0].source_size
         assert abs(sum(row.taken for row in own) - own[0].target) <= 0.5
         assert sum(row.taken % row["size"] > 0 for row in own if row["size"]) <= 1
-    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * sum(row["size"] for row in rows))
+    targets = {row.source: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row["size"] for row in rows))
 
 
 def test_the_mix_holds_the_planned_words(docs):

@@ -37,7 +37,9 @@ def test_the_fit_recovers_planted_repeat_counts():
     assert (repeats[13, 7, 0], repeats[9, 6, 5]) == pytest.approx((1000, 400), abs=1)
 
 
-@pytest.mark.parametrize(("n_pieces", "typical"), [(0, 600), (1, 600), (300, 600), (20_000, 600), (20_000, 60), (10**6, 900)])
+@pytest.mark.parametrize(
+    ("n_pieces", "typical"), [(0, 600), (1, 600), (300, 600), (20_000, 600), (20_000, 60), (10**6, 900)]
+)
 def test_a_plan_holds_every_piece_and_wastes_next_to_nothing(n_pieces, typical):
     lengths = np.random.default_rng(1).lognormal(np.log(typical), 1, n_pieces).astype(int).clip(1, 4096)
     histogram = np.bincount(lengths, minlength=4097)

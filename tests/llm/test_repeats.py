@@ -52,13 +52,14 @@ def hard_cases(length: int) -> list[tuple]:
 def test_spans_equal_those_of_brute_force(spark, length):
     records = hard_cases(length)
     rows = find_repeats(documents(spark, records), length).collect()
-    assert Counter((row.doc_id, row.n_bytes, len(row.spans), bytes(row.kept)) for row in rows) == brute_force(records, length)
+    found = Counter((row.doc_id, row.n_bytes, len(row.spans), bytes(row.kept)) for row in rows)
+    assert found == brute_force(records, length)
 
 
 def test_removal_keeps_valid_text_and_all_columns(spark):
     passage = "the same long passage, word for word"
     # "é" and "è" share their first byte, so the repeat ends inside a character.
-    records = [(1, f"a{passage}é1", 0), (2, f"b{passage}è2", 0), (3, passage, 0), (4, None, 0), (5, "", 0), (6, "ok", 0)]
+    records = [(1, f"a{passage}é1"), (2, f"b{passage}è2"), (3, passage), (4, None), (5, ""), (6, "ok")]
     docs = documents(spark, records, "doc_id long, text string, n_chars long")
     kept = remove_repeats(docs, 20)
     assert kept.dtypes == docs.dtypes

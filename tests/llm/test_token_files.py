@@ -36,9 +36,11 @@ def test_damage_is_noticed():
 
 def test_files_give_back_every_document_in_id_order(spark, tmp_path, token_ids):
     rng, folder = random.Random(1), str(tmp_path / "tokens")
-    records = [(n * 7 % 200, prose(rng, rng.randint(1, 80))) for n in range(200)] + [(-4, prose(rng, 30_000)), *ODD_ROWS]
+    records = [(n * 7 % 200, prose(rng, rng.randint(1, 80))) for n in range(200)]
+    records += [(-4, prose(rng, 30_000)), *ODD_ROWS]
+    docs = documents(spark, records)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, records), folder, tokenizer_path(), end_id=2, block_ids=900, checkpoint_ids=256)
+        write_token_files(docs, folder, tokenizer_path(), end_id=2, block_ids=900, checkpoint_ids=256)
     rows = read_token_files(spark, folder).orderBy("start").collect()
 
     found = [(row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in rows]

@@ -13,7 +13,7 @@ from leadvalue.llm.multiprobe import Hashing, HashTables, nearest_neighbours
 from tests.helpers import assert_same_rows, rows_of, table_of
 
 SCHEMA = "vec_id long, embedding array<double>, shard string, rank string"
-UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [-math.inf, 1.0]), (904, []), (None, [1.0, 1.0])]
+UNUSABLE = [*enumerate([None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], []], 900), (None, [1.0, 1.0])]
 
 
 def brute_force(vectors: dict, query_ids, k: int, cost) -> list[tuple]:
@@ -62,7 +62,8 @@ def test_hashing_reaches_its_recall_with_exact_distances(spark, data_root):
     true = brute_force(vectors, [n for n in vectors if n % 20 == 0], 10, math.dist)
     assert len(found) == len(true)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in true}) >= 0.9 * len(true)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12)
 
 
 def test_hashing_reads_little_of_clustered_data():
