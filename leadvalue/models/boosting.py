@@ -172,7 +172,9 @@ def _propose(turns: dict[int, int], coded: np.ndarray, recipe: Recipe, seed: int
         for number in (number for number, chooser in turns.items() if chooser == index):
             draws = np.random.default_rng([abs(seed), number]).random(len(gradients))
             (drawn,) = np.nonzero((draws < recipe.split_share) & (block.weights[0] > 0))
-            trees[number] = choose_splits(block.bins[drawn], gradients[drawn], coded, recipe)
+            in_proportion = max(round(recipe.min_leaf_rows * len(drawn) / len(draws)), 1)
+            own_recipe = recipe.replace(min_leaf_rows=in_proportion)
+            trees[number] = choose_splits(block.bins[drawn], gradients[drawn], coded, own_recipe)
         yield block.held_out_losses, trees
 
 

@@ -26,7 +26,7 @@ class Recipe:
             mean and how widely labels scatter around it.
         max_leaves: The most leaves per tree.
         min_gain: The least drop in label variance that justifies a split.
-        min_leaf_rows: The fewest rows in a leaf, among those that choose the tree's splits.
+        min_leaf_rows: The fewest rows of a block in a leaf, as estimated from the rows drawn to choose the splits.
         patience: Stop once so many trees in a row have not lowered the held-out error, and drop those trees.
             With 0, all trees are grown.
         block_rows: Training rows are dealt into blocks of at most about this size. Each tree takes its splits from
