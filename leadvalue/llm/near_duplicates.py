@@ -1,30 +1,26 @@
 """Grouping near copies: Order MinHash proposes, banded alignment verifies, and links are closed into classes.
 
-Exact copies are one node from the start. The members of a bucket are never all paired up. They are compared with a
-pivot, which then leaves the bucket, until those that remain are known to be one class. That gives the classes that
-comparing all pairs of every bucket would give, but a bucket of copies, however large, takes one comparison each.
+Exact copies are one node from the start. ``bucket_links`` then finds the classes that aligning all pairs of every
+bucket would give, without forming those pairs.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadvalue.llm.alignment import within_edits
-from leadvalue.llm.batches import Batches, map_batches, pack, small_slices, unpack
+from leadvalue.llm.batches import Batches, map_batches, pack, small_slices
+from leadvalue.llm.bucket_links import link_buckets, with_root
 from leadvalue.llm.columns import digest, doc_id, utf8
-from leadvalue.llm.components import connected_components
-from leadvalue.llm.order_minhash import WORD_HASH, OrderMinHash, hash_words
+from leadvalue.llm.order_minhash import OrderMinHash, hash_words
 from leadvalue.llm.scratch import Scratch, store
 from leadvalue.operators.joins import look_up
 
 _SIGNED_AT_ONCE_BYTES = 2**19
-_PIVOT_GROWTH = 8
 
 
 def find_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -39,103 +35,37 @@ def find_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep exactly one row of each class of ``find_near_duplicates``: one with the least id, with all its columns."""
-    keepers = _classes(docs, method).where("is_kept").selectExpr("digest AS kept_digest", "class_id")
+    keepers = _classes(docs, method).where("is_kept").selectExpr("digest AS kept_digest", "class_id", "n")
     rows = docs.select(doc_id(), digest().alias("digest"), F.struct("*").alias("row"))
     is_keeper = F.expr("digest = kept_digest AND doc_id <=> class_id")
-    kept = rows.join(keepers.hint("shuffle_hash"), is_keeper, "left_semi")
-    return kept.dropDuplicates(["digest"]).select("row.*")
+    kept = rows.join(keepers.hint("shuffle_hash"), is_keeper).select("digest", "row", "n")
+    # Only a text with copies can be a repeated row, so the others are not shuffled again.
+    return kept.where("n = 1").union(kept.where("n > 1").dropDuplicates(["digest"])).select("row.*")
 
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """For each different text, its class and whether the class's first document has that text."""
+    """For each different text: its ``n`` rows, its class, and whether the class's first document has that text."""
     texts = docs.select(doc_id(), digest().alias("digest"), utf8().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         signed = map_batches(texts, functools.partial(_sign, method), "doc_id long, digest binary, buckets array<long>")
-        distinct = signed.groupBy("digest", "buckets").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-        nodes = scratch.store(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
+        distinct = signed.groupBy("digest", "buckets").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS n"))
+        numbered = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
+        nodes = scratch.store(numbered)
 
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-        members = scratch.store(look_up(entries, shared.where("pivot < last").drop("last"), ["bucket"], how="inner"))
+        shared = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
+        members = scratch.store(look_up(entries, shared, ["bucket"], how="inner"))
         wanted = nodes.join(members.select("node").distinct(), "node").selectExpr("node", "digest AS own", "first_id")
         chosen = texts.join(wanted, F.expr("digest = own AND doc_id <=> first_id")).select("node", "text")
         words = map_batches(chosen, _hash_words, "node long, words binary").dropDuplicates(["node"])
 
-        rooted = _with_root(nodes, _Linker(method, scratch).link(members, scratch.store(words)))
+        rooted = with_root(nodes, link_buckets(members, scratch.store(words), method, scratch))
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
-        classes = rooted.groupBy("root").agg(first.alias("first"), F.sum("rows").alias("class_size"))
-        columns = ["digest", "first.first_id AS class_id", "class_size", "digest = first.digest AS is_kept"]
+        classes = rooted.groupBy("root").agg(first.alias("first"), F.sum("n").alias("class_size"))
+        columns = ["digest", "n", "first.first_id AS class_id", "class_size", "digest = first.digest AS is_kept"]
         return store(look_up(rooted, classes, ["root"], how="inner").selectExpr(*columns))
 
 
-class _Linker:
-    def __init__(self, method: OrderMinHash, scratch: Scratch) -> None:
-        self._method, self._scratch = method, scratch
-
-    def link(self, members: DataFrame, words: DataFrame) -> DataFrame:
-        """Settle all buckets, starting with their given ``pivot``, and return the components.
-
-        Each later pass takes more pivots per bucket, so a bucket that needs many takes few passes.
-        """
-        keep = self._scratch.store
-        members = members.where("node != pivot")
-        roots = connected_components(self._verify(members.select("node", "pivot"), words), self._scratch)
-        members = self._unsettled(members, roots)
-        if members.isEmpty():
-            return roots
-
-        words = keep(words.join(members.select("node").distinct(), "node"))
-        linkable = keep(self._linkable(words))
-        members = self._unsettled(members.join(linkable, "node"), roots)
-        for lanes in (_PIVOT_GROWTH**power for power in itertools.count(1)):
-            if members.isEmpty():
-                return roots
-            # Any two members of different classes include one outside the bucket's largest class.
-            outsiders = members.where("root != largest").join(linkable, "node")
-            most_typical = F.min(F.struct("novelty", "node", "root")).alias("best")
-            pivots = outsiders.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(lanes))).agg(most_typical)
-            pivots = keep(pivots.selectExpr("bucket", "best.node AS pivot", "best.root AS pivot_root"))
-            pairs = members.join(pivots, "bucket").where("root != pivot_root").select("node", "pivot")
-            links = keep(self._verify(pairs, words))
-            if not links.isEmpty():
-                roots = connected_components(roots.union(links), self._scratch)
-            remaining = members.join(pivots.selectExpr("bucket", "pivot AS node"), ["bucket", "node"], "left_anti")
-            members = self._unsettled(remaining, roots)
-
-    def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members of buckets that hold several classes, with their ``root`` and that of the ``largest`` class."""
-        rooted = self._scratch.store(_with_root(members.select("bucket", "node"), roots))
-        sizes = rooted.groupBy("bucket", "root").count()
-        buckets = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("n"))
-        mixed = buckets.where("n > 1").selectExpr("bucket", "top.root AS largest")
-        return self._scratch.store(look_up(rooted, mixed, ["bucket"], how="inner"))
-
-    def _linkable(self, words: DataFrame) -> DataFrame:
-        """The nodes that can still be near one of the others, and the share of shingles that only they have.
-
-        Each such shingle costs an edit. That rules out, without any pairing, the many texts that met in a
-        bucket only because they quote the same passage.
-        """
-        fields = "node long, n_shingles long, shingle long"
-        shingles = map_batches(words.repartition("node"), functools.partial(_list_shingles, self._method), fields)
-        holders = [F.min("node").alias("node"), F.max("node").alias("last"), F.min("n_shingles").alias("n_shingles")]
-        own = shingles.groupBy("shingle").agg(*holders, F.count("*").alias("times")).where("node = last")
-        novel = own.groupBy("node", "n_shingles").agg(F.sum("times").alias("novel"))
-        nodes = words.select("node").join(novel, "node", "left").fillna({"novel": 0, "n_shingles": 1})
-        in_reach = F.col("novel") <= self._method.most_edits(F.col("n_shingles"))
-        return nodes.where(in_reach).selectExpr("node", "novel / n_shingles AS novelty")
-
-    def _verify(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
-        """The different pairs that align well enough."""
-        pairs = pairs.selectExpr("least(node, pivot) AS low", "greatest(node, pivot) AS high").distinct()
-        both = pairs.join(words.toDF("low", "low_words"), "low").join(words.toDF("high", "high_words"), "high")
-        return map_batches(both, functools.partial(_align, self._method), "low long, high long")
-
-
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _sign(method: OrderMinHash, batches: Batches):
     for batch in small_slices(batches, "text", most_bytes=_SIGNED_AT_ONCE_BYTES):
         signatures = method.sign(*method.shingle(*hash_words(batch["text"])))
@@ -146,21 +76,3 @@ def _sign(method: OrderMinHash, batches: Batches):
 def _hash_words(batches: Batches):
     for batch in small_slices(batches, "text"):
         yield [batch["node"], pack(*hash_words(batch["text"]))]
-
-
-def _list_shingles(method: OrderMinHash, batches: Batches):
-    for batch in small_slices(batches, "words"):
-        shingles, offsets = method.shingle(*unpack(batch["words"], WORD_HASH))
-        counts = np.diff(offsets)
-        yield [np.repeat(batch["node"].to_numpy(), counts), np.repeat(counts, counts), shingles.view(np.int64)]
-
-
-def _align(method: OrderMinHash, batches: Batches):
-    def sequences(words: pa.BinaryArray) -> list[np.ndarray]:
-        shingles, offsets = method.shingle(*unpack(words, WORD_HASH))
-        return np.split(shingles, offsets[1:-1])
-
-    for batch in small_slices(batches, "low_words", "high_words"):
-        pairs = zip(sequences(batch["low_words"]), sequences(batch["high_words"]))
-        is_near = [within_edits(*pair, int(method.most_edits(max(map(len, pair))))) for pair in pairs]
-        yield [batch["low"].filter(is_near), batch["high"].filter(is_near)]

@@ -59,7 +59,8 @@ def test_components_of_a_long_path_and_a_star(spark):
         assert rows_of(connected_components(links, scratch)) == expected
 
 
-def test_classes_equal_those_of_aligning_all_pairs(spark):
+def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("leadvalue.llm.bucket_links._BLOCK_WORDS", 300)
     rng, texts = random.Random(1), []
     passage = made_up_words(rng, 60)
     for _ in range(6):
