@@ -16,7 +16,7 @@ from leadvalue.llm.batches import Batches, map_batches, offsets_of, pack, ranges
 from leadvalue.llm.columns import doc_id, utf8
 from leadvalue.llm.packing_plan import Plan, plan_patterns
 from leadvalue.llm.scratch import store
-from leadvalue.llm.tokenizing import encoder_for
+from leadvalue.llm.tokenizing import ENCODED_AT_ONCE_BYTES, encoder_for
 from leadvalue.operators.ordering import with_sum_before
 
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity: i
     """
 
     def cut(batches: Batches):
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", most_bytes=ENCODED_AT_ONCE_BYTES):
             ids, offsets = encoder_for(tokenizer_path).encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             document, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)

@@ -23,7 +23,7 @@ from leadvalue.llm.batches import Batches, map_batches, offsets_of, pack, small_
 from leadvalue.llm.columns import constant, doc_id, utf8
 from leadvalue.llm.rans import Checkpoint, Coder, scale_counts
 from leadvalue.llm.scratch import Scratch
-from leadvalue.llm.tokenizing import encoder_for
+from leadvalue.llm.tokenizing import ENCODED_AT_ONCE_BYTES, encoder_for
 
 _FORMAT = "leadvalue-rans-1"
 _BLOCK_FIELDS = """start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, stream binary,
@@ -55,7 +55,7 @@ def write_token_files(
     narrow_id = np.min_scalar_type(n_ids - 1)
 
     def tokenize(batches: Batches):
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", most_bytes=ENCODED_AT_ONCE_BYTES):
             ids, offsets = encoder_for(tokenizer_path).encode(batch["text"], end_id)
             yield [batch["doc_id"], pack(ids.astype(narrow_id), offsets)]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,11 +16,15 @@ from leadvalue.llm.batches import offsets_of, pack, ranges, unpack
 from leadvalue.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
+# The more text is encoded at once, the fewer spellings are looked up per word.
+ENCODED_AT_ONCE_BYTES = 2**22
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**20
 _LONGEST_CACHED_WORD = 48
-_ENCODED_AT_ONCE = 2048
-_SPACING_PROBE = " It's one\ttwo,  THREE\r\n\n4 5.\x0b\x0cé "
+_WORDS_PER_CALL = 2048
+_PROBE = " It's one\ttwo,  THREE\r\n\n4 5.\x0b\x0cé " + " ".join(f"Ab{mark} aB{mark}s" for mark in string.punctuation)
+_IS_LETTER = bytes(chr(code) in string.ascii_letters for code in range(256))
+_IS_MARK = bytes(chr(code) in string.punctuation for code in range(256))
 
 
 @functools.lru_cache(maxsize=1)
@@ -32,7 +37,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Where the tokenizer drops white space, the ids of a text are those of its words one after the other. Each
-    spelling is then encoded once and kept in a bounded cache, which is several times faster.
+    spelling is then encoded once and kept in a bounded cache, which is several times faster. Where it also ignores
+    case and parts letters from punctuation, doing so beforehand leaves far fewer spellings.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,8 +49,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._cache: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self._drops_spacing = np.array_equal(self._encode_each([probe])[0], self._encode_each(probe.split())[0])
+        self._added = [str(token).encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        plain = _plainly_spelled(pa.array([_PROBE.encode()]))[0].as_py().decode()
+        self._drops_spacing = self._pieces([_PROBE]) == self._pieces(_PROBE.split())
+        self._ignores_spelling = self._pieces([_PROBE]) == self._pieces([plain])
 
     def encode(self, texts: pa.BinaryArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
@@ -52,9 +60,12 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_by_word(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
+        # An added token such as <|endoftext|> only counts as it is spelled.
+        lowered = unpack(texts)[0].tobytes().lower()
+        may_respell = self._ignores_spelling and not any(token in lowered for token in self._added)
+        words = Words.of(_plainly_spelled(texts) if may_respell else texts)
         spellings = words.as_bytes()
-        cached = pa.array(map(self._cache.get, spellings), pa.binary(), size=len(spellings))
+        cached = pa.array(list(map(self._cache.get, spellings)), pa.binary())
         is_new = cached.is_null().to_numpy(zero_copy_only=False)
         fresh = pack(*self._encode_each(spellings[is_new]))
         if len(self._cache) < _CACHED_WORDS:
@@ -68,7 +79,24 @@ class Encoder:
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         rows: list[list[int]] = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            strings = [text.decode(errors="replace") for text in texts[start : start + _ENCODED_AT_ONCE]]
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
             rows += [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(rows), TOKEN_ID), offsets_of([len(row) for row in rows])
+
+    def _pieces(self, texts: Sequence[str]) -> list[str]:
+        """What the tokenizer hands to its model for these texts."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        texts = [normalizer.normalize_str(text) if normalizer is not None else text for text in texts]
+        return texts if splitter is None else [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _plainly_spelled(texts: pa.BinaryArray) -> pa.BinaryArray:
+    """Fold A to Z, and put a space between a letter and the punctuation mark after it."""
+    data, offsets = unpack(texts)
+    is_letter, is_mark = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_IS_LETTER, _IS_MARK))
+    # A combining accent may join a small letter but not its capital, so capitals before non-ASCII bytes stay.
+    folded = data.copy()
+    folded[:-1] |= (is_letter[:-1] & (data[1:] < 128)) * np.uint8(ord("a") - ord("A"))
+    cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    return pack(np.insert(folded, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))

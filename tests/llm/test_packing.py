@@ -28,6 +28,16 @@ def test_the_encoder_agrees_with_the_library_before_and_after_caching(file):
         assert found == [[*library.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_respelling_never_changes_the_ids(token_ids):
+    # Random runs of awkward characters, made up for the test.
+    parts = [*"aAsStTIJKkhjwy1.,'-_<=>|!éÉİΣ \n\u0301\u0307\u0338\u030c\u030a\u0331\xa0"]
+    parts += ["'re", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng, encoder = random.Random(3), Encoder(tokenizer_path())
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=12))
+        assert encoder.encode(pa.array([text.encode()]), end_id=1)[0].tolist() == [*token_ids(text), 1], text
+
+
 def test_the_fit_recovers_planted_repeat_counts():
     histogram = np.zeros(21, int)
     histogram[[13, 7, 9, 6, 5]] = [1000, 1000, 400, 400, 400]
