@@ -74,11 +74,11 @@ class Forest:
             nodes = np.repeat(self.roots[first : first + at_once], len(matrix))
             starts = np.resize(row_starts, len(nodes))
             for _ in range(self.depths[first : first + at_once].max()):
-                values = cells[starts + self.feature[nodes]]
-                goes_left = values <= self.threshold[nodes]
-                (by_set,) = has_set[nodes].nonzero()
+                values = cells.take(starts + self.feature.take(nodes))
+                goes_left = values <= self.threshold.take(nodes)
+                (by_set,) = has_set.take(nodes).nonzero()
                 goes_left[by_set] = self.sets[self.level_set[nodes[by_set]], values[by_set].astype(np.intp)]
-                nodes = children[2 * nodes + ~goes_left]
+                nodes = children.take(2 * nodes + ~goes_left)
             yield from nodes.reshape(min(at_once, len(self) - first), len(matrix))
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:

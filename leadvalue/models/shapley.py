@@ -18,6 +18,9 @@ import numpy as np
 
 from leadvalue.models.forest import Forest
 
+# Few enough rows for the arrays of a split to stay in the processor's cache.
+_ROWS_AT_ONCE = 2500
+
 
 class Explainer:
     """What Shapley values need to know about the paths of a forest, worked out once for all rows."""
@@ -43,13 +46,15 @@ class Explainer:
 
     def attributions(self, matrix: np.ndarray) -> np.ndarray:
         """A value for every cell; a row's values add up to its prediction less ``base_value``."""
-        forest, columns = self.forest, np.ascontiguousarray(matrix.T)
-        result = np.zeros(columns.shape)
+        forest, n_parts = self.forest, max(-(-len(matrix) // _ROWS_AT_ONCE), 1)
+        walks = [_Walk(forest, rows) for rows in np.array_split(matrix, n_parts)]
         rules = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in set(forest.depths) - {0}}
         for root, stop, depth in zip(forest.roots, [*forest.roots[1:], len(forest.value)], forest.depths):
             if depth:
-                self._add_tree(root, *self._tables(slice(root, stop), *rules[depth]), columns, result)
-        return result.T
+                tables = self._tables(slice(root, stop), *rules[depth])
+                for walk in walks:
+                    walk.add_tree(slice(root, stop), *tables)
+        return np.concatenate([walk.attributions.T for walk in walks])
 
     def _tables(self, nodes: slice, points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By split, branch and point, and state: the change in the product, and the feature's part of the sum below."""
@@ -69,31 +74,46 @@ class Explainer:
         parts *= weights[:, None] / 2
         return factors.reshape(len(branch), -1, 3), parts.reshape(len(branch), -1, 3).swapaxes(1, 2).copy()
 
-    def _add_tree(self, root: int, factors: np.ndarray, parts: np.ndarray, columns: np.ndarray, result: np.ndarray):
-        forest, n_points = self.forest, factors.shape[1] // 2
-        met_so_far: dict[int, np.ndarray | float] = {}
 
-        def visit(node: int, product: np.ndarray) -> None:
+class _Walk:
+    """Some rows on their way through the trees. Each depth has its own arrays, which all its splits reuse."""
+
+    def __init__(self, forest: Forest, rows: np.ndarray) -> None:
+        self._forest, self._columns = forest, np.ascontiguousarray(rows.T)
+        self.attributions = np.zeros(self._columns.shape)
+        depth = forest.depths.max(initial=0)
+        self._states, self._products = np.empty((depth + 1, 3, len(rows))), np.empty((depth, depth + 1, len(rows)))
+
+    def add_tree(self, nodes: slice, factors: np.ndarray, parts: np.ndarray) -> None:
+        forest, n_points, credit = self._forest, factors.shape[1] // 2, self._states[-1]
+        features, thresholds = forest.feature[nodes].tolist(), forest.threshold[nodes].tolist()
+        level_sets, children = forest.level_set[nodes].tolist(), (forest.children[nodes] - nodes.start).tolist()
+        met_so_far: dict[int, np.ndarray | None] = {}
+
+        def visit(node: int, depth: int, product: np.ndarray) -> None:
             """Turn the product at a split, in place, into the sum over its leaves of product times value."""
-            feature = forest.feature[node]
-            if forest.level_set[node] < 0:
-                goes_left = columns[feature] <= forest.threshold[node]
+            feature, states = features[node], self._states[depth]
+            values, met = self._columns[feature], met_so_far.get(feature)
+            if level_sets[node] < 0:
+                states[1] = values <= thresholds[node]
+            else:
+                states[1] = forest.sets[level_sets[node]].take(values.astype(np.intp))
+            np.subtract(1, states[1], out=states[2])
+            if met is None:
+                states[0] = 0
             else:
-                goes_left = forest.sets[forest.level_set[node]][columns[feature].astype(np.intp)]
-            met, states = met_so_far.get(feature, 1.0), np.empty((3, columns.shape[1]))
-            states[0], states[1] = 1 - met, goes_left
-            states[1] *= met
-            np.subtract(met, states[1], out=states[2])
-
-            below = factors[node - root] @ states
-            branches = below.reshape(2, n_points, -1)
-            branches *= product
-            for side, child in enumerate(forest.children[node].tolist()):
-                if forest.children[child, 0] != child:
+                states[1:] *= met
+                np.subtract(1, met, out=states[0])
+
+            below = np.matmul(factors[node], states, out=self._products[depth, : 2 * n_points])
+            branches = below[:n_points], below[n_points:]
+            for side, child in enumerate(children[node]):
+                np.multiply(branches[side], product, out=branches[side])
+                if children[child][0] != child:
                     met_so_far[feature] = states[1 + side]
-                    visit(child, branches[side])
+                    visit(child, depth + 1, branches[side])
             met_so_far[feature] = met
-            result[feature] += np.einsum("sr,sr->r", parts[node - root] @ below, states)
-            np.add(branches[0], branches[1], out=product)
+            self.attributions[feature] += np.einsum("sr,sr->r", np.matmul(parts[node], below, out=credit), states)
+            np.add(*branches, out=product)
 
-        visit(root, np.ones((n_points, columns.shape[1])))
+        visit(0, 0, np.ones((n_points, self._columns.shape[1])))

@@ -191,8 +191,15 @@ def test_predicted_scatter_is_close_to_observed_scatter(run, real_model):
     assert least_sure.observed_rmse > 1.2 * surest.observed_rmse
 
 
-def test_blended_models_beat_the_mean_at_full_size_even_on_few_rows(spark, tiny_dir):
-    assert all(row.rmse < row.baseline_rmse for row in comparisons.compare_training_sources(spark, tiny_dir).collect())
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_full_size_models_beat_the_mean_whatever_their_source_of_rows(spark, data_root, tables):
+    if not (data_root / tables).exists():
+        pytest.skip(f"There are no {tables} tables.")
+    variants = comparisons.compare_training_sources(spark, str(data_root / tables)).toPandas().set_index("variant")
+    assert (variants.rmse < variants.baseline_rmse).all()
+    if tables == "sf0.001":
+        test = blended.train_blended_model(spark, str(data_root / tables)).where("split = 'test'").toPandas()
+        assert ((test.ltv - test.prediction) ** 2).mean() ** 0.5 == pytest.approx(variants.rmse["blended"])
 
 
 @pytest.mark.parametrize(
