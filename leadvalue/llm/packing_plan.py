@@ -75,12 +75,15 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
 
 def _round_repeats(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> Plan:
-    """Round to whole sequences, as far as their pieces exist, and take these pieces out of ``left``."""
-    plan = Plan()
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
+    """Round to whole sequences, as far as their pieces exist, and take these pieces out of ``left``.
+
+    Each fraction is carried on to the next pattern, which mostly has the same longest piece, so none is lost.
+    """
+    plan, whole = Plan(), np.diff(np.rint(np.cumsum(repeats)), prepend=0).astype(np.int64)
+    for index in sorted(np.flatnonzero(whole), key=lambda index: -repeats[index]):
         pattern = tuple(length for length in patterns[index].tolist() if length)
         needed = Counter(pattern)
-        count = min(round(repeats[index]), *(int(left[length]) // times for length, times in needed.items()))
+        count = min(int(whole[index]), *(int(left[length]) // times for length, times in needed.items()))
         if count:
             plan[pattern] = count
             np.subtract.at(left, list(pattern), count)
