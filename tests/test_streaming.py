@@ -20,7 +20,7 @@ from leadvalue.plans.scoring.applications import score_applications
 from leadvalue.sources import KeyedTable, Sources
 from leadvalue.streaming import feeds, jobs, sales, scoring
 from leadvalue.streaming.inbox import Inbox
-from tests.helpers import assert_matches_sql, executed_plan, rows_of, values_of
+from tests.helpers import assert_matches_sql, rows_of, values_of
 
 
 @pytest.fixture
