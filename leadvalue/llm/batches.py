@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from leadvalue.session import make_importable
+from leadvalue.llm.scratch import DROP_SHUFFLES
+from leadvalue.session import configured, make_importable
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -57,7 +58,9 @@ def sum_over_tasks(rows: DataFrame, work: Callable[[Batches], np.ndarray], shape
 
     parts = map_batches(rows, cut, "start long, part binary").repartition("start")
     total = np.zeros(shape, dtype)
-    for start, part in map_batches(parts, add, "start long, part binary").collect():
+    with configured(rows.sparkSession, DROP_SHUFFLES):
+        sums = map_batches(parts, add, "start long, part binary").collect()
+    for start, part in sums:
         total.reshape(-1)[start : start + _SUMMED_TOGETHER] = np.frombuffer(part, dtype)
     return total
 
@@ -75,8 +78,9 @@ def unpack(values: pa.BinaryArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarr
     offsets = offsets_of(pc.binary_length(values).to_numpy())
     if offsets[-1] == 0:
         return np.zeros(0, dtype), offsets
-    first = np.frombuffer(values.buffers()[1], np.int64 if values.type == pa.large_binary() else np.int32)[values.offset]
-    return np.frombuffer(values.buffers()[2][first : first + offsets[-1]], dtype), offsets // np.dtype(dtype).itemsize
+    _, starts, data = values.buffers()
+    first = np.frombuffer(starts, np.int64 if values.type == pa.large_binary() else np.int32)[values.offset]
+    return np.frombuffer(data[first : first + offsets[-1]], dtype), offsets // np.dtype(dtype).itemsize
 
 
 def pack(flat: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

@@ -31,6 +31,8 @@ from leadvalue.llm.words import Words, endings
 
 _ADDED_COUNT = 0.5
 _COUNTED_AT_ONCE_BYTES = 2**22
+# A learning task returns a whole table of weights, so it should have this many tokens to show for it.
+_TOKENS_PER_TASK = 2**23
 _MASS_OF_UNUSED_SYMBOLS = 1e-9
 
 
@@ -113,10 +115,12 @@ def train_language_model(
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(merges)).alias("portion"), utf8().alias("text"))
     vocabulary = _count_words(texts.select("text"), most_frequent_words)
     weights, evidence = np.zeros((2**weight_bits, BRANCHES), np.float32), np.zeros(2**weight_bits, np.float32)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * (1 + vocabulary.n_tokens // (merges * cores * _TOKENS_PER_TASK))
     for portion in range(merges):
         shared = docs.sparkSession.sparkContext.broadcast((vocabulary.landmarks, vocabulary.masses, weights, evidence))
         learn = functools.partial(_learn, shared, learning_rate)
-        part = texts.where(F.col("portion") == portion).select("text")
+        part = texts.where(F.col("portion") == portion).select("text").coalesce(n_tasks)
         totals = sum_over_tasks(part, learn, (len(weights), BRANCHES + 2), np.float32)
         shared.destroy()
         changes, uses, tasks = totals[:, :-2], totals[:, -2], totals[:, -1]
@@ -130,7 +134,8 @@ def _count_words(texts: DataFrame, most_frequent_words: int) -> Vocabulary:
     magnitude = F.length(F.bin("count")).alias("bits")
     sizes = counts.groupBy(magnitude).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
     bits = next(n for n in itertools.count() if sum(row.words for row in sizes if row.bits > n) <= most_frequent_words)
-    frequent = counts.where(F.col("count") >= 2**bits).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    is_frequent = F.col("count") >= 2**bits
+    frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     landmarks = np.unique(endings(frequent["word"][: (N_SYMBOLS - 2) // 2].combine_chunks()))
 
     def weigh(batches: Batches) -> np.ndarray:
@@ -142,7 +147,7 @@ def _count_words(texts: DataFrame, most_frequent_words: int) -> Vocabulary:
     masses += np.where(np.arange(N_SYMBOLS) <= 2 * len(landmarks), _ADDED_COUNT, _MASS_OF_UNUSED_SYMBOLS)
     masses[END] = n_texts + _ADDED_COUNT
     n_tokens, n_distinct = sum(row.tokens for row in sizes) + n_texts, sum(row.words for row in sizes) + (n_texts > 0)
-    return Vocabulary(frequent, counts.where(F.col("count") < 2**bits), n_texts, n_tokens, n_distinct, landmarks, masses)
+    return Vocabulary(frequent, counts.where(~is_frequent), n_texts, n_tokens, n_distinct, landmarks, masses)
 
 
 def _count_batches(batches: Batches):

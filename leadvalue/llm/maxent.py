@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from leadvalue.llm.batches import run_starts
+
 BRANCHES = 16
 LEVELS = 3
 N_SYMBOLS = BRANCHES**LEVELS
@@ -16,6 +18,7 @@ END = N_SYMBOLS - 1
 
 _TOKENS_PER_BATCH = 4096
 _LOGIT_LIMIT = 30
+_WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
 # Keeps the first steps of a rarely seen feature small.
 _FIRST_SQUARED_GRADIENT = 4
 # 2**32 over the golden ratio, the usual odd multiplier of multiplicative hashing.
@@ -86,13 +89,16 @@ class Learner(Maxent):
                 self._step(rows, errors)
 
     def _step(self, rows: np.ndarray, errors: np.ndarray) -> None:
-        sizes = np.einsum("ij,ij->i", errors, errors)
-        for template_rows in rows:
-            touched, which, uses = np.unique(template_rows, return_inverse=True, return_counts=True)
-            cells = (which[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
-            gradients = np.bincount(cells, errors.ravel()).reshape(-1, BRANCHES).astype(np.float32)
-            squared = np.maximum(np.bincount(which, sizes), np.einsum("ij,ij->i", gradients, gradients))
-            self._squared_gradients[touched] += squared
-            self.uses[touched] += uses
-            gradients *= (self._learning_rate / np.sqrt(self._squared_gradients[touched]))[:, None]
-            self.weights[touched] = self.weights.take(touched, axis=0) - gradients
+        """Sum the errors of all tokens that used a row of weights, and move that row against the sum."""
+        by_row = np.sort((rows << 32 | np.arange(len(errors))).ravel())
+        starts = run_starts(by_row >> 32)
+        touched = by_row[starts] >> 32
+        # NumPy's cost here is per element, so it adds two numbers at a time as one complex number.
+        in_pairs = errors.view(np.complex64).take(by_row & 0xFFFFFFFF, axis=0)
+        gradients = np.add.reduceat(in_pairs, starts).view(np.float32)
+        squared = self._squared_gradients[touched] + np.einsum("ij,ij->i", gradients, gradients)
+        self._squared_gradients[touched] = squared
+        self.uses[touched] += np.diff(starts, append=len(by_row))
+        gradients *= (-self._learning_rate / np.sqrt(squared))[:, None]
+        gradients += self.weights.take(touched, axis=0)
+        self.weights.view(_WHOLE_ROW).put(touched, gradients.view(_WHOLE_ROW))

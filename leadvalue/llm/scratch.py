@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from leadvalue import storage
 from leadvalue.session import configured
 
-_WHILE_STORING = {
-    # Once a table is written, the shuffles behind it are never read again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+# For actions whose shuffles are never read again once they have ended.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_WHILE_STORING = DROP_SHUFFLES | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
