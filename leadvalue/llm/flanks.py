@@ -9,17 +9,20 @@ from __future__ import annotations
 import functools
 import itertools
 import operator
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadvalue.llm.batches import Batches, map_batches, small_slices, unpack
 from leadvalue.llm.scratch import Scratch
 
-# Up to this many different flanks of a core are compared in one task; more are spread out window by window.
-_MOST_FLANKS_TOGETHER = 24
+# The windows of a core are counted inside one task up to this many, which take some 50 MB; more are spread as rows.
+_MOST_WINDOWS_TOGETHER = 2**19
 
 
 def unique_windows(texts: DataFrame, cores: DataFrame, length: int, scratch: Scratch) -> DataFrame:
@@ -30,14 +33,14 @@ def unique_windows(texts: DataFrame, cores: DataFrame, length: int, scratch: Scr
     flanks = map_batches(texts.join(per_text, "digest"), functools.partial(_cut_flanks, length), fields)
     distinct = scratch.store(_count(flanks.withColumn("copies", F.lit(1)), ["core", "head", "n_windows", "flank"]))
 
-    sizes = scratch.store(distinct.groupBy("core").count().where("count > 1"))
-    compared = distinct.join(sizes, "core", "left").where("copies = 1 OR count IS NOT NULL")
-    compared = scratch.store(compared.fillna(1, "count"))
+    is_hot = F.sum("n_windows") > _MOST_WINDOWS_TOGETHER
+    sizes = distinct.groupBy("core").agg(is_hot.alias("is_hot"), F.expr("count(*) > 1 OR min(copies) = 1 AS has_edge"))
+    compared = scratch.store(distinct.join(scratch.store(sizes.where("has_edge").drop("has_edge")), "core"))
     scratch.release(per_text, distinct)
 
-    few = compared.where(F.col("count") <= _MOST_FLANKS_TOGETHER).repartition("core").sortWithinPartitions("core")
+    few = compared.where("NOT is_hot").repartition("core").sortWithinPartitions("core")
     in_runs = map_batches(few, _compare_flanks, "digest_high long, digest_low long, start long, n_windows long")
-    one_by_one = _count_windows(compared.where(F.col("count") > _MOST_FLANKS_TOGETHER))
+    one_by_one = _count_windows(compared.where("is_hot"))
     text_digest = "unhex(lpad(hex(digest_high), 16, '0') || lpad(hex(digest_low), 16, '0')) AS digest"
     return in_runs.unionByName(one_by_one).selectExpr(text_digest, "start", "n_windows")
 
@@ -74,30 +77,23 @@ def _count_windows(flanks: DataFrame) -> DataFrame:
 def _compare_flanks(batches: Batches):
     slices = small_slices(batches, "flank")
     rows = itertools.chain.from_iterable(batch.to_pandas().itertuples(index=False) for batch in slices)
-    groups = (list(group) for _, group in itertools.groupby(rows, operator.attrgetter("core")))
-    runs = (run for group in groups for own in group if own.copies == 1 for run in _unshared_runs(own, group))
+    groups = itertools.groupby(rows, operator.attrgetter("core"))
+    runs = (run for _, group in groups for run in _unshared_runs(list(group)))
     while some := list(itertools.islice(runs, 10_000)):
         yield list(zip(*some))
 
 
-def _unshared_runs(own, group: list) -> Iterator[tuple[int, int, int, int]]:
-    """The runs of ``own``'s windows that reach, on either side of the core, past what any other flank shares."""
-    before, after = own.flank[: own.head][::-1], own.flank[own.head :]
-    shared = [(own.n_windows, own.n_windows)]
-    for other in group:
-        if other is not own:
-            first = len(before) - _common_prefix(before, other.flank[: other.head][::-1])
-            stop = own.n_windows - len(after) + _common_prefix(after, other.flank[other.head :])
-            if first < stop:
-                shared.append((first, stop))
-    reached = 0
-    for first, stop in sorted(shared):
-        if first > reached:
-            yield own.digest_high, own.digest_low, own.start + reached, first - reached
-        reached = max(reached, stop)
-
-
-def _common_prefix(left: bytes, right: bytes) -> int:
-    size = min(len(left), len(right))
-    differences = int.from_bytes(left[:size]) ^ int.from_bytes(right[:size])
-    return size - (differences.bit_length() + 7) // 8
+def _unshared_runs(flanks: list) -> Iterator[tuple[int, int, int, int]]:
+    """The runs of windows that occur only once among all flanks of a core."""
+    windows = [_hash_windows(own.flank, own.head, own.n_windows) for own in flanks]
+    counts = Counter(itertools.chain.from_iterable(windows))
+    for own, hashes in zip(flanks, windows):
+        if own.copies == 1:
+            for run in re.finditer(b"\1+", bytes([counts[window] == 1 for window in hashes])):
+                yield own.digest_high, own.digest_low, own.start + run.start(), len(run[0])
+
+
+def _hash_windows(flank: bytes, head: int, n_windows: int) -> list[bytes]:
+    """128 bits for each window, from its bytes around the core and how many of them lie before it."""
+    size = len(flank) - n_windows + 1
+    return [xxhash.xxh3_128_digest(flank[shift : shift + size], head - shift) for shift in range(n_windows)]

@@ -49,7 +49,8 @@ def hard_cases(length: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("length", [16, 50, 400])
-def test_spans_equal_those_of_brute_force(spark, length):
+def test_spans_equal_those_of_brute_force(spark, length, monkeypatch):
+    monkeypatch.setattr("leadvalue.llm.flanks._MOST_WINDOWS_TOGETHER", 4 * length)
     records = hard_cases(length)
     rows = find_repeats(documents(spark, records), length).collect()
     found = Counter((row.doc_id, row.n_bytes, len(row.spans), bytes(row.kept)) for row in rows)
