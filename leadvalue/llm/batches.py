@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from leadvalue.llm.scratch import DROP_SHUFFLES
+from leadvalue.llm.scratch import ACTION_SETTINGS
 from leadvalue.session import configured, make_importable
 
 Batches = Iterable[pa.RecordBatch]
@@ -58,7 +58,7 @@ def sum_over_tasks(rows: DataFrame, work: Callable[[Batches], np.ndarray], shape
 
     parts = map_batches(rows, cut, "start long, part binary").repartition("start")
     total = np.zeros(shape, dtype)
-    with configured(rows.sparkSession, DROP_SHUFFLES):
+    with configured(rows.sparkSession, ACTION_SETTINGS):
         sums = map_batches(parts, add, "start long, part binary").collect()
     for start, part in sums:
         total.reshape(-1)[start : start + _SUMMED_TOGETHER] = np.frombuffer(part, dtype)

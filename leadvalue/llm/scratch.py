@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from leadvalue import storage
 from leadvalue.session import configured
 
-# For actions whose shuffles are never read again once they have ended.
-DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-_WHILE_STORING = DROP_SHUFFLES | {
+# Session settings for the length of each action that an operator runs itself.
+ACTION_SETTINGS = {
+    # Once such an action has ended, the shuffles behind it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batches suit short rows. With whole texts in them, every copy takes tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -37,7 +40,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from storage."""
         path = storage.new_folder(self._spark, "corpus")
-        with configured(self._spark, _WHILE_STORING):
+        with configured(self._spark, ACTION_SETTINGS):
             rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._written.append((table, path))

@@ -13,14 +13,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from leadvalue.llm.batches import offsets_of, pack, ranges, unpack
-from leadvalue.llm.words import Words
+from leadvalue.llm.words import Words, scramble
 
 TOKEN_ID = np.dtype("<u4")
-# The more text is encoded at once, the fewer spellings are looked up per word.
-ENCODED_AT_ONCE_BYTES = 2**22
 
-_CACHED_WORDS = 2**20
-_LONGEST_CACHED_WORD = 48
+_CACHE_BITS = 21
+_KEY_BYTES = 24
+_MOST_CACHED_IDS = 11
 _WORDS_PER_CALL = 2048
 _PROBE = " It's one\ttwo,  THREE\r\n\n4 5.\x0b\x0cé " + " ".join(f"Ab{mark} aB{mark}s" for mark in string.punctuation)
 _IS_LETTER = bytes(chr(code) in string.ascii_letters for code in range(256))
@@ -48,7 +47,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache(self.n_ids)
         self._added = [str(token).encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         plain = _plainly_spelled(pa.array([_PROBE.encode()]))[0].as_py().decode()
         self._drops_spacing = self._pieces([_PROBE]) == self._pieces(_PROBE.split())
@@ -64,18 +63,15 @@ class Encoder:
         lowered = unpack(texts)[0].tobytes().lower()
         may_respell = self._ignores_spelling and not any(token in lowered for token in self._added)
         words = Words.of(_plainly_spelled(texts) if may_respell else texts)
-        spellings = words.as_bytes()
-        cached = pa.array(list(map(self._cache.get, spellings)), pa.binary())
-        is_new = cached.is_null().to_numpy(zero_copy_only=False)
-        fresh = pack(*self._encode_each(spellings[is_new]))
-        if len(self._cache) < _CACHED_WORDS:
-            entries = zip(spellings[is_new], fresh.to_numpy(zero_copy_only=False))
-            self._cache.update(entry for entry in entries if len(entry[0]) <= _LONGEST_CACHED_WORD)
-
-        ids, offsets = unpack(pa.concat_arrays([cached.fill_null(b""), fresh]), TOKEN_ID)
-        entry = np.where(is_new, len(spellings) + np.cumsum(is_new) - 1, np.arange(len(spellings)))[words.codes]
-        lengths = np.diff(offsets)[entry]
-        return ids[ranges(offsets[entry], lengths)], offsets_of(lengths)[words.offsets]
+        keys = _WordCache.keys_of(words.spellings)
+        cached, lengths, is_new = self._cache.get(keys)
+        fresh, offsets = self._encode_each(words.spellings.filter(is_new).to_numpy(zero_copy_only=False))
+        self._cache.put(keys[is_new], fresh, offsets)
+
+        starts = np.arange(len(keys)) * cached.shape[1]
+        starts[is_new], lengths[is_new] = cached.size + offsets[:-1], np.diff(offsets)
+        starts, lengths = starts[words.codes], lengths[words.codes]
+        return np.append(cached, fresh)[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         rows: list[list[int]] = []
@@ -91,6 +87,49 @@ class Encoder:
         return texts if splitter is None else [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
 
 
+class _WordCache:
+    """The ids of short words in two arrays of fixed size. A word has one slot, which it takes over from any other."""
+
+    def __init__(self, n_ids: int) -> None:
+        self._keys = np.zeros((2**_CACHE_BITS, _KEY_BYTES // 8), np.uint64)
+        # The last column holds the number of ids.
+        self._ids = np.zeros((2**_CACHE_BITS, _MOST_CACHED_IDS + 1), np.min_scalar_type(n_ids))
+
+    @staticmethod
+    def keys_of(spellings: pa.BinaryArray) -> np.ndarray:
+        """The bytes of each word and at last their number, or only zeros for a word that is too long."""
+        data, offsets = unpack(spellings)
+        sizes = np.diff(offsets) * (np.diff(offsets) < _KEY_BYTES)
+        return _in_rows(data, offsets[:-1], sizes, _KEY_BYTES).view(np.uint64)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of ids for each key, how many of them count, and which keys are missing."""
+        slots = self._slots(keys)
+        rows, differences = self._ids.take(slots, axis=0), self._keys.take(slots, axis=0) ^ keys
+        return rows, rows[:, -1].astype(np.int64), (np.bitwise_or.reduce(list(differences.T)) > 0) | (keys[:, -1] == 0)
+
+    def put(self, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Keep the words that fit."""
+        (fitting,) = np.nonzero((np.diff(offsets) <= _MOST_CACHED_IDS) & (keys[:, -1] > 0))
+        slots, first = np.unique(self._slots(keys[fitting]), return_index=True)
+        kept = fitting[first]
+        self._keys[slots] = keys[kept]
+        self._ids[slots] = _in_rows(ids, offsets[kept], np.diff(offsets)[kept], _MOST_CACHED_IDS + 1)
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        hashes = functools.reduce(lambda so_far, part: scramble(so_far + part), keys.T, np.uint64(0))
+        return (hashes >> np.uint64(64 - _CACHE_BITS)).astype(np.intp)
+
+
+def _in_rows(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Parts of an array as rows of equal width, padded with zeros, each ending in its size."""
+    rows = np.zeros((len(sizes), width), flat.dtype)
+    rows.reshape(-1)[ranges(np.arange(len(sizes)) * width, sizes)] = flat[ranges(starts, sizes)]
+    rows[:, -1] = sizes
+    return rows
+
+
 def _plainly_spelled(texts: pa.BinaryArray) -> pa.BinaryArray:
     """Fold A to Z, and put a space between a letter and the punctuation mark after it."""
     data, offsets = unpack(texts)

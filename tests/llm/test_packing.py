@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_the_encoder_agrees_with_the_library_before_and_after_caching(file):
+def test_the_encoder_agrees_with_the_library_before_and_after_caching(file, monkeypatch):
+    monkeypatch.setattr("leadvalue.llm.tokenizing._CACHE_BITS", 7)
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     texts = [text or "" for _, text in ODD_ROWS] + [prose(random.Random(0), 500), "x" * 5000]
     encoder, library = Encoder(path), Tokenizer.from_file(path)
