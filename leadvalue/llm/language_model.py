@@ -109,7 +109,7 @@ def train_language_model(
     Args:
         weight_bits: There are two to the power of this many rows of weights.
         merges: The texts are dealt into this many portions. For each, every task takes gradient steps on its part
-            from the current weights, and Spark averages their changes, row by row, by how much each used the row.
+            from the current weights, and Spark averages their changes, row by row, weighted by their squared gradients.
         most_frequent_words: The bound on the words that are broadcast. Other words are looked up by a join.
     """
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(merges)).alias("portion"), utf8().alias("text"))
@@ -123,8 +123,9 @@ def train_language_model(
         part = texts.where(F.col("portion") == portion).select("text").coalesce(n_tasks)
         totals = sum_over_tasks(part, learn, (len(weights), BRANCHES + 2), np.float32)
         shared.destroy()
-        changes, uses, tasks = totals[:, :-2], totals[:, -2], totals[:, -1]
-        weights, evidence = weights + changes / np.maximum(uses, 1)[:, None], evidence + uses / np.maximum(tasks, 1)
+        changes, gained, tasks = totals[:, :-2], totals[:, -2], totals[:, -1]
+        weights = weights + changes / np.where(gained > 0, gained, 1)[:, None]
+        evidence = evidence + gained / np.maximum(tasks, 1)
     return LanguageModel(vocabulary, weights)
 
 
@@ -170,12 +171,13 @@ def _in_context(words: Words, landmarks: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _learn(shared: Broadcast, learning_rate: float, batches: Batches) -> np.ndarray:
-    """For each row of weights: its change times its uses, its uses, and whether this task used it."""
+    """For each row of weights: its change times its squared gradients, those, and whether there were any."""
     landmarks, masses, weights, evidence = shared.value
     learner = Learner(masses, weights, evidence, learning_rate)
     for batch in small_slices(batches, "text"):
         learner.learn(*_in_context(Words.of(batch["text"], lower_case=True), landmarks))
-    return np.column_stack([(learner.weights - weights) * learner.uses[:, None], learner.uses, learner.uses > 0])
+    gained = learner.squared_gradients - evidence
+    return np.column_stack([(learner.weights - weights) * gained[:, None], gained, gained > 0])
 
 
 def _score(shared: Broadcast, batches: Batches):

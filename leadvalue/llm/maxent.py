@@ -18,9 +18,10 @@ END = N_SYMBOLS - 1
 
 _TOKENS_PER_BATCH = 4096
 _LOGIT_LIMIT = 30
+_STRETCH = 16
 _WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
 # Keeps the first steps of a rarely seen feature small.
-_FIRST_SQUARED_GRADIENT = 4
+_DAMPING = 4
 # 2**32 over the golden ratio, the usual odd multiplier of multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B1)
 
@@ -41,7 +42,7 @@ class Maxent:
     """With zero weights, the probability of a symbol is its share of ``masses``."""
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray) -> None:
-        self.weights = weights
+        self.weights = _aligned_copy(weights)
         self._unused_bits = np.uint32(33 - len(weights).bit_length())
         by_node = [masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(LEVELS)]
         self._priors = [np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32) for mass in by_node]
@@ -52,31 +53,30 @@ class Maxent:
         for start in range(0, len(symbols), _TOKENS_PER_BATCH):
             batch = slice(start, start + _TOKENS_PER_BATCH)
             for level in range(LEVELS):
-                _, probabilities, chosen = self._choose(level, symbols[batch], features[:, batch])
-                result[batch] += np.log10(probabilities.reshape(-1)[chosen])
+                _, odds, totals, chosen = self._choose(level, symbols[batch], features[:, batch])
+                result[batch] += np.log10(odds.take(chosen) / totals)
         return result
 
     def _choose(self, level: int, symbols: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One factor: the rows of weights used, the softmax, and the flat index of each true branch in it."""
-        node, branch = np.divmod(symbols // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
+        """One factor: the rows of weights used, the odds, their sums, and the flat index of each true branch."""
+        node = symbols // BRANCHES ** (LEVELS - level)
+        branch = symbols // BRANCHES ** (LEVELS - 1 - level) - node * BRANCHES
         keys = features * np.uint32(N_SYMBOLS) + (node + BRANCHES**level).astype(np.uint32)
         rows = ((keys ^ keys >> np.uint32(15)) * _SPREAD >> self._unused_bits).astype(np.intp)
         logits = self._priors[level].take(node, axis=0)
         for template_rows in rows:
             logits += self.weights.take(template_rows, axis=0)
         odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, odds, np.arange(len(symbols)) * BRANCHES + branch
+        return rows, odds, np.einsum("ij->i", odds), np.arange(len(symbols)) * BRANCHES + branch
 
 
 class Learner(Maxent):
     """One task's copy of the model, which takes AdaGrad steps on small batches."""
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray, evidence: np.ndarray, learning_rate: float) -> None:
-        super().__init__(masses, weights.copy())
+        super().__init__(masses, weights)
         self._learning_rate = np.float32(learning_rate)
-        self._squared_gradients = evidence + np.float32(_FIRST_SQUARED_GRADIENT)
-        self.uses = np.zeros(len(weights), np.float32)
+        self.squared_gradients = evidence.copy()
 
     def learn(self, symbols: np.ndarray, features: np.ndarray) -> None:
         """Raise the likelihood of the symbols. Each batch draws from all the texts given, to keep steps even."""
@@ -84,7 +84,8 @@ class Learner(Maxent):
         for first in range(n_batches):
             batch = symbols[first::n_batches].copy(), features[:, first::n_batches].copy()
             for level in range(LEVELS):
-                rows, errors, chosen = self._choose(level, *batch)
+                rows, errors, totals, chosen = self._choose(level, *batch)
+                errors *= (1 / totals)[:, None]
                 errors.reshape(-1)[chosen] -= 1
                 self._step(rows, errors)
 
@@ -92,13 +93,35 @@ class Learner(Maxent):
         """Sum the errors of all tokens that used a row of weights, and move that row against the sum."""
         by_row = np.sort((rows << 32 | np.arange(len(errors))).ravel())
         starts = run_starts(by_row >> 32)
-        touched = by_row[starts] >> 32
-        # NumPy's cost here is per element, so it adds two numbers at a time as one complex number.
-        in_pairs = errors.view(np.complex64).take(by_row & 0xFFFFFFFF, axis=0)
-        gradients = np.add.reduceat(in_pairs, starts).view(np.float32)
-        squared = self._squared_gradients[touched] + np.einsum("ij,ij->i", gradients, gradients)
-        self._squared_gradients[touched] = squared
-        self.uses[touched] += np.diff(starts, append=len(by_row))
-        gradients *= (-self._learning_rate / np.sqrt(squared))[:, None]
+        touched = by_row.take(starts) >> 32
+        gradients = _run_sums(errors, by_row & 0xFFFFFFFF, starts)
+        squared = self.squared_gradients.take(touched) + np.einsum("ij,ij->i", gradients, gradients)
+        self.squared_gradients.put(touched, squared)
+        gradients *= (-self._learning_rate / np.sqrt(squared + _DAMPING))[:, None]
         gradients += self.weights.take(touched, axis=0)
         self.weights.view(_WHOLE_ROW).put(touched, gradients.view(_WHOLE_ROW))
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy in which every row is one cache line. Rows are read at random, and would otherwise each span two."""
+    memory = np.empty(weights.nbytes + _WHOLE_ROW.itemsize, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, memory, offset=-memory.ctypes.data % _WHOLE_ROW.itemsize)
+    copy[:] = weights
+    return copy
+
+
+def _run_sums(matrix: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``np.add.reduceat(matrix[order], starts)``, from running sums that advance through many stretches at once.
+
+    NumPy's own version works on one number at a time, which takes three times as long.
+    """
+    padded = np.resize(order, (len(order) // _STRETCH + 1, _STRETCH))
+    running = matrix.take(padded.T, axis=0)
+    for place in range(1, _STRETCH):
+        running[place] += running[place - 1]
+    running[:, 1:] += np.cumsum(running[-1, :-1], axis=0)
+    ends = np.append(starts[1:], len(order)) - 1
+    stretch = ends // _STRETCH
+    sums = running.reshape(-1, matrix.shape[1]).take((ends - stretch * _STRETCH) * len(padded) + stretch, axis=0)
+    sums[1:] -= sums[:-1].copy()
+    return sums
