@@ -119,7 +119,8 @@ def _row_xml(number: int, values: Sequence, date_system: int) -> str:
 def _cell_xml(address: str, value: object, date_system: int) -> str:
     if value is None or value == "" or (isinstance(value, float) and not math.isfinite(value)):
         return ""
-    if isinstance(value, datetime.date):
+    # A date cell is exact to the millisecond; a finer time stays exact only as text.
+    if isinstance(value, datetime.date) and getattr(value, "microsecond", 0) % 1000 == 0:
         style = date_cells.TIME_STYLE if isinstance(value, datetime.datetime) else date_cells.DATE_STYLE
         return f'<c r="{address}" s="{style}"><v>{date_cells.to_days(value, date_system)!r}</v></c>'
     if isinstance(value, bool):

@@ -24,7 +24,7 @@ from leadvalue.sources.schemas import conform
 from leadvalue.sources.text_tables import MISSING_WORDS, infer_types
 from leadvalue.sources.warehouse import Warehouse
 from leadvalue.sources.workbooks import arrow_uri, read_workbooks, write_workbooks
-from tests.helpers import largest_task_share, rows_of, table_of
+from tests.helpers import executed_plan, largest_task_share, rows_of, table_of
 
 # Deliberately awkward text, made up for these tests: every pair of troublesome characters, and some words.
 TROUBLE = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\0", "\N{BYTE ORDER MARK}", "<", "&", "'", "é", "😀"]
@@ -63,7 +63,8 @@ def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monke
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         read = read_csv(spark, f"{tmp_path}/large", rows.schema)
-        assert rows_of(read) == records and (largest_task_share(read) < 0.5) == is_split
+        assert rows_of(read) == records and largest_task_share(read) < 0.5
+        assert ("Exchange" not in executed_plan(read)) == is_split
 
 
 def test_words_for_a_gap_come_back_as_null(spark, tmp_path):
