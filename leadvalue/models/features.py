@@ -101,8 +101,9 @@ class Signature:
 class CategoryEncoder:
     """One vector element per feature: the numbers, followed by the categories.
 
-    The recipe says which categories, such as the ZIP, become the smoothed mean label of their level. The others
-    become a code for each of their most frequent levels and one for the rest, and trees split them into any two sets.
+    A category with fewer levels than a feature has bins gets a code for each, and trees split them into any two sets.
+    Any larger one, and any that the recipe names, becomes the smoothed mean label of its level. So no level that was
+    seen in training has to share the code 0 with those that were not.
 
     Attributes:
         vocabularies: The coded levels of each category, by working column.
@@ -123,7 +124,8 @@ class CategoryEncoder:
         packed = signature.pack(rows, [label, fold], fill_categories=True)
         targets = TargetEncoding.fit(packed, signature.slots, label, fold)
         named = zip(signature.categorical, signature.slots)
-        coded = [slot for name, slot in named if not any(part in name.lower() for part in by_mean)]
+        unnamed = (slot for name, slot in named if not any(part in name.lower() for part in by_mean))
+        coded = [slot for slot in unnamed if targets.sizes[slot] < BINS]
         return cls(signature, targets.commonest_levels(coded, BINS - 1), targets if coded != signature.slots else None)
 
     @property

@@ -36,7 +36,7 @@ class Recipe:
         variance_leaf_rows: Their ``min_leaf_rows``.
         numeric_fill: The value that missing numbers take.
         mean_encoded: A category whose name contains one of these is replaced by the mean label of its level.
-            Trees split any other category into sets of its most frequent levels and the rest.
+            So is any category of more than 31 levels. Trees split the others into any two sets of their levels.
         one_hot: Give each level of every category an indicator of its own instead.
     """
 

@@ -69,6 +69,20 @@ def test_a_category_that_identifies_rows_does_not_leak_their_labels(leads):
     assert all(abs(r2) < 0.05 for r2 in values_of(metrics.select("r2")))
 
 
+@pytest.mark.parametrize("n_sellers", [31, 32, 45])
+def test_the_rarest_levels_of_a_category_are_told_apart(spark, n_sellers):
+    worth = {f"s{number}": 500.0 if number < 29 else 100.0 + 800 * (number % 2) for number in range(n_sellers)}
+    sellers = [seller for seller, label in worth.items() for _ in range(80 if label == 500 else 50)]
+    records = [(number, "train", seller, worth[seller]) for number, seller in enumerate(sellers)]
+    rows = table_of(spark, records, "id int, split string, seller string, ltv double")
+    model = fit(rows, RECIPE.replace(trees=8))
+    predicted = dict(model.predict(rows, ["seller"]).distinct().collect())
+    assert max(abs(predicted[seller] - label) for seller, label in worth.items()) < 25
+    offers = dict(model.predict_alternatives(rows.limit(1), "seller", [*worth, "new"], []).collect())
+    unseen = offers.pop("new")
+    assert offers == predicted and abs(unseen - predicted[sellers[-1]]) > 300
+
+
 def test_odd_and_unseen_values_are_scored(spark, model):
     ages = (None, math.nan, math.inf, -99.0)
     records = [(1, None, age, sex, sex, None, None) for age in ages for sex in (None, "new")]
