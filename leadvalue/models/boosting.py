@@ -1,11 +1,11 @@
 """Distributed stochastic gradient boosting (Friedman 2002), in stages of trees that grow side by side.
 
-The binned training rows are cached in random blocks, together with their current predictions. A stage is two Spark
-jobs. In the first, the blocks take turns to choose the splits of the stage's trees. In the second, every block sends
+The binned training rows are cached in blocks, together with their current predictions. A stage has two steps. In the
+first, ``growing`` chooses the splits of the stage's trees from the rows of all blocks. In the second, every block sends
 all its rows down these trees, and the sums per leaf, added up over the cluster, give the leaf values.
 
-A stage holds as many trees as correct half of the error together, so 500 trees at a rate of 0.01 take 21 jobs.
-Growing them one at a time, with a job for each level, would take 6,000.
+A stage holds as many trees as correct half of the error together, so 500 trees at a rate of 0.01 take 10 stages.
+The trees of a stage share their Spark jobs.
 
 Every leaf gets two values: a *trial* value from the rows that are not held out, by which the held-out error is
 measured, and a *final* value from all rows. So boosting can stop early without leaving any row out of the model.
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from leadvalue import storage
 from leadvalue.models.forest import Forest
+from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.recipe import ABSOLUTE, Recipe
-from leadvalue.models.splits import BINS, choose_splits
+from leadvalue.models.splits import BINS
 from leadvalue.session import make_importable
 
 _CORRECTED_PER_STAGE = 0.5
@@ -37,6 +38,8 @@ _STAGES_PER_CHECKPOINT = 20
 _SUMMED_PER_TASK = 64
 # Under absolute loss a leaf takes a reweighted least-squares step, in which no error counts as smaller than this.
 _LEAST_ABSOLUTE_ERROR = 0.1
+# Multiples of this add up exactly, so no split depends on the order in which the blocks arrive.
+_GRADIENT_STEP = 2.0**-24
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -95,29 +98,28 @@ class _Block(NamedTuple):
 def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: int) -> tuple[Forest, Forest]:
     """Fit trees, starting from a prediction of 0; return them with trial values and with final values.
 
-    Each partition of ``rows`` is a block, so they must be dealt at random, and in a fixed order for a repeatable fit.
+    Each partition of ``rows`` is a block, so they must be dealt in a fixed way and order for a repeatable fit.
     """
     context = rows.sparkSession.sparkContext
     blocks = previous = _cache_blocks(rows, task, binning)
-    sizes = blocks.map(lambda block: np.count_nonzero(block.weights[0])).glom().collect()
-    choosers = [index for index, size in enumerate(sizes) if any(size)] or [next(i for i, n in enumerate(sizes) if n)]
-    depth_of_sum = max(math.ceil(math.log(len(sizes), _SUMMED_PER_TASK)), 1)
+    grower = Grower(len(binning.edges), binning.coded, recipe, seed)
+    depth_of_sum = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMMED_PER_TASK)), 1)
 
     stages: list[tuple[Forest, ...]] = []
     losses: list[float] = []
     try:
         for numbers, rate in _stages(recipe):
-            turns = {number: choosers[number % len(choosers)] for number in numbers}
-            propose = functools.partial(_propose, turns, binning.coded, recipe, seed)
-            new_losses, proposals = zip(*blocks.mapPartitionsWithIndex(propose).collect())
+            measure = functools.partial(_measure, grower, numbers)
+            new_losses, sizes, draws = zip(*blocks.mapPartitionsWithIndex(measure).collect())
             if previous is not blocks:
                 previous.unpersist()
             losses += np.sum(new_losses, axis=0).tolist()
-            if not turns or (losses and 0 < recipe.patience < len(losses) - np.argmin(losses)):
+            if not numbers or (losses and 0 < recipe.patience < len(losses) - np.argmin(losses)):
                 break
 
-            trees = functools.reduce(operator.or_, proposals)
-            shapes = context.broadcast(Forest.join([trees[number] for number in turns]).checked())
+            gradients = blocks.mapPartitionsWithIndex(functools.partial(_with_gradients, recipe))
+            n_drawn = dict(zip(numbers, np.sum(draws, axis=0).tolist()))
+            shapes = context.broadcast(grower.grow(gradients, sum(sizes), n_drawn).checked())
             sums = blocks.map(functools.partial(_leaf_sums, shapes, recipe)).treeReduce(operator.add, depth_of_sum)
             # Single precision hides the last bits of a sum, which vary with the order in which tasks finish.
             values = rate * (sums[:2] / np.maximum(sums[2:4], 1e-300)).astype(np.float32).astype(float)
@@ -166,16 +168,17 @@ def _cache_blocks(rows: DataFrame, task: Task, binning: Binning) -> RDD[_Block]:
     return gathered.rdd.map(as_block).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _propose(turns: dict[int, int], coded: np.ndarray, recipe: Recipe, seed: int, index: int, blocks: Iterable[_Block]):
+def _measure(grower: Grower, numbers: range, index: int, blocks: Iterable[_Block]):
+    """A block's held-out losses in the last stage, its size, and how many of its rows each coming tree draws."""
     for block in blocks:
-        gradients, trees = _derivatives(block, recipe)[0][0], {}
-        for number in (number for number, chooser in turns.items() if chooser == index):
-            draws = np.random.default_rng([abs(seed), number]).random(len(gradients))
-            (drawn,) = np.nonzero((draws < recipe.split_share) & (block.weights[0] > 0))
-            in_proportion = max(round(recipe.min_leaf_rows * len(drawn) / len(draws)), 1)
-            own_recipe = recipe.replace(min_leaf_rows=in_proportion)
-            trees[number] = choose_splits(block.bins[drawn], gradients[drawn], coded, own_recipe)
-        yield block.held_out_losses, trees
+        (rows,) = _with_gradients(grower.recipe, index, [block])
+        yield block.held_out_losses, len(block.bins), [len(grower.draw(rows, number)) for number in numbers]
+
+
+def _with_gradients(recipe: Recipe, index: int, blocks: Iterable[_Block]) -> Iterator[Rows]:
+    for block in blocks:
+        gradients = np.rint(_derivatives(block, recipe)[0][0] / _GRADIENT_STEP) * _GRADIENT_STEP
+        yield Rows(index, block.bins, gradients, np.flatnonzero(block.weights[0] > 0))
 
 
 def _derivatives(block: _Block, recipe: Recipe) -> tuple[np.ndarray, np.ndarray]:

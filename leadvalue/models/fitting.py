@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadvalue.models.boosting import Binning, Task, as_matrix, boost
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.forest import Forest
+from leadvalue.models.growing import rows_per_task
 from leadvalue.models.model import LtvModel, tree_sum
 from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, SQUARED, Recipe
 from leadvalue.operators.columns import column, quote
@@ -35,7 +36,6 @@ _BINNING_ROWS = 10_000
 # Even a small table is dealt into several blocks. The number does not follow the cluster, so neither does the model.
 _USUAL_BLOCKS = 8
 _FEWEST_BLOCK_ROWS = 2_000
-_MOST_BLOCK_CELLS = 25_000_000
 # Keeps the variance positive even if the mean fits every label.
 _LEAST_ERROR_LEVEL = 1e-12
 
@@ -195,5 +195,5 @@ def _stable(figure: float) -> float:
 
 
 def _block_count(n_rows: int, width: int, recipe: Recipe) -> int:
-    needed = math.ceil(n_rows / min(recipe.block_rows, _MOST_BLOCK_CELLS / width))
+    needed = math.ceil(n_rows / rows_per_task(width, recipe))
     return max(needed, min(n_rows // _FEWEST_BLOCK_ROWS, _USUAL_BLOCKS))

@@ -26,12 +26,12 @@ class Recipe:
             mean and how widely labels scatter around it.
         max_leaves: The most leaves per tree.
         min_gain: The least drop in label variance that justifies a split.
-        min_leaf_rows: The fewest rows of a block in a leaf, as estimated from the rows drawn to choose the splits.
+        min_leaf_rows: The fewest training rows in a leaf, as estimated from the rows drawn to choose the splits.
         patience: Stop once so many trees in a row have not lowered the held-out error, and drop those trees.
             With 0, all trees are grown.
-        block_rows: Training rows are dealt into blocks of at most about this size. Each tree takes its splits from
-            one block, in turn, and its leaf values from all.
-        split_share: The share of its block that a tree draws at random to choose its splits.
+        block_rows: Training rows are dealt into blocks of at most about this size, which bounds a task's memory.
+            Each tree takes its splits and its leaf values from all blocks.
+        split_share: The share of the rows not held out that a tree draws at random to choose its splits.
         variance_depth: The depth of the variance trees. Squared errors are far noisier than labels.
         variance_leaf_rows: Their ``min_leaf_rows``.
         numeric_fill: The value that missing numbers take.

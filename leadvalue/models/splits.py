@@ -1,7 +1,9 @@
-"""Choosing the splits of one tree from histograms of a block of binned rows. This runs inside tasks."""
+"""Choosing the splits of one tree from histograms of binned rows; ``growing`` spreads this work over tasks."""
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 
 from leadvalue.models.forest import Forest
@@ -10,44 +12,92 @@ from leadvalue.models.recipe import Recipe
 BINS = 32
 
 _LEAST_GAIN = 1e-12
+_CELLS_AT_ONCE = 2**16
 
 
-def choose_splits(bins: np.ndarray, gradients: np.ndarray, coded: np.ndarray, recipe: Recipe) -> Forest:
-    """Grow a tree level by level, taking the splits that lower the variance of ``gradients`` most.
+@dataclasses.dataclass
+class Sapling:
+    """A tree that is still growing. ``coded`` lists the columns that hold category codes.
 
-    Thresholds are bin numbers, and leaves have no values yet. ``coded`` lists the columns that hold category codes.
+    Attributes:
+        splits: Batches of nodes, each with their features, the bins that go left, and their left children.
     """
-    width = bins.shape[1]
-    cells = bins + np.arange(width) * BINS
+
+    coded: np.ndarray
+    recipe: Recipe
+    splits: list[tuple[np.ndarray, ...]] = dataclasses.field(default_factory=list)
+    n_nodes: int = 1
+    depth: int = 0
+
+    def may_split(self, depth: int, n_rows: int | np.ndarray) -> bool | np.ndarray:
+        """Whether nodes of this depth and size are worth a histogram."""
+        return (depth < self.recipe.depth and self._spare_leaves() != 0) & (n_rows >= 2 * self.recipe.min_leaf_rows)
+
+    def add_level(
+        self, nodes: np.ndarray, gain: np.ndarray, feature: np.ndarray, goes_left: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Take the worthwhile ones of the ``best_splits`` of ``nodes``; return each node's left child, or 0."""
+        (worthwhile,) = np.nonzero(gain / sizes.sum(axis=1) > max(self.recipe.min_gain, _LEAST_GAIN))
+        chosen = worthwhile[np.argsort(-gain[worthwhile], kind="stable")][: self._spare_leaves()]
+        left = np.zeros(len(gain), np.intp)
+        if len(chosen):
+            left[chosen] = self.n_nodes + 2 * np.arange(len(chosen))
+            self.splits.append((nodes[chosen], feature[chosen], goes_left[chosen], left[chosen]))
+            self.n_nodes, self.depth = self.n_nodes + 2 * len(chosen), self.depth + 1
+        return left
+
+    def graft(self, node: int, depth: int, branch: Sapling) -> None:
+        """Put ``branch`` in the place of a leaf at the given depth."""
+        numbers = np.append(node, self.n_nodes + np.arange(branch.n_nodes - 1))
+        self.splits += [(numbers[nodes], feature, bins, numbers[left]) for nodes, feature, bins, left in branch.splits]
+        self.n_nodes, self.depth = self.n_nodes + branch.n_nodes - 1, max(self.depth, depth + branch.depth)
+
+    def as_forest(self) -> Forest:
+        """The tree so far. Thresholds are bin numbers, and leaves have no values yet."""
+        feature, goes_left = np.zeros(self.n_nodes, np.intp), np.zeros((self.n_nodes, BINS), bool)
+        children = np.repeat(np.arange(self.n_nodes), 2).reshape(-1, 2)
+        for nodes, features, bins, left in self.splits:
+            feature[nodes], goes_left[nodes], children[nodes] = features, bins, left[:, None] + [0, 1]
+        has_set = np.isin(feature, self.coded) & goes_left.any(axis=1)
+        level_set = np.where(has_set, np.cumsum(has_set) - 1, -1)
+        threshold = np.maximum(goes_left.sum(axis=1) - 1, 0).astype(np.uint8)
+        shape = np.array([0]), np.array([self.depth])
+        return Forest(*shape, feature, threshold, level_set, goes_left[has_set], children, *np.zeros((2, self.n_nodes)))
+
+    def _spare_leaves(self) -> int | None:
+        return self.recipe.max_leaves and self.recipe.max_leaves - (self.n_nodes + 1) // 2
+
+
+def choose_splits(bins: np.ndarray, gradients: np.ndarray, coded: np.ndarray, recipe: Recipe) -> Sapling:
+    """Grow a tree level by level, taking the splits that lower the variance of ``gradients`` most."""
+    tree, columns = Sapling(coded, recipe), np.ascontiguousarray(bins.T)
     rows, node_of_row = np.arange(len(bins)), np.zeros(len(bins), np.intp)
-    splits: list[tuple[np.ndarray, ...]] = []
-    n_nodes = 1
-    while len(splits) < recipe.depth:
-        is_open = np.bincount(node_of_row, minlength=n_nodes) >= 2 * recipe.min_leaf_rows
+    while (is_open := tree.may_split(tree.depth, np.bincount(node_of_row, minlength=tree.n_nodes))).any():
         rows, slot = rows[is_open[node_of_row]], (np.cumsum(is_open) - 1)[node_of_row[is_open[node_of_row]]]
-        if not len(rows):
-            break
-        index, shape = (cells[rows] + slot[:, None] * width * BINS).ravel(), (is_open.sum(), width, BINS)
-        counts = np.bincount(index, minlength=np.prod(shape)).reshape(shape).astype(float)
-        sums = np.bincount(index, np.repeat(gradients[rows], width), np.prod(shape)).reshape(shape)
-        gain, feature, goes_left = _best_splits(counts, sums, coded, recipe.min_leaf_rows)
-
-        (worthwhile,) = np.nonzero(gain / counts[:, 0].sum(axis=1) > max(recipe.min_gain, _LEAST_GAIN))
-        spare_leaves = recipe.max_leaves and recipe.max_leaves - (n_nodes + 1) // 2
-        chosen = worthwhile[np.argsort(-gain[worthwhile], kind="stable")][:spare_leaves]
-        if not len(chosen):
-            break
-        left = np.zeros(len(gain), np.intp)
-        left[chosen] = n_nodes + 2 * np.arange(len(chosen))
-        splits.append((np.flatnonzero(is_open)[chosen], feature[chosen], goes_left[chosen], left[chosen]))
-        n_nodes += 2 * len(chosen)
+        counts, sums = histograms(columns.take(rows, axis=1).T, gradients[rows], slot, is_open.sum())
+        gain, feature, goes_left, sizes = best_splits(counts, sums, coded, recipe.min_leaf_rows)
+        left = tree.add_level(np.flatnonzero(is_open), gain, feature, goes_left, sizes)
         rows, slot = rows[left[slot] > 0], slot[left[slot] > 0]
         node_of_row = left[slot] + ~goes_left[slot, bins[rows, feature[slot]]]
-    return _as_forest(splits, n_nodes, coded)
+    return tree
+
+
+def histograms(bins: np.ndarray, gradients: np.ndarray, node_of_row: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The number of rows and the sum of their gradients, each by node, feature and bin."""
+    found = np.empty((2, n_nodes, bins.shape[1], BINS))
+    step = min(max(_CELLS_AT_ONCE // len(bins), 1), bins.shape[1])
+    starts, weights = (np.arange(step)[:, None] * n_nodes + node_of_row) * BINS, np.tile(gradients, step)
+    for first in range(0, bins.shape[1], step):
+        columns = bins.T[first : first + step]
+        index = (starts[: len(columns)] + columns).ravel()
+        for totals, terms in zip(found, (None, weights[: len(index)])):
+            summed = np.bincount(index, terms, len(columns) * n_nodes * BINS)
+            totals[:, first : first + step] = summed.reshape(-1, n_nodes, BINS).swapaxes(0, 1)
+    return found
 
 
-def _best_splits(counts: np.ndarray, sums: np.ndarray, coded: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
-    """For each node: the drop in squared error of its best split, the feature, and the bins that go left."""
+def best_splits(counts: np.ndarray, sums: np.ndarray, coded: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
+    """For each node's best split: the drop in squared error, the feature, the bins that go left, each side's rows."""
     total = counts[:, :1].sum(axis=2, keepdims=True)
     excess = sums - counts * (sums[:, :1].sum(axis=2, keepdims=True) / total)
     left_rows, left_excess = np.cumsum(counts, axis=2), np.cumsum(excess, axis=2)
@@ -62,16 +112,6 @@ def _best_splits(counts: np.ndarray, sums: np.ndarray, coded: np.ndarray, min_le
     goes_left = np.arange(BINS) <= last_left[:, None]
     node, category = np.nonzero(feature[:, None] == coded)
     goes_left[node[:, None], by_mean[node, category]] = goes_left[node]
-    return gains[np.arange(len(gains)), feature, last_left] * total.ravel(), feature, goes_left
-
-
-def _as_forest(splits: list[tuple[np.ndarray, ...]], n_nodes: int, coded: np.ndarray) -> Forest:
-    feature, goes_left = np.zeros(n_nodes, np.intp), np.zeros((n_nodes, BINS), bool)
-    children = np.repeat(np.arange(n_nodes), 2).reshape(-1, 2)
-    for nodes, features, bins, left in splits:
-        feature[nodes], goes_left[nodes], children[nodes] = features, bins, left[:, None] + [0, 1]
-    has_set = np.isin(feature, coded) & goes_left.any(axis=1)
-    level_set = np.where(has_set, np.cumsum(has_set) - 1, -1)
-    threshold = np.maximum(goes_left.sum(axis=1) - 1, 0).astype(np.uint8)
-    shape = np.array([0]), np.array([len(splits)])
-    return Forest(*shape, feature, threshold, level_set, goes_left[has_set], children, *np.zeros((2, n_nodes)))
+    best = np.arange(len(gains)), feature, last_left
+    sizes = np.column_stack([left_rows[best], total.ravel() - left_rows[best]])
+    return gains[best] * total.ravel(), feature, goes_left, sizes

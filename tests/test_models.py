@@ -156,6 +156,20 @@ def test_a_leaf_s_value_is_the_mean_label_of_its_rows_in_all_blocks(leads):
     assert len(leaves) > 4 and all(value == pytest.approx(mean, rel=1e-6) for value, mean in leaves)
 
 
+def test_a_pattern_too_rare_for_any_one_block_gets_its_split(spark):
+    rows = spark.range(16_000).selectExpr("id", "'train' AS split", "id < 80 AS is_rare", "IF(id < 80, 9D, 1D) AS ltv")
+    model = fit(rows, Recipe(trees=1, depth=1, learning_rate=1))
+    assert dict(model.predict(rows, ["is_rare"]).distinct().collect()) == pytest.approx({True: 9, False: 1})
+
+
+@pytest.mark.parametrize("max_leaves", [None, 7])
+def test_trees_are_the_same_however_many_blocks_hold_the_rows(leads, training, max_leaves):
+    recipe = RECIPE.replace(trees=2, depth=5, split_share=1, patience=0, max_leaves=max_leaves)
+    whole, spread = training.fit(recipe), fit(leads, recipe.replace(block_rows=400))
+    assert np.array_equal(spread.mean_trees.depths, whole.mean_trees.depths)
+    assert_same_rows(spread.predict(leads).collect(), whole.predict(leads).collect())
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, training, monkeypatch):
     expected, broadcast = training.fit(RECIPE).mean_trees, spark.sparkContext.broadcast
 
