@@ -17,7 +17,7 @@ import dataclasses
 import functools
 import math
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,19 +54,6 @@ class Binning:
     edges: np.ndarray
     coded: np.ndarray
 
-    @classmethod
-    def of(cls, sample: np.ndarray, coded: Sequence[int]) -> Binning:
-        """Cut each feature halfway between its values, or at its quantiles if it has more values than bins."""
-        edges = np.full((sample.shape[1], BINS - 1), np.inf)
-        for feature, values in enumerate(sample.T):
-            distinct = np.arange(BINS) if feature in coded else np.unique(values)
-            cuts = distinct[:-1] / 2 + distinct[1:] / 2
-            if len(distinct) > BINS:
-                quantiles = np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
-                cuts = np.unique(cuts.take(np.searchsorted(distinct, quantiles), mode="clip"))
-            edges[feature, : len(cuts)] = cuts
-        return cls(edges, np.array(coded, np.intp))
-
     def bins(self, matrix: np.ndarray) -> np.ndarray:
         """The bin of every cell."""
         return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, matrix.T)])

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadvalue.models.boosting import Binning, Task, as_matrix, boost
+from leadvalue.models.bin_edges import fit_binning
+from leadvalue.models.boosting import Binning, Task, boost
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.forest import Forest
 from leadvalue.models.growing import rows_per_task
@@ -31,8 +32,6 @@ VALIDATION = "validation"
 _FOLD = "_fold"
 _TARGET = "_target"
 
-# Bin edges are quantiles of this many rows, drawn by their hash.
-_BINNING_ROWS = 10_000
 # Even a small table is dealt into several blocks. The number does not follow the cluster, so neither does the model.
 _USUAL_BLOCKS = 8
 _FEWEST_BLOCK_ROWS = 2_000
@@ -126,9 +125,8 @@ class TrainingSet:
         found = encoder.look_up(rows, [*carried, ROW_HASH, _FOLD], _FOLD)
         in_blocks = found.repartition(_block_count(summary.n_rows, encoder.width, recipe), ROW_HASH)
         stored = cut_lineage(in_blocks.sortWithinPartitions(ROW_HASH))
-        drawn = side(stored, TRAIN).where(F.pmod(F.xxhash64(ROW_HASH), F.lit(summary.n_rows)) < _BINNING_ROWS)
-        sample = encoder.assemble(drawn, out_of_fold=True).select(VECTOR).toArrow()[VECTOR].combine_chunks()
-        binning = Binning.of(as_matrix(sample), encoder.coded_elements)
+        vectors = encoder.assemble(side(stored, TRAIN), out_of_fold=True)
+        binning = fit_binning(vectors, VECTOR, encoder.width, encoder.coded_elements)
         return cls(encoder, binning, stored, summary, side(stored, VALIDATION).count(), settings.seed)
 
     @functools.cached_property

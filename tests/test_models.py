@@ -18,10 +18,12 @@ from leadvalue.models.run_log import RunLog
 from leadvalue.models.tuning import SearchSpace
 from leadvalue.models.uncertainty import Posterior
 from leadvalue.operators.splits import TEST, side
+from leadvalue.session import configured
 from tests.helpers import assert_same_rows, rows_of, table_of, values_of
 
 LEADS = "id int, split string, age double, `sex.code` string, zip string, useless int, ltv double"
 SCORES = "id int, split string, ltv double, prediction double, variance double"
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 RECIPE = Recipe(trees=4, depth=3, learning_rate=0.5, min_leaf_rows=10)
 
 
@@ -170,6 +172,19 @@ def test_trees_are_the_same_however_many_blocks_hold_the_rows(leads, training, m
     assert_same_rows(spread.predict(leads).collect(), whole.predict(leads).collect())
 
 
+def test_bin_edges_come_from_every_training_row(spark):
+    flags = [f"int(id = {number}) AS flag_{number}" for number in range(10)]
+    spread = ["least(id, 30000) AS x_capped", "id * id AS y_square"]
+    split = "IF(id < 40000, 'train', 'test') AS split"
+    rows = spark.range(50_000).selectExpr("id", split, "1D AS ltv", *flags, *spread)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", ARROW_BATCH_ROWS: "1000"}):
+        *of_flags, capped, square = TrainingSet.prepare(rows, ["id"], RECIPE).binning.edges
+    assert [edges[np.isfinite(edges)].tolist() for edges in of_flags] == [[0.5]] * 10
+    at = 39_999 * np.arange(1, 32) // 32
+    assert np.array_equal(square, (at**2 + (at + 1) ** 2) / 2)
+    assert np.array_equal(capped[np.isfinite(capped)], np.unique(np.minimum(at, 29_999) + 0.5))
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, training, monkeypatch):
     expected, broadcast = training.fit(RECIPE).mean_trees, spark.sparkContext.broadcast
 
