@@ -16,7 +16,8 @@ from leadvalue.llm.quality import keep_good_documents
 from leadvalue.llm.repeats import remove_repeats
 from leadvalue.llm.scratch import Scratch, store
 
-# Fifty words of four letters and a space, so that passages of over fifty words are cut even if their words are short.
+# A repeated passage is cut if it reaches either size: the words however short they are, or the bytes.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -32,7 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once, and drop the documents that held nothing else."""
-    return remove_repeats(docs, PASSAGE_BYTES)
+    return remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from leadvalue.llm.batches import Batches, map_batches, small_slices, unpack
 from leadvalue.llm.columns import digest, doc_id, utf8, with_text
 from leadvalue.llm.flanks import unique_windows
+from leadvalue.llm.passages import repeated_passages
 from leadvalue.llm.scratch import Scratch, store
 from leadvalue.llm.suffix_sampling import MOST_HOPS, Sampler
 
@@ -49,18 +50,21 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return rows.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """Return ``docs`` with the spans of ``find_repeats`` cut out of ``text``, and ``n_chars`` counted anew.
 
+    With ``min_words``, a passage of so many words that recurs byte for byte is cut too, however few bytes it has.
     A character that a span covers in part goes too, and so does a document of which nothing is left.
     """
-    rows = _with_spans(docs, F.struct("*"), min_bytes).withColumn("kept", _cut_spans(as_text=True))
+    rows = _with_spans(docs, F.struct("*"), min_bytes, min_words).withColumn("kept", _cut_spans(as_text=True))
     return with_text(rows.where("kept IS DISTINCT FROM ''"), F.coalesce("kept", "row.text"))
 
 
-def _with_spans(docs: DataFrame, row: Column, min_bytes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, row: Column, min_bytes: int, min_words: int | None = None) -> DataFrame:
     if not 16 <= min_bytes < 2**_FIELD_BITS:
         raise ValueError(f"min_bytes must be from 16 to {2**_FIELD_BITS - 1}.")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1.")
     texts = docs.where(F.length(utf8()) >= min_bytes).select(digest().alias("digest"), utf8().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         sampled = scratch.store(map_batches(texts, functools.partial(_sample, Sampler(min_bytes)), _SUFFIX_FIELDS))
@@ -69,7 +73,11 @@ def _with_spans(docs: DataFrame, row: Column, min_bytes: int) -> DataFrame:
         unique = unique_windows(texts, cores, min_bytes, scratch)
         candidates = cores.select(*runs.columns).union(runs)
         votes = candidates.withColumn("vote", F.lit(1)).unionByName(unique.withColumn("vote", F.lit(-1)))
-        per_text = votes.groupBy("digest").agg(F.collect_list(F.array("start", "n_windows", "vote")).alias("votes"))
+        marks = votes.selectExpr("digest", "array(start, n_windows, vote) AS vote", "NULL::array<long> AS passage")
+        if min_words:
+            passages = repeated_passages(docs, min_words, min_bytes, scratch)
+            marks = marks.union(passages.selectExpr("digest", "NULL", "array(start, stop)"))
+        per_text = marks.groupBy("digest").agg(*(F.collect_list(name).alias(name) for name in ("vote", "passage")))
         cover = functools.partial(_cover, min_bytes)
         spans = store(map_batches(per_text, cover, "digest binary, spans array<struct<start: long, stop: long>>"))
     joined = docs.select(digest().alias("digest"), row.alias("row")).join(spans.hint("shuffle_hash"), "digest", "left")
@@ -128,14 +136,16 @@ def _rerank(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _cover(min_bytes: int, batches: Batches):
-    """Merge the windows with a positive sum of votes into maximal spans."""
+    """Merge the windows with a positive sum of votes, and the passages, into maximal spans."""
     for batch in batches:
         covered = []
-        for votes in batch["votes"]:
+        for votes, passages in zip(batch["vote"], batch["passage"]):
             start, n_windows, vote = votes.values.flatten().to_numpy().reshape(-1, 3).T
             edges, edge = np.unique(np.concatenate([start, start + n_windows]), return_inverse=True)
             repeated = np.cumsum(np.bincount(edge, np.concatenate([vote, -vote])))[:-1] > 0
-            starts, stops = edges[:-1][repeated], edges[1:][repeated] + min_bytes - 1
+            windows = np.stack([edges[:-1][repeated], edges[1:][repeated] + min_bytes - 1])
+            # Sorting starts and stops apart from each other leaves the bytes that they cover as they are.
+            starts, stops = np.sort(np.hstack([windows, passages.values.flatten().to_numpy().reshape(-1, 2).T]))
             apart = starts[1:] > stops[:-1]
             covered.append(list(zip([*starts[:1], *starts[1:][apart]], [*stops[:-1][apart], *stops[-1:]])))
         yield [batch["digest"], covered]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import string
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -27,6 +29,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tiny_dir, t
     assert sum(row.length for row in tables[-1].collect()) == sum(len(token_ids(text)) + 1 for text in mixed)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    # Made up for the test: words of one letter.
+    over_fifty, fifty = " ".join(string.ascii_letters[:51]), " ".join(string.ascii_letters[:1:-1])
+    texts = [f"one {over_fifty} two", f"three {over_fifty}", over_fifty, f"five {fifty} six", f"nine {fifty} seven"]
+    kept = corpus_pipeline.cut_repeats(spark, documents(spark, list(enumerate(texts))), "")
+    assert dict(kept.select("doc_id", "text").collect()) == {0: "one  two", 1: "three ", 3: texts[3], 4: texts[4]}
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tiny_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{tiny_dir}/{name}")), tmp_path / name)

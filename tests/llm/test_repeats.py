@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -57,6 +58,26 @@ def test_spans_equal_those_of_brute_force(spark, length, monkeypatch):
     assert found == brute_force(records, length)
 
 
+def test_removal_by_words_or_bytes_equals_brute_force(spark):
+    def stretches(text: bytes):
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        yield from (("words", first[0], last[1]) for first, last in zip(words, words[3:]))
+        yield from (("bytes", at, at + 50) for at in range(len(text) - 49))
+
+    records, expected = hard_cases(50), Counter()
+    texts = [(text or "").encode() for _, text in records]
+    seen = Counter((kind, text[start:stop]) for text in texts for kind, start, stop in stretches(text))
+    for (doc_id, original), text in zip(records, texts):
+        repeats = (range(start, stop) for kind, start, stop in stretches(text) if seen[kind, text[start:stop]] > 1)
+        cut = set(itertools.chain.from_iterable(repeats))
+        runs = itertools.groupby(range(len(text)), cut.__contains__)
+        kept = "".join(bytes(text[at] for at in run).decode(errors="ignore") for is_cut, run in runs if not is_cut)
+        if kept or not cut:
+            expected[doc_id, kept or original] += 1
+    rows = remove_repeats(documents(spark, records), 50, min_words=4).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == expected
+
+
 def test_removal_keeps_valid_text_and_all_columns(spark):
     passage = "the same long passage, word for word"
     # "é" and "è" share their first byte, so the repeat ends inside a character.
