@@ -3,6 +3,9 @@
 A node with more rows than a task may hold is split by the sum of the histograms of all blocks, in one job per level
 for all trees together. The rows of a smaller node are sent to one task, which grows the whole branch below it. Both
 ways give the same splits, so the bound on a task's rows only decides where the work is done.
+
+The trees of a stage learn from the same gradients, so their nodes overlap widely. Nodes that overlap go to the same
+task, which gets each row once, with a bit for every node that holds it.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from __future__ import annotations
 import dataclasses
 import functools
 import itertools
+import math
 import operator
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +26,13 @@ from leadvalue.models.recipe import Recipe
 from leadvalue.models.splits import Sapling, best_splits, choose_splits, histogram
 
 _MOST_TASK_CELLS = 25_000_000
-# Each tree sends its own copy of the rows, so this bounds the disk that a shuffle takes.
-_TREES_PER_SHUFFLE = 8
+# A task that grows branches gets about so many blocks' worth of rows at most, for no more than so many nodes.
+_MOST_TASK_BLOCKS = 4
+_MOST_TASK_NODES = 512
+_HISTOGRAMS_PER_TASK = 64
+# A few rows show which nodes overlap. They decide where a branch is grown, never how.
+_PROBES_PER_BLOCK = 512
+_MOST_PROBES = 2**15
 
 
 class Rows(NamedTuple):
@@ -38,12 +47,21 @@ class Rows(NamedTuple):
 class _Node(NamedTuple):
     tree: int
     number: int
-    depth: int
     n_rows: int
+    # For each split above: its feature, and a byte for each bin that tells whether it leads here.
+    path: tuple[tuple[int, bytes], ...] = ()
+
+    @property
+    def depth(self) -> int:
+        return len(self.path)
+
+    @property
+    def key(self) -> tuple[int, int]:
+        return self.tree, self.number
 
 
 def rows_per_task(width: int, recipe: Recipe) -> int:
-    """About how many rows of ``width`` features a task holds at once."""
+    """About how many rows of ``width`` features make a block, or a node that one task can grow."""
     return max(min(recipe.block_rows, _MOST_TASK_CELLS // width), 1)
 
 
@@ -68,95 +86,178 @@ class Grower:
             in_proportion = max(round(self.recipe.min_leaf_rows * size / n_rows), 1)
             saplings[tree] = Sapling(self.coded, self.recipe.replace(min_leaf_rows=in_proportion))
         most_rows = rows_per_task(self.width, self.recipe)
+        small = [_Node(tree, 0, size) for tree, size in n_drawn.items() if saplings[tree].may_split(0, size)]
         if n_rows <= most_rows:
-            return self._grow_whole(blocks, saplings)
-
-        level, small = [_Node(tree, 0, 0, size) for tree, size in n_drawn.items()], []
-        while level := [node for node in level if saplings[node.tree].may_split(node.depth, node.n_rows)]:
+            n_tasks = min(len(small), blocks.getNumPartitions(), blocks.context.defaultParallelism)
+            groups = [small[task::n_tasks] for task in range(n_tasks)]
+        else:
             # A budget of leaves is shared by the nodes of a level, so under one no branch can grow by itself.
-            if not self.recipe.max_leaves:
-                small += [node for node in level if node.n_rows <= most_rows]
-                level = [node for node in level if node.n_rows > most_rows]
-            level = level and self._split_level(blocks, saplings, level)
-        for _, nodes in itertools.groupby(sorted(small), lambda node: node.tree // _TREES_PER_SHUFFLE):
-            self._grow_branches(blocks, saplings, list(nodes), most_rows)
+            small = self._split_large(blocks, saplings, small, 0 if self.recipe.max_leaves else most_rows)
+            groups = small and self._group_by_overlap(blocks, small, _MOST_TASK_BLOCKS * most_rows)
+        if groups:
+            self._grow_branches(blocks, saplings, groups)
         return Forest.join([sapling.as_forest() for sapling in saplings.values()])
 
-    def _grow_whole(self, blocks: RDD[Rows], saplings: Mapping[int, Sapling]) -> Forest:
-        """Where a task may hold all blocks, it gets them once for all its trees."""
-        n_tasks = min(len(saplings), blocks.getNumPartitions())
-
-        def grow(task: int, received: Iterable[Rows]) -> Iterator[tuple[int, Forest]]:
-            held = list(received)
-            for tree in list(saplings)[task::n_tasks]:
-                parts = (_take(rows, self.draw(rows, tree)) for rows in held)
-                yield tree, _grow_from(parts, saplings[tree]).as_forest()
-
-        if blocks.getNumPartitions() == 1:
-            grown = blocks.mapPartitionsWithIndex(grow).collectAsMap()
-        else:
-            copies = blocks.flatMap(lambda rows: [(task, rows) for task in range(n_tasks)]).partitionBy(n_tasks, int)
-            grown = dict(_collect_once(copies.values().mapPartitionsWithIndex(grow)))
-        return Forest.join([grown[tree] for tree in saplings])
-
-    def _split_level(self, blocks: RDD[Rows], saplings: Mapping[int, Sapling], level: Sequence[_Node]) -> list[_Node]:
-        """Split the nodes of one depth by their histograms over all blocks, and return their children."""
-
-        def best(node: _Node, summed: np.ndarray) -> tuple[_Node, tuple[np.ndarray, ...]]:
-            return node, best_splits([summed], self.coded, saplings[node.tree].recipe.min_leaf_rows)
-
-        parts = blocks.flatMap(functools.partial(self._rows_by_node, saplings, level))
-        counted = parts.mapValues(lambda part: histogram(*part, np.arange(len(part[0]))))
-        summed = counted.reduceByKey(operator.add, min(len(level), blocks.getNumPartitions()))
-        found, children = dict(_collect_once(summed.map(lambda pair: best(*pair)))), []
-        for tree, nodes in _by_tree(level):
-            *_, sizes = splits = list(map(np.concatenate, zip(*(found[node] for node in nodes))))
-            left = saplings[tree].add_splits(np.array([node.number for node in nodes]), nodes[0].depth, splits)
-            for at, side in itertools.product(np.flatnonzero(left), (0, 1)):
-                children.append(_Node(tree, int(left[at] + side), nodes[at].depth + 1, int(sizes[at, side])))
-        return children
+    def _split_large(
+        self, blocks: RDD[Rows], saplings: Mapping[int, Sapling], roots: Sequence[_Node], most_rows: int
+    ) -> list[_Node]:
+        """Split nodes of more than ``most_rows`` level by level, and return the smaller ones that may still split."""
+        least_rows = {tree: sapling.recipe.min_leaf_rows for tree, sapling in saplings.items()}
+
+        def best(wanted: set, summed: Iterable[tuple]) -> Iterator[tuple]:
+            for key, totals in summed:
+                if key in wanted:
+                    yield key, best_splits([totals], self.coded, least_rows[key[0]])
+
+        level, small, families, summed = roots, [], {}, None
+        while True:
+            level = [node for node in level if saplings[node.tree].may_split(node.depth, node.n_rows)]
+            small += [node for node in level if node.n_rows <= most_rows]
+            if not (level := [node for node in level if node.n_rows > most_rows]):
+                break
+            wanted = {node.key for node in level}
+            families = {parent: pair for parent, pair in families.items() if pair[1].key in wanted}
+            summed = self._sum_histograms(blocks, level, families, summed)
+            found = summed.mapPartitions(functools.partial(best, wanted)).collectAsMap()
+            families = dict(_split(saplings, level, found))
+            level = [child for pair in families.values() for child in pair]
+        if summed is not None:
+            summed.cleanShuffleDependencies()
+        return small
+
+    def _sum_histograms(
+        self, blocks: RDD[Rows], level: Sequence[_Node], families: Mapping[tuple, list[_Node]], above: RDD | None
+    ) -> RDD:
+        """The histograms of a level by key. That of a larger child is its parent's, from ``above``, less its twin's."""
+        counted = [smaller for smaller, _ in families.values()] or level
+        heirs = {parent: larger.key for parent, (_, larger) in families.items()}
+        twins = {larger.key: smaller.key for smaller, larger in families.values()}
+
+        def count(rows: Rows) -> Iterator[tuple]:
+            members = self._members(rows)
+            for node in counted:
+                yield node.key, histogram(rows.bins, rows.gradients, _positions(members(node)))
+
+        def subtract(pairs: Iterable[tuple]) -> Iterator[tuple]:
+            held = dict(pairs)
+            return ((key, totals - held[twins[key]] if key in twins else totals) for key, totals in held.items())
+
+        # Adding up several blocks in a task keeps the shuffle from growing with blocks times nodes.
+        parts = blocks.flatMap(count).coalesce(blocks.context.defaultParallelism)
+        if above is not None:
+            parts = parts.union(above.flatMap(lambda pair: [(heirs[pair[0]], pair[1])] if pair[0] in heirs else []))
+        n_tasks = math.ceil(len(counted) / _HISTOGRAMS_PER_TASK)
+        task_of = {node.key: at % n_tasks for at, node in enumerate(counted)}
+        summed = parts.reduceByKey(operator.add, n_tasks, lambda key: task_of[twins.get(key, key)])
+        return summed.mapPartitions(subtract)
+
+    def _group_by_overlap(self, blocks: RDD[Rows], nodes: Sequence[_Node], most_rows: int) -> list[list[_Node]]:
+        """Share out nodes among tasks, so that those of a task have many rows in common and ``most_rows`` in all."""
+        n_probes = max(min(_PROBES_PER_BLOCK, _MOST_PROBES // blocks.getNumPartitions()), 1)
+        trees, tree_of = np.unique([node.tree for node in nodes], return_inverse=True)
+
+        def probe(rows: Rows) -> np.ndarray:
+            """For a few rows and each tree, the place in ``nodes`` of the node reached, or the place past them."""
+            bins = rows.bins[rows.choosing[:n_probes]]
+            reached = np.full((len(bins), len(trees)), len(nodes), np.min_scalar_type(len(nodes)))
+            follow, everyone = _router(bins), np.packbits(np.ones(len(bins), bool))
+            for at, node in enumerate(nodes):
+                reached[_positions(follow(everyone, node)), tree_of[at]] = at
+            return reached
+
+        reached, drawn = np.concatenate(blocks.map(probe).collect()), np.array([node.n_rows for node in nodes])
+        hits = np.bincount(reached.ravel(), minlength=len(nodes) + 1)[:-1]
+        fair_share = drawn.sum() / blocks.context.defaultParallelism
+        groups, is_free = [], np.ones(len(nodes), bool)
+        while is_free.any():
+            group, n_held, work, is_held, unheld_hits = [], 0.0, 0, np.zeros(len(reached), bool), hits.copy()
+            while is_free.any() and work < fair_share and len(group) < _MOST_TASK_NODES:
+                new_share = np.divide(unheld_hits, hits, out=np.ones(len(nodes)), where=hits > 0)
+                at = np.where(is_free, new_share, np.inf).argmin()
+                n_held += new_share[at] * drawn[at] / self.recipe.split_share
+                if group and min(n_held, work + drawn[at]) > most_rows:
+                    break
+                added = (reached[:, tree_of[at]] == at) & ~is_held
+                unheld_hits -= np.bincount(reached[added].ravel(), minlength=len(nodes) + 1)[:-1]
+                is_held |= added
+                is_free[at], work = False, work + drawn[at]
+                group.append(nodes[at])
+            groups.append(group)
+        return sorted(groups, key=lambda group: -sum(node.n_rows for node in group))
 
     def _grow_branches(
-        self, blocks: RDD[Rows], saplings: Mapping[int, Sapling], nodes: Sequence[_Node], most_rows: int
+        self, blocks: RDD[Rows], saplings: Mapping[int, Sapling], groups: Sequence[Sequence[_Node]]
     ) -> None:
-        """Bring the rows of each node together, and graft on the branch that they grow."""
-        sizes = np.array([node.n_rows for node in nodes])
-        per_task = min(most_rows, sizes.sum() // blocks.context.defaultParallelism + 1)
-        tasks, task_of = np.unique((sizes.cumsum() - sizes) // per_task, return_inverse=True)
-
-        def grow(parts: Iterable[tuple[_Node, tuple[np.ndarray, np.ndarray]]]) -> Iterator[tuple[_Node, Sapling]]:
-            for node, own in itertools.groupby(sorted(parts, key=operator.itemgetter(0)), operator.itemgetter(0)):
-                yield node, _grow_from((part for _, part in own), saplings[node.tree], node.depth)
-
-        parts = blocks.flatMap(functools.partial(self._rows_by_node, saplings, nodes))
-        together = parts.partitionBy(len(tasks), dict(zip(nodes, task_of.tolist())).get)
-        for node, branch in _collect_once(together.mapPartitions(grow)):
-            saplings[node.tree].graft(node.number, node.depth, branch)
-
-    def _rows_by_node(self, saplings: Mapping[int, Sapling], wanted: Sequence[_Node], rows: Rows):
-        for tree, nodes in _by_tree(wanted):
-            drawn = self.draw(rows, tree)
-            if len(drawn):
-                (reached,) = saplings[tree].as_forest().leaves(rows.bins[drawn])
-                order = np.argsort(reached, kind="stable")
-                bounds = np.searchsorted(reached[order], [(node.number, node.number + 1) for node in nodes])
-                for node, (start, stop) in zip(nodes, bounds):
-                    if start < stop:
-                        yield node, _take(rows, drawn[order[start:stop]])
-
-
-def _by_tree(nodes: Iterable[_Node]) -> Iterator[tuple[int, list[_Node]]]:
-    return ((tree, list(own)) for tree, own in itertools.groupby(sorted(nodes), operator.attrgetter("tree")))
-
-
-def _take(rows: Rows, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return rows.bins[positions], rows.gradients[positions]
-
-
-def _grow_from(parts: Iterable[tuple[np.ndarray, np.ndarray]], sapling: Sapling, depth: int = 0) -> Sapling:
-    below = sapling.recipe.replace(depth=sapling.recipe.depth - depth)
-    bins, gradients = map(np.concatenate, zip(*parts))
-    return choose_splits(bins, gradients, np.arange(len(bins)), sapling.coded, below)
+        """Bring the rows of each group of nodes together, and graft on the branches that they grow."""
+        recipes = {tree: sapling.recipe for tree, sapling in saplings.items()}
+
+        def deal(rows: Rows) -> Iterator[tuple]:
+            members = self._members(rows)
+            for task, group in enumerate(groups):
+                masks = [members(node) for node in group]
+                needed = _positions(functools.reduce(operator.or_, masks))
+                bits = np.stack([np.packbits(np.unpackbits(mask).take(needed)) for mask in masks])
+                yield task, (rows.bins.take(needed, axis=0), rows.gradients.take(needed), bits)
+
+        def grow(received: Iterable[tuple]) -> Iterator[tuple[int, int, int, Sapling]]:
+            held: dict[int, list] = {}
+            for task, part in received:
+                held.setdefault(task, []).append(part)
+            for task in list(held):
+                bins, gradients, bits = zip(*held.pop(task))
+                sizes, bins, gradients = list(map(len, bins)), np.concatenate(bins), np.concatenate(gradients)
+                for at, node in enumerate(groups[task]):
+                    is_own = np.concatenate([np.unpackbits(own[at])[:size] for own, size in zip(bits, sizes)])
+                    below = recipes[node.tree].replace(depth=self.recipe.depth - node.depth)
+                    branch = choose_splits(bins, gradients, np.flatnonzero(is_own.view(bool)), self.coded, below)
+                    yield node.tree, node.number, node.depth, branch
+
+        parts = blocks.flatMap(deal)
+        if blocks.getNumPartitions() > 1:
+            parts = parts.partitionBy(len(groups), int)
+        for tree, number, depth, branch in sorted(_collect_once(parts.mapPartitions(grow))):
+            saplings[tree].graft(number, depth, branch)
+
+    def _members(self, rows: Rows) -> Callable[[_Node], np.ndarray]:
+        """A function from a node to the rows of this block that its tree draws and that reach it, as packed bits."""
+        follow = _router(rows.bins)
+
+        @functools.cache
+        def drawn(tree: int) -> np.ndarray:
+            is_drawn = np.zeros(len(rows.bins), bool)
+            is_drawn[self.draw(rows, tree)] = True
+            return np.packbits(is_drawn)
+
+        return lambda node: follow(drawn(node.tree), node)
+
+
+def _router(bins: np.ndarray) -> Callable[[np.ndarray, _Node], np.ndarray]:
+    """A function that narrows some rows of ``bins``, as packed bits, to those that reach a node."""
+    column = functools.cache(lambda feature: np.ascontiguousarray(bins[:, feature]))
+
+    @functools.lru_cache(2 * _MOST_TASK_NODES)
+    def passing(feature: int, leads_on: bytes) -> np.ndarray:
+        return np.packbits(np.frombuffer(leads_on, bool).take(column(feature)))
+
+    return lambda rows, node: functools.reduce(operator.and_, itertools.starmap(passing, node.path), rows)
+
+
+def _positions(bits: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(bits).view(bool))
+
+
+def _split(
+    saplings: Mapping[int, Sapling], level: Iterable[_Node], found: Mapping[tuple, Sequence[np.ndarray]]
+) -> Iterator[tuple[tuple, list[_Node]]]:
+    """Add the splits ``found`` to their trees. Yields the key of each parent with its children, the smaller first."""
+    for tree, own in itertools.groupby(sorted(level), operator.attrgetter("tree")):
+        nodes = list(own)
+        _, feature, goes_left, sizes = best = list(map(np.concatenate, zip(*(found[node.key] for node in nodes))))
+        left = saplings[tree].add_splits(np.array([node.number for node in nodes]), nodes[0].depth, best)
+        for at in np.flatnonzero(left):
+            paths = [(*nodes[at].path, (int(feature[at]), bins.tobytes())) for bins in (goes_left[at], ~goes_left[at])]
+            children = [_Node(tree, int(left[at] + side), int(sizes[at, side]), paths[side]) for side in (0, 1)]
+            yield nodes[at].key, sorted(children, key=operator.attrgetter("n_rows"))
 
 
 def _collect_once(results: RDD) -> list:

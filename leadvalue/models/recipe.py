@@ -29,7 +29,7 @@ class Recipe:
         min_leaf_rows: The fewest training rows in a leaf, as estimated from the rows drawn to choose the splits.
         patience: Stop once so many trees in a row have not lowered the held-out error, and drop those trees.
             With 0, all trees are grown.
-        block_rows: Training rows are dealt into blocks of at most about this size, which bounds a task's memory.
+        block_rows: Training rows are dealt into blocks of at most about this size, and a task holds a few of them.
             Each tree takes its splits and its leaf values from all blocks.
         split_share: The share of the rows not held out that a tree draws at random to choose its splits.
         variance_depth: The depth of the variance trees. Squared errors are far noisier than labels.

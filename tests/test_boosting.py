@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from leadvalue.models import splits
+from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.recipe import Recipe
 
 NO_CODES = np.zeros(0, np.intp)
@@ -26,3 +29,24 @@ def test_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
     forest = splits.choose_splits(bins, gradients, np.arange(20_000), NO_CODES, Recipe(depth=7)).as_forest()
     assert [set(forest.feature[nodes]) for nodes in forest.levels()] == [{depth} for depth in range(7)]
     assert sum(counted) == pytest.approx(4 * 20_000, rel=0.05)
+
+
+def test_the_trees_of_a_stage_share_the_rows_that_are_shuffled(spark, monkeypatch):
+    context, (bins, gradients) = spark.sparkContext, random_rows(32_000, 40)
+    blocks = [Rows(at, bins[at::4].copy(), gradients[at::4], np.arange(8000)) for at in range(4)]
+    grower = Grower(40, np.array([1]), Recipe(depth=5, block_rows=8000, min_leaf_rows=1), seed=1)
+    draws = [np.concatenate([4 * grower.draw(rows, tree) + rows.block for rows in blocks]) for tree in range(40)]
+    sent, partition_by = context.accumulator(0), RDD.partitionBy
+
+    def weigh(pair):
+        if isinstance(pair[1], tuple):
+            sent.add(len(pickle.dumps(pair)))
+        return pair
+
+    monkeypatch.setattr(type(context), "defaultParallelism", 4)
+    monkeypatch.setattr(RDD, "partitionBy", lambda pairs, *args: partition_by(pairs.map(weigh), *args))
+    forest = grower.grow(context.parallelize(blocks, 4), len(bins), dict(enumerate(map(len, draws))))
+    assert bins.nbytes < sent.value < 5 * bins.nbytes
+    for drawn, leaves in zip(draws, forest.leaves(bins), strict=True):
+        (alone,) = splits.choose_splits(bins, gradients, drawn, grower.coded, grower.recipe).as_forest().leaves(bins)
+        assert len(set(zip(leaves, alone))) == len(set(leaves)) == len(set(alone)) == 32
