@@ -50,3 +50,12 @@ def test_the_trees_of_a_stage_share_the_rows_that_are_shuffled(spark, monkeypatc
     for drawn, leaves in zip(draws, forest.leaves(bins), strict=True):
         (alone,) = splits.choose_splits(bins, gradients, drawn, grower.coded, grower.recipe).as_forest().leaves(bins)
         assert len(set(zip(leaves, alone))) == len(set(leaves)) == len(set(alone)) == 32
+
+
+def test_a_wide_and_deep_tree_grows_in_little_memory():
+    bins, gradients = random_rows(8000, 100)
+    tracemalloc.start()
+    tree = splits.choose_splits(bins, gradients, np.arange(8000), NO_CODES, Recipe(depth=11, min_leaf_rows=1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tree.n_nodes > 3000 and peak < 16 * 2**20
