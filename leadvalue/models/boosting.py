@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import itertools
 import math
 import operator
 from collections.abc import Iterable, Iterator
@@ -28,14 +29,16 @@ from pyspark.sql import functions as F
 
 from leadvalue import storage
 from leadvalue.models.forest import Forest
-from leadvalue.models.growing import Grower, Rows
+from leadvalue.models.growing import Grower, Rows, collect_once
 from leadvalue.models.recipe import ABSOLUTE, Recipe
 from leadvalue.models.splits import BINS
 from leadvalue.session import make_importable
 
 _CORRECTED_PER_STAGE = 0.5
 _STAGES_PER_CHECKPOINT = 20
-_SUMMED_PER_TASK = 64
+# Leaves times blocks: up to here a shuffle costs more than it saves, and beyond, one task adds up so many.
+_LEAVES_SUMMED_DIRECTLY = 2**14
+_LEAVES_SUMMED_PER_TASK = 2**20
 # Under absolute loss a leaf takes a reweighted least-squares step, in which no error counts as smaller than this.
 _LEAST_ABSOLUTE_ERROR = 0.1
 # Multiples of this add up exactly, so no split depends on the order in which the blocks arrive.
@@ -90,7 +93,6 @@ def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: i
     context = rows.sparkSession.sparkContext
     blocks = previous = _cache_blocks(rows, task, binning)
     grower = Grower(len(binning.edges), binning.coded, recipe, seed)
-    depth_of_sum = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMMED_PER_TASK)), 1)
 
     stages: list[tuple[Forest, ...]] = []
     losses: list[float] = []
@@ -106,11 +108,11 @@ def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: i
 
             gradients = blocks.mapPartitionsWithIndex(functools.partial(_with_gradients, recipe))
             n_drawn = dict(zip(numbers, np.sum(draws, axis=0).tolist()))
-            shapes = context.broadcast(grower.grow(gradients, sum(sizes), n_drawn).checked())
-            sums = blocks.map(functools.partial(_leaf_sums, shapes, recipe)).treeReduce(operator.add, depth_of_sum)
-            # Single precision hides the last bits of a sum, which vary with the order in which tasks finish.
-            values = rate * (sums[:2] / np.maximum(sums[2:4], 1e-300)).astype(np.float32).astype(float)
-            stages.append(tuple(dataclasses.replace(shapes.value, value=value, cover=sums[4]) for value in values))
+            forest = grower.grow(gradients, sum(sizes), n_drawn).checked()
+            shapes = context.broadcast(forest)
+            steps, cover = _fit_leaves(blocks, shapes, forest.is_leaf, recipe)
+            values = rate * steps.astype(float)
+            stages.append(tuple(dataclasses.replace(forest, value=value, cover=cover) for value in values))
 
             advance = functools.partial(_advance, shapes, context.broadcast(values), recipe)
             previous, blocks = blocks, blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,14 +178,36 @@ def _derivatives(block: _Block, recipe: Recipe) -> tuple[np.ndarray, np.ndarray]
     return block.weights * errors, block.weights
 
 
-def _leaf_sums(shapes: Broadcast, recipe: Recipe, block: _Block) -> np.ndarray:
-    forest = shapes.value
-    terms = np.vstack([*_derivatives(block, recipe), block.weights[1] > 0])
-    sums = np.zeros((len(terms), len(forest.value)))
-    for leaves in forest.leaves(block.bins):
-        for total, term in zip(sums, terms):
-            np.add.at(total, leaves, term)
-    return sums
+def _fit_leaves(
+    blocks: RDD[_Block], shapes: Broadcast, is_leaf: np.ndarray, recipe: Recipe
+) -> tuple[np.ndarray, np.ndarray]:
+    """The trial and the final step of every node, and its number of rows; all are 0 unless it is a leaf."""
+    parts = blocks.flatMap(functools.partial(_leaf_sums, shapes, recipe))
+    n_sums = is_leaf.sum() * blocks.getNumPartitions()
+    if n_sums <= _LEAVES_SUMMED_DIRECTLY:
+        by_tree = itertools.groupby(sorted(parts.collect(), key=operator.itemgetter(0)), operator.itemgetter(0))
+        found = {tree: _leaf_steps(sum(sums for _, sums in own)) for tree, own in by_tree}
+    else:
+        summed = parts.reduceByKey(operator.add, math.ceil(n_sums / _LEAVES_SUMMED_PER_TASK), int)
+        found = dict(collect_once(summed.mapValues(_leaf_steps)))
+    leaf_steps, leaf_rows = map(np.hstack, zip(*(found[tree] for tree in sorted(found))))
+    steps, cover = np.zeros((2, len(is_leaf)), leaf_steps.dtype), np.zeros(len(is_leaf), leaf_rows.dtype)
+    steps[:, is_leaf], cover[is_leaf] = leaf_steps, leaf_rows
+    return steps, cover
+
+
+def _leaf_sums(shapes: Broadcast, recipe: Recipe, block: _Block) -> Iterator[tuple[int, np.ndarray]]:
+    forest, terms = shapes.value, np.vstack([*_derivatives(block, recipe), block.weights[1] > 0])
+    trees = zip(forest.roots, np.split(forest.is_leaf, forest.roots[1:]), forest.leaves(block.bins))
+    for tree, (root, is_leaf, leaves) in enumerate(trees):
+        places = leaves - root
+        yield tree, np.stack([np.bincount(places, term, len(is_leaf))[is_leaf] for term in terms])
+
+
+def _leaf_steps(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # Single precision hides the last bits of a sum, which vary with the order in which tasks finish.
+    steps = (sums[:2] / np.maximum(sums[2:4], 1e-300)).astype(np.float32)
+    return steps, sums[4].astype(np.min_scalar_type(int(sums[4].max())))
 
 
 def _advance(shapes: Broadcast, values: Broadcast, recipe: Recipe, block: _Block) -> _Block:

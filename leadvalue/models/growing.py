@@ -199,7 +199,7 @@ class Grower:
                 bits = np.stack([np.packbits(np.unpackbits(mask).take(needed)) for mask in masks])
                 yield task, (rows.bins.take(needed, axis=0), rows.gradients.take(needed), bits)
 
-        def grow(received: Iterable[tuple]) -> Iterator[tuple[int, int, int, Sapling]]:
+        def grow(received: Iterable[tuple]) -> Iterator[tuple[int, int, int, bytes]]:
             held: dict[int, list] = {}
             for task, part in received:
                 held.setdefault(task, []).append(part)
@@ -210,12 +210,12 @@ class Grower:
                     is_own = np.concatenate([np.unpackbits(own[at])[:size] for own, size in zip(bits, sizes)])
                     below = recipes[node.tree].replace(depth=self.recipe.depth - node.depth)
                     branch = choose_splits(bins, gradients, np.flatnonzero(is_own.view(bool)), self.coded, below)
-                    yield node.tree, node.number, node.depth, branch
+                    yield node.tree, node.number, node.depth + branch.depth, branch.packed()
 
         parts = blocks.flatMap(deal)
         if blocks.getNumPartitions() > 1:
             parts = parts.partitionBy(len(groups), int)
-        for tree, number, depth, branch in sorted(_collect_once(parts.mapPartitions(grow))):
+        for tree, number, depth, branch in sorted(collect_once(parts.mapPartitions(grow))):
             saplings[tree].graft(number, depth, branch)
 
     def _members(self, rows: Rows) -> Callable[[_Node], np.ndarray]:
@@ -260,7 +260,7 @@ def _split(
             yield nodes[at].key, sorted(children, key=operator.attrgetter("n_rows"))
 
 
-def _collect_once(results: RDD) -> list:
+def collect_once(results: RDD) -> list:
     """Collect, and let Spark free the shuffle now rather than at some later garbage collection."""
     collected = results.collect()
     results.cleanShuffleDependencies()

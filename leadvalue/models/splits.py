@@ -16,6 +16,7 @@ BINS = 32
 _LEAST_GAIN = 1e-12
 _CELLS_AT_ONCE = 2**14
 _BINS_AT_ONCE = 2**15
+_PACKED_SPLIT = np.dtype([("node", "<i4"), ("feature", "<i4"), ("bins", "u1", BINS // 8), ("left", "<i4")])
 
 
 @dataclasses.dataclass
@@ -48,11 +49,21 @@ class Sapling:
             self.n_nodes, self.depth = self.n_nodes + 2 * len(chosen), max(self.depth, depth + 1)
         return left
 
-    def graft(self, node: int, depth: int, branch: Sapling) -> None:
-        """Put ``branch`` in the place of a leaf at the given depth."""
-        numbers = np.append(node, self.n_nodes + np.arange(branch.n_nodes - 1))
-        self.splits += [(numbers[nodes], feature, bins, numbers[left]) for nodes, feature, bins, left in branch.splits]
-        self.n_nodes, self.depth = self.n_nodes + branch.n_nodes - 1, max(self.depth, depth + branch.depth)
+    def packed(self) -> bytes:
+        """The splits in a few bytes each, for ``graft``."""
+        records = np.zeros(self.n_nodes // 2, _PACKED_SPLIT)
+        if self.splits:
+            records["node"], records["feature"], bins, records["left"] = map(np.concatenate, zip(*self.splits))
+            records["bins"] = np.packbits(bins, axis=1)
+        return records.tobytes()
+
+    def graft(self, node: int, depth: int, branch: bytes) -> None:
+        """Put a ``packed`` branch, which reaches down to the given depth, in the place of a leaf."""
+        records = np.frombuffer(branch, _PACKED_SPLIT)
+        numbers = np.append(node, self.n_nodes + np.arange(2 * len(records)))
+        bins = np.unpackbits(records["bins"], axis=1).view(bool)
+        self.splits.append((numbers[records["node"]], records["feature"], bins, numbers[records["left"]]))
+        self.n_nodes, self.depth = self.n_nodes + 2 * len(records), max(self.depth, depth)
 
     def as_forest(self) -> Forest:
         """The tree so far. Thresholds are bin numbers, and leaves have no values yet."""

@@ -10,10 +10,19 @@ import pytest
 from pyspark import RDD
 
 from leadvalue.models import splits
+from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.recipe import Recipe
 
 NO_CODES = np.zeros(0, np.intp)
+LARGE_TREES = Recipe(trees=10, depth=14, learning_rate=0.1, min_leaf_rows=1, patience=0)
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    features = [f"pmod(hash(id, {salt}), 1000) AS x{salt}" for salt in range(3)]
+    rows = spark.range(16_000).selectExpr("id", "'train' AS split", "string(id % 7) AS kind", *features)
+    return TrainingSet.prepare(rows.selectExpr("*", "x0 + x1 + x2 + id % 7 % 3 * 300D AS ltv"), ["id"], LARGE_TREES)
 
 
 def random_rows(n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,3 +68,11 @@ def test_a_wide_and_deep_tree_grows_in_little_memory():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert tree.n_nodes > 3000 and peak < 16 * 2**20
+
+
+def test_a_fit_collects_a_few_bytes_per_node_however_many_blocks_there_are(training, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda results: collected.append(collect(results)) or collected[-1])
+    forest = training.fit_mean(LARGE_TREES).mean_trees
+    assert len(pickle.dumps(collected)) < 20 * len(forest.value)
+    assert set(forest.rows_reaching()[forest.roots]) == {16_000}
