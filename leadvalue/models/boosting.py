@@ -198,7 +198,7 @@ def _fit_leaves(
 
 def _leaf_sums(shapes: Broadcast, recipe: Recipe, block: _Block) -> Iterator[tuple[int, np.ndarray]]:
     forest, terms = shapes.value, np.vstack([*_derivatives(block, recipe), block.weights[1] > 0])
-    trees = zip(forest.roots, np.split(forest.is_leaf, forest.roots[1:]), forest.leaves(block.bins))
+    trees = zip(forest.roots, np.split(forest.is_leaf, forest.roots[1:]), forest.leaves_of_bins(block.bins))
     for tree, (root, is_leaf, leaves) in enumerate(trees):
         places = leaves - root
         yield tree, np.stack([np.bincount(places, term, len(is_leaf))[is_leaf] for term in terms])
@@ -213,7 +213,7 @@ def _leaf_steps(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _advance(shapes: Broadcast, values: Broadcast, recipe: Recipe, block: _Block) -> _Block:
     predictions, losses = block.predictions.copy(), []
     (held_out,) = block.held_out.nonzero()
-    for leaves in shapes.value.leaves(block.bins):
+    for leaves in shapes.value.leaves_of_bins(block.bins):
         predictions += values.value.take(leaves, axis=1)
         errors = block.target[held_out] - predictions[0, held_out]
         losses.append(np.sum(np.abs(errors) if recipe.loss == ABSOLUTE else errors**2))

@@ -12,6 +12,8 @@ import numpy as np
 MOST_BYTES = 2**30
 
 _ROUTED_AT_ONCE = 2**14
+# Few enough rows to stay in the processor's cache on their way from a root to the leaves.
+_ROUTED_TOGETHER = 2**12
 
 
 @dataclasses.dataclass(frozen=True)
@@ -81,6 +83,30 @@ class Forest:
                 nodes = children.take(2 * nodes + ~goes_left)
             yield from nodes.reshape(min(at_once, len(self) - first), len(matrix))
 
+    def leaves_of_bins(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """Like ``leaves``, where every cell is a code. Many rows then pay for a table of each node's child by code."""
+        n_codes, cells = self.sets.shape[1], bins.ravel()
+        if len(bins) < max(_ROUTED_TOGETHER, len(self.children) // len(self) // 2):
+            yield from self.leaves(bins)
+            return
+        row_starts = np.array_split(np.arange(len(bins)) * bins.shape[1], len(bins) // _ROUTED_TOGETHER)
+        for root, stop, depth in zip(self.roots, [*self.roots[1:], len(self.children)], self.depths):
+            level_set, feature = self.level_set[root:stop], self.feature[root:stop].astype(np.intp)
+            goes_left = np.arange(n_codes) <= self.threshold[root:stop, None]
+            goes_left[level_set >= 0] = self.sets[level_set[level_set >= 0]]
+            left, right = (self.children[root:stop] - root).astype(np.min_scalar_type(stop - root)).T
+            child, reached = np.where(goes_left, left[:, None], right[:, None]).ravel(), []
+            for starts in row_starts:
+                nodes = np.zeros(len(starts), np.intp)
+                for _ in range(depth):
+                    places = feature.take(nodes)
+                    places += starts
+                    nodes *= n_codes
+                    nodes += cells.take(places)
+                    nodes[:] = child.take(nodes)
+                reached.append(nodes + root)
+            yield np.concatenate(reached)
+
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The sum over the trees, added in their order so that it does not depend on the other rows."""
         return sum((self.value[leaves] for leaves in self.leaves(matrix)), np.zeros(len(matrix)))

@@ -11,6 +11,7 @@ from pyspark import RDD
 
 from leadvalue.models import splits
 from leadvalue.models.fitting import TrainingSet
+from leadvalue.models.forest import Forest
 from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.recipe import Recipe
 
@@ -76,3 +77,11 @@ def test_a_fit_collects_a_few_bytes_per_node_however_many_blocks_there_are(train
     forest = training.fit_mean(LARGE_TREES).mean_trees
     assert len(pickle.dumps(collected)) < 20 * len(forest.value)
     assert set(forest.rows_reaching()[forest.roots]) == {16_000}
+
+
+@pytest.mark.parametrize("n_rows", [1, 9001])
+def test_binned_rows_reach_the_same_leaves_by_table(n_rows):
+    (bins, gradients), recipe = random_rows(9001, 12), Recipe(depth=10, min_leaf_rows=2)
+    trees = (splits.choose_splits(bins, gradients, np.arange(size), np.array([0, 3]), recipe) for size in (90, 1, 9001))
+    forest = Forest.join([tree.as_forest() for tree in trees])
+    assert np.array_equal(list(forest.leaves_of_bins(bins[:n_rows])), list(forest.leaves(bins[:n_rows])))
