@@ -57,6 +57,19 @@ class Binning:
     edges: np.ndarray
     coded: np.ndarray
 
+    @classmethod
+    def behind(cls, forest: Forest) -> tuple[Binning, Forest]:
+        """The inverse of ``unbinned``: the edges that a fitted forest uses, and the forest in terms of their bins."""
+        edges = np.full((int(forest.feature.max()) + 1, BINS - 1), np.inf)
+        threshold, has_cut = np.zeros(len(forest.value), np.uint8), ~forest.is_leaf & (forest.level_set < 0)
+        for feature in np.unique(forest.feature[has_cut]):
+            nodes = np.flatnonzero(has_cut & (forest.feature == feature))
+            cuts, threshold[nodes] = np.unique(forest.threshold[nodes], return_inverse=True)
+            edges[feature, : len(cuts)] = cuts
+        coded = np.unique(forest.feature[forest.level_set >= 0])
+        edges[coded] = np.arange(BINS - 1) + 0.5
+        return cls(edges, coded), dataclasses.replace(forest, threshold=threshold)
+
     def bins(self, matrix: np.ndarray) -> np.ndarray:
         """The bin of every cell."""
         return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, matrix.T)])

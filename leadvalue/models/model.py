@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from leadvalue import storage
 from leadvalue.models.attribution import VALUES, Attributions
-from leadvalue.models.boosting import as_matrix
+from leadvalue.models.boosting import Binning, as_matrix
 from leadvalue.models.ensemble import explain_rows
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.forest import Forest
@@ -182,11 +182,13 @@ class LtvModel:
 
 
 def tree_sum(encoded: DataFrame, forest: Forest) -> Column:
-    """What a forest predicts for the vector of each encoded row, computed per Arrow batch."""
+    """What a fitted forest predicts for the vector of each encoded row. Each Arrow batch is binned once."""
     make_importable(encoded.sparkSession)
-    shipped = encoded.sparkSession.sparkContext.broadcast(forest.checked())
+    shipped = encoded.sparkSession.sparkContext.broadcast(Binning.behind(forest.checked()))
 
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-        return pa.array(shipped.value.predict(as_matrix(vectors)))
+        binning, trees = shipped.value
+        reached = trees.leaves_of_bins(binning.bins(as_matrix(vectors)))
+        return pa.array(sum(map(trees.value.take, reached), np.zeros(len(vectors))))
 
     return F.arrow_udf(sum_of_leaves, "double")(VECTOR)

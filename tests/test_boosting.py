@@ -10,10 +10,14 @@ import pytest
 from pyspark import RDD
 
 from leadvalue.models import splits
+from leadvalue.models.boosting import Binning
+from leadvalue.models.features import VECTOR
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.forest import Forest
 from leadvalue.models.growing import Grower, Rows
+from leadvalue.models.model import tree_sum
 from leadvalue.models.recipe import Recipe
+from tests.helpers import table_of
 
 NO_CODES = np.zeros(0, np.intp)
 LARGE_TREES = Recipe(trees=10, depth=14, learning_rate=0.1, min_leaf_rows=1, patience=0)
@@ -85,3 +89,12 @@ def test_binned_rows_reach_the_same_leaves_by_table(n_rows):
     trees = (splits.choose_splits(bins, gradients, np.arange(size), np.array([0, 3]), recipe) for size in (90, 1, 9001))
     forest = Forest.join([tree.as_forest() for tree in trees])
     assert np.array_equal(list(forest.leaves_of_bins(bins[:n_rows])), list(forest.leaves(bins[:n_rows])))
+
+
+def test_scoring_by_bins_equals_scoring_by_thresholds(spark, training):
+    forest = training.fit_mean(LARGE_TREES.replace(trees=3, depth=7)).mean_trees
+    draw, (binning, _) = np.random.default_rng(0), Binning.behind(forest)
+    near = [[*edges, *(edges + 0.1), -np.inf, np.nan] for edges in binning.edges[:3]]
+    matrix = np.column_stack([draw.choice(values, 5000) for values in (*near, range(8))])
+    rows = table_of(spark, list(enumerate(matrix.tolist())), f"id int, {VECTOR} array<double>").coalesce(1)
+    assert dict(rows.select("id", tree_sum(rows, forest)).collect()) == dict(enumerate(forest.predict(matrix)))
