@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+import threading
+import time
 import tracemalloc
 
 import numpy as np
@@ -17,6 +19,7 @@ from leadvalue.models.forest import Forest
 from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.model import tree_sum
 from leadvalue.models.recipe import Recipe
+from leadvalue.plans.training import comparisons
 from tests.helpers import table_of
 
 NO_CODES = np.zeros(0, np.intp)
@@ -98,3 +101,24 @@ def test_scoring_by_bins_equals_scoring_by_thresholds(spark, training):
     matrix = np.column_stack([draw.choice(values, 5000) for values in (*near, range(8))])
     rows = table_of(spark, list(enumerate(matrix.tolist())), f"id int, {VECTOR} array<double>").coalesce(1)
     assert dict(rows.select("id", tree_sum(rows, forest)).collect()) == dict(enumerate(forest.predict(matrix)))
+
+
+def test_a_fit_holds_little_more_than_its_trees(training):
+    tracemalloc.start()
+    forest = training.fit_mean(LARGE_TREES.replace(trees=20)).mean_trees
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 120 * len(forest.value)
+
+
+def test_a_comparison_holds_two_variants_at_a_time(spark, settings, monkeypatch):
+    threads = set()
+
+    def fit(*_):
+        threads.add(threading.get_ident())
+        time.sleep(0.3)
+
+    monkeypatch.setattr(comparisons.TrainingRun, "fit", fit)
+    variants = dict.fromkeys("abcdef", spark.range(1))
+    compared = comparisons.compare_variants("trial", variants, ["id"], Recipe(), settings, lambda _: spark.range(1))
+    assert sorted(row.variant for row in compared.collect()) == list(variants) and len(threads) == 2
