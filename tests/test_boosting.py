@@ -6,6 +6,7 @@ import pickle
 import threading
 import time
 import tracemalloc
+import weakref
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from leadvalue.models.forest import Forest
 from leadvalue.models.growing import Grower, Rows
 from leadvalue.models.model import tree_sum
 from leadvalue.models.recipe import Recipe
+from leadvalue.models.tuning import Validation, run_trials
 from leadvalue.plans.training import comparisons
 from tests.helpers import table_of
 
@@ -122,3 +124,16 @@ def test_a_comparison_holds_two_variants_at_a_time(spark, settings, monkeypatch)
     variants = dict.fromkeys("abcdef", spark.range(1))
     compared = comparisons.compare_variants("trial", variants, ["id"], Recipe(), settings, lambda _: spark.range(1))
     assert sorted(row.variant for row in compared.collect()) == list(variants) and len(threads) == 2
+
+
+def test_a_search_keeps_only_the_first_of_its_best_models(training):
+    models, alive = weakref.WeakValueDictionary(), []
+
+    def record(trial, model):
+        models[trial.number] = model
+        alive.append(sorted(models))
+
+    recipes = [Recipe(trees=1, depth=depth) for depth in (1, 3, 3, 2)]
+    trials, best, winner = run_trials(Validation(training, training.encoded.coalesce(1), 0.0), recipes, 1, record)
+    assert best is trials[1] and winner is models[2]
+    assert alive == [[1], [1, 2], [2, 3], [2, 4]]
