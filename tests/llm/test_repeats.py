@@ -9,6 +9,7 @@ import pytest
 
 from leadvalue.llm.repeats import find_repeats, remove_repeats
 from tests.helpers import rows_of
+from tests.helpers import executed_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -91,3 +92,10 @@ def test_removal_keeps_valid_text_and_all_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+
+
+def test_removal_sends_a_text_through_python_once(spark):
+    shared = "a passage that both texts hold"
+    kept = remove_repeats(documents(spark, [(1, shared), (2, f"{shared}, and more")]), 16)
+    assert executed_plan(kept).split("Initial Plan")[0].count("ArrowEvalPython") == 1
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(2, ", and more")]
