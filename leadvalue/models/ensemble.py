@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
+from leadvalue.models.explaining import explain_rows
 from leadvalue.models.forest import Forest
 from leadvalue.models.shapley import Explainer
 from leadvalue.operators.columns import require_columns, select_columns
@@ -26,12 +26,6 @@ NODE_TABLE = (
 # Enough for 600 full trees of depth 12.
 MOST_NODES = 5_000_000
 
-_EXPLANATION = [
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("base_value", T.DoubleType()),
-    T.StructField("attributions", T.ArrayType(T.DoubleType())),
-]
-
 
 class Node(NamedTuple):
     """A node of a regression tree, whose root is node 0.
@@ -125,30 +119,6 @@ class Ensemble:
         return functools.partial(_named_matrix, self.features, self.levels)
 
 
-def explain_rows(
-    rows: DataFrame, forest: Forest, offset: float, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shown: list[int]
-) -> DataFrame:
-    """Append ``prediction``, ``base_value`` and the ``attributions`` of the ``shown`` columns of the forest's input.
-
-    Every task explains its own rows; nothing is shuffled.
-    """
-    make_importable(rows.sparkSession)
-    shipped = rows.sparkSession.sparkContext.broadcast(Explainer(forest.checked()))
-
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explainer = shipped.value
-        for batch in batches:
-            matrix, bounds = matrix_of(batch), np.arange(len(batch) + 1, dtype="int32") * len(shown)
-            added = {
-                "prediction": offset + explainer.forest.predict(matrix),
-                "base_value": np.full(len(batch), offset + explainer.base_value),
-                "attributions": pa.ListArray.from_arrays(bounds, explainer.attributions(matrix)[:, shown].ravel()),
-            }
-            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
-
-    return rows.mapInArrow(explain, T.StructType([*rows.schema, *_EXPLANATION]))
-
-
 def _named_matrix(features: Sequence[str], levels: Mapping[str, Sequence[str]], batch: pa.RecordBatch) -> np.ndarray:
     """The features as numbers and codes, and a last column that stands for any feature which no tree uses."""
     matrix = np.zeros((len(batch), len(features) + 1))
