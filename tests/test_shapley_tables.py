@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from leadvalue.models import shapley
+from leadvalue.models.forest import Forest
 from leadvalue.models.shapley import Explainer
 from tests.random_forests import random_bins, random_forest
 
@@ -37,3 +40,13 @@ def test_tables_take_a_fraction_of_the_time_of_the_walk(monkeypatch):
     tabled = min(seconds(), seconds())
     monkeypatch.setattr(shapley, "DEEPEST_TABLED", 0)
     assert 2 * tabled < seconds()
+
+
+def test_an_explainer_holds_nothing_per_node_but_its_forest():
+    forest = Forest.join([random_forest(5, [9])] * 100)
+    tracemalloc.start()
+    explainer = Explainer(forest)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(forest.value)
+    assert len(pickle.dumps(explainer)) < len(pickle.dumps(forest)) + 1000
