@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import time
 import tracemalloc
+import weakref
 from pathlib import Path
 
 import pytest
 
+from leadvalue.models import fitting
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.forest import Forest
+from leadvalue.models.model import LtvModel
 from leadvalue.models.recipe import Recipe
+from leadvalue.models.tuning import Validation, run_trials
 from tests.random_forests import random_forest
 
 
@@ -33,3 +38,19 @@ def test_a_fit_frees_the_stages_that_it_sent_to_the_executors(spark, training, m
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(broadcast(value)) or sent[-1])
     assert len(training.fit_mean(Recipe(trees=3, depth=2, learning_rate=0.5, patience=0)).mean_trees) == 3
     assert sent and not any(Path(shipped._path).exists() for shipped in sent)
+
+
+def test_trials_that_end_together_wait_on_disk(training, monkeypatch):
+    models, alive = [], []
+
+    def build(*parts) -> LtvModel:
+        models.append(weakref.ref(model := LtvModel(*parts)))
+        return model
+
+    def record(*_) -> None:
+        time.sleep(0.5)
+        alive.append(sum(model() is not None for model in models))
+
+    monkeypatch.setattr(fitting, "LtvModel", build)
+    run_trials(Validation(training, training.encoded, 0.0), [Recipe(trees=1, depth=2)] * 4, 4, record)
+    assert alive == [1, 2, 2, 2]
