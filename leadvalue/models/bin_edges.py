@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadvalue.models.boosting import Binning, as_matrix
+from leadvalue.models.boosting import Binning
 from leadvalue.models.splits import BINS
+from leadvalue.models.vectors import Cells, as_matrix, is_sparse
 from leadvalue.session import make_importable
 from leadvalue.storage import cut_lineage
 
@@ -47,6 +48,9 @@ def fit_binning(rows: DataFrame, vector: str, width: int, coded: Sequence[int])
 
 def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if is_sparse(batch[0]):
+            yield from _count_cells(Cells.of(batch[0]))
+            continue
         ordered = np.sort(as_matrix(batch[0]).T)
         is_first = np.ones(ordered.shape, bool)
         is_first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
@@ -55,6 +59,15 @@ def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"feature": starts // len(batch), "value": ordered[is_first], "n": counts})
 
 
+def _count_cells(cells: Cells) -> Iterator[pa.RecordBatch]:
+    listed = pa.table({"feature": cells.features.astype(np.int64), "value": cells.values})
+    counts = listed.group_by(["feature", "value"], use_threads=False).aggregate([([], "count_all")])
+    yield from counts.select(["feature", "value", "count_all"]).rename_columns(["feature", "value", "n"]).to_batches()
+    n_zeros = cells.shape[0] - np.bincount(cells.features, minlength=cells.shape[1])
+    features = np.flatnonzero(n_zeros)
+    yield pa.record_batch({"feature": features, "value": np.zeros(len(features)), "n": n_zeros[features]})
+
+
 def _values_beside_cuts(
     rows_before: Mapping[tuple[int, int], int],
     has_few: np.ndarray,

@@ -32,6 +32,7 @@ from leadvalue.models.forest import Forest
 from leadvalue.models.growing import Grower, Rows, collect_once
 from leadvalue.models.recipe import ABSOLUTE, Recipe
 from leadvalue.models.splits import BINS, GRADIENT_STEP
+from leadvalue.models.vectors import Cells, as_matrix, is_sparse
 from leadvalue.session import make_importable
 
 T = TypeVar("T")
@@ -45,11 +46,6 @@ _LEAVES_SUMMED_PER_TASK = 2**20
 _LEAST_ABSOLUTE_ERROR = 0.1
 
 
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """A batch of equally long arrays as one matrix."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
 @dataclasses.dataclass(frozen=True)
 class Binning:
     """The upper edges of each feature's bins, and the features that are category codes and so their own bins."""
@@ -74,6 +70,18 @@ class Binning:
         """The bin of every cell."""
         return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, matrix.T)])
 
+    def bins_of(self, vectors: pa.Array) -> np.ndarray:
+        """``bins`` for a batch of vectors. The zeros of sparse ones are binned once for all rows."""
+        if not is_sparse(vectors):
+            return self.bins(as_matrix(vectors))
+        cells, bins = Cells.of(vectors), np.tile((self.edges < 0).sum(axis=1, dtype=np.uint8), (len(vectors), 1))
+        order = np.argsort(cells.features, kind="stable")
+        starts = np.searchsorted(cells.features[order], np.arange(len(self.edges) + 1))
+        for feature in np.flatnonzero(np.diff(starts)):
+            own = order[starts[feature] : starts[feature + 1]]
+            bins[cells.rows[own], feature] = np.searchsorted(self.edges[feature], cells.values[own])
+        return bins
+
     def unbinned(self, forest: Forest) -> Forest:
         """Replace the bin numbers in a forest's thresholds by feature values."""
         return dataclasses.replace(forest, threshold=self.edges[forest.feature, forest.threshold])
@@ -187,7 +195,7 @@ def _cache_blocks(rows: DataFrame, task: Task, binning: Binning) -> RDD[_Block]:
     """An RDD keeps each block as NumPy arrays from one short job to the next, and can rebuild a lost one."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(binning.bins(as_matrix(batch["vector"])), as_matrix(batch["facts"])) for batch in batches]
+        parts = [(binning.bins_of(batch["vector"]), as_matrix(batch["facts"])) for batch in batches]
         if parts:
             yield pa.record_batch([[np.concatenate(arrays).tobytes()] for arrays in zip(*parts)], ["bins", "facts"])
 

@@ -10,8 +10,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 from leadvalue.functions.numbers import parse_decimal
 from leadvalue.functions.text import MISSING_TEXT, SPELLED_AS_NUMBER, zip_from_number
 from leadvalue.models.splits import BINS
+from leadvalue.models.vectors import as_matrix
 from leadvalue.operators.columns import categorical_columns, column, numeric_columns, quote, select_columns, text_array
 from leadvalue.operators.encoding import Levels, TargetEncoding
 
@@ -148,6 +151,10 @@ class CategoryEncoder:
         names = [*self.signature.numeric, *self.signature.categorical]
         return [names[index] for index in indices]
 
+    def element_values(self, indices: Sequence[int]) -> Column:
+        """The given elements of each vector, as an array."""
+        return F.expr(f"transform(array({', '.join(map(str, indices))}), index -> {VECTOR}[index])")
+
     def look_up(self, rows: DataFrame, keep: Sequence[str], fold: str | None = None) -> DataFrame:
         """Encode the features beside the ``keep`` columns; with a ``fold`` among those, also out of fold."""
         found = self.signature.pack(rows, keep, fill_categories=True)
@@ -225,6 +232,15 @@ class IndicatorEncoder:
             names[element] = f"{self.signature.categorical[position]}_{level}"
         return [names[index] for index in indices]
 
+    def element_values(self, indices: Sequence[int]) -> Column:
+        """The given elements of each vector, as an array."""
+
+        def pick(vectors: pa.Array) -> pa.Array:
+            bounds = np.arange(len(vectors) + 1, dtype="int32") * len(indices)
+            return pa.ListArray.from_arrays(bounds, as_matrix(vectors).take(indices, axis=1).ravel())
+
+        return F.arrow_udf(pick, "array<double>")(VECTOR)
+
     def look_up(self, rows: DataFrame, keep: Sequence[str], fold: str | None = None) -> DataFrame:
         """Encode the features beside the ``keep`` columns. Indicators know no labels, and so no folds."""
         sizes = {slot: size for slot, size in self.levels.sizes.items() if size}
@@ -241,8 +257,12 @@ class IndicatorEncoder:
         return assembler.transform(coded).drop(_NUMBERS, *codes, *indicators)
 
     def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
-        """Spell out the sparse vector that ``look_up`` built."""
-        return found.withColumn(VECTOR, vector_to_array(F.col(VECTOR)))
+        """Turn the vector that ``look_up`` built into a plain struct, which lists few of its zeros or none."""
+        vector, size = F.unwrap_udt(VECTOR), F.lit(self.width)
+        # MLlib stores a vector with few zeros densely, without indices.
+        indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1))
+        parts = size.alias("size"), indices.alias("indices"), vector["values"].alias("values")
+        return found.withColumn(VECTOR, F.struct(*parts))
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""

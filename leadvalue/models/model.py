@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 
 from leadvalue import storage
 from leadvalue.models.attribution import VALUES, Attributions
-from leadvalue.models.boosting import Binning, as_matrix
+from leadvalue.models.boosting import Binning
 from leadvalue.models.explaining import explain_on_all_cores
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.forest import Forest
 from leadvalue.models.recipe import Recipe
+from leadvalue.models.vectors import as_matrix
 from leadvalue.operators.columns import column, quote, text_array
 from leadvalue.session import make_importable
 
@@ -141,10 +142,10 @@ class LtvModel:
         binning, trees = Binning.behind(self.mean_trees)
 
         def bins_of(batch: pa.RecordBatch) -> np.ndarray:
-            return np.pad(binning.bins(as_matrix(batch[VECTOR])), [(0, 0), (0, width - len(binning.edges))])
+            return np.pad(binning.bins_of(batch[VECTOR]), [(0, 0), (0, width - len(binning.edges))])
 
         explained = explain_on_all_cores(vectors, width, trees, self.label_origin, bins_of, indices)
-        values = F.expr(f"transform(array({', '.join(map(str, indices))}), index -> {VECTOR}[index])")
+        values = self.encoder.element_values(indices)
         return Attributions(explained.withColumn(VECTOR, values).withColumnRenamed(VECTOR, VALUES), names)
 
     def save(self, path: str) -> None:
@@ -193,7 +194,7 @@ def tree_sum(encoded: DataFrame, forest: Forest) -> Column:
 
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:
         binning, trees = shipped.value
-        reached = trees.leaves_of_bins(binning.bins(as_matrix(vectors)))
+        reached = trees.leaves_of_bins(binning.bins_of(vectors))
         return pa.array(sum(map(trees.value.take, reached), np.zeros(len(vectors))))
 
     return F.arrow_udf(sum_of_leaves, "double")(VECTOR)

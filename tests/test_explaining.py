@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from leadvalue.models import explaining
-from leadvalue.models.boosting import as_matrix
 from leadvalue.models.shapley import Explainer
+from leadvalue.models.vectors import as_matrix
 from leadvalue.session import configured
 from tests.helpers import executed_plan, table_of
 from tests.random_forests import random_bins, random_forest
