@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import io
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -101,26 +102,18 @@ class Forest:
             yield from nodes.reshape(min(at_once, len(self) - first), len(matrix))
 
     def leaves_of_bins(self, bins: np.ndarray) -> Iterator[np.ndarray]:
-        """Like ``leaves``, where every cell is a code. Many rows then pay for a table of each node's child by code."""
-        n_codes, cells = self.sets.shape[1], bins.ravel()
-        if len(bins) < max(_ROUTED_TOGETHER, len(self.children) // len(self) // 2):
+        """Like ``leaves``, for fitted trees and cells that are all codes. Many rows then pay for ``Routes``."""
+        if len(bins) < _ROUTED_TOGETHER:
             yield from self.leaves(bins)
             return
+        cells = bins.ravel()
         row_starts = np.array_split(np.arange(len(bins)) * bins.shape[1], len(bins) // _ROUTED_TOGETHER)
-        for root, stop, depth in zip(self.roots, [*self.roots[1:], len(self.children)], self.depths):
-            level_set, feature = self.level_set[root:stop], self.feature[root:stop].astype(np.intp)
-            goes_left = np.arange(n_codes) <= self.threshold[root:stop, None]
-            goes_left[level_set >= 0] = self.sets[level_set[level_set >= 0]]
-            left, right = (self.children[root:stop] - root).astype(np.min_scalar_type(stop - root)).T
-            child, reached = np.where(goes_left, left[:, None], right[:, None]).ravel(), []
+        for root, tree in zip(self.roots, self.trees()):
+            routes, reached = Routes.of(tree), []
             for starts in row_starts:
                 nodes = np.zeros(len(starts), np.intp)
-                for _ in range(depth):
-                    places = feature.take(nodes)
-                    places += starts
-                    nodes *= n_codes
-                    nodes += cells.take(places)
-                    nodes[:] = child.take(nodes)
+                for _ in range(tree.depths[0]):
+                    nodes = routes.step(nodes, cells, starts)
                 reached.append(nodes + root)
             yield np.concatenate(reached)
 
@@ -158,3 +151,32 @@ class Forest:
     def from_bytes(cls, content: bytes) -> Forest:
         """The inverse of ``to_bytes``."""
         return cls(**np.load(io.BytesIO(content)))
+
+
+class Routes(NamedTuple):
+    """A fitted tree over at most 32 codes, in two numbers per node. In such a tree a right child follows the left.
+
+    Attributes:
+        turns: The right child in the upper 32 bits, and in the lower a bit for each code that goes left.
+    """
+
+    feature: np.ndarray
+    turns: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Forest) -> Routes:
+        """Pack a forest of one tree."""
+        going_left, has_set = (2 << tree.threshold.astype(np.int64)) - 1, tree.level_set >= 0
+        going_left[has_set] = tree.sets[tree.level_set[has_set]] @ (1 << np.arange(tree.sets.shape[1], dtype=np.int64))
+        going_left *= ~tree.is_leaf
+        return cls(tree.feature.astype(np.intp), tree.children[:, 1].astype(np.int64) << 32 | going_left)
+
+    def step(self, nodes: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The next node of each of the rows that begin at ``starts`` in ``cells``."""
+        places, turns = self.feature.take(nodes, mode="wrap"), self.turns.take(nodes, mode="wrap")
+        places += starts
+        children = turns >> 32
+        turns >>= cells.take(places, mode="wrap")
+        turns &= 1
+        children -= turns
+        return children
