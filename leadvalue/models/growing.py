@@ -24,7 +24,7 @@ from pyspark import RDD
 from leadvalue.models.counting import histograms, positions
 from leadvalue.models.forest import Forest
 from leadvalue.models.recipe import Recipe
-from leadvalue.models.splits import Sapling, best_splits, choose_splits, histogram
+from leadvalue.models.splits import Sapling, as_columns, best_splits, choose_splits, histogram
 
 _MOST_TASK_CELLS = 25_000_000
 # A task that grows branches gets about so many blocks' worth of rows at most, for no more than so many nodes.
@@ -214,11 +214,11 @@ class Grower:
             for task in list(held):
                 bins, gradients, bits = zip(*held.pop(task))
                 sizes, bins, gradients = list(map(len, bins)), np.concatenate(bins), np.concatenate(gradients)
-                members = [_joined_bits(parts, sizes) for parts in zip(*bits)]
+                members, columns = [_joined_bits(parts, sizes) for parts in zip(*bits)], as_columns(bins)
                 roots = histograms(functools.partial(histogram, bins, gradients), members)
                 for node, own, root in zip(groups[task], members, roots):
                     below = recipes[node.tree].replace(depth=self.recipe.depth - node.depth)
-                    branch = choose_splits(bins, gradients, positions(own), self.coded, below, root)
+                    branch = choose_splits(bins, gradients, positions(own), self.coded, below, root, columns)
                     yield node.tree, node.number, node.depth + branch.depth, branch.packed()
 
         parts = blocks.flatMap(deal)

@@ -23,6 +23,7 @@ GRADIENT_STEP = 2.0**-24
 _LEAST_GAIN = 1e-12
 _CELLS_AT_ONCE = 2**14
 _ROWS_AT_ONCE = 2**13
+_ROWS_TURNED_AT_ONCE = 2**10
 # From here on, it pays to count two features at a time and to take their table apart afterwards.
 _FEWEST_PAIRED_ROWS = 2500
 _BINS_AT_ONCE = 2**15
@@ -99,6 +100,7 @@ def choose_splits(
     coded: np.ndarray,
     recipe: Recipe,
     root: np.ndarray | None = None,
+    columns: np.ndarray | None = None,
 ) -> Sapling:
     """Grow a tree from the ``drawn`` rows, taking the splits that lower the variance of ``gradients`` most.
 
@@ -106,8 +108,9 @@ def choose_splits(
 
     Args:
         root: The histogram of the ``drawn`` rows, if it is known.
+        columns: ``as_columns`` of the bins, which pays if several trees grow from them.
     """
-    tree = Sapling(coded, recipe)
+    tree, columns = Sapling(coded, recipe), bins.T if columns is None else columns
     if not tree.may_split(0, len(drawn)):
         return tree
     # Few histograms are held if a few nodes at a time grow to the end. A budget of leaves needs whole levels.
@@ -120,7 +123,7 @@ def choose_splits(
         left, children = tree.add_splits(np.array(nodes), depth, best), []
         for at in np.flatnonzero(left):
             rows = members[at]
-            is_left = goes_left[at].take(bins[:, feature[at]][rows])
+            is_left = goes_left[at].take(columns[feature[at]][rows])
             sides = (left[at], rows.compress(is_left)), (left[at] + 1, rows.compress(~is_left))
             smaller, larger = sorted(sides, key=lambda side: len(side[1]))
             if tree.may_split(depth + 1, len(larger[1])):
@@ -132,6 +135,14 @@ def choose_splits(
     return tree
 
 
+def as_columns(bins: np.ndarray) -> np.ndarray:
+    """A copy with a row per feature. Dividing a node by one of them then does not drag all others through the cache."""
+    columns = np.empty(bins.shape[::-1], bins.dtype)
+    for first in range(0, len(bins), _ROWS_TURNED_AT_ONCE):
+        columns[:, first : first + _ROWS_TURNED_AT_ONCE] = bins[first : first + _ROWS_TURNED_AT_ONCE].T
+    return columns
+
+
 def histogram(bins: np.ndarray, gradients: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The number of the given ``rows`` and the sum of their gradients, each by feature and bin."""
     found = np.zeros((2, bins.shape[1], BINS))

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 
 from leadvalue.models.recipe import Recipe
-from leadvalue.models.splits import choose_splits
+from leadvalue.models.splits import as_columns, choose_splits
 from tests.random_forests import random_bins
 
 
@@ -19,3 +19,10 @@ def test_a_batch_is_scored_without_a_table_of_all_nodes_and_codes():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.array_equal([leaves], list(tree.leaves(bins))) and peak < 100 * len(tree.value)
+
+
+def test_nodes_are_divided_alike_by_contiguous_columns():
+    bins = random_bins(5001, 7)
+    columns, given = as_columns(bins), (bins, bins @ np.arange(7.0), np.arange(0, 5001, 2), np.array([1]), Recipe())
+    assert columns.flags.c_contiguous and np.array_equal(columns, bins.T)
+    assert choose_splits(*given, columns=columns).packed() == choose_splits(*given).packed()
