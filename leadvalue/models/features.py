@@ -176,8 +176,18 @@ class CategoryEncoder:
 
     def assemble(self, found: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Replace what ``look_up`` added by the vector. Fit ``out_of_fold``, so that no row sees its label."""
-        values = F.concat(_NUMBERS, _OUT_OF_FOLD_CATEGORIES if out_of_fold else _CATEGORIES)
-        return found.withColumn(VECTOR, values).drop(_NUMBERS, _CATEGORIES, _OUT_OF_FOLD_CATEGORIES)
+        return found.withColumn(VECTOR, self.vector(out_of_fold)).drop(_NUMBERS, _CATEGORIES, _OUT_OF_FOLD_CATEGORIES)
+
+    def vector(self, out_of_fold: bool = False) -> Column:
+        """The vector of a looked-up row."""
+        return F.concat(_NUMBERS, _OUT_OF_FOLD_CATEGORIES if out_of_fold else _CATEGORIES)
+
+    def category(self, name: str) -> tuple[int, Column, float]:
+        """A category's place in the vector, its value in a looked-up row, and the most that this can be."""
+        position = self.signature.categorical.index(name)
+        levels = self.vocabularies.get(self.signature.slots[position])
+        highest = np.inf if levels is None else len(levels)
+        return len(self.signature.numeric) + position, F.col(_CATEGORIES)[position], highest
 
     def state(self) -> dict[str, Any]:
         """All that was fitted besides ``table``, as JSON values."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import itertools
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadvalue import storage
+from leadvalue.models.alternatives import sums_by_bin
 from leadvalue.models.attribution import VALUES, Attributions
 from leadvalue.models.boosting import Binning
 from leadvalue.models.explaining import explain_on_all_cores
@@ -76,13 +77,20 @@ class LtvModel:
     ) -> DataFrame:
         """Predict each row once per level in place of its own category ``name``, which is returned too.
 
-        The other features are encoded only once, before the rows multiply. ``levels`` may also be an array
+        A row is encoded and sent down the trees only once, before the rows multiply. ``levels`` may also be an array
         expression over the ``keep`` columns.
         """
         self.require_category(name)
         each = F.explode(levels if isinstance(levels, Column) else F.expr(text_array(levels)))
-        repeated = self.encoder.look_up(rows, keep).withColumn(name, each)
-        return self.predict_encoded(self.encoder.assemble(self.encoder.substitute(repeated, name)))
+        found, (feature, value, highest) = self.encoder.look_up(rows, keep), self.encoder.category(name)
+        sums, chosen = {}, {}
+        for trees in self._forest_names:
+            working = f"_sums_of_{trees}"
+            sums[working], cuts = _tree_sums(found, self.encoder.vector(), getattr(self, trees), feature, highest)
+            chosen[working] = F.col(working)[_bin_of(value, cuts)]
+        repeated = self.encoder.substitute(found.withColumns(sums).withColumn(name, each), name)
+        encoded = self.encoder.assemble(repeated.withColumns(chosen))
+        return encoded.withColumns(self._outputs(lambda trees: F.col(f"_sums_of_{trees}"))).drop(VECTOR, *sums)
 
     def require_category(self, name: str) -> None:
         """Fail unless ``predict_alternatives`` can vary this feature."""
@@ -99,11 +107,18 @@ class LtvModel:
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """Like ``predict``, for rows that have already been through ``encode``."""
-        outputs = {PREDICTION: tree_sum(encoded, self.mean_trees) + self.label_origin}
+        return encoded.withColumns(self._outputs(lambda trees: tree_sum(encoded, getattr(self, trees)))).drop(VECTOR)
+
+    @property
+    def _forest_names(self) -> list[str]:
+        return [name for name in ("mean_trees", "variance_trees") if getattr(self, name)]
+
+    def _outputs(self, sum_of: Callable[[str], Column]) -> dict[str, Column]:
+        outputs = {PREDICTION: sum_of("mean_trees") + self.label_origin}
         if self.variance_trees:
-            relative = 1 + tree_sum(encoded, self.variance_trees)
+            relative = 1 + sum_of("variance_trees")
             outputs[VARIANCE] = F.greatest(relative, F.lit(_VARIANCE_FLOOR)) * self.variance_unit
-        return encoded.withColumns(outputs).drop(VECTOR)
+        return outputs
 
     def rmse_per_tree(self, encoded: DataFrame, label: str) -> list[float]:
         """The error on encoded, labelled rows after the first tree, the first two, and so on; NaN without rows."""
@@ -151,7 +166,7 @@ class LtvModel:
     def save(self, path: str) -> None:
         """Save the trees, the fitted encodings and the input and output schema to a new folder."""
         spark, signature = SparkSession.active(), self.encoder.signature
-        forests = [name for name in ("mean_trees", "variance_trees") if getattr(self, name)]
+        forests = self._forest_names
         for name in forests:
             storage.write_bytes(spark, storage.join_path(path, f"{name}.npz"), getattr(self, name).to_bytes())
         if self.encoder.table is not None:
@@ -198,3 +213,24 @@ def tree_sum(encoded: DataFrame, forest: Forest) -> Column:
         return pa.array(sum(map(trees.value.take, reached), np.zeros(len(vectors))))
 
     return F.arrow_udf(sum_of_leaves, "double")(VECTOR)
+
+
+def _tree_sums(rows: DataFrame, vector: Column, forest: Forest, feature: int, highest: float) -> tuple[Column, list]:
+    """An array with a ``tree_sum`` for each bin of a feature up to its ``highest`` value, and the cuts between them."""
+    make_importable(rows.sparkSession)
+    binned = Binning.behind(forest.checked())
+    shipped, edges = rows.sparkSession.sparkContext.broadcast(binned), binned[0].edges[feature : feature + 1]
+    cuts = edges[edges < highest].tolist()
+    n_bins = len(cuts) + 1
+
+    def sums_of_leaves(vectors: pa.Array) -> pa.Array:
+        binning, trees = shipped.value
+        sums = sums_by_bin(trees, binning.bins_of(vectors), feature, n_bins)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype="int32") * n_bins, sums.ravel())
+
+    return F.arrow_udf(sums_of_leaves, "array<double>")(vector), cuts
+
+
+def _bin_of(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the rising ``cuts`` lie below a value."""
+    return F.array_position(F.sort_array(F.array(value, *map(F.lit, cuts))), value) - 1
