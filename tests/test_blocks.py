@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadvalue.models import boosting
+from leadvalue.models import boosting, growing
 from leadvalue.models.splits import BINS
+from tests.random_forests import random_bins
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    result = action()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return result, peak
 
 
 @pytest.mark.parametrize(("weight", "bytes_per_row"), [(1, 29), (0.3, 43)])
@@ -21,3 +31,11 @@ def test_a_block_keeps_its_weights_exactly_and_in_few_bytes(spark, weight, bytes
     blocks.unpersist()
     assert np.array_equal(block.weights, [[0, weight] * 5000, [weight] * 10_000])
     assert len(pickle.dumps(block)) < bytes_per_row * 10_000
+
+
+@pytest.mark.parametrize("wanted", [range(9), range(9, BINS), [0, 5, 6, BINS - 1], []])
+def test_the_rows_of_a_node_are_found_without_widening_their_bins(wanted):
+    bins, leads_on = random_bins(100_001, 3), np.isin(np.arange(BINS), wanted)
+    node, everyone = growing._Node(0, 1, 0, ((2, leads_on.tobytes()),)), np.packbits(np.ones(len(bins), bool))
+    found, peak = with_peak_bytes(lambda: growing._router(bins)(everyone, node))
+    assert np.array_equal(found, np.packbits(np.isin(bins[:, 2], wanted))) and peak < 4 * len(bins)
