@@ -222,8 +222,8 @@ def _narrowed(weights: np.ndarray) -> np.ndarray:
 def _measure(grower: Grower, numbers: range, index: int, blocks: Iterable[_Block]):
     """A block's held-out losses in the last stage, its size, and how many of its rows each coming tree draws."""
     for block in blocks:
-        rows = _as_rows(index, block, np.zeros(0))
-        yield block.held_out_losses, len(block.bins), [len(grower.draw(rows, number)) for number in numbers]
+        draws = map(grower.draws(_as_rows(index, block, np.zeros(0))), numbers)
+        yield block.held_out_losses, len(block.bins), [int(np.count_nonzero(np.unpackbits(own))) for own in draws]
 
 
 def _with_gradients(recipe: Recipe, index: int, blocks: Iterable[_Block]) -> Iterator[Rows]:

@@ -81,8 +81,18 @@ class Grower:
 
     def draw(self, rows: Rows, tree: int) -> np.ndarray:
         """The positions of the rows that a tree draws from a block."""
-        draws = np.random.default_rng([abs(self.seed), tree, rows.block]).random(len(rows.bins))
-        return rows.choosing[draws[rows.choosing] < self.recipe.split_share]
+        return positions(self.draws(rows)(tree))
+
+    def draws(self, rows: Rows) -> Callable[[int], np.ndarray]:
+        """A function from a tree to the rows that it draws from a block, as packed bits."""
+        may_choose = np.zeros(len(rows.bins), bool)
+        may_choose[rows.choosing] = True
+
+        def drawn(tree: int) -> np.ndarray:
+            chances = np.random.default_rng([abs(self.seed), tree, rows.block]).random(len(rows.bins))
+            return np.packbits((chances < self.recipe.split_share) & may_choose)
+
+        return drawn
 
     def grow(self, blocks: RDD[Rows], n_rows: int, n_drawn: Mapping[int, int]) -> Forest:
         """Grow the trees that ``n_drawn`` lists with how many of all ``n_rows`` they draw."""
@@ -229,14 +239,7 @@ class Grower:
 
     def _members(self, rows: Rows) -> Callable[[_Node], np.ndarray]:
         """A function from a node to the rows of this block that its tree draws and that reach it, as packed bits."""
-        follow = _router(rows.bins)
-
-        @functools.cache
-        def drawn(tree: int) -> np.ndarray:
-            is_drawn = np.zeros(len(rows.bins), bool)
-            is_drawn[self.draw(rows, tree)] = True
-            return np.packbits(is_drawn)
-
+        follow, drawn = _router(rows.bins), functools.cache(self.draws(rows))
         return lambda node: follow(drawn(node.tree), node)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadvalue.models import boosting, growing
+from leadvalue.models.recipe import Recipe
 from leadvalue.models.splits import BINS
 from tests.random_forests import random_bins
 
@@ -39,3 +40,11 @@ def test_the_rows_of_a_node_are_found_without_widening_their_bins(wanted):
     node, everyone = growing._Node(0, 1, 0, ((2, leads_on.tobytes()),)), np.packbits(np.ones(len(bins), bool))
     found, peak = with_peak_bytes(lambda: growing._router(bins)(everyone, node))
     assert np.array_equal(found, np.packbits(np.isin(bins[:, 2], wanted))) and peak < 4 * len(bins)
+
+
+def test_a_tree_draws_bits_by_its_seed_among_the_rows_that_may_choose():
+    rows = growing.Rows(3, random_bins(1001, 2), np.zeros(1001), np.arange(0, 1001, 2))
+    grower = growing.Grower(2, np.zeros(0, np.intp), Recipe(split_share=0.4), seed=5)
+    expected = (np.random.default_rng([5, 7, 3]).random(1001) < 0.4) & (np.arange(1001) % 2 == 0)
+    assert np.array_equal(grower.draws(rows)(7), np.packbits(expected))
+    assert np.array_equal(grower.draw(rows, 7), np.flatnonzero(expected))
