@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadvalue.operators.alignment import union_all
+from leadvalue.operators.columns import quote
 from leadvalue.operators.joins import drop_matching, keep_matching, look_up, prefilter
 from leadvalue.plans.families import compact_view
 from leadvalue.plans.features.applications import build_application_features
@@ -71,17 +72,24 @@ def merge_arrivals(table: KeyedTable, sources: Sources, arrivals: Sources, setti
     affected = store_lookup(keep_matching(sources.applications, ids, _SAME_APPLICATION))
     rebuilt = _rebuild(affected, sources, settings)
 
-    before = prefilter(stored, ids, _SAME_APPLICATION).selectExpr("application_id", "struct(*) AS _before")
-    changes = cut_lineage(
-        look_up(rebuilt.withColumn("_after", F.expr("struct(*)")), before, _SAME_APPLICATION, one_to_one=True)
-        .where("NOT (_after <=> _before)")
-        .withColumn("change_kind", F.expr("IF(_before IS NULL, 'inserted', 'updated')"))
-        .drop("_before", "_after")
-    )
+    changes = cut_lineage(changed_rows(rebuilt, prefilter(stored, ids, _SAME_APPLICATION)))
     table.upsert(changes.drop("change_kind"))
     return changes.select("application_id", "change_kind")
 
 
+def changed_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rebuilt`` rows that are not ``stored`` just as they are, with their ``change_kind``."""
+    before = stored.selectExpr("application_id", "struct(*) AS _before")
+    # Packed ahead of the join, every rebuilt value would go through its shuffle twice.
+    after = F.struct(*map(quote, rebuilt.columns))
+    return (
+        look_up(rebuilt, before, _SAME_APPLICATION, one_to_one=True)
+        .where(~after.eqNullSafe(F.col("_before")))
+        .withColumn("change_kind", F.expr("IF(_before IS NULL, 'inserted', 'updated')"))
+        .drop("_before")
+    )
+
+
 def refresh_feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge all that has arrived since the last refresh, however it is dated, into the stored feature table.
 
