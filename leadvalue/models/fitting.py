@@ -14,7 +14,7 @@ from leadvalue.models.bin_edges import fit_binning
 from leadvalue.models.boosting import Binning, Boosted, Task, boost
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
 from leadvalue.models.growing import rows_per_task
-from leadvalue.models.model import LtvModel, tree_sum
+from leadvalue.models.model import LtvModel, chosen_tree_sum
 from leadvalue.models.recipe import ABSOLUTE, MEAN_VARIANCE, SQUARED, Recipe
 from leadvalue.operators.columns import column, quote
 from leadvalue.operators.encoding import FOLDS
@@ -168,17 +168,12 @@ class TrainingSet:
             return {}
 
         origin, unit = self.label.origin_and_unit(recipe)
-
-        def errors_of(is_own: Column, boosted: Boosted) -> DataFrame:
-            predicted = tree_sum(self.vectors, boosted.take_forest(final=False, unit=unit))
-            error = column(self.label.name) - origin - predicted
-            return self.vectors.where(is_own).select(ROW_HASH, _FOLD, VECTOR, (error**2).alias(_TARGET))
-
-        halves = [F.shiftright(ROW_HASH, 32).bitwiseAND(1) == half for half in (0, 1)]
-        fits = [functools.partial(self._boost_label, self.vectors, recipe, F.lit(1), is_own) for is_own in halves]
-        first, second = map(errors_of, halves, run_together(self.stored.sparkSession, fits))
-        n_blocks = _block_count(self.label.n_rows, self.encoder.width, recipe)
-        errors = cut_lineage(first.union(second).repartition(n_blocks, ROW_HASH).sortWithinPartitions(ROW_HASH))
+        half = F.shiftright(ROW_HASH, 32).bitwiseAND(1)
+        fits = [functools.partial(self._boost_label, self.vectors, recipe, F.lit(1), half == own) for own in (0, 1)]
+        forests = (fit.take_forest(final=False, unit=unit) for fit in run_together(self.stored.sparkSession, fits))
+        error = column(self.label.name) - origin - chosen_tree_sum(self.vectors, forests, half)
+        # One pass scores both halves, so every row keeps its block and its place in it without a shuffle.
+        errors = cut_lineage(self.vectors.select(_FOLD, VECTOR, (error**2).alias(_TARGET)))
         level = max(_stable(errors.agg(F.avg(_TARGET)).first()[0]), _LEAST_ERROR_LEVEL)
         task = Task(F.col(VECTOR), F.col(_TARGET) / level - 1, F.lit(1), F.col(_FOLD) == 0)
         coarser = recipe.replace(loss=SQUARED, depth=recipe.variance_depth, min_leaf_rows=recipe.variance_leaf_rows)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import itertools
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -204,15 +205,39 @@ class LtvModel:
 
 def tree_sum(encoded: DataFrame, forest: Forest) -> Column:
     """What a fitted forest predicts for the vector of each encoded row. Each Arrow batch is binned once."""
-    make_importable(encoded.sparkSession)
-    shipped = encoded.sparkSession.sparkContext.broadcast(Binning.behind(forest.checked()))
+    predict = _shipped(encoded.sparkSession, forest)
 
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:
+        return pa.array(predict(vectors))
+
+    return F.arrow_udf(sum_of_leaves, "double")(VECTOR)
+
+
+def chosen_tree_sum(encoded: DataFrame, forests: Iterable[Forest], choice: Column) -> Column:
+    """Like ``tree_sum``, but each row goes down only that one of the ``forests`` whose number is its ``choice``."""
+    predictors = list(map(functools.partial(_shipped, encoded.sparkSession), forests))
+
+    def sum_of_leaves(vectors: pa.Array, choices: pa.Array) -> pa.Array:
+        sums, numbers = np.zeros(len(vectors)), choices.to_numpy()
+        for number in np.unique(numbers):
+            own = np.flatnonzero(numbers == number)
+            sums[own] = predictors[number](vectors.take(own))
+        return pa.array(sums)
+
+    return F.arrow_udf(sum_of_leaves, "double")(VECTOR, choice)
+
+
+def _shipped(spark: SparkSession, forest: Forest) -> Callable[[pa.Array], np.ndarray]:
+    """Send a forest to the executors, and return the function by which a task applies it to a batch of vectors."""
+    make_importable(spark)
+    shipped = spark.sparkContext.broadcast(Binning.behind(forest.checked()))
+
+    def predict(vectors: pa.Array) -> np.ndarray:
         binning, trees = shipped.value
         reached = trees.leaves_of_bins(binning.bins_of(vectors))
-        return pa.array(sum(map(trees.value.take, reached), np.zeros(len(vectors))))
+        return sum(map(trees.value.take, reached), np.zeros(len(vectors)))
 
-    return F.arrow_udf(sum_of_leaves, "double")(VECTOR)
+    return predict
 
 
 def _tree_sums(rows: DataFrame, vector: Column, forest: Forest, feature: int, highest: float) -> tuple[Column, list]:
