@@ -213,6 +213,12 @@ def _cache_blocks(rows: DataFrame, task: Task, binning: Binning) -> RDD[_Block]:
     return gathered.rdd.map(as_block).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _one_partition_per_core(blocks: RDD[_Block]) -> RDD[_Block]:
+    """Adding up several blocks in a task keeps a shuffle of sums from growing with blocks times nodes."""
+    n_cores = blocks.context.defaultParallelism
+    return blocks.coalesce(n_cores) if blocks.getNumPartitions() > n_cores else blocks
+
+
 def _narrowed(weights: np.ndarray) -> np.ndarray:
     """Every job reads all blocks, so weights that are all 0 or 1 are kept in a byte each."""
     is_one = weights == 1
@@ -256,12 +262,14 @@ def _fit_leaves(
     blocks: RDD[_Block], shapes: Broadcast, is_leaf: np.ndarray, recipe: Recipe
 ) -> tuple[np.ndarray, np.ndarray]:
     """The trial and the final step of every node, and its number of rows; all are 0 unless it is a leaf."""
-    parts = blocks.flatMap(functools.partial(_leaf_sums, shapes, recipe))
-    n_sums = is_leaf.sum() * blocks.getNumPartitions()
-    if n_sums <= _LEAVES_SUMMED_DIRECTLY:
+    leaf_sums = functools.partial(_leaf_sums, shapes, recipe)
+    if is_leaf.sum() * blocks.getNumPartitions() <= _LEAVES_SUMMED_DIRECTLY:
+        parts = blocks.flatMap(leaf_sums)
         by_tree = itertools.groupby(sorted(parts.collect(), key=operator.itemgetter(0)), operator.itemgetter(0))
         found = {tree: _leaf_steps(sum(sums for _, sums in own)) for tree, own in by_tree}
     else:
+        parts = _one_partition_per_core(blocks).flatMap(leaf_sums)
+        n_sums = is_leaf.sum() * parts.getNumPartitions()
         summed = parts.reduceByKey(operator.add, math.ceil(n_sums / _LEAVES_SUMMED_PER_TASK), int)
         found = dict(collect_once(summed.mapValues(_leaf_steps)))
     leaf_steps, leaf_rows = map(np.hstack, zip(*(found[tree] for tree in sorted(found))))
