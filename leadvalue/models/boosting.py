@@ -18,7 +18,7 @@ import functools
 import itertools
 import math
 import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -97,6 +97,7 @@ class Task(NamedTuple):
 
 
 class _Block(NamedTuple):
+    number: int
     bins: np.ndarray
     target: np.ndarray
     held_out: np.ndarray
@@ -104,6 +105,8 @@ class _Block(NamedTuple):
     weights: np.ndarray
     predictions: np.ndarray
     held_out_losses: np.ndarray = np.zeros(0)
+    # The rows that each tree of the coming stage draws, which each of that stage's many passes needs.
+    draws: Mapping[int, np.ndarray] | None = None
 
 
 class _Stage(NamedTuple):
@@ -155,24 +158,24 @@ def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: i
     stages: list[_Stage] = []
     losses: list[float] = []
     try:
-        for numbers, rate in _stages(recipe):
+        for (numbers, rate), (coming, _) in itertools.pairwise([*_stages(recipe), (range(0), 0)]):
             measure = functools.partial(_measure, grower, numbers)
-            new_losses, sizes, draws = zip(*blocks.mapPartitionsWithIndex(measure).collect())
+            new_losses, sizes, draws = zip(*blocks.map(measure).collect())
             if previous is not blocks:
                 previous.unpersist()
             losses += np.sum(new_losses, axis=0).tolist()
             if not numbers or (losses and 0 < recipe.patience < len(losses) - np.argmin(losses)):
                 break
 
-            gradients = blocks.mapPartitionsWithIndex(functools.partial(_with_gradients, recipe))
+            gradients = blocks.map(functools.partial(_with_gradients, recipe))
             n_drawn = dict(zip(numbers, np.sum(draws, axis=0).tolist()))
             forest = grower.grow(gradients, sum(sizes), n_drawn).checked()
             shapes = context.broadcast(forest)
             leaves = context.broadcast(_fit_leaves(blocks, shapes, forest.is_leaf, recipe))
             stages.append(_Stage(shapes, leaves, rate))
 
-            advance = functools.partial(_advance, stages[-1], recipe)
-            previous, blocks = blocks, blocks.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+            advance, draw = functools.partial(_advance, stages[-1], recipe), functools.partial(_draw, grower, coming)
+            previous, blocks = blocks, blocks.map(advance).map(draw).persist(StorageLevel.MEMORY_AND_DISK)
             if len(stages) % _STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
     finally:
@@ -199,18 +202,19 @@ def _cache_blocks(rows: DataFrame, task: Task, binning: Binning) -> RDD[_Block]:
         if parts:
             yield pa.record_batch([[np.concatenate(arrays).tobytes()] for arrays in zip(*parts)], ["bins", "facts"])
 
-    def as_block(row: Row) -> _Block:
-        target, weight, held_out = np.frombuffer(row.facts).reshape(-1, 3).T.copy()
-        bins = np.frombuffer(row.bins, np.uint8).reshape(len(target), -1)
-        weights = _narrowed(np.stack([weight * (1 - held_out), weight]))
-        return _Block(bins, target, held_out > 0, weights, np.zeros((2, len(bins))))
+    def as_blocks(number: int, gathered: Iterable[Row]) -> Iterator[_Block]:
+        for row in gathered:
+            target, weight, held_out = np.frombuffer(row.facts).reshape(-1, 3).T.copy()
+            bins = np.frombuffer(row.bins, np.uint8).reshape(len(target), -1)
+            weights = _narrowed(np.stack([weight * (1 - held_out), weight]))
+            yield _Block(number, bins, target, held_out > 0, weights, np.zeros((2, len(bins))))
 
     make_importable(rows.sparkSession)
     storage.shared_folder(rows.sparkSession)
     facts = F.array(*(fact.cast("double") for fact in (task.target, task.weight, task.held_out)))
     examples = rows.select(task.vector.alias("vector"), facts.alias("facts"))
     gathered = examples.mapInArrow(gather, "bins binary, facts binary")
-    return gathered.rdd.map(as_block).persist(StorageLevel.MEMORY_AND_DISK)
+    return gathered.rdd.mapPartitionsWithIndex(as_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _one_partition_per_core(blocks: RDD[_Block]) -> RDD[_Block]:
@@ -225,24 +229,27 @@ def _narrowed(weights: np.ndarray) -> np.ndarray:
     return is_one.view(np.uint8) if np.array_equal(is_one, weights) else weights
 
 
-def _measure(grower: Grower, numbers: range, index: int, blocks: Iterable[_Block]):
+def _draw(grower: Grower, numbers: range, block: _Block) -> _Block:
+    drawn = grower.draws(_as_rows(block, np.zeros(0)))
+    return block._replace(draws={tree: drawn(tree) for tree in numbers})
+
+
+def _measure(grower: Grower, numbers: range, block: _Block) -> tuple[np.ndarray, int, list[int]]:
     """A block's held-out losses in the last stage, its size, and how many of its rows each coming tree draws."""
-    for block in blocks:
-        draws = map(grower.draws(_as_rows(index, block, np.zeros(0))), numbers)
-        yield block.held_out_losses, len(block.bins), [int(np.count_nonzero(np.unpackbits(own))) for own in draws]
+    draws = _draw(grower, numbers, block).draws.values()
+    return block.held_out_losses, len(block.bins), [int(np.count_nonzero(np.unpackbits(own))) for own in draws]
 
 
-def _with_gradients(recipe: Recipe, index: int, blocks: Iterable[_Block]) -> Iterator[Rows]:
-    for block in blocks:
-        gradients = _gradients(block.target - block.predictions[0], block.weights[0], recipe)
-        gradients *= 1 / GRADIENT_STEP
-        np.rint(gradients, out=gradients)
-        gradients *= GRADIENT_STEP
-        yield _as_rows(index, block, gradients)
+def _with_gradients(recipe: Recipe, block: _Block) -> Rows:
+    gradients = _gradients(block.target - block.predictions[0], block.weights[0], recipe)
+    gradients *= 1 / GRADIENT_STEP
+    np.rint(gradients, out=gradients)
+    gradients *= GRADIENT_STEP
+    return _as_rows(block, gradients)
 
 
-def _as_rows(index: int, block: _Block, gradients: np.ndarray) -> Rows:
-    return Rows(index, block.bins, gradients, np.flatnonzero(block.weights[0] > 0))
+def _as_rows(block: _Block, gradients: np.ndarray) -> Rows:
+    return Rows(block.number, block.bins, gradients, np.flatnonzero(block.weights[0] > 0), block.draws)
 
 
 def _gradients(errors: np.ndarray, weights: np.ndarray, recipe: Recipe) -> np.ndarray:
@@ -296,8 +303,10 @@ def _advance(stage: _Stage, recipe: Recipe, block: _Block) -> _Block:
     values = stage.rate * stage.leaves.value[0].astype(float)
     predictions, losses = block.predictions.copy(), []
     (held_out,) = block.held_out.nonzero()
+    held_out_target = block.target[held_out]
     for leaves in stage.shapes.value.leaves_of_bins(block.bins):
-        predictions += values.take(leaves, axis=1)
-        errors = block.target[held_out] - predictions[0, held_out]
+        for own, steps in zip(predictions, values):
+            own += steps.take(leaves)
+        errors = held_out_target - predictions[0].take(held_out)
         losses.append(np.sum(np.abs(errors) if recipe.loss == ABSOLUTE else errors**2))
     return block._replace(predictions=predictions, held_out_losses=np.array(losses))

@@ -37,12 +37,17 @@ _MOST_PROBES = 2**15
 
 
 class Rows(NamedTuple):
-    """A numbered block of binned rows, with the positions of those that may choose splits."""
+    """A numbered block of binned rows, with the positions of those that may choose splits.
+
+    Attributes:
+        known_draws: What ``Grower.draws`` has already found for some trees, by their numbers.
+    """
 
     block: int
     bins: np.ndarray
     gradients: np.ndarray
     choosing: np.ndarray
+    known_draws: Mapping[int, np.ndarray] | None = None
 
 
 class _Node(NamedTuple):
@@ -89,6 +94,8 @@ class Grower:
         may_choose[rows.choosing] = True
 
         def drawn(tree: int) -> np.ndarray:
+            if rows.known_draws and tree in rows.known_draws:
+                return rows.known_draws[tree]
             chances = np.random.default_rng([abs(self.seed), tree, rows.block]).random(len(rows.bins))
             return np.packbits((chances < self.recipe.split_share) & may_choose)
 
