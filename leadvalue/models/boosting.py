@@ -167,7 +167,8 @@ def boost(rows: DataFrame, task: Task, binning: Binning, recipe: Recipe, seed: i
             if not numbers or (losses and 0 < recipe.patience < len(losses) - np.argmin(losses)):
                 break
 
-            gradients = blocks.map(functools.partial(_with_gradients, recipe))
+            # Merging partitions between two Python steps instead would take two Python workers for each task.
+            gradients = _one_partition_per_core(blocks).map(functools.partial(_with_gradients, recipe))
             n_drawn = dict(zip(numbers, np.sum(draws, axis=0).tolist()))
             forest = grower.grow(gradients, sum(sizes), n_drawn).checked()
             shapes = context.broadcast(forest)

@@ -102,7 +102,10 @@ class Grower:
         return drawn
 
     def grow(self, blocks: RDD[Rows], n_rows: int, n_drawn: Mapping[int, int]) -> Forest:
-        """Grow the trees that ``n_drawn`` lists with how many of all ``n_rows`` they draw."""
+        """Grow the trees that ``n_drawn`` lists with how many of all ``n_rows`` they draw.
+
+        A partition may hold several blocks. They are read one at a time, and their histograms are shuffled as one.
+        """
         saplings = {}
         for tree, size in n_drawn.items():
             in_proportion = max(round(self.recipe.min_leaf_rows * size / n_rows), 1)
@@ -115,7 +118,8 @@ class Grower:
         else:
             # A budget of leaves is shared by the nodes of a level, so under one no branch can grow by itself.
             small = self._split_large(blocks, saplings, small, 0 if self.recipe.max_leaves else most_rows)
-            groups = small and self._group_by_overlap(blocks, small, _MOST_TASK_BLOCKS * most_rows)
+            n_blocks = max(blocks.getNumPartitions(), math.ceil(n_rows / most_rows))
+            groups = small and self._group_by_overlap(blocks, n_blocks, small, _MOST_TASK_BLOCKS * most_rows)
         if groups:
             self._grow_branches(blocks, saplings, groups)
         return Forest.join([sapling.as_forest() for sapling in saplings.values()])
@@ -161,23 +165,26 @@ class Grower:
             return zip((node.key for node in counted), found)
 
         def subtract(pairs: Iterable[tuple]) -> Iterator[tuple]:
-            held = dict(pairs)
+            held = dict(_added_up(pairs))
             return ((key, totals - held[twins[key]] if key in twins else totals) for key, totals in held.items())
 
-        # Adding up several blocks in a task keeps the shuffle from growing with blocks times nodes.
-        parts = blocks.flatMap(count)
-        if blocks.getNumPartitions() > blocks.context.defaultParallelism:
-            parts = parts.coalesce(blocks.context.defaultParallelism)
+        def task_for(key: tuple) -> int:
+            return task_of[twins.get(key, key)]
+
+        parts = [blocks.flatMap(count).mapPartitions(_added_up)]
         if above is not None:
-            parts = parts.union(above.flatMap(lambda pair: [(heirs[pair[0]], pair[1])] if pair[0] in heirs else []))
+            parts.append(above.flatMap(lambda pair: [(heirs[pair[0]], pair[1])] if pair[0] in heirs else []))
         n_tasks = math.ceil(len(counted) / _HISTOGRAMS_PER_TASK)
         task_of = {node.key: at % n_tasks for at, node in enumerate(counted)}
-        summed = parts.reduceByKey(operator.add, n_tasks, lambda key: task_of[twins.get(key, key)])
-        return summed.mapPartitions(subtract)
+        # Parts that are dealt alike unite partition by partition. Before the shuffle, that would take a second worker.
+        dealt = functools.reduce(RDD.union, (part.partitionBy(n_tasks, task_for) for part in parts))
+        return dealt.mapPartitions(subtract)
 
-    def _group_by_overlap(self, blocks: RDD[Rows], nodes: Sequence[_Node], most_rows: int) -> list[list[_Node]]:
+    def _group_by_overlap(
+        self, blocks: RDD[Rows], n_blocks: int, nodes: Sequence[_Node], most_rows: int
+    ) -> list[list[_Node]]:
         """Share out nodes among tasks, so that those of a task have many rows in common and ``most_rows`` in all."""
-        n_probes = max(min(_PROBES_PER_BLOCK, _MOST_PROBES // blocks.getNumPartitions()), 1)
+        n_probes = max(min(_PROBES_PER_BLOCK, _MOST_PROBES // n_blocks), 1)
         trees, tree_of = np.unique([node.tree for node in nodes], return_inverse=True)
 
         def probe(rows: Rows) -> np.ndarray:
@@ -239,7 +246,7 @@ class Grower:
                     yield node.tree, node.number, node.depth + branch.depth, branch.packed()
 
         parts = blocks.flatMap(deal)
-        if blocks.getNumPartitions() > 1:
+        if blocks.getNumPartitions() > 1 or len(groups) > 1:
             parts = parts.partitionBy(len(groups), int)
         for tree, number, depth, branch in sorted(collect_once(parts.mapPartitions(grow))):
             saplings[tree].graft(number, depth, branch)
@@ -250,6 +257,15 @@ class Grower:
         return lambda node: follow(drawn(node.tree), node)
 
 
+def _added_up(pairs: Iterable[tuple[tuple, np.ndarray]]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The sum of the histograms of each key. Each is let go of as it is passed on."""
+    held: dict[tuple, np.ndarray] = {}
+    for key, totals in pairs:
+        held[key] = held[key] + totals if key in held else totals
+    while held:
+        yield held.popitem()
+
+
 def _router(bins: np.ndarray) -> Callable[[np.ndarray, _Node], np.ndarray]:
     """A function that narrows some rows of ``bins``, as packed bits, to those that reach a node."""
     column = functools.cache(lambda feature: np.ascontiguousarray(bins[:, feature]))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from leadvalue.models import boosting, growing
 from leadvalue.models.fitting import TrainingSet
@@ -38,3 +40,18 @@ def test_a_later_tree_draws_from_each_block_once_for_all_passes(spark, training,
     monkeypatch.setattr(boosting, "Grower", CountingGrower)
     assert len(training.fit_mean(SMALL_BLOCKS).mean_trees) == 2
     assert n_draws.value == training.stored.rdd.getNumPartitions() == 4
+
+
+def test_a_task_that_reads_cached_blocks_needs_one_python_worker(spark, training, monkeypatch):
+    lineages, partition_by = [], RDD.partitionBy
+
+    def record(pairs, *args):
+        lineages.append(pairs.toDebugString().decode())
+        return partition_by(pairs, *args)
+
+    expected = training.fit_mean(SMALL_BLOCKS).mean_trees
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(RDD, "partitionBy", record)
+    assert np.array_equal(training.fit_mean(SMALL_BLOCKS).mean_trees.value, expected.value)
+    own_steps = [re.split(r".*\n.*CachedPartitions|ShuffledRDD", lineage)[0] for lineage in lineages]
+    assert {steps.count("PythonRDD[") for steps in own_steps} == {1}
