@@ -173,10 +173,43 @@ class Routes(NamedTuple):
 
     def step(self, nodes: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The next node of each of the rows that begin at ``starts`` in ``cells``."""
-        places, turns = self.feature.take(nodes, mode="wrap"), self.turns.take(nodes, mode="wrap")
+        places = self.feature.take(nodes, mode="wrap").astype(np.intp, copy=False)
         places += starts
+        turns = self.turns.take(nodes, mode="wrap")
         children = turns >> 32
         turns >>= cells.take(places, mode="wrap")
         turns &= 1
         children -= turns
         return children
+
+
+class Scorer(NamedTuple):
+    """A fitted forest over bins, cut down to what a prediction needs, since every Python worker holds a copy."""
+
+    roots: np.ndarray
+    depths: np.ndarray
+    routes: Routes
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, forest: Forest) -> Scorer:
+        """Pack the trees one at a time."""
+        turns = np.empty(len(forest.value), np.int64)
+        for root, tree in zip(forest.roots.tolist(), forest.trees()):
+            turns[root : root + len(tree.value)] = Routes.of(tree).turns + (root << 32)
+        return cls(forest.roots, forest.depths, Routes(forest.feature, turns), forest.value)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """``Forest.predict`` for at least one row. Few rows go down several trees at once."""
+        cells, sums = bins.ravel(), []
+        for row_starts in np.array_split(np.arange(len(bins)) * bins.shape[1], len(bins) // _ROUTED_TOGETHER or 1):
+            at_once, total = max(_ROUTED_TOGETHER // len(row_starts), 1), np.zeros(len(row_starts))
+            starts = np.tile(row_starts, at_once)
+            for first in range(0, len(self.roots), at_once):
+                nodes = self.roots[first : first + at_once].repeat(len(row_starts))
+                for _ in range(self.depths[first : first + at_once].max()):
+                    nodes = self.routes.step(nodes, cells, starts[: len(nodes)])
+                for values in self.value.take(nodes).reshape(-1, len(row_starts)):
+                    total += values
+            sums.append(total)
+        return np.concatenate(sums)

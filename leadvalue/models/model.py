@@ -20,7 +20,7 @@ from leadvalue.models.attribution import VALUES, Attributions
 from leadvalue.models.boosting import Binning
 from leadvalue.models.explaining import explain_on_all_cores
 from leadvalue.models.features import VECTOR, CategoryEncoder, Encoder, IndicatorEncoder, Signature
-from leadvalue.models.forest import Forest
+from leadvalue.models.forest import Forest, Scorer
 from leadvalue.models.recipe import Recipe
 from leadvalue.models.vectors import as_matrix
 from leadvalue.operators.columns import column, quote, text_array
@@ -230,12 +230,12 @@ def chosen_tree_sum(encoded: DataFrame, forests: Iterable[Forest], choice: Colum
 def _shipped(spark: SparkSession, forest: Forest) -> Callable[[pa.Array], np.ndarray]:
     """Send a forest to the executors, and return the function by which a task applies it to a batch of vectors."""
     make_importable(spark)
-    shipped = spark.sparkContext.broadcast(Binning.behind(forest.checked()))
+    binning, trees = Binning.behind(forest.checked())
+    shipped = spark.sparkContext.broadcast((binning, Scorer.of(trees)))
 
     def predict(vectors: pa.Array) -> np.ndarray:
-        binning, trees = shipped.value
-        reached = trees.leaves_of_bins(binning.bins_of(vectors))
-        return sum(map(trees.value.take, reached), np.zeros(len(vectors)))
+        binning, scorer = shipped.value
+        return scorer.predict(binning.bins_of(vectors))
 
     return predict
 
