@@ -31,6 +31,8 @@ _MOST_TASK_CELLS = 25_000_000
 _MOST_TASK_BLOCKS = 4
 _MOST_TASK_NODES = 512
 _HISTOGRAMS_PER_TASK = 64
+# Nodes times features in one pass over the blocks, whose sums then take 16 MB. A wider level takes more passes.
+_MOST_COUNTED_AT_ONCE = 2**15
 # A few rows show which nodes overlap. They decide where a branch is grown, never how.
 _PROBES_PER_BLOCK = 512
 _MOST_PROBES = 2**15
@@ -159,10 +161,10 @@ class Grower:
         heirs = {parent: larger.key for parent, (_, larger) in families.items()}
         twins = {larger.key: smaller.key for smaller, larger in families.values()}
 
-        def count(rows: Rows) -> Iterator[tuple]:
-            members = map(self._members(rows), counted)
+        def count(nodes: Sequence[_Node], rows: Rows) -> Iterator[tuple]:
+            members = map(self._members(rows), nodes)
             found = histograms(functools.partial(histogram, rows.bins, rows.gradients), members)
-            return zip((node.key for node in counted), found)
+            return zip((node.key for node in nodes), found)
 
         def subtract(pairs: Iterable[tuple]) -> Iterator[tuple]:
             held = dict(_added_up(pairs))
@@ -171,13 +173,15 @@ class Grower:
         def task_for(key: tuple) -> int:
             return task_of[twins.get(key, key)]
 
-        parts = [blocks.flatMap(count).mapPartitions(_added_up)]
+        at_once = max(_MOST_COUNTED_AT_ONCE // self.width, 1)
+        passes = (counted[first : first + at_once] for first in range(0, len(counted), at_once))
+        parts = [blocks.flatMap(functools.partial(count, nodes)).mapPartitions(_added_up) for nodes in passes]
         if above is not None:
             parts.append(above.flatMap(lambda pair: [(heirs[pair[0]], pair[1])] if pair[0] in heirs else []))
         n_tasks = math.ceil(len(counted) / _HISTOGRAMS_PER_TASK)
         task_of = {node.key: at % n_tasks for at, node in enumerate(counted)}
         # Parts that are dealt alike unite partition by partition. Before the shuffle, that would take a second worker.
-        dealt = functools.reduce(RDD.union, (part.partitionBy(n_tasks, task_for) for part in parts))
+        dealt = blocks.context.union([part.partitionBy(n_tasks, task_for) for part in parts])
         return dealt.mapPartitions(subtract)
 
     def _group_by_overlap(

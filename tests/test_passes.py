@@ -12,6 +12,8 @@ from pyspark import RDD
 from leadvalue.models import boosting, growing
 from leadvalue.models.fitting import TrainingSet
 from leadvalue.models.recipe import Recipe
+from leadvalue.models.splits import choose_splits
+from tests.random_forests import random_bins
 
 SMALL_BLOCKS = Recipe(trees=2, depth=3, learning_rate=0.5, patience=0, block_rows=500)
 
@@ -55,3 +57,23 @@ def test_a_task_that_reads_cached_blocks_needs_one_python_worker(spark, training
     assert np.array_equal(training.fit_mean(SMALL_BLOCKS).mean_trees.value, expected.value)
     own_steps = [re.split(r".*\n.*CachedPartitions|ShuffledRDD", lineage)[0] for lineage in lineages]
     assert {steps.count("PythonRDD[") for steps in own_steps} == {1}
+
+
+def test_a_wide_level_under_a_budget_of_leaves_is_counted_in_little_memory(spark, monkeypatch):
+    context, bins = spark.sparkContext, random_bins(1000, 500)
+    gradients, recipe = bins[:, :5].sum(axis=1) * 1.0, Recipe(max_leaves=32, min_leaf_rows=1, split_share=1)
+    blocks = [growing.Rows(at, bins[at::2].copy(), gradients[at::2], np.arange(500)) for at in range(2)]
+    n_heavy_tasks, partition_by = context.accumulator(0), RDD.partitionBy
+
+    def weigh(pairs):
+        pairs = list(pairs)
+        n_heavy_tasks.add(int(sum(totals.nbytes for _, totals in pairs) > 32 * 2**20))
+        return pairs
+
+    monkeypatch.setattr(RDD, "partitionBy", lambda pairs, *args: partition_by(pairs.mapPartitions(weigh), *args))
+    grower = growing.Grower(500, np.zeros(0, np.intp), recipe.replace(block_rows=500), seed=1)
+    forest = grower.grow(context.parallelize(blocks, 1), 1000, dict.fromkeys(range(20), 1000))
+    alone = choose_splits(bins, gradients, np.arange(1000), grower.coded, recipe).as_forest()
+    (expected,) = alone.leaves(bins)
+    assert all(len(set(zip(own, expected))) == len(set(own)) == len(set(expected)) == 32 for own in forest.leaves(bins))
+    assert n_heavy_tasks.value == 0
